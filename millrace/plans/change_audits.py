@@ -1,0 +1,66 @@
+"""Reports on the recorded change feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.operators import change_audits, envelope
+from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, TAG_KEY, TAG_VALUE, only
+from millrace.operators.history import daily_state
+from millrace.plans.change_feeds import CHANGE_TOPIC
+from millrace.sources.archive import Archive
+from millrace.sources.messages import recorded_messages
+
+
+def _changes(spark: SparkSession, data_dir: str, *image_fields: str) -> DataFrame:
+    image = only(TAG_IMAGE, *image_fields) if image_fields else TAG_IMAGE
+    return envelope.parse_changes(Archive(spark, data_dir).table("change_lines"), "line_text", image)
+
+
+def cdc_daily_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's state at the end of every day, carried forward while it is quiet."""
+    changes = _changes(spark, data_dir, *TAG_KEY, "blnEnabled", TAG_VALUE)
+    rows = changes.select("after.*", envelope.updated_ts(), "source.change_lsn")
+    return daily_state(rows, MACHINE_KEY, "updated_ts", ["change_lsn"]).drop("change_lsn")
+
+
+def cdc_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail with the old and new value of every field that an update changed."""
+    return change_audits.changed_fields(_changes(spark, data_dir), MACHINE_KEY)
+
+
+def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown keys and misfit numbers that the envelope's schema loses, and when they occurred."""
+    return change_audits.schema_drift(Archive(spark, data_dir).table("change_lines"))
+
+
+def cdc_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that landed after a newer one of their machine, and how far behind they were."""
+    return change_audits.late_changes(_changes(spark, data_dir, *MACHINE_KEY), MACHINE_KEY)
+
+
+def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in each tag's log where a change must have been lost or damaged."""
+    return change_audits.chain_breaks(_changes(spark, data_dir), TAG_KEY)
+
+
+def cdc_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the changes that the files, the broker or both delivered."""
+    messages = recorded_messages(Archive(spark, data_dir).table("broker_records"), CHANGE_TOPIC)
+    from_broker = envelope.parse_changes(messages, image=only(TAG_IMAGE, *MACHINE_KEY))
+    return change_audits.reconcile_sources(_changes(spark, data_dir, *MACHINE_KEY), from_broker)
+
+
+def cdc_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long changes took from commit to landing, per database and day."""
+    return change_audits.lag_quantiles(_changes(spark, data_dir, *MACHINE_KEY))
+
+
+def cdc_daily_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of how many keys change each day and how many there are so far, to size state tables."""
+    return change_audits.daily_distinct_tags(_changes(spark, data_dir, *TAG_KEY))
+
+
+def broker_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that a consumer which tolerates data loss has skipped."""
+    return change_audits.offset_gaps(Archive(spark, data_dir).scan("broker_records"))

@@ -1,0 +1,274 @@
+"""Jobs that load the recorded change feed into tables."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators import envelope
+from millrace.operators.envelope import IDENTITY, MACHINE_KEY, TAG_IMAGE, TAG_KEY, TAG_VALUE, Fields, only
+from millrace.operators.merge_rules import latest_per_key, without_nulls
+from millrace.sources.archive import Archive
+from millrace.sources.messages import MessageFiles, RecordedTopic, configured_source, recorded_messages
+from millrace.sources.replay import deliver_broker_records, deliver_message_files
+from millrace.storage.scratch import materialize
+from millrace.storage.tables import ResetRefused, Table
+from millrace.storage.warehouse import Warehouse
+from millrace.streaming.change_feed import ChangeFeed, CurrentState
+from millrace.streaming.change_tables import DistinctChanges, HourlyStats, Replica, SilverByEventDate, VersionHistory
+from millrace.streaming.routing import RoutedTables, ValidatedChanges
+from millrace.streaming.sinks import finish, start_append
+
+log = logging.getLogger(__name__)
+
+CHANGE_TOPIC = "plant.analog"
+_READING = only(TAG_IMAGE, *TAG_KEY, TAG_VALUE)
+
+
+def _line_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Archive(spark, data_dir).stream("change_lines").withColumnRenamed("line_text", "value")
+
+
+def _broker_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recorded_messages(Archive(spark, data_dir).stream("broker_records"), CHANGE_TOPIC)
+
+
+def _change_stream(spark: SparkSession, data_dir: str, image: Fields = TAG_IMAGE) -> DataFrame:
+    return envelope.to_bronze(_line_messages(spark, data_dir), image)
+
+
+def _load_files(spark: SparkSession, data_dir: str, layers: Sequence[str], **options) -> ChangeFeed:
+    warehouse = Warehouse.scratch(spark, "changes")
+    landing = warehouse.root / "landing"
+    deliver_message_files(Archive(spark, data_dir).scan("change_lines"), landing)
+    feed = ChangeFeed(warehouse, MessageFiles(landing.path), **options)
+    feed.catch_up(layers)
+    return feed
+
+
+def _time_span(instant: Column | str) -> list[Column]:
+    return [F.min(instant).alias("first_ts"), F.max(instant).alias("last_ts")]
+
+
+def cdc_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change files through bronze into the flat, append-only silver table: one row per line."""
+    return _load_files(spark, data_dir, ["bronze", "silver"]).silver.read()
+
+
+def cdc_broker_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same feed from the broker topic, chosen by settings alone: one silver row per record."""
+    settings = {
+        "millrace.feed.source": "recorded_broker",
+        "millrace.feed.path": Archive(spark, data_dir).pattern("broker_records"),
+        "millrace.feed.topic": CHANGE_TOPIC,
+        "millrace.feed.starting_offsets": "earliest",
+    }
+    feed = ChangeFeed(Warehouse.scratch(spark, "changes"), configured_source(settings))
+    feed.catch_up(["bronze", "silver"])
+    return feed.silver.read()
+
+
+def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change files through bronze into a table with the latest row of each machine."""
+    return _load_files(spark, data_dir, ["bronze", "state"]).state.read()
+
+
+def cdc_keyed_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each message's text in bronze under a random key, so that it can be parsed again later."""
+    return _load_files(spark, data_dir, ["bronze"], keep=["key", "value"]).bronze.read().select("key", "value", "op", "ts_ms")
+
+
+def _table_sizes(feed: ChangeFeed, run_no: int) -> DataFrame:
+    tables = {"bronze": envelope.to_silver(feed.bronze.read()), "silver": feed.silver.read(), "state": feed.state.read()}
+    sizes = [
+        rows.selectExpr(
+            f"{run_no} AS run_no",
+            f"'{name}' AS table_name",
+            "count(*) AS n_rows",
+            "count(DISTINCT sinMachID) AS n_machines",
+            "max(updated_ts) AS latest_ts",
+        )
+        for name, rows in tables.items()
+    ]
+    return materialize(reduce(DataFrame.union, sizes), "table_sizes")
+
+
+def cdc_restart_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 7, tzinfo=UTC)) -> DataFrame:
+    """Run the feed on the files up to `stop_at`, then on all, then on nothing new, and size its tables each time."""
+    warehouse = Warehouse.scratch(spark, "changes")
+    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).scan("change_lines")
+    arrivals = {1: F.col("landed_at") < stop_at, 2: F.col("landed_at") >= stop_at}
+    sizes = []
+    for run_no in (1, 2, 3):
+        if run_no in arrivals:
+            deliver_message_files(lines.where(arrivals[run_no]), landing, f"arrival-{run_no}")
+        feed = ChangeFeed(warehouse, MessageFiles(landing.path))
+        feed.catch_up()
+        sizes.append(_table_sizes(feed, run_no))
+    return reduce(DataFrame.union, sizes)
+
+
+def cdc_full_refresh(spark: SparkSession, data_dir: str, retained_from: datetime = datetime(2024, 3, 4, tzinfo=UTC)) -> DataFrame:
+    """Request a full refresh of two bronze tables after old files expired, and count their rows by `op`.
+
+    The table that allows a reset shrinks to what the source retains. The protected one keeps its history.
+    """
+    warehouse = Warehouse.scratch(spark, "changes")
+    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).scan("change_lines")
+    expiring = deliver_message_files(lines.where(F.col("landed_at") < retained_from), landing, "old")
+    deliver_message_files(lines.where(F.col("landed_at") >= retained_from), landing, "recent")
+    feeds = {
+        name: ChangeFeed(warehouse, MessageFiles(landing.path), name, reset_allowed=allowed)
+        for name, allowed in (("resettable", True), ("protected", False))
+    }
+    finish(*(feed.start_bronze() for feed in feeds.values()))
+    expiring.remove()
+    refreshed = set()
+    for name, feed in feeds.items():
+        try:
+            feed.reset()
+            refreshed.add(name)
+        except ResetRefused as refusal:
+            log.warning("%s", refusal)
+    finish(*(feed.start_bronze() for feed in feeds.values()))
+    stored = [
+        feed.bronze.read().select(
+            F.lit(name).alias("table_name"),
+            F.coalesce("op", F.lit("none")).alias("op"),
+            F.lit(name in refreshed).alias("refreshed"),
+            envelope.updated_ts(),
+        )
+        for name, feed in feeds.items()
+    ]
+    by_op = reduce(DataFrame.union, stored).groupBy("table_name", "op", "refreshed")
+    return by_op.agg(F.count("*").alias("n_rows"), *_time_span("updated_ts"))
+
+
+def broker_start_latest_resume(
+    spark: SparkSession,
+    data_dir: str,
+    start_at: datetime = datetime(2024, 3, 12, 12, tzinfo=UTC),
+    stop_at: datetime = datetime(2024, 3, 13, 12, tzinfo=UTC),
+) -> DataFrame:
+    """Join the topic at its latest offsets, stop, and restart: what came during the stop is loaded, not skipped."""
+    warehouse = Warehouse.scratch(spark, "changes")
+    broker_log, records = warehouse.root / "broker_log", Archive(spark, data_dir).scan("broker_records")
+    topic, bronze = RecordedTopic(broker_log.path, CHANGE_TOPIC, "latest"), Table(warehouse, "changes_bronze")
+
+    def subscribe(run_no: int) -> DataFrame:
+        messages = topic.stream(spark, bronze.progress()).withColumn("run_no", F.lit(run_no))
+        return envelope.to_bronze(messages, keep=["partition_no", "msg_offset", "run_no"])
+
+    appended = F.col("appended_at")
+    deliver_broker_records(records.where(appended < start_at), broker_log)
+    first_run = subscribe(1)
+    deliver_broker_records(records.where((appended >= start_at) & (appended < stop_at)), broker_log)
+    finish(start_append(first_run, bronze))
+    deliver_broker_records(records.where(appended >= stop_at), broker_log)
+    finish(start_append(subscribe(2), bronze))
+    return bronze.read().select("partition_no", "msg_offset", "run_no", "op", "ts_ms")
+
+
+def cdc_latest_per_tag(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = TAG_KEY, sequence: Sequence[str] = ("commit_lsn", "change_lsn")
+) -> DataFrame:
+    """Backfill a state table in one batch: for each of `keys`, the change that is last by `sequence`."""
+    changes = envelope.parse_changes(Archive(spark, data_dir).table("change_lines"), "line_text")
+    rows = changes.select("after.*", "source.commit_lsn", "source.change_lsn", envelope.updated_ts())
+    state = Table(Warehouse.scratch(spark, "changes"), "tag_state", comment="The last change of each tag")
+    return state.replace(latest_per_key(without_nulls(rows, sequence), keys, sequence))
+
+
+def cdc_tag_state_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a replica of the source's tag table, from which deleted tags disappear."""
+    replica = Replica(Warehouse.scratch(spark, "changes"), "tag_replica", TAG_KEY)
+    finish(replica.follow(_change_stream(spark, data_dir)))
+    return replica.read()
+
+
+def cdc_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each machine with the interval in which it was valid."""
+    history = VersionHistory(Warehouse.scratch(spark, "changes"), "machine_history", MACHINE_KEY)
+    finish(history.follow(_change_stream(spark, data_dir)))
+    return history.read()
+
+
+def cdc_hourly_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep hourly statistics of each tag's readings, which late changes correct."""
+    stats = HourlyStats(Warehouse.scratch(spark, "changes"), "hourly_tag_stats", TAG_KEY, TAG_VALUE)
+    finish(stats.follow(_change_stream(spark, data_dir, _READING)))
+    return stats.read()
+
+
+def cdc_merge_broker_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch the state table from files to the overlapping broker topic, and say what that did to each machine."""
+    state = CurrentState(Warehouse.scratch(spark, "changes"), "machine_state")
+    version = F.struct(*state.rule.sequence)
+    finish(state.follow(_change_stream(spark, data_dir), feed="files"))
+    before = materialize(state.stored_rows().select(*MACHINE_KEY, version.alias("before")), "before_switch")
+    finish(state.follow(envelope.to_bronze(_broker_messages(spark, data_dir)), feed="broker"))
+    action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == version, "kept").otherwise("updated")
+    return state.stored_rows().join(before, list(MACHINE_KEY), "left").select(*TAG_IMAGE, "updated_ts", action.alias("action"))
+
+
+def cdc_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append files and broker to one table in which each change appears once."""
+    messages = _line_messages(spark, data_dir).select("value").union(_broker_messages(spark, data_dir).select("value"))
+    rows = envelope.parse_changes(messages, image=_READING).select(
+        *envelope.source_fields(*IDENTITY),
+        "op",
+        *(envelope.affected_image()[key].alias(key) for key in TAG_KEY),
+        f"after.{TAG_VALUE}",
+        envelope.updated_ts(),
+    )
+    distinct = DistinctChanges(Warehouse.scratch(spark, "changes"), "distinct_changes")
+    finish(distinct.follow(rows))
+    return distinct.read()
+
+
+def cdc_silver_late_backfill(spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2024, 3, 10, tzinfo=UTC)) -> DataFrame:
+    """Load silver by event date in two steps, and count per date what the second step inserted and skipped."""
+    silver = SilverByEventDate(Warehouse.scratch(spark, "changes"), "silver_by_event_date")
+    messages = Archive(spark, data_dir).table("change_lines").withColumnRenamed("line_text", "value")
+    early = F.col("landed_at") < first_load_at
+
+    def per_date(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("event_date").agg(F.count("*").alias(name))
+
+    silver.insert_new(silver.rows_of(envelope.to_bronze(messages.where(early))))
+    before = materialize(per_date(silver.read(), "n_before"), "before_merge")
+    second_load = materialize(silver.rows_of(envelope.to_bronze(messages.where(~early))), "second_load")
+    silver.insert_new(second_load)
+    return (
+        per_date(silver.read(), "n_after")
+        .join(before, "event_date", "left")
+        .join(per_date(second_load, "n_offered"), "event_date", "left")
+        .fillna(0)
+        .withColumn("n_inserted", F.col("n_after") - F.col("n_before"))
+        .selectExpr("event_date", "n_before", "n_inserted", "n_offered - n_inserted AS n_skipped", "n_after")
+    )
+
+
+def cdc_route_by_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the feed into one silver table per source table, and size each of them."""
+    routed = RoutedTables(Warehouse.scratch(spark, "changes"), "silver")
+    finish(routed.follow(envelope.to_silver(_change_stream(spark, data_dir))))
+    nothing = spark.sql("SELECT '' AS route, 0L AS sinMachID, current_timestamp() AS updated_ts LIMIT 0")
+    stored = [table.read().select(F.lit(route), "sinMachID", "updated_ts") for route, table in routed.tables().items()]
+    return (
+        reduce(DataFrame.union, stored, nothing)
+        .groupBy("route")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("sinMachID").alias("n_machines"), *_time_span("updated_ts"))
+    )
+
+
+def cdc_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send usable lines to bronze, and return the quarantine table with the others and their reasons."""
+    validated = ValidatedChanges(Warehouse.scratch(spark, "changes"), "changes")
+    finish(validated.follow(_line_messages(spark, data_dir).drop("landed_at")))
+    return validated.quarantine.read().withColumnRenamed("value", "line_text")

@@ -1,0 +1,102 @@
+"""Jobs that read, type and inspect the recorded CSV landing folders."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.operators import csv_binding, csv_profile
+from millrace.operators.downloads import stored_name
+from millrace.sources.archive import Archive
+from millrace.sources.csv_lines import CsvLines, folder_of, lies_in
+from millrace.sources.replay import deliver_csv_files, recorded_path
+from millrace.storage.tables import Table
+from millrace.storage.warehouse import Warehouse
+from millrace.streaming.flood_zones import LINE_ORDER, LatestObjects, ZoneSummary
+from millrace.streaming.sinks import finish
+
+FLOOD, PANELS, GAUGES = "incoming/flood", "incoming/panels", "incoming/gauges"
+SCHEMA_FILES = {FLOOD: "config/ddl/flood.ddl", PANELS: "config/ddl/panels.ddl"}
+
+
+def _pinned_schemas(archive: Archive) -> dict[str, StructType]:
+    texts = dict(archive.scan("config_files").where(F.col("file_path").isin(*SCHEMA_FILES.values())).collect())
+    return {folder: StructType.fromDDL(texts[path]) for folder, path in SCHEMA_FILES.items()}
+
+
+def _recorded_lines(archive: Archive) -> CsvLines:
+    return CsvLines.from_table(archive.scan("landing_lines"), archive.table("landing_lines"))
+
+
+def _landed_files(archive: Archive, warehouse: Warehouse, folder: str | None = None) -> CsvLines:
+    landing = warehouse.root / "landing"
+    deliver_csv_files(archive.scan("landing_lines"), landing, [folder] if folder else None)
+    return CsvLines.from_folder(archive.spark, landing.path)
+
+
+def _check_pinned_folders(archive: Archive, check: Callable[[CsvLines, StructType], DataFrame]) -> DataFrame:
+    csv = _recorded_lines(archive)
+    return reduce(DataFrame.union, (check(csv.in_folder(f), schema) for f, schema in _pinned_schemas(archive).items()))
+
+
+def _flood_stream(archive: Archive) -> DataFrame:
+    csv = CsvLines.from_table(archive.scan("landing_lines").where(lies_in(FLOOD)), archive.stream("landing_lines"))
+    return csv_binding.bind(csv.in_folder(FLOOD), _pinned_schemas(archive)[FLOOD], keep=LINE_ORDER)
+
+
+def csv_infer_and_pin_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the column types of every landing folder and write one schema file per folder for later loads."""
+    warehouse = Warehouse.scratch(spark, "csv")
+    csv = _landed_files(Archive(spark, data_dir), warehouse)
+    inferred = Table(warehouse, "inferred_columns").replace(csv_profile.infer_types(csv, folder_of(recorded_path("file_path"))))
+    for folder, ddl in csv_profile.schema_texts(inferred).items():
+        (warehouse.root / "schemas" / stored_name(f"{folder}.ddl")).write_text(ddl)
+    return inferred.drop("first_seen")
+
+
+def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the river gauge files into a table whose types are inferred from all their cells."""
+    warehouse = Warehouse.scratch(spark, "csv")
+    csv = _landed_files(Archive(spark, data_dir), warehouse, GAUGES)
+    return Table(warehouse, "gauge_readings").replace(csv_binding.bind(csv, csv_profile.infer_schema(csv)))
+
+
+def csv_pinned_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the map panel files with their recorded schema, so that a dirty cell becomes null and changes no type."""
+    archive = Archive(spark, data_dir)
+    csv = _landed_files(archive, Warehouse.scratch(spark, "csv"), PANELS)
+    return csv_binding.bind(csv, _pinned_schemas(archive)[PANELS]).withColumnRenamed("Panel Type", "panel_type")
+
+
+def csv_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that has no place in its folder's schema, with file, line and cause, so the source can be repaired."""
+    return _check_pinned_folders(Archive(spark, data_dir), csv_binding.rescued_cells)
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the added, missing and moved columns and the lines of the wrong length."""
+    return _check_pinned_folders(Archive(spark, data_dir), csv_binding.header_drift)
+
+
+def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full, long and varied each landed column is, to choose keys, rules and cluster columns."""
+    return csv_profile.profile_columns(_recorded_lines(Archive(spark, data_dir)), folder_of("file_path"))
+
+
+def flood_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the flood lines into a table with the last delivered row of each object."""
+    objects = LatestObjects(Warehouse.scratch(spark, "flood"), "flood_latest")
+    finish(objects.follow(_flood_stream(Archive(spark, data_dir))))
+    return objects.read()
+
+
+def flood_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the objects, hazards and area of each study and zone in step with revisions of the flood rows."""
+    warehouse = Warehouse.scratch(spark, "flood")
+    summary = ZoneSummary(warehouse, "zone_summary", LatestObjects(warehouse, "flood_latest"))
+    finish(summary.follow(_flood_stream(Archive(spark, data_dir))))
+    return summary.read()

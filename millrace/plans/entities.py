@@ -1,0 +1,218 @@
+"""Jobs that match the recorded business records against the master list."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.once import once
+from millrace.functions.vectors import cosine, is_usable
+from millrace.matching import evaluation, master, resolution
+from millrace.matching.documents import metadata_json, read_csv_documents, to_documents, write_csv
+from millrace.matching.embedders import Embedder, TrigramEmbedder, hash_tokens
+from millrace.matching.evaluation import PAIR
+from millrace.matching.hosted import HostedModels
+from millrace.matching.pair_model import cross_validate
+from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies, comparison_prompt
+from millrace.operators.cell_index import CellIndex, approximate_nearest, nearest_within_budget
+from millrace.operators.merge_rules import Latest
+from millrace.sources.archive import Archive
+from millrace.storage.keyed import KeyedTable
+from millrace.storage.scratch import materialize
+from millrace.storage.tables import Table
+from millrace.storage.warehouse import Warehouse
+from millrace.streaming.sinks import finish
+
+ATTRIBUTES = ("name", "street", "city", "postcode", "phone")
+EMBEDDING_DIMENSIONS = 64
+_ID_COLUMNS = {"unresolved_records": "record_id", "resolved_entities": "entity_id"}
+
+
+def _embedded(rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """Documents whose vector is the recorded embedding, if that is usable."""
+    vector = F.when(is_usable("embedding", EMBEDDING_DIMENSIONS), F.col("embedding"))
+    return to_documents(rows.withColumn("vector", vector), id_column, ATTRIBUTES, keep=["vector", time_column])
+
+
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archive = Archive(spark, data_dir)
+    return (
+        _embedded(archive.table("unresolved_records"), "record_id", "received_at"),
+        _embedded(archive.table("resolved_entities"), "entity_id", "added_at"),
+    )
+
+
+def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, entities = (side.select("id", "attributes", "combined") for side in _sides(spark, data_dir))
+    return records.withColumn("side", F.lit("unresolved")).union(entities.withColumn("side", F.lit("resolved")))
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.majority_labels(Archive(spark, data_dir).table("match_labels"))
+
+
+def _logged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Archive(spark, data_dir).table("verifier_replies")
+
+
+def _table(spark: SparkSession, name: str) -> Table:
+    return Table(Warehouse.scratch(spark, "entities"), name)
+
+
+def resolve_entities(
+    spark: SparkSession, data_dir: str, embedder: Embedder = hash_tokens, verifier: Verifier = attribute_agreement
+) -> DataFrame:
+    """Read both sides from CSV, and store each record's best entity among its three nearest by text."""
+    matches, sides = _table(spark, "matches"), []
+    for name, id_column in _ID_COLUMNS.items():
+        export = (matches.warehouse.root / "exports" / name).path
+        write_csv(Archive(spark, data_dir).table(name).select(id_column, *ATTRIBUTES), export)
+        sides.append(read_csv_documents(spark, export, id_column))
+    return matches.replace(resolution.resolve(*sides, embedder, verifier).drop("rank"))
+
+
+def resolve_entities_hosted_models(spark: SparkSession, data_dir: str, models: HostedModels | None = None) -> DataFrame:
+    """`resolve_entities` with hosted embedding and chat models, by default those in the session's settings."""
+    models = models or HostedModels.configured(spark.conf.getAll)
+    return resolve_entities(spark, data_dir, models.embed, models.verify)
+
+
+def resolve_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match records by their recorded embeddings as they arrive, and append each match once."""
+    _, entities = _sides(spark, data_dir)
+    records = _embedded(Archive(spark, data_dir).stream("unresolved_records"), "record_id", "received_at")
+    matches = resolution.MatchLog(Warehouse.scratch(spark, "entities"), "matches")
+    finish(matches.follow(records, entities))
+    return matches.read().drop("from", "to", "reason")
+
+
+def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record and entity as a document: its id, its text and its attributes as JSON."""
+    return _all_documents(spark, data_dir).select("side", F.col("id").alias("doc_id"), "combined", metadata_json().alias("metadata"))
+
+
+def entity_text_vectors(spark: SparkSession, data_dir: str, embedder: Embedder = hash_tokens) -> DataFrame:
+    """Store a vector for the text of every document, and return the slots that are not zero."""
+    vectors = embedder(_all_documents(spark, data_dir)).selectExpr("side", "id AS doc_id", "vector")
+    slots = _table(spark, "text_vectors").replace(vectors).selectExpr("side", "doc_id", "posexplode(vector) AS (slot, weight)")
+    return slots.where("weight <> 0").withColumn("weight", F.col("weight").cast("double"))
+
+
+def nearest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the three most similar entities of each record, by their recorded embeddings."""
+    return resolution.shortlist(*_sides(spark, data_dir))
+
+
+def nearest_candidates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three similar entities of each record, found through an index that skips most comparisons."""
+    return resolution.shortlist(*_sides(spark, data_dir), search=approximate_nearest)
+
+
+def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and store that index, and return each entity's cell and its distance from the cell's centre."""
+    _, entities = _sides(spark, data_dir)
+    with_direction = resolution.searchable(entities).where("array_max(vector) > 0 OR array_min(vector) < 0")
+    index = CellIndex.learn(with_direction).save(Warehouse.scratch(spark, "entities"), "entity_index")
+    return index.members.selectExpr("id AS entity_id", "cell", "distance")
+
+
+def candidate_index_refresh(spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 3, 1, tzinfo=UTC)) -> DataFrame:
+    """Store the candidates among the entities known at `built_at`, then merge in those added since."""
+    records, entities = _sides(spark, data_dir)
+    table, known = _table(spark, "candidates"), F.col("added_at") < built_at
+    stored = table.replace(resolution.shortlist(records, entities.where(known)))
+    return table.replace(resolution.extend_shortlist(stored, records, entities.where(~known)))
+
+
+def pair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt that asks a chat model to compare the two sides of each logged pair."""
+    calls = _logged_calls(spark, data_dir).select("call_id", *PAIR, "shown_id", "shown_score").distinct()
+    pairs = resolution.with_documents(calls, *_sides(spark, data_dir)).select(
+        *calls.columns, metadata_json("record.attributes").alias("entity_1"), metadata_json("entity.attributes").alias("entity_2")
+    )
+    return pairs.withColumn("prompt", comparison_prompt("shown_id", "shown_score", "entity_1", "entity_2"))
+
+
+def verify_pairs(spark: SparkSession, data_dir: str, verifier: Verifier = attribute_agreement) -> DataFrame:
+    """Store a checked verdict on each record and each of its three nearest entities."""
+    records, entities = _sides(spark, data_dir)
+    verdicts = resolution.verify(resolution.shortlist(records, entities), records, entities, verifier)
+    return _table(spark, "verdicts").replace(verdicts).select(*PAIR, "verdict.*")
+
+
+def verdict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each logged reply of the chat model, and set the unusable ones aside with their raw text."""
+    checked = materialize(check_replies(_logged_calls(spark, data_dir).distinct()), "checked_replies")
+    _table(spark, "reply_quarantine").replace(checked.where("status <> 'valid'").drop("verdict"))
+    return checked.selectExpr("call_id", "status", "verdict.*", "verdict.document_id = shown_id AS id_echoed")
+
+
+def best_verdict_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's most confident logged verdict, and the candidate that it names."""
+    best = best_verdicts(check_replies(_logged_calls(spark, data_dir)), ["asked_no", "call_id"], "shown_id")
+    best = materialize(best.select(*PAIR, "winner.shown_score", "winner.verdict.*"), "best_verdicts")
+    return resolution.with_texts(best, *_sides(spark, data_dir), keep="matches").select(
+        *PAIR, "from", "to", "similarity_score", "shown_score", "confidence_score", "reason"
+    )
+
+
+def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign records to entities, most similar pairs first, so that neither is used twice."""
+    return master.one_to_one(nearest_candidates(spark, data_dir)).select(*PAIR, "rank", "similarity_score")
+
+
+def master_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of master entities that are so similar that they are probably one business."""
+    return master.duplicate_pairs(_sides(spark, data_dir)[1])
+
+
+def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group entities and records into one cluster per business, following duplicates transitively."""
+    return master.clusters(*_sides(spark, data_dir))
+
+
+def master_fill_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of the stored master list from matching records, and set the unmatched records aside."""
+    records, entities = _sides(spark, data_dir)
+    warehouse, matches = Warehouse.scratch(spark, "entities"), master.sure_matches(records, entities)
+    stored = KeyedTable(warehouse, "master", Latest(["entity_id"]))
+    stored.merge(entities.selectExpr("id AS entity_id", "attributes.*", "0L AS n_records", "0 AS n_filled"), batch_id=0)
+    stored.merge(master.fill_from_records(entities, records, matches, ["received_at"]), batch_id=1)
+    incoming = records.selectExpr("id AS record_id", "attributes.*", "received_at")
+    Table(warehouse, "records_to_review").replace(incoming.join(matches, "record_id", "left_anti"))
+    return stored.read()
+
+
+def learned_pair_verifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a verifier on the labelled pairs, and score each pair with a model that never saw its record."""
+    scored, model = cross_validate(resolution.with_documents(_labels(spark, data_dir), *_sides(spark, data_dir)))
+    model.save(_table(spark, "pair_model"))
+    return scored.withColumn("predicted", F.col("confidence_score") >= 0.5)
+
+
+def learned_text_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a text embedder on the master list alone, and find each record's three candidates with it."""
+    records, entities = (side.select("id", "attributes") for side in _sides(spark, data_dir))
+    embedder = TrigramEmbedder.fit(entities, _table(spark, "trigram_counts"))
+    vectors = (materialize(embedder(side).select("id", "vector"), "vectors") for side in (records, entities))
+    return resolution.shortlist(*vectors, search=nearest_within_budget)
+
+
+def match_quality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of embedding similarity and of the chat model's confidence, to choose a threshold."""
+    labels = _labels(spark, data_dir)
+    pairs = resolution.with_documents(labels, *(resolution.searchable(side) for side in _sides(spark, data_dir)))
+    confidences = check_replies(_logged_calls(spark, data_dir)).groupBy(*PAIR).agg(F.max("verdict.confidence_score").alias("score"))
+    return evaluation.quality_by_threshold(
+        {
+            "similarity": pairs.select("label", once(cosine("record.vector", "entity.vector")).alias("score")),
+            "confidence": labels.join(confidences, PAIR),
+        }
+    )
+
+
+def candidate_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the true entity is among the k nearest, to choose how many candidates to verify."""
+    return evaluation.recall_at_k(_labels(spark, data_dir), *_sides(spark, data_dir))

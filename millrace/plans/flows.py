@@ -1,0 +1,149 @@
+"""Jobs that onboard the recorded flow configuration and run it over the recorded landing folders."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.flows.dry_run import DryRun
+from millrace.flows.layers import FlowRunner, FlowTable
+from millrace.flows.onboarding import SpecTables, build_specs
+from millrace.flows.specs import describe_specs, select_specs
+from millrace.operators.clustering import cluster_whole_keys, key_layout
+from millrace.operators.downloads import land_files
+from millrace.operators.joins import lookup
+from millrace.sources import replay
+from millrace.sources.archive import Archive
+from millrace.sources.csv_lines import CsvLines
+from millrace.sources.transport import RecordedTransport
+from millrace.storage.scratch import materialize
+from millrace.storage.tables import Table
+from millrace.storage.warehouse import Warehouse
+
+ONBOARDING_FILE, UPDATE_FILE = "config/onboarding.json", "config/onboarding_update.json"
+FLOOD_GROUP, FLOOD_FLOW, HAZARD_FLOW = "A1", "100", "200"
+
+
+class _Site:
+    """A fresh warehouse with the recorded configuration files in place."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, **runner_options):
+        self.archive = Archive(spark, data_dir)
+        self.warehouse = Warehouse.scratch(spark, "flows")
+        self.root = self.warehouse.root / "files"
+        self.specs = SpecTables(self.warehouse)
+        self.runner = FlowRunner(self.warehouse, self.root, **runner_options)
+        replay.deliver_config_files(self.archive.scan("config_files"), self.root)
+
+    def onboarded(self, env: str = "dev") -> _Site:
+        self.specs.onboard(self.root, ONBOARDING_FILE, env, version="v1", author="loader")
+        return self
+
+    def described_specs(self) -> DataFrame:
+        return describe_specs(self.specs["bronze"].read(), self.specs["silver"].read())
+
+    def folders(self, **selection) -> list[str]:
+        return sorted({spec.source for spec in select_specs(self.specs["bronze"].read(), "bronze", **selection)})
+
+    def run(self, layers: Sequence[str] = ("bronze", "silver"), **selection) -> dict[str, dict[str, FlowTable]]:
+        return {layer: self.runner.run(layer, self.specs[layer].name, **selection) for layer in layers}
+
+    def land_and_run(self, layers: Sequence[str] = ("bronze", "silver"), **selection) -> dict[str, dict[str, FlowTable]]:
+        replay.deliver_csv_files(self.archive.scan("landing_lines"), self.root, self.folders(**selection))
+        return self.run(layers, **selection)
+
+    def dry_run(self) -> DryRun:
+        specs = build_specs(self.root / ONBOARDING_FILE, self.root, "dev", version="v1", author="loader")
+        return DryRun(specs, CsvLines.from_table(self.archive.scan("landing_lines"), self.archive.table("landing_lines")))
+
+
+def onboard_flow_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the onboarding file and the files it names into the spec tables of the `dev` environment."""
+    return _Site(spark, data_dir).onboarded().described_specs()
+
+
+def onboard_specs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onboard `prod`, then merge in a second file that replaces or adds some flows and leaves the others alone."""
+    site = _Site(spark, data_dir).onboarded("prod")
+    site.specs.onboard(site.root, UPDATE_FILE, "prod", version="v2", author="editor", overwrite=False)
+    return site.described_specs()
+
+
+def spec_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bronze layer of the flood group, and return the typed flood rows with what was rescued from them."""
+    return _Site(spark, data_dir).onboarded().land_and_run(["bronze"], group=FLOOD_GROUP)["bronze"][FLOOD_FLOW].read()
+
+
+def spec_silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both layers of the flood group, and return the projected, checked and clustered flood table."""
+    return _Site(spark, data_dir).onboarded().land_and_run(group=FLOOD_GROUP)["silver"][FLOOD_FLOW].read()
+
+
+def spec_select_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the hazard table, whose columns are computed and then checked as its configuration says."""
+    return _Site(spark, data_dir).onboarded().land_and_run(flow_ids=[HAZARD_FLOW])["silver"][HAZARD_FLOW].read()
+
+
+def spec_run_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both layers of all groups, and account for the rows that went into and came out of each table."""
+    layers = _Site(spark, data_dir).onboarded().land_and_run()
+    return reduce(DataFrame.union, (table.account() for tables in layers.values() for table in tables.values()))
+
+
+def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each configured rule checks and rejects, found without loading any table."""
+    return _Site(spark, data_dir).dry_run().rule_report()
+
+
+def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hazard flow, and return the lines that its rules kept out of silver with the rules they broke."""
+    layers = _Site(spark, data_dir, quarantine=True).onboarded().land_and_run(flow_ids=[HAZARD_FLOW])
+    rejected = layers["silver"][HAZARD_FLOW].quarantine.read()
+    return rejected.select(
+        replay.recorded_path("_source_file").alias("file_path"),
+        replay.recorded_line_no("_source_file", "_source_line").alias("line_no"),
+        F.col("_source_text").alias("line_text"),
+        "OBJECTID",
+        "zone",
+        "hectares",
+        "failed_rules",
+    )
+
+
+def csv_incremental_restart(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 3, 8, tzinfo=UTC)) -> DataFrame:
+    """Run the flood flow at `first_run_at`, after all files landed, and once more; say when each file was loaded."""
+    site = _Site(spark, data_dir, lineage=True).onboarded()
+    lines, folders = site.archive.scan("landing_lines"), site.folders(flow_ids=[FLOOD_FLOW])
+    arrivals = lines.groupBy("file_path").agg(F.when(F.min("landed_at") < first_run_at, 1).otherwise(2).alias("arrival"))
+    lines = lookup(lines, materialize(arrivals, "arrivals"), ["file_path"], spread_by=["line_no"])
+    for run_no in (1, 2, 3):
+        if run_no < 3:
+            replay.deliver_csv_files(lines.where(F.col("arrival") == run_no), site.root, folders)
+        layers = site.run(flow_ids=[FLOOD_FLOW], run_id=str(run_no))
+    load = [replay.recorded_path("_source_file").alias("file_path"), F.col("_run_id").cast("int").alias("loaded_in_run")]
+    bronze, silver = (layers[layer][FLOOD_FLOW].read().groupBy(*load) for layer in ("bronze", "silver"))
+    loaded = bronze.agg(F.count("*").alias("n_bronze"), F.count("_rescued_data").alias("n_rescued"))
+    return loaded.join(silver.agg(F.count("*").alias("n_silver")), ["file_path", "loaded_in_run"], "left").fillna(0)
+
+
+def download_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the requested files into the flood flow's landing folder, then run both of its layers."""
+    site = _Site(spark, data_dir).onboarded()
+    (folder,) = site.folders(flow_ids=[FLOOD_FLOW])
+    transport = RecordedTransport(site.archive.table("api_endpoints"))
+    manifest = land_files(site.archive.table("api_requests"), site.root / folder, transport)
+    Table(site.warehouse, "download_manifest").replace(manifest)
+    return site.run(flow_ids=[FLOOD_FLOW])["silver"][FLOOD_FLOW].read()
+
+
+def silver_cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flood silver table in one clustered load, and show which file holds each key."""
+    site = _Site(spark, data_dir)
+    flows = site.dry_run()
+    spec = flows.specs["silver", FLOOD_FLOW]
+    clustered = cluster_whole_keys(flows.kept_rows("silver", FLOOD_FLOW), spec.cluster_by)
+    return key_layout(Table(site.warehouse, spec.target).replace(clustered), spec.cluster_by)

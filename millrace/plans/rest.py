@@ -1,0 +1,122 @@
+"""Jobs that call the recorded REST services and refine their answers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators import responses
+from millrace.operators.downloads import land_files
+from millrace.operators.fetch import distinct_urls, enrich
+from millrace.operators.merge_rules import Latest
+from millrace.sources.archive import Archive
+from millrace.sources.rest import read_url_table
+from millrace.sources.transport import RecordedTransport, RetryPolicy
+from millrace.storage.keyed import KeyedTable
+from millrace.storage.tables import Table
+from millrace.storage.warehouse import Warehouse
+from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ResponseCache
+from millrace.streaming.sinks import finish, start_merge
+
+
+def _recording(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedTransport]:
+    archive = Archive(spark, data_dir)
+    return archive.table("api_requests"), RecordedTransport(archive.table("api_endpoints"))
+
+
+def _good_answers(endpoints: DataFrame) -> DataFrame:
+    return endpoints.where("status_code = 200").select("url", "body")
+
+
+def _store_responses(spark: SparkSession, data_dir: str) -> Table:
+    requests, transport = _recording(spark, data_dir)
+    table = Table(Warehouse.scratch(spark, "api"), "parallel_api_calls", comment="Each request with its response")
+    table.replace(enrich(requests, ["request_id"], transport).select("request_id", "url", "response"))
+    return table
+
+
+def api_source_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the requested URLs through the `api` data source into the table `api_raw`."""
+    requests, transport = _recording(spark, data_dir)
+    table = Table(Warehouse.scratch(spark, "api"), "api_raw", comment="One response per listed URL")
+    return table.replace(read_url_table(requests, "request_id", transport))
+
+
+def api_enrich_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every request with the body that its URL returns, or null if the call fails."""
+    return _store_responses(spark, data_dir).read()
+
+
+def api_saved_response_filter(spark: SparkSession, data_dir: str, url: str = "https://catalog.example/api/families/all") -> DataFrame:
+    """Read the stored responses back by name, without calling again, and store those of one `url` separately."""
+    saved = _store_responses(spark, data_dir)
+    of_url = spark.read.table(saved.catalog_name).where(F.col("url") == url)
+    return Table(saved.warehouse, "selected_responses", comment=f"Responses of {url}").replace(of_url)
+
+
+def api_fetch_outcomes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """How each request ended, after how many tries. With `strict`, a failed call fails the job instead."""
+    requests, transport = _recording(spark, data_dir)
+
+    def sized(answers: DataFrame) -> DataFrame:
+        n_bytes = "IF(outcome = 'ok', bigint(coalesce(octet_length(response), 0)), NULL) AS n_bytes"
+        return answers.selectExpr("* EXCEPT (response)", n_bytes)
+
+    return enrich(requests.select("request_id", "url"), ["request_id"], transport, RetryPolicy(strict=strict), sized).drop("url")
+
+
+def api_refetch_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call every URL, then call only the failed ones again with more patience and update their rows."""
+    requests, transport = _recording(spark, data_dir)
+    cache = ResponseCache(Warehouse.scratch(spark, "api"), "responses", transport)
+    cache.fetch_new(requests, run_no=1, policy=RetryPolicy(tries=3))
+    cache.fetch_failed(run_no=2, policy=RetryPolicy(tries=6))
+    return cache.read().select("url", "n_runs", "fetched_in_run", "response")
+
+
+def api_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests as they arrive, keeping each raw body and the product's code and title from it."""
+    _, transport = _recording(spark, data_dir)
+    requests = Archive(spark, data_dir).stream("api_requests")
+    table = EnrichedRequests(Warehouse.scratch(spark, "api"), "enriched_requests")
+    finish(table.follow(requests, ["request_id"], transport, derive=responses.with_product_names))
+    return table.read().selectExpr(
+        "request_id", "requested_at", "outcome = 'ok' AS fetched", "is_json IS TRUE AS is_json", "code", "title"
+    )
+
+
+def api_follow_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow `next` links from every requested page, store each page once and sum up each chain."""
+    requests, transport = _recording(spark, data_dir)
+    pages, starts = PagedResults(Warehouse.scratch(spark, "api"), "pages"), distinct_urls(requests)
+    pages.crawl(starts, transport)
+    return pages.chains(starts)
+
+
+def land_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the requests that have a file name into a landing folder, and return the manifest."""
+    requests, transport = _recording(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "api")
+    return Table(warehouse, "download_manifest").replace(land_files(requests, warehouse.root / "landing", transport))
+
+
+def api_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine a stream of responses into a typed table with the newest version of each product."""
+    table = KeyedTable(Warehouse.scratch(spark, "api"), "products", Latest(["code"], ["modified", "url"]))
+    finish(start_merge(responses.products(_good_answers(Archive(spark, data_dir).stream("api_endpoints"))), table))
+    return table.read()
+
+
+def api_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in every response body with its path, for bodies of unknown shape."""
+    return responses.json_leaves(_good_answers(Archive(spark, data_dir).table("api_endpoints"))).drop("pattern")
+
+
+def api_body_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paths each host returns, with which types and how often."""
+    return responses.shape_profile(_good_answers(Archive(spark, data_dir).table("api_endpoints")))
+
+
+def api_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families and variants of the listing responses, whose keys are data, as rows."""
+    return responses.listing_rows(_good_answers(Archive(spark, data_dir).table("api_endpoints")))
