@@ -3,3 +3,22 @@
 Every public function in these modules takes `(spark, data_dir)`, runs the job in a fresh warehouse below
 `spark.checkpoint.dir` and returns its result. They double as worked examples of the library.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.plans import change_audits, change_feeds, csv_folders, entities, flows, rest
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: function
+        for module in (change_feeds, change_audits, rest, csv_folders, flows, entities)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,0 +1,2 @@
+-- uses: answered
+SELECT request_id, url, response FROM answered

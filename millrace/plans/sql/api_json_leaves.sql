@@ -1,0 +1,2 @@
+-- uses: leaves
+SELECT * EXCLUDE (pattern) FROM leaves

@@ -1,0 +1,2 @@
+-- uses: businesses
+SELECT side, doc_id, combined, metadata FROM businesses

@@ -1,0 +1,2 @@
+-- uses: all_changes
+SELECT * FROM all_changes WHERE origin = 'files'

@@ -1,0 +1,2 @@
+-- uses: businesses
+SELECT * EXCLUDE (record_id) FROM businesses WHERE side = 'resolved'

@@ -1,0 +1,2 @@
+-- uses: businesses
+SELECT * EXCLUDE (entity_id) FROM businesses WHERE side = 'unresolved'

@@ -86,7 +86,7 @@ class KeyedTable:
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         data = self.segments.data
-        reader = self.spark.read.schema(self.segments.schema).option("basePath", data.path)
+        reader = self.spark.read.schema(self.segments.definition().schema).option("basePath", data.path)
         return reader.parquet(*((data / f"{_SEGMENT}={number}").path for number in numbers))
 
     def is_empty(self) -> bool:
@@ -139,7 +139,8 @@ class KeyedTable:
 
     def _publish(self, manifest: _Manifest) -> None:
         """Point the view at the segments of `manifest`."""
-        schema, table = self.segments.schema, self.segments.catalog_name
+        definition = self.segments.definition()
+        schema, table = definition.schema, self.segments.catalog_name
         live = f"(SELECT * FROM {table} WHERE {_SEGMENT} IN ({', '.join(map(str, manifest.segments)) or 'NULL'}))"
         if len(manifest.segments) > 1:
             merged = self.rule.as_sql(live, schema.names, _SEGMENT)
@@ -148,14 +149,14 @@ class KeyedTable:
         view_text = f"SELECT {', '.join(self.shown)} FROM ({merged}) WHERE {self.visible}"
         if view_text == self._view_text:
             return
-        self.segments.declare(schema)
+        self.segments.attach()
         if manifest.segments:
             partitions = " ".join(f"PARTITION ({_SEGMENT} = {number})" for number in manifest.segments)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.sql(f"ALTER VIEW {self.catalog_name} AS {view_text}")
         else:
-            self.spark.sql(f"CREATE VIEW {self.catalog_name} {self.segments.describing_clauses()} AS {view_text}")
+            self.spark.sql(f"CREATE VIEW {self.catalog_name} {definition.describing_clauses()} AS {view_text}")
         self._view_text = view_text
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ RESET_ALLOWED = "millrace.reset.allowed"
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 * 2**30)}
 
 _GENERATION = "generation-"
-_SCHEMA_FILE = "schema.json"
+_DEFINITION_FILE = "definition.json"
 
 
 class ResetRefused(RuntimeError):
@@ -38,8 +39,28 @@ def _assignments(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())
 
 
-def _same_columns(one: StructType, other: StructType) -> bool:
-    return one.simpleString() == other.simpleString()
+@dataclass(frozen=True)
+class Definition:
+    """What the catalog says about a table, kept with its files. After a reset it is `provisional`."""
+
+    schema: StructType
+    comment: str
+    properties: Mapping[str, str]
+    provisional: bool = False
+
+    @classmethod
+    def from_json(cls, text: str) -> Definition:
+        values = json.loads(text)
+        return cls(**{**values, "schema": StructType.fromJson(values["schema"])})
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    def has_columns_of(self, schema: StructType) -> bool:
+        return self.schema.simpleString() == schema.simpleString()
+
+    def describing_clauses(self) -> str:
+        return f"COMMENT {quote_text(self.comment)} TBLPROPERTIES ({_assignments(self.properties)})"
 
 
 class Table:
@@ -65,7 +86,6 @@ class Table:
         self.comment = comment
         self.properties = {**(properties or {}), RESET_ALLOWED: str(reset_allowed).lower()}
         self.partition_by = list(partition_by)
-        self._declared_at: str | None = None
 
     def _generation(self, step: int = 0) -> Location:
         numbers = [int(name.removeprefix(_GENERATION)) for name in self.folder.child_names(_GENERATION)]
@@ -88,101 +108,100 @@ class Table:
         """A folder to write into out of readers' sight."""
         return OwnFolder(self.folder, "_draft")
 
-    def describing_clauses(self) -> str:
-        return f"COMMENT {quote_text(self.comment)} TBLPROPERTIES ({_assignments(self.properties)})"
+    def exists(self) -> bool:
+        return (self.generation / _DEFINITION_FILE).exists()
+
+    def definition(self) -> Definition:
+        file = self.generation / _DEFINITION_FILE
+        if not file.exists():
+            raise LookupError(f"table {self.name} has not been written yet")
+        return Definition.from_json(file.read_text())
 
     def declare(self, schema: StructType) -> None:
-        """Make the catalog show the current generation under this table's name."""
+        """Create the table for a writer of rows with `schema`, or check that it has those columns."""
         generation = self.generation
-        data, schema_file = generation / "data", generation / _SCHEMA_FILE
-        if self._declared_at == data.path:
-            return
-        if not schema_file.exists():
-            data.make_folder()
-            schema_file.publish_text(schema.json())
-        elif not _same_columns(self.schema, schema):
-            raise ValueError(f"table {self.name} is stored with other columns; a full refresh can change them")
-        if not self.spark.catalog.tableExists(self.catalog_name):
-            self._create(schema, data)
+        file, wanted = generation / _DEFINITION_FILE, Definition(schema, self.comment, self.properties)
+        if not file.exists():
+            (generation / "data").make_folder()
+            file.publish_text(wanted.to_json())
+        elif (stored := self.definition()).provisional:
+            file.write_text(wanted.to_json())
+        elif stored.has_columns_of(schema):
+            wanted = stored
         else:
-            self._repoint(schema, data)
-        self._declared_at = data.path
+            raise ValueError(f"table {self.name} is stored with other columns; a full refresh can change them")
+        self._register(wanted, generation / "data")
 
-    def _create(self, schema: StructType, data: Location) -> None:
-        self.warehouse.create_database_of(self.name)
-        options = f"OPTIONS ({_assignments(self.read_options)})" if self.read_options else ""
-        partitions = f"PARTITIONED BY ({name_list(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.catalog_name} ({schema.toNullable().toDDL()}) USING parquet {options} {partitions} "
-            f"LOCATION {quote_text(data.path)} {self.describing_clauses()}"
-        )
+    def attach(self) -> None:
+        """Bring this session's catalog up to date with what is stored."""
+        self._register(self.definition(), self.data)
 
-    def _repoint(self, schema: StructType, data: Location) -> None:
+    def _register(self, definition: Definition, data: Location) -> None:
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            self._create(definition, data)
+            return
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name}").collect()}
         location = Location(self.spark, unquote(details.get("Location", "."))).absolute().path
         if details.get("Type") != "EXTERNAL" or not location.startswith(f"{self.folder}/"):
             raise ValueError(f"{self.catalog_name} exists and does not belong to this warehouse")
-        if location == data.path:
-            return
-        if self.partition_by or not _same_columns(self.spark.table(self.catalog_name).schema, schema):
+        moved = location != data.path
+        if (moved and self.partition_by) or not definition.has_columns_of(self.spark.table(self.catalog_name).schema):
             # Dropping an external table removes its catalog entry and leaves its files alone.
             self.spark.sql(f"DROP TABLE {self.catalog_name}")
-            self._create(schema, data)
-        else:
+            self._create(definition, data)
+        elif moved:
             self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {quote_text(data.path)}")
 
-    def exists(self) -> bool:
-        return (self.generation / _SCHEMA_FILE).exists()
-
-    @property
-    def schema(self) -> StructType:
-        if not self.exists():
-            raise LookupError(f"table {self.name} has not been written yet")
-        return StructType.fromJson(json.loads((self.generation / _SCHEMA_FILE).read_text()))
+    def _create(self, definition: Definition, data: Location) -> None:
+        self.warehouse.create_database_of(self.name)
+        options = f"OPTIONS ({_assignments(self.read_options)})" if self.read_options else ""
+        partitions = f"PARTITIONED BY ({name_list(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.catalog_name} ({definition.schema.toNullable().toDDL()}) USING parquet "
+            f"{options} {partitions} LOCATION {quote_text(data.path)} {definition.describing_clauses()}"
+        )
 
-    def _attach(self) -> None:
-        """Bring the catalog up to date with what other jobs or sessions have stored."""
+    def _refresh(self) -> None:
         if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.refreshTable(self.catalog_name)
         else:
-            self._declared_at = None
-            self.declare(self.schema)
+            self.attach()
 
     def read(self) -> DataFrame:
-        self._attach()
+        self._refresh()
         return self.spark.read.table(self.catalog_name)
 
     def read_stream(self) -> DataFrame:
         """The rows as they are appended."""
-        self._attach()
+        self._refresh()
         return self.spark.readStream.options(**FILE_STREAM_OPTIONS).table(self.catalog_name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, which may derive from this table, as its new content and return the stored table."""
         draft = self.draft()
         rows.write.partitionBy(*self.partition_by).parquet((draft / "data").path)
-        self._begin_generation(draft, rows.schema)
+        self._begin_generation(draft, Definition(rows.schema, self.comment, self.properties))
         return self.spark.read.table(self.catalog_name)
 
-    def _begin_generation(self, draft: OwnFolder, schema: StructType) -> None:
+    def _begin_generation(self, draft: OwnFolder, definition: Definition) -> None:
         (draft / "data").make_folder()
-        (draft / _SCHEMA_FILE).write_text(schema.json())
+        (draft / _DEFINITION_FILE).write_text(definition.to_json())
         draft.move_to(self._generation(+1))
-        self.declare(schema)
+        self._register(definition, draft / "data")
 
     def stored_properties(self) -> dict[str, str]:
-        self._attach()
+        self._refresh()
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
 
     def check_reset_allowed(self) -> None:
         if self.exists() and self.stored_properties().get(RESET_ALLOWED) == "false":
             raise ResetRefused(f"{self.name} was left untouched: its property {RESET_ALLOWED} is false")
 
-    def reset(self, schema: StructType | None = None) -> None:
-        """Discard the rows and the progress, so that the next run rebuilds the table, with `schema` if given."""
+    def reset(self) -> None:
+        """Discard the rows and the progress, so that the next run rebuilds the table, with new columns if it likes."""
         self.check_reset_allowed()
         if self.exists():
-            self._begin_generation(self.draft(), schema or self.schema)
+            self._begin_generation(self.draft(), replace(self.definition(), provisional=True))
 
 
 class BatchTable(Table):
@@ -210,10 +229,9 @@ class BatchTable(Table):
 class PartitionedTable(Table):
     """A table whose partitions are listed in the catalog, for batch jobs that add to a few of them."""
 
-    def declare(self, schema: StructType) -> None:
-        before = self._declared_at
-        super().declare(schema)
-        if self._declared_at != before:
+    def _create(self, definition: Definition, data: Location) -> None:
+        super()._create(definition, data)
+        if data.child_names():
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def insert(self, rows: DataFrame) -> None:
