@@ -61,8 +61,8 @@ class FlowTable(BatchTable):
         about = [F.lit(getattr(self.spec, name)).alias(name) for name in ("layer", "data_flow_id", "data_flow_group", "target")]
         return checked.agg(*about, *(F.zeroifnull(F.sum(name)).alias(name) for name in checked.columns))
 
-    def reset(self, schema: StructType | None = None) -> None:
-        super().reset(schema)
+    def reset(self) -> None:
+        super().reset()
         self.quarantine.reset()
 
 
@@ -107,14 +107,20 @@ class FlowRunner:
         group: str | None = None,
         flow_ids: Sequence[str] | None = None,
         run_id: str = "",
+        full_refresh: bool = False,
     ) -> dict[str, FlowTable]:
-        """Run `layer` for the specs of `group`, or of all groups, and return the target of each flow id."""
+        """Run `layer` for the specs of `group`, or of all groups, and return the target of each flow id.
+
+        With `full_refresh` the targets are rebuilt from what their sources still have.
+        """
         specs = select_specs(Table(self.warehouse, spec_table).read(), layer, group, flow_ids)
         targets = {spec.data_flow_id: FlowTable(self.warehouse, spec) for spec in specs}
         if len({table.catalog_name for table in targets.values()}) < len(specs):
             raise ValueError("two flows write the same table")
 
         def run_one(table: FlowTable) -> None:
+            if full_refresh:
+                table.reset()
             if layer == "bronze":
                 self._load(table, table.spec, run_id)
             else:

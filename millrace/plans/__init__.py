@@ -11,14 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import change_audits, change_feeds, csv_folders, entities, flows, rest
+from millrace.plans.changes import audits, feeds
+from millrace.plans.landing import csv_folders, flows
+from millrace.plans.matching import entities
+from millrace.plans.services import rest
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by its name."""
     return {
         name: function
-        for module in (change_feeds, change_audits, rest, csv_folders, flows, entities)
+        for module in (feeds, audits, rest, csv_folders, flows, entities)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

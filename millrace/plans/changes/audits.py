@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import change_audits, envelope
 from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, TAG_KEY, TAG_VALUE, only
 from millrace.operators.history import daily_state
-from millrace.plans.change_feeds import CHANGE_TOPIC
+from millrace.plans.changes.feeds import CHANGE_TOPIC
 from millrace.sources.archive import Archive
 from millrace.sources.messages import recorded_messages
 

@@ -55,6 +55,11 @@ def _time_span(instant: Column | str) -> list[Column]:
     return [F.min(instant).alias("first_ts"), F.max(instant).alias("last_ts")]
 
 
+def cdc_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change files into bronze: each line's parsed envelope, partitioned by the day it was processed."""
+    return _load_files(spark, data_dir, ["bronze"]).bronze.read()
+
+
 def cdc_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change files through bronze into the flat, append-only silver table: one row per line."""
     return _load_files(spark, data_dir, ["bronze", "silver"]).silver.read()

@@ -39,8 +39,9 @@ typed AS (
             "vchAnalogName": "VARCHAR", "vchServer": "VARCHAR", "vchTopic": "VARCHAR", "vchUnits": "VARCHAR"
         }')) AS images,
         from_json(fitting[4], '{
-            "change_lsn": "VARCHAR", "commit_lsn": "VARCHAR", "db": "VARCHAR", "event_serial_no": "BIGINT",
-            "name": "VARCHAR", "schema": "VARCHAR", "table": "VARCHAR", "ts_ms": "BIGINT"
+            "change_lsn": "VARCHAR", "commit_lsn": "VARCHAR", "connector": "VARCHAR", "db": "VARCHAR",
+            "event_serial_no": "BIGINT", "name": "VARCHAR", "schema": "VARCHAR", "snapshot": "VARCHAR",
+            "table": "VARCHAR", "ts_ms": "BIGINT", "version": "VARCHAR"
         }') AS source
     FROM blocks
 )

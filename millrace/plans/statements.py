@@ -1,7 +1,7 @@
-"""What the jobs return, stated a second time as plain DuckDB SQL over the recorded tables.
+"""What the jobs return, stated a second time as plain DuckDB SQL in a file beside each job.
 
 No job runs this SQL; the tests compare the jobs with it. A file may begin with `-- uses: a, b` to get
-the statements `a` and `b`, from `parts/` or from this folder, as common table expressions.
+the statements `a` and `b`, of other jobs or from a `parts` folder, as common table expressions.
 """
 
 from __future__ import annotations
@@ -9,13 +9,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def _gather(name: str, texts: dict[str, str]) -> None:
-    part = _FOLDER / "parts" / f"{name}.sql"
-    text = (part if part.exists() else _FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    (file,) = Path(__file__).parent.rglob(f"{name}.sql")
+    text = file.read_text(encoding="utf-8")
     for line in _USES.findall(text):
         for used in line.split(", "):
             _gather(used, texts)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.plans.sql import statement
+from millrace.plans.statements import statement
 from millrace.storage.location import Location
 
 
