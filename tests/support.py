@@ -50,9 +50,16 @@ def change(machine, ts_ms, value=None, *, sensor=1, op="u", lsn=None, table="tag
     return json.dumps({"payload": {**images, "op": op, "source": {**source, "event_serial_no": 1}, "ts_ms": ts_ms}})
 
 
+def _comparable(column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.int64()).to_pylist()
+    if pa.types.is_struct(column.type):
+        return [value and tuple(value.items()) for value in column.to_pylist()]
+    return column.to_pylist()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
-    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*map(_comparable, table.columns)))
 
 
 def sql_rows(duck, name: str) -> list[dict]:

@@ -32,12 +32,13 @@ PARTLY_OPEN = {
     "resolve_entities_hosted_models",
 }
 # Columns that need only be filled.
-FREE_COLUMN = {
-    "cdc_files_to_silver": "processed_ts",
-    "cdc_broker_to_silver": "processed_ts",
-    "cdc_current_state": "processed_ts",
-    "resolve_entities": "reason",
-    "verify_pairs": "reason",
+FREE_COLUMNS = {
+    "cdc_files_to_bronze": ["processed_ts", "processed_dt"],
+    "cdc_files_to_silver": ["processed_ts"],
+    "cdc_broker_to_silver": ["processed_ts"],
+    "cdc_current_state": ["processed_ts"],
+    "resolve_entities": ["reason"],
+    "verify_pairs": ["reason"],
 }
 SUMMED_COLUMN = {"cdc_hourly_tag_stats": "avg_value", "flood_zone_summary": "total_area"}
 
@@ -49,7 +50,7 @@ def run(spark, data_dir):
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name not in PARTLY_OPEN])
 def test_job_equals_its_sql(run, duck, name):
-    result, free = run(name), [FREE_COLUMN[name]] if name in FREE_COLUMN else []
+    result, free = run(name), FREE_COLUMNS.get(name, [])
     assert_matches_sql(result, duck, name, free, SUMMED_COLUMN.get(name))
     assert all(value for column in free for value in result[column].to_pylist())
 
