@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(match)
     add("records")
     add("entities")
-    add("--id-column", default="id")
+    add("--id-column", help="the integer id of both sides; without it rows are numbered")
     add("--table", default="matches")
     add("--candidates", type=int, default=CANDIDATES_PER_RECORD, help="how many to verify for each record")
     add("--approximate", action="store_true", help="search through an index instead of comparing all pairs")

@@ -184,4 +184,5 @@ class FlowRunner:
                 table.append_checked(batch, batch_id, spec.cluster_by or (), self.quarantine)
 
         self._declare(table, refined.schema)
+        table.check_follows(bronze)
         finish(start_batches(refined, table.progress(), store))

@@ -18,6 +18,8 @@ from millrace.storage.location import Location
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
 
+_RULES_KEY = "expect_or_drop"
+
 
 class InvalidFlows(ValueError):
     """The onboarding file has problems, all of which the message lists. Nothing was stored."""
@@ -44,6 +46,19 @@ def _read_layers(file: Location, env: str) -> DataFrame:
     return flows.selectExpr("*", layers).replace("", None).where("database IS NOT NULL")
 
 
+def _json(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def _is_rule_set(text: str) -> bool:
+    """Rules under a misspelt or unsupported action must not go unenforced in silence."""
+    actions = _json(text)
+    return isinstance(actions, dict) and actions.keys() <= {_RULES_KEY}
+
+
 def _named_files(layers: DataFrame, config_root: Location) -> dict[str, str]:
     """Check the flows and return the text of each file that they name."""
     required = ["data_flow_id", "data_flow_group", "source_format", "table", "source"]
@@ -61,6 +76,10 @@ def _named_files(layers: DataFrame, config_root: Location) -> dict[str, str]:
                 texts[path] = file.read_text()
             else:
                 problems.append(f"{place}: file {path} does not exist")
+        if row.rules_file in texts and not _is_rule_set(texts[row.rules_file]):
+            problems.append(f"{place}: {row.rules_file} must be a JSON object with no other key than {_RULES_KEY}")
+        if row.layer == "silver" and row.columns_file in texts and not isinstance(_json(texts[row.columns_file]), list):
+            problems.append(f"{place}: {row.columns_file} must be a JSON array")
     if problems:
         raise InvalidFlows("; ".join(problems))
     return texts
@@ -74,7 +93,7 @@ def build_specs(file: Location, config_root: Location, env: str, version: str, a
     def parsed(path: str, schema: str):
         return F.from_json(F.try_element_at(texts, path), schema, {"mode": "FAILFAST"})
 
-    rules = parsed("rules_file", "expect_or_drop map<string, string>")["expect_or_drop"]
+    rules = parsed("rules_file", f"{_RULES_KEY} map<string, string>")[_RULES_KEY]
     transformations = parsed("columns_file", "array<struct<target_table: string, select_exp: array<string>>>")
     transformation = F.get(F.filter(transformations, lambda entry: entry["target_table"] == F.col("table")), 0)
     shared = [

@@ -15,10 +15,18 @@ _BARE_LETTERS = {
 }
 
 
+def _bare(text: Column) -> Column:
+    return F.translate(F.lower(F.coalesce(text, F.lit(""))), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+
+
 def folded(text: Column) -> Column:
     """Only the letters and digits, in lower case and without accents. Null gives the empty text."""
-    bare = F.translate(F.lower(F.coalesce(text, F.lit(""))), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
-    return F.regexp_replace(bare, r"[^\p{L}\p{N}]+", "")
+    return F.regexp_replace(_bare(text), r"[^\p{L}\p{N}]+", "")
+
+
+def words(text: Column) -> Column:
+    """The runs of letters and digits, each `folded`."""
+    return F.regexp_extract_all(F.regexp_replace(_bare(text), r"\p{M}+", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def trigrams(text: Column) -> Column:

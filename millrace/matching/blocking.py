@@ -1,0 +1,53 @@
+"""A search for master lists too large to compare in full: a record meets the entities that share its rarest words.
+
+A typo makes a word unknown and so takes it out of the choice, and a true match nearly always keeps some
+rare word, such as its phone number or a part of its name. The work grows with the lists, not with their product.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.text import folded, words
+from millrace.operators.cell_search import nearest_in_cells
+from millrace.operators.joins import lookup
+from millrace.operators.similarity import nearest
+from millrace.operators.tiles import measure
+from millrace.storage.scratch import materialize
+
+WORDS_PER_RECORD = 4
+
+
+def _word_codes(documents: DataFrame) -> Column:
+    """A hash of each word of each attribute, and of the whole attribute, which forgives other spacing."""
+
+    def of_attribute(name: str) -> Column:
+        text = F.col("attributes")[name]
+        forms = F.array_remove(F.array_append(words(text), folded(text)), "")
+        return F.transform(forms, lambda form: F.xxhash64(F.lit(name), form))
+
+    return F.array_distinct(F.concat(*map(of_attribute, documents.schema["attributes"].dataType.names)))
+
+
+def nearest_by_rare_words(
+    records: DataFrame, entities: DataFrame, k: int, n_words: int = WORDS_PER_RECORD
+) -> DataFrame:
+    """Like `nearest`, but only among the entities that have one of a record's `n_words` rarest known words."""
+    members = materialize(entities.select("id", "vector", _word_codes(entities).alias("cells")), "worded_entities")
+    uses = members.select(F.explode("cells").alias("word")).groupBy("word").agg(F.count("*").alias("n_uses"))
+    asked = materialize(records.select("id", F.explode(_word_codes(records)).alias("word")), "record_words")
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_uses", "word")))["word"]
+    rarest = (
+        lookup(asked, materialize(uses, "word_uses"), ["word"], spread_by=["id"], how="inner")
+        .groupBy("id")
+        .agg(F.slice(by_rarity, 1, n_words).alias("cells"))
+    )
+    return nearest_in_cells(materialize(records.select("id", "vector").join(rarest, "id"), "probes"), members, k)
+
+
+def nearest_within_budget(records: DataFrame, entities: DataFrame, k: int, max_pairs: int = 10**9) -> DataFrame:
+    """The exact search while that takes at most `max_pairs` comparisons, and `nearest_by_rare_words` beyond."""
+    (n_records, n_entities), _ = measure(records, entities)
+    search = nearest if n_records * n_entities <= max_pairs else nearest_by_rare_words
+    return search(records, entities, k)

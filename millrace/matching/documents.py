@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.storage.scratch import materialize
+
 SEPARATOR = " | "
 
 # Quoted as in RFC 4180, so that padding, quotes and line breaks in values survive.
@@ -38,8 +40,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """CSV files with one header. Every column but the integer id is an attribute and stays text, with its leading zeros."""
-    rows = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS).csv(path)
-    numbered = rows.withColumn(id_column, F.col(id_column).try_cast("bigint"))
-    return to_documents(numbered, id_column, [name for name in rows.columns if name != id_column])
+def read_csv_documents(spark: SparkSession, path: str, id_column: str | None, line_breaks: bool = True) -> DataFrame:
+    """CSV files with one header. Every column but the integer id is an attribute and stays text.
+
+    Without an `id_column` the rows get new ids, and are stored so that these stay fixed. A file whose
+    values may hold `line_breaks` cannot be split, so turn that off to read a very large file in parallel.
+    """
+    rows = spark.read.options(multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS).csv(path)
+    ids = F.col(id_column).try_cast("bigint") if id_column else F.monotonically_increasing_id()
+    documents = to_documents(rows.withColumn("_id", ids), "_id", [name for name in rows.columns if name != id_column])
+    return documents if id_column else materialize(documents, "documents")

@@ -8,8 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +18,15 @@ from millrace.functions.text import folded, trigrams
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.matching.evaluation import PAIR
 from millrace.matching.verifiers import attribute_names, reply_with
+from millrace.session import parallelism
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
 
 _INTERCEPT = "intercept"
 # Weights are cut to this precision so that the order in which tasks finish cannot show in the scores.
 _WEIGHT_DECIMALS = 4
+# A light penalty, which keeps the weights finite where a feature separates the labels perfectly.
+_RIDGE = 3
 
 
 def with_features(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -67,7 +70,8 @@ class PairModel:
         """Train on rows with `label` and `features`. Without both labels, all that can be learned is their odds."""
         if not n_true or not n_false:
             return cls({_INTERCEPT: math.log((n_true + 1) / (n_false + 1)), **dict.fromkeys(names, 0.0)})
-        learner = LogisticRegression(regParam=1 / (n_true + n_false), standardization=False, tol=1e-4)
+        # With so few features, Newton's method needs a tenth of the passes of `LogisticRegression`.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE / (n_true + n_false), tol=1e-2)
         model = learner.fit(examples.select(F.col("label").cast("double"), array_to_vector("features").alias("features")))
         weights = zip([_INTERCEPT, *names], [model.intercept, *model.coefficients.toArray().tolist()])
         return cls({name: round(weight, _WEIGHT_DECIMALS) for name, weight in weights})
@@ -91,7 +95,7 @@ class PairModel:
 
 def cross_validate(labelled_pairs: DataFrame, n_folds: int = 4) -> tuple[DataFrame, PairModel]:
     """Each pair's `confidence_score` from a model that saw no label of its record, and a model of all labels."""
-    featured, names = with_features(labelled_pairs)
+    featured, names = with_features(labelled_pairs.repartition(parallelism(labelled_pairs.sparkSession), *PAIR))
     fold = F.pmod(F.xxhash64("record_id"), F.lit(n_folds)).alias("fold")
     examples = materialize(featured.select(*PAIR, "label", "features", fold), "examples")
     counts = examples.groupBy("fold", "label").count().collect()

@@ -19,6 +19,7 @@ from millrace.matching.embedders import Embedder, hash_tokens
 from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies
 from millrace.operators.joins import lookup
 from millrace.operators.similarity import keep_best, nearest
+from millrace.operators.sizing import use_idle_cores
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import BatchTable
 from millrace.streaming.sinks import start_batches
@@ -32,9 +33,14 @@ _MATCH_COLUMNS = (
 )
 
 
+def embed(documents: DataFrame, embedder: Embedder) -> DataFrame:
+    """The documents with their vectors, stored."""
+    return materialize(embedder(use_idle_cores(documents, "id")), "embedded")
+
+
 def searchable(documents: DataFrame) -> DataFrame:
-    """`id` and `vector` of the documents that have a usable vector."""
-    return documents.where(is_usable("vector")).select("id", "vector")
+    """The documents that have a usable vector."""
+    return documents.where(is_usable("vector"))
 
 
 def shortlist(records: DataFrame, entities: DataFrame, k: int = CANDIDATES_PER_RECORD, search: Search = nearest) -> DataFrame:
@@ -116,7 +122,7 @@ def resolve(
     """Check the ids of both sides, embed them and `match` them."""
     check_ids(records, "records")
     check_ids(entities, "entities")
-    return match(materialize(embedder(records), "records"), materialize(embedder(entities), "entities"), verifier, k, search)
+    return match(embed(records, embedder), embed(entities, embedder), verifier, k, search)
 
 
 class MatchLog(BatchTable):
@@ -127,7 +133,7 @@ class MatchLog(BatchTable):
 
         def match_and_append(batch: DataFrame, batch_id: int) -> None:
             if not self.holds(batch_id):
-                self.append(match(batch, entities, **options), batch_id)
+                self.append(match(materialize(batch, "records"), entities, **options), batch_id)
 
         self.declare(_match_schema(records))
         return start_batches(records, self.progress(), match_and_append, every)

@@ -2,7 +2,7 @@
 
 Only the centres, of which there are at most `MAX_CENTRE_NUMBERS` numbers, are collected and broadcast.
 Unit vectors are snapped to a fine grid of whole numbers, on which sums and products are exact. The
-index therefore does not depend on the order or partitioning of its input.
+index therefore does not depend on the order or partitioning of its input, as MLlib's k-means would.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import to_list_array, unit_rows
-from millrace.operators.similarity import BLOCK_NUMBERS, keep_best, measure, nearest, search_tiles
+from millrace.operators.cell_search import nearest_in_cells
+from millrace.operators.similarity import nearest
+from millrace.operators.tiles import BLOCK_NUMBERS, measure
 from millrace.session import parallelism
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
@@ -27,7 +29,9 @@ MAX_CENTRE_NUMBERS = 2**23
 
 _GRID = 2.0**22
 _ROWS_AT_ONCE = 512
-_MULTIPLICATIONS_WORTH_A_TASK = 2**28
+_MULTIPLICATIONS_WORTH_A_TASK = 2**26
+# Centres are first fitted to this many vectors per cell, which leaves few passes over a large table.
+_WARM_UP_ROWS_PER_CELL = 128
 
 
 def _snapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -39,7 +43,9 @@ def _snapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each centre, less a term that is the same for all centres."""
-    return np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T
+    remoteness = -2 * points @ centres.T
+    remoteness += np.einsum("ij,ij->i", centres, centres)
+    return remoteness
 
 
 def _spread(vectors: DataFrame, multiplications: int) -> DataFrame:
@@ -48,26 +54,53 @@ def _spread(vectors: DataFrame, multiplications: int) -> DataFrame:
     return vectors.repartition(tasks, "id") if tasks > len(vectors.inputFiles()) else vectors
 
 
-def _improve(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
-    """The means of the cells of `centres`, and how many vectors had another cell under the `earlier` centres."""
-    n_cells, dimensions = centres.shape
+def _improve(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the cells of `centres`, and the share of vectors that had another cell under `earlier`."""
+    n_cells, width = len(centres), centres.shape[1] + 2
     shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_cells, dimensions + 2), np.int64)
+        totals = np.zeros(n_cells * width, np.int64)
         for _, points in _snapped(batches):
             cells, earlier_cells = (_remoteness(points, version).argmin(axis=1) for version in shared.value)
-            np.add.at(totals, cells, np.column_stack([points, np.ones(len(cells)), cells != earlier_cells]).astype(np.int64))
+            terms = np.column_stack([points, np.ones(len(cells)), cells != earlier_cells]).astype(np.int64)
+            np.add.at(totals, (cells[:, None] * width + np.arange(width)).ravel(), terms.ravel())
         slots = np.flatnonzero(totals)
-        yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
+        yield pa.record_batch({"slot": slots, "total": totals[slots]})
 
     partial = vectors.select("vector").mapInArrow(partial_sums, "slot bigint, total bigint")
     slots, sums = partial.groupBy("slot").sum("total").toArrow().columns
     shared.destroy()
-    totals = np.zeros((n_cells, dimensions + 2))
+    totals = np.zeros((n_cells, width))
     totals.ravel()[slots.to_numpy()] = sums.to_numpy()
     sizes = totals[:, -2:-1]
-    return np.where(sizes > 0, np.rint(totals[:, :-2] / np.maximum(sizes, 1)), centres), int(totals[:, -1].sum())
+    means = np.where(sizes > 0, np.rint(totals[:, :-2] / np.maximum(sizes, 1)), centres)
+    return means, totals[:, -1].sum() / max(sizes.sum(), 1)
+
+
+def _settle(vectors: DataFrame, centres: np.ndarray, misplaced_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes, until the means of the cells would move at most `misplaced_share` of the vectors.
+
+    Returns the centres that define those cells, and the means.
+    """
+    means, _ = _improve(vectors, centres, centres)
+    while True:
+        next_means, misplaced = _improve(vectors, means, centres)
+        if misplaced <= misplaced_share:
+            return centres, means
+        centres, means = means, next_means
+
+
+def _assigned(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast((centres, means))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in _snapped(batches):
+            cells = _remoteness(points, shared.value[0]).argmin(axis=1)
+            distances = (((points - shared.value[1][cells]) / _GRID) ** 2).sum(axis=1)
+            yield rows.append_column("cell", pa.array(cells, pa.int32())).append_column("distance", pa.array(distances))
+
+    return vectors.mapInArrow(assign, f"{vectors.schema.toNullable().toDDL()}, cell int, distance double")
 
 
 @dataclass(frozen=True)
@@ -78,29 +111,29 @@ class CellIndex:
     centres: np.ndarray
 
     @classmethod
-    def learn(cls, vectors: DataFrame, misplaced_share: float = 0.03) -> CellIndex:
-        """Split n stored `(id, vector)` rows into about √n cells.
+    def learn(cls, vectors: DataFrame, misplaced_share: float = 0.03, n_cells: int | None = None) -> CellIndex:
+        """Split n stored `(id, vector)` rows into `n_cells` cells, by default about √n.
 
         It stops when at most `misplaced_share` of the vectors are nearer to another centre than their own.
         """
-        n_rows, dimensions = measure(vectors)
-        n_cells = min(math.ceil(math.sqrt(n_rows)), MAX_CENTRE_NUMBERS // dimensions)
+        (n_rows,), dimensions = measure(vectors)
+        n_cells = min(n_cells or math.ceil(math.sqrt(n_rows)), MAX_CENTRE_NUMBERS // dimensions)
         vectors = materialize(_spread(vectors.select("id", "vector"), n_rows * n_cells * dimensions), "to_index")
         if not n_rows:
             return cls(vectors.selectExpr("*", "0 AS cell", "0D AS distance"), np.zeros((0, dimensions)))
-        seeds = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells).toArrow()
-        assigning = np.rint(unit_rows(seeds["vector"]) * _GRID)
-        means, _ = _improve(vectors, assigning, assigning)
-        while True:
-            next_means, n_misplaced = _improve(vectors, means, assigning)
-            if n_misplaced <= misplaced_share * n_rows:
-                return cls(materialize(_assigned(vectors, assigning, means), "members"), means / _GRID)
-            assigning, means = means, next_means
+        thinning = n_rows // (_WARM_UP_ROWS_PER_CELL * n_cells)
+        warm_up = materialize(vectors.where(F.xxhash64("id") % thinning == 0), "warm_up") if thinning > 3 else vectors
+        seeds = warm_up.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells).toArrow()
+        centres = np.rint(unit_rows(seeds["vector"]) * _GRID)
+        if warm_up is not vectors:
+            _, centres = _settle(warm_up, centres, misplaced_share)
+        centres, means = _settle(vectors, centres, misplaced_share)
+        return cls(materialize(_assigned(vectors, centres, means), "members"), means / _GRID)
 
     def save(self, warehouse: Warehouse, name: str) -> CellIndex:
         """Store the tables `<name>_centres` and `<name>_members`, in which a cell's vectors lie together."""
-        centres = pa.table({"cell": np.arange(len(self.centres), dtype=np.int32), "centre": to_list_array(self.centres)})
-        Table(warehouse, f"{name}_centres").replace(warehouse.spark.createDataFrame(centres))
+        centres = {"cell": np.arange(len(self.centres), dtype=np.int32), "centre": to_list_array(self.centres)}
+        Table(warehouse, f"{name}_centres").replace(warehouse.spark.createDataFrame(pa.table(centres)))
         by_cell = self.members.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
         return CellIndex(Table(warehouse, f"{name}_members").replace(by_cell), self.centres)
 
@@ -109,21 +142,20 @@ class CellIndex:
         centres = Table(warehouse, f"{name}_centres").read().toArrow().sort_by("cell")
         return cls(Table(warehouse, f"{name}_members").read(), np.array(centres["centre"].to_pylist()))
 
-    def search(self, queries: DataFrame, k: int, n_probes: int | None = None, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, n_probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
+    ) -> DataFrame:
         """Like `nearest`, but only within each query's `n_probes` nearest cells.
 
-        The default probes a share of the cells that shrinks as the index grows. A crowded or popular
-        cell is cut into several tiles, so all its members are still compared.
+        The default probes a share of the cells that shrinks as the index grows.
         """
-        spark, n_cells = queries.sparkSession, len(self.centres)
+        n_cells = len(self.centres)
         if not n_cells:
-            return nearest(queries, self.members.select("id", "vector"), k)
+            return nearest(queries, self.members, k)
         n_probes = min(n_cells, n_probes or math.ceil(min(2 * math.sqrt(n_cells), n_cells / 2)))
         spread = _spread(queries.select("id", "vector"), queries.count() * self.centres.size)
-        probing = materialize(self._with_probes(spread, n_probes), "probes").withColumn("cell", F.explode("cells"))
-        grids, n_tiles = self._grids(probing, max(1, block_numbers // self.centres.shape[1]))
-        sides = (side.join(F.broadcast(grids), "cell") for side in (probing, self.members))
-        return keep_best(search_tiles(*sides, k, min(n_tiles, parallelism(spark))), k)
+        probing = materialize(self._with_probes(spread, n_probes), "probes")
+        return nearest_in_cells(probing, self.members.withColumn("cells", F.array("cell")), k, block_numbers)
 
     def _with_probes(self, queries: DataFrame, n_probes: int) -> DataFrame:
         shared = queries.sparkSession.sparkContext.broadcast(np.rint(self.centres * _GRID))
@@ -135,43 +167,7 @@ class CellIndex:
 
         return queries.mapInArrow(probe, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
 
-    def _grids(self, probing: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-        """One row per cell that cuts it into tiles of bounded size and at most a fair share of the work."""
-        visits = probing.selectExpr("cell", "1L AS queries", "0L AS targets").union(self.members.selectExpr("cell", "0L", "1L"))
-        sizes = visits.groupBy("cell").sum("queries", "targets").toArrow().sort_by("cell")
-        cells, n_queries, n_targets = (column.to_numpy() for column in sizes.columns)
-        work = n_queries * n_targets.astype(float)
-        wanted_tiles = work / max(work.sum(), 1) * 4 * parallelism(probing.sparkSession)
-        target_blocks = np.ceil(n_targets / block_rows).clip(1).astype(np.int32)
-        query_blocks = np.ceil(np.maximum(n_queries / block_rows, wanted_tiles / target_blocks)).clip(1).astype(np.int32)
-        n_tiles = query_blocks * target_blocks
-        grids = {
-            "cell": cells,
-            "first_tile": n_tiles.cumsum() - n_tiles,
-            "query_blocks": query_blocks,
-            "target_blocks": target_blocks,
-        }
-        return probing.sparkSession.createDataFrame(pa.table(grids)), int(n_tiles.sum())
-
-
-def _assigned(vectors: DataFrame, assigning: np.ndarray, means: np.ndarray) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast((assigning, means))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, points in _snapped(batches):
-            cells = _remoteness(points, shared.value[0]).argmin(axis=1)
-            distances = (((points - shared.value[1][cells]) / _GRID) ** 2).sum(axis=1)
-            yield rows.append_column("cell", pa.array(cells, pa.int32())).append_column("distance", pa.array(distances))
-
-    return vectors.mapInArrow(assign, f"{vectors.schema.toNullable().toDDL()}, cell int, distance double")
-
 
 def approximate_nearest(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """A stand-in for `nearest` that indexes the targets first and may miss some neighbours."""
-    return CellIndex.learn(targets).search(queries, k)
-
-
-def nearest_within_budget(queries: DataFrame, targets: DataFrame, k: int, max_pairs: int = 10**9) -> DataFrame:
-    """`nearest` while that takes at most `max_pairs` comparisons, where an index would not pay off; else the index."""
-    search = nearest if queries.count() * targets.count() <= max_pairs else approximate_nearest
-    return search(queries, targets, k)
+    """A stand-in for `nearest` that may miss some neighbours. Its index is used once, so it is fitted only roughly."""
+    return CellIndex.learn(targets, misplaced_share=0.1).search(queries, k)

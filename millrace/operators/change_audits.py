@@ -79,8 +79,10 @@ def chain_breaks(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     paired = with_previous(events, keys, ["change_lsn"], previous_lsn="change_lsn", previous_op="op", expected="after")
     fields = map(quote_name, changes.schema["after"].dataType.names)
     n_fields = " + ".join(f"IF(before.{name} <=> expected.{name}, 0, 1)" for name in fields)
-    return paired.selectExpr(*place, "op", "previous_lsn", "previous_op", f"{n_fields} AS n_fields").where(
-        "previous_lsn IS NOT NULL AND n_fields > 0"
+    return (
+        paired.where("previous_lsn IS NOT NULL AND NOT before <=> expected")
+        .select(*place, "op", "previous_lsn", "previous_op", once(F.expr(n_fields)).alias("n_fields"))
+        .where("n_fields > 0")
     )
 
 

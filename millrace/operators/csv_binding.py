@@ -18,32 +18,47 @@ def _names(schema: StructType) -> str:
 
 
 def _cell(index: int) -> str:
-    return f"get(cells, _places[{index}])"
+    return f"get(_in_order, {index})"
 
 
-def _bound(csv: CsvLines, schema: StructType) -> DataFrame:
-    """The data lines with the typed values `_0`, `_1`, ... and `_rescued`, the cells that have no place there."""
-    rows = csv.rows(
-        _places=F.expr(f"transform({_names(schema)}, name -> int(array_position(header, name)) - 1)"),
-        _unknown=F.expr(f"filter(sequence(0, size(header) - 1), i -> NOT array_contains({_names(schema)}, header[i]))"),
-    )
-    values = [f"{typed(_cell(i), field.dataType.simpleString())} AS _{i}" for i, field in enumerate(schema)]
+def _rescued(schema: StructType) -> str:
+    """The non-empty cells of a line that misfit their column, have an unknown one or lie beyond the header."""
 
     def entry(name: str, cause: str, value: str) -> str:
         return f"struct({name} AS column_name, '{cause}' AS cause, {value} AS raw_value)"
 
-    checked = [i for i, field in enumerate(schema) if field.dataType != StringType()]
+    misfits = {
+        field.name: f"IF(_{i} IS NULL, {_cell(i)}, NULL)"
+        for i, field in enumerate(schema)
+        if field.dataType != StringType()
+    }
+    unknown = entry("other.name", "unknown_column", "get(cells, other.place)")
+    surplus = entry("concat('_c', _width + i)", "surplus", "cell")
     suspects = [
-        *(f"array({entry(quote_text(schema[i].name), 'misfit', f'IF(_{i} IS NULL, {_cell(i)}, NULL)')})" for i in checked),
-        f"transform(_unknown, i -> {entry('header[i]', 'unknown_column', 'get(cells, i)')})",
-        "transform(slice(cells, size(header) + 1, size(cells)), (cell, i) -> "
-        + entry("concat('_c', size(header) + i)", "surplus", "cell")
-        + ")",
+        *(f"array({entry(quote_text(name), 'misfit', cell)})" for name, cell in misfits.items()),
+        f"transform(_unknown, other -> {unknown})",
+        f"transform(slice(cells, _width + 1, size(cells)), (cell, i) -> {surplus})",
     ]
     # Most lines pass this cheap test and skip the list of suspects.
-    doubts = ["size(_unknown) > 0", "size(cells) > size(header)", *(f"_{i} IS NULL AND {_cell(i)} <> ''" for i in checked)]
-    rescued = f"IF({' OR '.join(doubts)}, filter(concat({', '.join(suspects)}), e -> e.raw_value <> ''), NULL)"
-    return rows.selectExpr("*", *values).selectExpr("*", f"{rescued} AS _rescued")
+    doubts = ["size(_unknown) > 0", "size(cells) > _width", *(f"{cell} IS NOT NULL" for cell in misfits.values())]
+    return f"IF({' OR '.join(doubts)}, filter(concat({', '.join(suspects)}), e -> e.raw_value <> ''), NULL)"
+
+
+def _bound(csv: CsvLines, schema: StructType) -> DataFrame:
+    """The data lines with the typed values `_0`, `_1`, ... and `_rescued`, the cells that have no place there."""
+    names, placed = _names(schema), "transform(header, (name, place) -> struct(name AS name, place AS place))"
+    rows = csv.rows(
+        _width=F.size("header"),
+        _places=F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1)"),
+        _unknown=F.expr(f"filter({placed}, other -> NOT array_contains({names}, other.name))"),
+    )
+    values = [
+        f"{_cell(i) if field.dataType == StringType() else typed(_cell(i), field.dataType.simpleString())} AS _{i}"
+        for i, field in enumerate(schema)
+    ]
+    # Ordering the cells in one step keeps the generated code of a wide table small enough for the JIT compiler.
+    ordered = rows.withColumn("_in_order", F.expr("transform(_places, i -> IF(get(cells, i) = '', NULL, get(cells, i)))"))
+    return ordered.selectExpr("*", *values).selectExpr("*", f"{_rescued(schema)} AS _rescued")
 
 
 def bind(csv: CsvLines, schema: StructType, rescue_into: str | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,21 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
+from millrace.operators.sizing import is_small
 from millrace.session import parallelism
 
 _SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    The size comes from the files that `rows` reads, so ask about stored tables. A size that Spark
-    does not know counts as large.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -39,6 +30,13 @@ def lookup(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large `table` without the keys that a small `wanted` lacks, so a join need not shuffle it. Else `table`."""
+    if is_small(table) or not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows a large stored table to the `keys` found in the stored batch `wanted`.
 

@@ -1,172 +1,146 @@
-"""Exact cosine search between tables of `(id, vector)`, with bigint ids and finite vectors of one length.
+"""Exact cosine search between tables of `(id, vector)`, one tile at a time.
 
-No row is ever made for a pair that is not in the result. Both sides are hashed by id into blocks of
-bounded size, each pair of blocks (a tile) is one matrix product inside a task, and only the winners
-leave the task. Hashing by id keeps tiles even however many vectors are copies of each other.
+Within a tile, pairs are first screened in single precision, which is several times faster. All that come
+within the screen's greatest possible error of winning are scored again in double precision, so nothing is missed.
 
 An exact answer in many dimensions still costs one multiplication per pair and dimension. Where that is
-too much, `CellIndex` narrows the search to a few cells and uses the same tiles within them.
+too much, `nearest_in_cells` narrows the search.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.vectors import SCORE_DECIMALS, unit_rows
+from millrace.functions.vectors import SCORE_DECIMALS
+from millrace.operators import tiles
+from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
-# A block has at most about this many numbers, or 128 MB as doubles. Larger blocks mean less shuffling.
-BLOCK_NUMBERS = 2**24
+NEIGHBOURS = "query_id bigint, rank int, target_id bigint, similarity_score double"
+
+# Given a tile's blocks and k, this yields query rows together with the target rows to score them against.
+Contenders = Callable[[Block, Block, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-_MAX_TASKS = 100_000
-_PAIRS_WORTH_A_TASK = 2_000_000
 _SCALE = 10.0**SCORE_DECIMALS
+_MAX_BLOCK_ROWS = 2.0**32
 # The part of a tile that is scored at once, sized for the processor's cache.
-_PATCH_ROWS, _PATCH_COLUMNS = 256, 2048
+_PATCH_ROWS, _PATCH_COLUMNS = 512, 512
+# The screen passes or drops runs of this many targets, for this many queries together.
+_RUN = 16
 
-_NEIGHBOURS = "query_id bigint, rank int, target_id bigint, similarity_score double"
 
+def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
 
-class _Block(NamedTuple):
-    """Ids in ascending order, and their unit vectors."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
+def _screen_margin(block: Block) -> float:
+    """How far single precision and rounding can move two scores against each other."""
+    return (block.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps) + 1 / _SCALE
 
 
-def measure(vectors: DataFrame) -> tuple[int, int]:
-    """The number of vectors and their length."""
-    n_rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return n_rows, dimensions or 1
+def _screened(left: Block, right: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The contenders of an exact search. A run is out if `k` other runs each hold a clearly better target."""
+    n_targets = len(right.ids)
+    targets = np.pad(right.vectors.astype(np.float32), ((0, -n_targets % _RUN), (0, 0)), "edge")
+    has_direction = left.vectors.any(axis=1)
+    # A zero vector ties with every target, so the lowest ids win.
+    yield np.flatnonzero(~has_direction), np.arange(min(k, n_targets))
+    for rows in _pieces(np.flatnonzero(has_direction), _PATCH_ROWS):
+        queries = left.vectors[rows].astype(np.float32).T
+        patches = ((some @ queries).reshape(-1, _RUN, len(rows)) for some in _pieces(targets, _PATCH_COLUMNS))
+        peaks = np.ascontiguousarray(np.vstack([scores.max(axis=1) for scores in patches]).T)
+        kth = max(0, peaks.shape[1] - k)
+        passed = peaks >= np.partition(peaks, kth, axis=1)[:, [kth]] - _screen_margin(right)
+        for some_rows, their_runs in zip(_pieces(rows, _RUN), _pieces(passed, _RUN)):
+            columns = np.flatnonzero(their_runs.any(axis=0))[:, None] * _RUN + np.arange(_RUN)
+            yield some_rows, columns[columns < n_targets]
 
 
-def _per_tile(tiled: DataFrame, n_tasks: int, work: Callable, schema: str) -> DataFrame:
-    """Call `work(left, right)` with the two `_Block`s of each tile, which are one object if its `side` is `both`.
+def _first_copies(block: Block, k: int) -> Block:
+    """Only the `k` lowest ids with the same vector and cells, since no later copy can be among anyone's best `k`."""
+    copies = defaultdict(count)
+    rows = zip(block.vectors, block.cells.to_pylist())
+    return block.take(np.flatnonzero([next(copies[vector.tobytes(), *cells]) < k for vector, cells in rows]))
 
-    Tiles are dealt to tasks by number: their bytes say little about their work, and hashing would pile some up.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, blocks = pa.Table.from_batches(batches), {}
-        for side in tile["side"].unique().to_pylist():
-            rows = tile.filter(pc.equal(tile["side"], side)).sort_by("id")
-            blocks[side] = _Block(rows["id"].to_numpy(), unit_rows(rows["vector"]))
-        del tile, rows
-        if "both" in blocks:
-            yield from work(blocks["both"], blocks["both"])
-        elif len(blocks) == 2:
-            yield from work(blocks["query"], blocks["target"])
-
-    return tiled.repartitionById(max(1, min(n_tasks, _MAX_TASKS)), "tile").groupBy("tile").applyInArrow(run, schema)
-
-
-def _best_columns(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the rounded scores and row numbers of its `k` best targets; ties go to the earlier row."""
-    queries = queries * _SCALE
-    best = np.full((len(queries), k), -np.inf)
-    best_at = np.zeros((len(queries), k), np.int64)
-    for start in range(0, len(targets), _PATCH_COLUMNS):
-        scores = queries @ targets[start : start + _PATCH_COLUMNS].T
-        rows = np.flatnonzero(np.rint(scores.max(axis=1)) > best[:, -1])
-        scores, each = np.rint(scores[rows]), np.arange(len(rows))
-        found, found_at = [best[rows]], [best_at[rows]]
-        for _ in range(k):
-            column = scores.argmax(axis=1)
-            found.append(scores[each, column][:, None])
-            found_at.append(start + column[:, None])
-            scores[each, column] = -np.inf
-        found, found_at = np.hstack(found), np.hstack(found_at)
-        order = np.argsort(-found, axis=1, kind="stable")[:, :k]
-        best[rows], best_at[rows] = np.take_along_axis(found, order, 1), np.take_along_axis(found_at, order, 1)
-    return best / _SCALE + 0.0, best_at
-
-
-def search_tiles(queries: DataFrame, targets: DataFrame, k: int, n_tasks: int) -> DataFrame:
-    """The `k` best targets of each query within each tile that it takes part in.
-
-    Besides `id` and `vector`, a row names its grid of tiles: `first_tile`, `query_blocks` and `target_blocks`.
+def _greatest(held: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Row by row, the greatest distinct numbers of both matrices, as many as `held` has columns."""
+    for column in held.T:
+        offered[offered == column[:, None]] = -np.inf
+    n_offered = offered.shape[1]
+    return np.partition(np.concatenate([held, offered], axis=1), n_offered, axis=1)[:, n_offered:]
+
+
+def best_in_tile(k: int, contenders: Contenders) -> TileWork:
+    """The work of finding each query's `k` best `contenders` in a tile, as rows of `NEIGHBOURS`.
+
+    A rounded score and a target's row number make one exact number, its merit, which is greater for the better target.
     """
 
-    def top_k(left: _Block, right: _Block) -> Iterator[pa.RecordBatch]:
-        ranks = np.arange(1, min(k, len(right.ids)) + 1, dtype=np.int32)
-        for start in range(0, len(left.ids), _PATCH_ROWS):
-            ids = left.ids[start : start + _PATCH_ROWS]
-            scores, rows = _best_columns(left.vectors[start : start + _PATCH_ROWS], right.vectors, len(ranks))
-            yield pa.record_batch(
-                {
-                    "query_id": ids.repeat(len(ranks)),
-                    "rank": np.tile(ranks, len(ids)),
-                    "target_id": right.ids[rows.ravel()],
-                    "similarity_score": scores.ravel(),
-                }
-            )
-
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "*", f"pmod(hash(id), {own}_blocks) AS {own}_block", f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
-        ).selectExpr(
-            "int(first_tile + query_block * target_blocks + target_block) AS tile", f"'{own}' AS side", "id", "vector"
+    def top_k(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
+        right = _first_copies(right, k)
+        best = np.full((len(left.ids), k), -np.inf)
+        for query_rows, target_rows in contenders(left, right, k):
+            for columns in _pieces(target_rows, _PATCH_COLUMNS):
+                targets = right.vectors[columns].T
+                for rows in _pieces(query_rows, _PATCH_ROWS):
+                    merits = np.rint(left.vectors[rows] * _SCALE @ targets) * _MAX_BLOCK_ROWS - columns
+                    best[rows] = _greatest(best[rows], merits)
+        best = np.sort(best, axis=1)[:, ::-1]
+        rows, places = np.nonzero(np.isfinite(best))
+        scores = np.ceil(best[rows, places] / _MAX_BLOCK_ROWS)
+        columns = (scores * _MAX_BLOCK_ROWS - best[rows, places]).astype(np.int64)
+        yield pa.record_batch(
+            {
+                "query_id": left.ids[rows],
+                "rank": (places + 1).astype(np.int32),
+                "target_id": right.ids[columns],
+                "similarity_score": scores / _SCALE + 0.0,
+            }
         )
 
-    tiled = placed(queries, "query", "target").union(placed(targets, "target", "query"))
-    return _per_tile(tiled, n_tasks, top_k, _NEIGHBOURS)
+    return top_k
 
 
 def keep_best(candidates: DataFrame, k: int, query: str = "query_id", target: str = "target_id") -> DataFrame:
     """Rank each query's candidates anew and keep `k`. Tasks drop all but their own best `k` before the shuffle."""
     order = Window.partitionBy(query).orderBy(F.desc("similarity_score"), target)
-    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return candidates.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
 
 
 def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """`query_id`, `rank`, `target_id` and `similarity_score` of each query's `k` nearest targets, ties to the lower id."""
-    (n_queries, _), (n_targets, dimensions) = measure(queries), measure(targets)
+    """The `NEIGHBOURS` rows of each query's `k` nearest targets. Ties go to the lower id."""
+    sizes, dimensions = tiles.measure(queries, targets)
     block_rows = max(1, block_numbers // dimensions)
-    target_blocks = max(1, math.ceil(n_targets / block_rows))
-    wanted_tiles = min(parallelism(queries.sparkSession), n_queries * n_targets // _PAIRS_WORTH_A_TASK)
-    query_blocks = max(1, math.ceil(n_queries / block_rows), math.ceil(wanted_tiles / target_blocks))
+    query_blocks, target_blocks = tiles.grid_shape(*sizes, block_rows, parallelism(queries.sparkSession))
     grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(target_blocks)}
-    found = search_tiles(queries.withColumns(grid), targets.withColumns(grid), k, query_blocks * target_blocks)
+    sides = queries.withColumns(grid), targets.withColumns(grid)
+    found = tiles.per_grid_tile(*sides, query_blocks * target_blocks, best_in_tile(k, _screened), NEIGHBOURS)
     return found if target_blocks == 1 else keep_best(found, k)
 
 
-def _hits(left: _Block, right: _Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The left rows, right rows and scores of the pairs that reach `threshold`, a patch at a time."""
-    cutoff = math.ceil(round(threshold * _SCALE, 3)) - 0.5
-    for top in range(0, len(left.ids), _PATCH_ROWS):
-        scaled = left.vectors[top : top + _PATCH_ROWS] * _SCALE
-        for start in range(top if left is right else 0, len(right.ids), _PATCH_COLUMNS):
-            scores = scaled @ right.vectors[start : start + _PATCH_COLUMNS].T
-            reached = scores > cutoff
-            if left is right and start == top:
-                reached = np.triu(reached, 1)
-            rows, columns = np.divmod(np.flatnonzero(reached), scores.shape[1])
-            if len(rows):
-                yield top + rows, start + columns, np.rint(scores[rows, columns]) / _SCALE
-
-
-def _per_triangle_tile(vectors: DataFrame, block_numbers: int, work: Callable, schema: str) -> DataFrame:
-    """Tile a table against itself so that every pair of rows meets exactly once."""
-    n_rows, dimensions = measure(vectors)
-    wanted_tiles = min(4 * parallelism(vectors.sparkSession), n_rows**2 // (16 * _PAIRS_WORTH_A_TASK))
-    blocks = max(1, math.ceil(n_rows * dimensions / block_numbers), math.isqrt(2 * wanted_tiles))
-    tiled = vectors.selectExpr(
-        "*", f"pmod(hash(id), {blocks}) AS own", f"explode(sequence(0, {blocks - 1})) AS other"
-    ).selectExpr(
-        "int(greatest(own, other) * (greatest(own, other) + 1L) div 2 + least(own, other)) AS tile",
-        "CASE WHEN own < other THEN 'query' WHEN own > other THEN 'target' ELSE 'both' END AS side",
-        "id",
-        "vector",
-    )
-    return _per_tile(tiled, blocks * (blocks + 1) // 2, work, schema)
+    cutoff, screen_cutoff = math.ceil(round(threshold * _SCALE, 3)), threshold - _screen_margin(right)
+    targets = right.vectors.astype(np.float32)
+    for rows in _pieces(np.arange(len(left.ids)), _PATCH_ROWS):
+        queries = left.vectors[rows].astype(np.float32)
+        for start in range(rows[0] if left is right else 0, len(targets), _PATCH_COLUMNS):
+            peaks = (queries @ targets[start : start + _PATCH_COLUMNS].T).max(axis=0)
+            columns = start + np.flatnonzero(peaks >= screen_cutoff)
+            if len(columns):
+                scores = np.rint(left.vectors[rows] * _SCALE @ right.vectors[columns].T)
+                is_new_pair = (left is not right) | (rows[:, None] < columns)
+                i, j = np.nonzero((scores >= cutoff) & is_new_pair)
+                yield rows[i], columns[j], scores[i, j] / _SCALE
 
 
 def similar_pairs(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
@@ -175,12 +149,13 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_numbers: int = BLO
     A group of n copies gives n(n-1)/2 rows. To find the groups themselves, use `similarity_links`.
     """
 
-    def pairs(left: _Block, right: _Block) -> Iterator[pa.RecordBatch]:
+    def pairs(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
         for rows, columns, scores in _hits(left, right, threshold):
-            ends = left.ids[rows], right.ids[columns]
-            yield pa.record_batch({"low_id": np.minimum(*ends), "high_id": np.maximum(*ends), "similarity_score": scores})
+            low_ids, high_ids = np.sort([left.ids[rows], right.ids[columns]], axis=0)
+            yield pa.record_batch({"low_id": low_ids, "high_id": high_ids, "similarity_score": scores})
 
-    return _per_triangle_tile(vectors, block_numbers, pairs, "low_id bigint, high_id bigint, similarity_score double")
+    schema = "low_id bigint, high_id bigint, similarity_score double"
+    return tiles.per_triangle_tile(vectors, block_numbers, pairs, schema)
 
 
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -197,7 +172,7 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarra
 def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
     """Links (`low_id`, `high_id`) that connect the same groups as `similar_pairs`, at most one per row and tile."""
 
-    def links(left: _Block, right: _Block) -> Iterator[pa.RecordBatch]:
+    def links(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
         ids = np.union1d(left.ids, right.ids)
         left_at, right_at = np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids)
         roots = np.arange(len(ids))
@@ -206,4 +181,4 @@ def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int =
         linked = ids[roots] != ids
         yield pa.record_batch({"low_id": ids[roots][linked], "high_id": ids[linked]})
 
-    return _per_triangle_tile(vectors, block_numbers, links, "low_id bigint, high_id bigint")
+    return tiles.per_triangle_tile(vectors, block_numbers, links, "low_id bigint, high_id bigint")

@@ -45,7 +45,7 @@ def _change_stream(spark: SparkSession, data_dir: str, image: Fields = TAG_IMAGE
 def _load_files(spark: SparkSession, data_dir: str, layers: Sequence[str], **options) -> ChangeFeed:
     warehouse = Warehouse.scratch(spark, "changes")
     landing = warehouse.root / "landing"
-    deliver_message_files(Archive(spark, data_dir).scan("change_lines"), landing)
+    deliver_message_files(Archive(spark, data_dir).table("change_lines"), landing)
     feed = ChangeFeed(warehouse, MessageFiles(landing.path), **options)
     feed.catch_up(layers)
     return feed
@@ -106,7 +106,7 @@ def _table_sizes(feed: ChangeFeed, run_no: int) -> DataFrame:
 def cdc_restart_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 7, tzinfo=UTC)) -> DataFrame:
     """Run the feed on the files up to `stop_at`, then on all, then on nothing new, and size its tables each time."""
     warehouse = Warehouse.scratch(spark, "changes")
-    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).scan("change_lines")
+    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).table("change_lines")
     arrivals = {1: F.col("landed_at") < stop_at, 2: F.col("landed_at") >= stop_at}
     sizes = []
     for run_no in (1, 2, 3):
@@ -124,7 +124,7 @@ def cdc_full_refresh(spark: SparkSession, data_dir: str, retained_from: datetime
     The table that allows a reset shrinks to what the source retains. The protected one keeps its history.
     """
     warehouse = Warehouse.scratch(spark, "changes")
-    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).scan("change_lines")
+    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).table("change_lines")
     expiring = deliver_message_files(lines.where(F.col("landed_at") < retained_from), landing, "old")
     deliver_message_files(lines.where(F.col("landed_at") >= retained_from), landing, "recent")
     feeds = {
@@ -248,7 +248,7 @@ def cdc_silver_late_backfill(spark: SparkSession, data_dir: str, first_load_at:
     silver.insert_new(silver.rows_of(envelope.to_bronze(messages.where(early))))
     before = materialize(per_date(silver.read(), "n_before"), "before_merge")
     second_load = materialize(silver.rows_of(envelope.to_bronze(messages.where(~early))), "second_load")
-    silver.insert_new(second_load)
+    silver.insert_new(second_load, is_stored=True)
     return (
         per_date(silver.read(), "n_after")
         .join(before, "event_date", "left")

@@ -134,7 +134,7 @@ def download_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the requested files into the flood flow's landing folder, then run both of its layers."""
     site = _Site(spark, data_dir).onboarded()
     (folder,) = site.folders(flow_ids=[FLOOD_FLOW])
-    transport = RecordedTransport(site.archive.table("api_endpoints"))
+    transport = RecordedTransport(site.archive.scan("api_endpoints"))
     manifest = land_files(site.archive.table("api_requests"), site.root / folder, transport)
     Table(site.warehouse, "download_manifest").replace(manifest)
     return site.run(flow_ids=[FLOOD_FLOW])["silver"][FLOOD_FLOW].read()

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from millrace.functions.once import once
 from millrace.functions.vectors import cosine, is_usable
 from millrace.matching import evaluation, master, resolution
+from millrace.matching.blocking import nearest_within_budget
 from millrace.matching.documents import metadata_json, read_csv_documents, to_documents, write_csv
 from millrace.matching.embedders import Embedder, TrigramEmbedder, hash_tokens
 from millrace.matching.evaluation import PAIR
 from millrace.matching.hosted import HostedModels
 from millrace.matching.pair_model import cross_validate
 from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies, comparison_prompt
-from millrace.operators.cell_index import CellIndex, approximate_nearest, nearest_within_budget
+from millrace.operators.cell_index import CellIndex, approximate_nearest
 from millrace.operators.merge_rules import Latest
+from millrace.operators.sizing import use_idle_cores
 from millrace.sources.archive import Archive
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize
@@ -95,8 +97,9 @@ def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_text_vectors(spark: SparkSession, data_dir: str, embedder: Embedder = hash_tokens) -> DataFrame:
     """Store a vector for the text of every document, and return the slots that are not zero."""
-    vectors = embedder(_all_documents(spark, data_dir)).selectExpr("side", "id AS doc_id", "vector")
-    slots = _table(spark, "text_vectors").replace(vectors).selectExpr("side", "doc_id", "posexplode(vector) AS (slot, weight)")
+    vectors = embedder(use_idle_cores(_all_documents(spark, data_dir), "id"))
+    stored = _table(spark, "text_vectors").replace(vectors.selectExpr("side", "id AS doc_id", "vector"))
+    slots = stored.selectExpr("side", "doc_id", "posexplode(vector) AS (slot, weight)")
     return slots.where("weight <> 0").withColumn("weight", F.col("weight").cast("double"))
 
 
@@ -128,7 +131,8 @@ def candidate_index_refresh(spark: SparkSession, data_dir: str, built_at: dateti
 
 def pair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt that asks a chat model to compare the two sides of each logged pair."""
-    calls = _logged_calls(spark, data_dir).select("call_id", *PAIR, "shown_id", "shown_score").distinct()
+    log = Archive(spark, data_dir).scan("verifier_replies")
+    calls = log.select("call_id", *PAIR, "shown_id", "shown_score").distinct()
     pairs = resolution.with_documents(calls, *_sides(spark, data_dir)).select(
         *calls.columns, metadata_json("record.attributes").alias("entity_1"), metadata_json("entity.attributes").alias("entity_2")
     )
@@ -178,7 +182,8 @@ def master_fill_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     records, entities = _sides(spark, data_dir)
     warehouse, matches = Warehouse.scratch(spark, "entities"), master.sure_matches(records, entities)
     stored = KeyedTable(warehouse, "master", Latest(["entity_id"]))
-    stored.merge(entities.selectExpr("id AS entity_id", "attributes.*", "0L AS n_records", "0 AS n_filled"), batch_id=0)
+    as_listed = entities.selectExpr("id AS entity_id", "attributes.*", "0L AS n_records", "0 AS n_filled")
+    stored.merge(as_listed, batch_id=0, one_per_key=True)
     stored.merge(master.fill_from_records(entities, records, matches, ["received_at"]), batch_id=1)
     incoming = records.selectExpr("id AS record_id", "attributes.*", "received_at")
     Table(warehouse, "records_to_review").replace(incoming.join(matches, "record_id", "left_anti"))
@@ -196,7 +201,7 @@ def learned_text_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a text embedder on the master list alone, and find each record's three candidates with it."""
     records, entities = (side.select("id", "attributes") for side in _sides(spark, data_dir))
     embedder = TrigramEmbedder.fit(entities, _table(spark, "trigram_counts"))
-    vectors = (materialize(embedder(side).select("id", "vector"), "vectors") for side in (records, entities))
+    vectors = (resolution.embed(side, embedder) for side in (records, entities))
     return resolution.shortlist(*vectors, search=nearest_within_budget)
 
 

@@ -21,7 +21,7 @@ from millrace.streaming.sinks import finish, start_merge
 
 def _recording(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedTransport]:
     archive = Archive(spark, data_dir)
-    return archive.table("api_requests"), RecordedTransport(archive.table("api_endpoints"))
+    return archive.table("api_requests"), RecordedTransport(archive.scan("api_endpoints"))
 
 
 def _good_answers(endpoints: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.sizing import use_idle_cores
 from millrace.storage.location import Location
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
@@ -28,9 +29,13 @@ SCHEMAS = {
 }
 
 # The tables whose text is costly to parse for its compressed size, each with a column to spread it by.
-_SPREAD_BY = {"change_lines": "line_id", "broker_records": "msg_offset", "landing_lines": "line_no"}
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 256 * 2**10
+_SPREAD_BY = {
+    "change_lines": "line_id",
+    "broker_records": "msg_offset",
+    "landing_lines": "line_no",
+    "api_endpoints": "url",
+    "verifier_replies": "call_id",
+}
 
 
 class Archive:
@@ -48,6 +53,7 @@ class Archive:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def table(self, name: str) -> DataFrame:
+        """The table, in enough tasks for parsing its text."""
         return self._spread(self.scan(name), name)
 
     def pattern(self, name: str) -> str:
@@ -59,11 +65,4 @@ class Archive:
         return self._spread(reader.parquet(self.pattern(name)), name)
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Use all cores for a table that has fewer splits than there are cores. Larger ones are not shuffled."""
-        if name not in _SPREAD_BY:
-            return rows
-        size, cores = self._location(name).size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-            return rows.repartition(tasks, _SPREAD_BY[name])
-        return rows
+        return use_idle_cores(rows, _SPREAD_BY[name], self._location(name).size()) if name in _SPREAD_BY else rows

@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.sizing import stored_bytes, use_idle_cores
 from millrace.sources.archive import SCHEMAS
 from millrace.storage.location import Location
 from millrace.storage.tables import FILE_STREAM_OPTIONS
@@ -60,6 +61,7 @@ def _login_value(text: str) -> str:
 class BrokerTopic:
     """A Kafka topic, over SASL_SSL/PLAIN if there is a `username`. Needs Spark's Kafka connector.
 
+    A partition with more than `max_records_per_task` records in a batch is read by several tasks.
     The password is left out of this object's text, and Spark redacts the option that carries it.
     """
 
@@ -70,6 +72,7 @@ class BrokerTopic:
     request_timeout_ms: int = 60_000
     session_timeout_ms: int = 120_000
     max_offsets_per_batch: int = 5_000
+    max_records_per_task: int = 100_000
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
 
@@ -80,6 +83,7 @@ class BrokerTopic:
             "kafka.request.timeout.ms": str(self.request_timeout_ms),
             "kafka.session.timeout.ms": str(self.session_timeout_ms),
             "maxOffsetsPerTrigger": str(self.max_offsets_per_batch),
+            "maxRecordsPerPartition": str(self.max_records_per_task),
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
@@ -121,14 +125,14 @@ class RecordedTopic:
 
     def stream(self, spark: SparkSession, progress: Location) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS["broker_records"]).options(**FILE_STREAM_OPTIONS)
-        records = reader.parquet(self.path)
+        records, present = reader.parquet(self.path), spark.read.schema(SCHEMAS["broker_records"]).parquet(self.path)
         if self.starting_offsets == "latest":
-            records = records.where(self._follows_first_start(spark, progress / "first-start.json"))
-        return recorded_messages(records, self.topic)
+            records = records.where(self._follows_first_start(present, progress / "first-start.json"))
+        return recorded_messages(use_idle_cores(records, "msg_offset", stored_bytes(present)), self.topic)
 
-    def _follows_first_start(self, spark: SparkSession, note: Location) -> Column:
+    def _follows_first_start(self, present: DataFrame, note: Location) -> Column:
+        """Whether a record came after the ends that the topic's partitions had when `note` was written."""
         if not note.exists():
-            present = spark.read.schema(SCHEMAS["broker_records"]).parquet(self.path)
             ends = present.where(F.col("topic") == self.topic).groupBy("partition_no")
             ends = ends.agg(F.array(F.max("msg_offset"), F.max(F.unix_micros("appended_at"))))
             note.publish_text(json.dumps(dict(ends.collect())))

@@ -17,7 +17,7 @@ from millrace.storage.location import Location, OwnFolder
 from millrace.storage.scratch import materialize
 
 MAX_CONFIG_FILES = 10_000
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 
 
 def _below(root: Location, path: str) -> Location:
@@ -27,9 +27,9 @@ def _below(root: Location, path: str) -> Location:
 
 
 def deliver_message_files(lines: DataFrame, folder: Location, name: str = "delivery") -> OwnFolder:
-    """Write `line_text` as `<name>.jsonl`, in one part per task."""
+    """Write `line_text` as the parts of `<name>.jsonl`. They are compressed, as envelopes repeat all their keys."""
     draft = OwnFolder(folder, "_draft")
-    lines.select("line_text").write.text(draft.path)
+    lines.select("line_text").write.option("maxRecordsPerFile", LINES_PER_PART).text(draft.path, compression="lz4")
     draft.move_to(folder / f"{name}.jsonl")
     return draft
 

@@ -10,7 +10,7 @@ in the list. A list that is too long for an option is read from a table by `read
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -27,6 +27,15 @@ from millrace.storage.scratch import scratch_folder
 FORMAT = "api"
 _COLUMNS = ("url", "content", "partition")
 _DEFAULT_MAX_PARTITIONS = 1024
+# A lost task repeats all its calls.
+_MAX_CALLS_PER_TASK = 20_000
+
+
+def request_table(spark: SparkSession, requests: Iterable[Mapping[str, str]]) -> DataFrame:
+    """A table for `enrich` or `land_files` from records with a `url` and perhaps a `file_name`, numbered from 0."""
+    schema = pa.schema({"request_id": pa.int64(), "url": pa.string(), "file_name": pa.string()})
+    numbered = [{"request_id": number, **request} for number, request in enumerate(requests)]
+    return spark.createDataFrame(pa.Table.from_pylist(numbered, schema))
 
 
 def split_url_list(text: str) -> list[str]:
@@ -93,6 +102,7 @@ def read_url_table(requests: DataFrame, order_by: str, transport: Transport, pol
     spark = requests.sparkSession
     listed = requests.select(order_by, clean_url().alias("url")).where("url IS NOT NULL")
     stored_list = scratch_folder(spark, "url_list")
-    transport.prepare(with_position(listed, [order_by], "position").drop(order_by)).write.parquet(stored_list.path)
+    entries = transport.prepare(with_position(listed, [order_by], "position").drop(order_by))
+    entries.write.option("maxRecordsPerFile", _MAX_CALLS_PER_TASK).parquet(stored_list.path)
     register_api_source(spark, transport, policy)
     return spark.read.format(FORMAT).load(stored_list.uri)

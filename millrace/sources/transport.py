@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import is_small, lookup
+from millrace.operators.joins import lookup, narrowed_to
 from millrace.session import parallelism
 
 # The column in which `Transport.prepare` may pass something to `Transport.send`.
@@ -188,9 +188,7 @@ class RecordedTransport(Transport):
         return {}
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        answers = self.answers
-        if not is_small(answers) and is_small(calls):
-            answers = answers.join(F.broadcast(calls.select("url")), "url", "left_semi")
+        answers = narrowed_to(self.answers, calls, ["url"])
         if calls.columns == ["url"]:
             return calls.join(answers, "url", "left")
         return lookup(calls, answers, ["url"], spread_by=calls.columns)

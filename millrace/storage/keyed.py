@@ -105,24 +105,28 @@ class KeyedTable:
                 return index
         return len(sizes)
 
-    def merge(self, rows: DataFrame, batch_id: int, feed: str = "main") -> None:
-        """Merge in batch `batch_id` of `feed`, unless that has happened. A feed's ids must rise."""
+    def merge(self, rows: DataFrame, batch_id: int, feed: str = "main", *, one_per_key: bool = False) -> None:
+        """Merge in batch `batch_id` of `feed`, unless that has happened. A feed's ids must rise.
+
+        `one_per_key` promises that no key repeats in `rows`, which saves a shuffle.
+        """
         self.declare(rows.schema)
         manifest = self._manifest()
         if manifest.last_batches.get(feed, -1) < batch_id:
             manifest.last_batches[feed] = batch_id
-            self._add_segment(rows, manifest)
+            self._add_segment(rows, manifest, one_per_key)
         self._publish(manifest)
 
-    def _add_segment(self, rows: DataFrame, manifest: _Manifest) -> None:
+    def _add_segment(self, rows: DataFrame, manifest: _Manifest, one_per_key: bool) -> None:
         number = max(manifest.segments, default=0) + 1
         settled = self._count_settled(manifest.sizes)
         folded = manifest.segments[settled:]
         incoming = rows.withColumn(_SEGMENT, F.lit(number))
         if folded:
             incoming = incoming.unionByName(self._scan(folded))
+        reduced = rows if one_per_key and not folded else self.rule.apply(incoming, _SEGMENT)
         draft = self.segments.draft()
-        self.rule.apply(incoming, _SEGMENT).to(rows.schema.toNullable()).write.parquet(draft.path)
+        reduced.to(rows.schema.toNullable()).write.parquet(draft.path)
         manifest.segments[settled:] = [number]
         manifest.sizes[settled:] = [draft.size()]
         (draft / _MANIFEST_FILE).write_text(json.dumps(asdict(manifest)))

@@ -35,6 +35,10 @@ class ResetRefused(RuntimeError):
     """A full refresh was requested for a table that forbids it."""
 
 
+class SourceRebuilt(RuntimeError):
+    """A table cannot go on from where it was, because the table that it follows began anew."""
+
+
 def _assignments(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())
 
@@ -189,6 +193,14 @@ class Table:
         draft.move_to(self._generation(+1))
         self._register(definition, draft / "data")
 
+    def check_follows(self, source: Table) -> None:
+        """Raise if `source` was reset since this table began to follow it, as all its rows would then look new."""
+        note, followed = self.generation / "source.txt", source.generation.name
+        if not note.exists():
+            note.publish_text(followed)
+        elif note.read_text() != followed:
+            raise SourceRebuilt(f"{source.name} had a full refresh, so {self.name} needs one too")
+
     def stored_properties(self) -> dict[str, str]:
         self._refresh()
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
@@ -225,6 +237,11 @@ class BatchTable(Table):
             rows.write.parquet(draft.path)
             draft.move_to(self.batch_folder(batch_id))
 
+    def adopt(self, written: Location, batch_id: int) -> None:
+        """Append a folder of Parquet files that was written elsewhere. A missing folder is an empty batch."""
+        if not self.holds(batch_id):
+            written.make_folder().move_to(self.batch_folder(batch_id))
+
 
 class PartitionedTable(Table):
     """A table whose partitions are listed in the catalog, for batch jobs that add to a few of them."""

@@ -59,7 +59,7 @@ class VersionHistory(KeyedTable):
         if not self.is_empty():
             versions = materialize(versions, "new_versions")
             versions = versions.unionByName(self._reached_by(versions))
-        self.merge(version_history(versions, self.keys, ["change_lsn"]), batch_id)
+        self.merge(version_history(versions, self.keys, ["change_lsn"]), batch_id, one_per_key=True)
 
     def _reached_by(self, versions: DataFrame) -> DataFrame:
         """The stored versions that are still valid at, or begin after, their key's earliest new version."""
@@ -96,14 +96,13 @@ class HourlyStats(KeyedTable):
         return start_merge(without_nulls(totals, self.rule.keys), self, every=every)
 
 
-def _not_yet_in(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _not_yet_in(table: Table, rows: DataFrame, identity: Sequence[str], is_stored: bool = False) -> DataFrame:
     """One row for each complete identity in `rows` that `table` does not hold."""
-    distinct = latest_per_key(rows, identity, sequence=())
     if not table.data.child_names():
-        return distinct
-    distinct = materialize(distinct, "distinct_changes")
-    known = key_filter(distinct, identity)(table.read().select(*identity))
-    return distinct.join(known, list(identity), "left_anti").select(rows.columns)
+        return latest_per_key(rows, identity, sequence=())
+    rows = rows if is_stored else materialize(rows, "offered_changes")
+    known = key_filter(rows, identity)(table.read().select(*identity))
+    return latest_per_key(rows, identity, sequence=()).join(known, list(identity), "left_anti").select(rows.columns)
 
 
 class DistinctChanges(BatchTable):
@@ -131,7 +130,10 @@ class SilverByEventDate(PartitionedTable):
         silver = envelope.to_silver(bronze, keep=position).withColumn("event_date", utc_date("updated_ts"))
         return without_nulls(silver, ["event_date", *IDENTITY])
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the changes that are not stored yet. No stored file is rewritten, and a repeat adds nothing."""
+    def insert_new(self, rows: DataFrame, is_stored: bool = False) -> None:
+        """Add the changes that the table lacks. None of its files is rewritten, and a repeat adds nothing.
+
+        `rows` are read several times, so they are stored first unless `is_stored` says that they are.
+        """
         self.declare(rows.schema)
-        self.insert(_not_yet_in(self, rows, ["event_date", *IDENTITY]))
+        self.insert(_not_yet_in(self, rows, ["event_date", *IDENTITY], is_stored))

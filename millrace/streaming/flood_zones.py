@@ -75,4 +75,4 @@ class ZoneSummary(KeyedTable):
             after = latest.apply(incoming.unionByName(before))
             difference = _contributions(after, +1).union(_contributions(before, -1))
         self.merge(difference, batch_id)
-        self.objects.merge(incoming, batch_id)
+        self.objects.merge(incoming, batch_id, one_per_key=True)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.chains import follow_chains
 from millrace.operators.fetch import distinct_urls, enrich, fetch_urls
+from millrace.operators.joins import narrowed_to
 from millrace.operators.merge_rules import Latest
 from millrace.operators.responses import with_page_links
 from millrace.sources.transport import RetryPolicy, Transport
@@ -60,7 +61,7 @@ class ResponseCache(KeyedTable):
             "outcome",
             "status",
         )
-        self.merge(answers, batch_id=run_no)
+        self.merge(answers, batch_id=run_no, one_per_key=True)
 
     def fetch_new(self, requests: DataFrame, run_no: int, policy: RetryPolicy = RetryPolicy()) -> None:
         urls = distinct_urls(requests)
@@ -80,22 +81,26 @@ class PagedResults(BatchTable):
     """
 
     def crawl(self, start_urls: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> None:
-        frontier = start_urls
-        for depth in count():
-            if not self.holds(depth) and not self._visit(frontier, depth, transport, policy):
-                return
-            reader = self.spark.read.schema("url string, next_url string").options(**self.read_options)
-            linked = reader.parquet(self.batch_folder(depth).path).selectExpr("next_url AS url").dropna().distinct()
-            frontier = linked.join(reader.parquet(self.data.path), "url", "left_anti")
-
-    def _visit(self, urls: DataFrame, depth: int, transport: Transport, policy: RetryPolicy) -> bool:
-        """Store the pages at `urls` and say whether any of them links on."""
-        pages = with_page_links(fetch_urls(urls, transport, policy))
-        pages = pages.withColumn("response", F.expr("IF(n_results IS NULL, NULL, response)"))
-        seen = Observation()
+        def pages_at(urls: DataFrame) -> DataFrame:
+            pages = with_page_links(fetch_urls(urls, transport, policy))
+            return pages.withColumn("response", F.expr("IF(n_results IS NULL, NULL, response)"))
+
+        pages = pages_at(start_urls)
         self.declare(pages.schema)
-        self.append(pages.observe(seen, F.count("next_url").alias("n_links")), depth)
-        return seen.get["n_links"] > 0
+        for depth in count(len(self.data.child_names())):
+            if depth:
+                pages = pages_at(self._unvisited_links(depth - 1))
+            seen = Observation()
+            self.append(pages.observe(seen, F.expr("count(next_url) AS n_links")), depth)
+            if not seen.get["n_links"]:
+                return
+
+    def _unvisited_links(self, depth: int) -> DataFrame:
+        """The URLs that the pages of one batch link to and that have not been called."""
+        reader = self.spark.read.schema("url string, next_url string").options(**self.read_options)
+        links = reader.parquet(self.batch_folder(depth).path).selectExpr("next_url AS url").where("url IS NOT NULL")
+        called = reader.parquet(self.data.path).select("url")
+        return links.join(narrowed_to(called, links, ["url"]), "url", "left_anti").distinct()
 
     def chains(self, start_urls: DataFrame) -> DataFrame:
         """For each start that is a page: how many pages and results its chain has, and where and why it stops."""

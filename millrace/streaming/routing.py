@@ -33,19 +33,16 @@ class ValidatedChanges:
         judged = parsed.withColumn("reason", rejection_reason("value", self.keys))
         judged = judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
-        def good(rows: DataFrame) -> DataFrame:
-            return rows.where("reason IS NULL").drop("value", "reason")
-
-        def bad(rows: DataFrame) -> DataFrame:
-            return rows.where("reason IS NOT NULL").select(*messages.columns, "reason")
-
         def split(batch: DataFrame, batch_id: int) -> None:
-            stored = materialize(batch, "judged")
-            self.bronze.append(good(stored), batch_id)
-            self.quarantine.append(bad(stored), batch_id)
-
-        self.bronze.declare(good(judged).schema)
-        self.quarantine.declare(bad(judged).schema)
+            """One pass writes the files of both tables, and each table shows only its own columns of them."""
+            draft = self.bronze.draft()
+            batch.withColumn("usable", F.col("reason").isNull()).write.partitionBy("usable").parquet(draft.path)
+            self.quarantine.adopt(draft / "usable=false", batch_id)
+            self.bronze.adopt(draft / "usable=true", batch_id)
+            draft.remove()
+
+        self.bronze.declare(judged.drop("value", "reason").schema)
+        self.quarantine.declare(judged.select(*messages.columns, "reason").schema)
         return start_batches(judged, self.bronze.progress(), split, every)
 
 
@@ -95,6 +92,5 @@ class RoutedTables:
             table.declare(silver.schema)
             if not route_file.exists():
                 route_file.publish_text(route)
-            if not table.holds(batch_id):
-                (draft / f"route_id={route_id}").move_to(table.batch_folder(batch_id))
+            table.adopt(draft / f"route_id={route_id}", batch_id)
         draft.remove()

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.plans.statements import statement
+from millrace.sources.transport import Answer, Transport
 from millrace.storage.location import Location
 
 
@@ -50,6 +51,19 @@ def change(machine, ts_ms, value=None, *, sensor=1, op="u", lsn=None, table="tag
     return json.dumps({"payload": {**images, "op": op, "source": {**source, "event_serial_no": 1}, "ts_ms": ts_ms}})
 
 
+def logging_transport(bodies: dict[str, str], log: Path) -> Transport:
+    """Answers from `bodies`, and notes every call in the file `log`."""
+    log.touch()
+
+    class LoggingTransport(Transport):
+        def send(self, request, attempt, timeout_seconds):
+            with log.open("a") as calls:
+                calls.write(f"{request.url}\n")
+            return Answer(200, [bodies[request.url].encode()]) if request.url in bodies else Answer(404)
+
+    return LoggingTransport()
+
+
 def _comparable(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64()).to_pylist()

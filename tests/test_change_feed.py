@@ -251,6 +251,7 @@ def test_settings_choose_the_source_and_keep_the_password_out_of_sight(spark):
         "kafka.request.timeout.ms": "60000",
         "kafka.session.timeout.ms": "120000",
         "maxOffsetsPerTrigger": "5000",
+        "maxRecordsPerPartition": "100000",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "kafka.security.protocol": "SASL_SSL",

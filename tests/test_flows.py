@@ -9,11 +9,13 @@ import pytest
 from millrace.flows.layers import FlowRunner
 from millrace.flows.onboarding import InvalidFlows, SpecTables
 from millrace.operators.expectations import drop_failing, failing_rows, rule_report
+from millrace.storage.tables import SourceRebuilt
 from tests.support import forget_last_commit, frame, rows_of
 
 CONFIG = {
     "zones.ddl": "id bigint, depth double",
     "rules.json": json.dumps({"expect_or_drop": {"has_id": "id IS NOT NULL", "deep": "metres > 1"}}),
+    "misspelt.json": json.dumps({"expect_or_dorp": {"has_id": "id IS NOT NULL"}}),
     "columns.json": json.dumps([{"target_table": "zones_1", "select_exp": ["id", "depth * 2 AS metres"]}]),
 }
 
@@ -84,7 +86,10 @@ def test_every_problem_of_an_onboarding_file_is_reported(warehouse, onboard):
             flow("3", bronze_data_quality_expectations_json_dev="nowhere.json"),
             flow("4"),
             flow("4"),
+            flow("5", bronze_data_quality_expectations_json_dev="misspelt.json"),
+            flow("6", silver_database_dev="clean", silver_table="t", silver_transformation_json_dev="zones.ddl"),
         )
+    assert "misspelt.json must be" in str(refusal.value) and "zones.ddl must be" in str(refusal.value)
     for problem in ("flow 1, bronze: no table", "flow 2, bronze: no source", "nowhere.json", "flow 4 has more than one"):
         assert problem in str(refusal.value)
     assert not SpecTables(warehouse)["bronze"].exists()
@@ -127,6 +132,18 @@ def test_layers_load_each_file_once_and_account_for_every_row(warehouse, onboard
     assert not warehouse.folder("raw.zones_2").exists()
 
 
+def test_silver_does_not_take_a_rebuilt_bronze_table_for_new_rows(warehouse, onboard, tmp_path):
+    onboard(REFINED_FLOW)
+    (tmp_path / "in" / "a.csv").write_text("id,depth\n1,2\n")
+    runner = FlowRunner(warehouse, str(tmp_path))
+    runner.run("bronze", "bronze_specs")
+    runner.run("silver", "silver_specs")
+    runner.run("bronze", "bronze_specs", full_refresh=True)
+    with pytest.raises(SourceRebuilt):
+        runner.run("silver", "silver_specs")
+    assert rows_of(runner.run("silver", "silver_specs", full_refresh=True)["1"].read()) == [(1, 4.0)]
+
+
 def test_an_inferred_schema_is_pinned_for_later_files(warehouse, onboard, tmp_path):
     onboard(flow("1", source_details={"source_path_dev": str(tmp_path / "in")}))
     runner = FlowRunner(warehouse, "/unused")

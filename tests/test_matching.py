@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.matching import master
+from millrace.matching.blocking import nearest_by_rare_words
 from millrace.matching.documents import read_csv_documents, to_documents, write_csv
 from millrace.matching.embedders import TrigramEmbedder, hash_tokens, model_embedder
 from millrace.matching.hosted import HostedModels
@@ -44,6 +45,12 @@ def test_values_survive_the_csv_files(spark, tmp_path):
     assert rows_of(read_csv_documents(spark, str(tmp_path / "export"), "id"), "id", "attributes.*") == rows
 
 
+def test_rows_without_ids_get_distinct_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,zip\nBlue Mill,06001\nBlue Mill,06001\n")
+    found = rows_of(read_csv_documents(spark, str(tmp_path), None, line_breaks=False), "id", "combined")
+    assert [text for _, text in found] == ["Blue Mill | 06001"] * 2 and len(dict(found)) == 2
+
+
 @pytest.mark.parametrize(("ids", "problem"), [([1, 1], "share the id 1"), ([1, None], "no valid id")])
 def test_missing_and_repeated_ids_are_rejected(spark, ids, problem):
     with pytest.raises(ValueError, match=problem):
@@ -151,6 +158,14 @@ def test_a_stored_embedder_forgives_case_padding_accents_and_typos(spark, wareho
     assert [entity_id for entity_id, _ in found] == [40, 40] and found[1][1] == 1.0
 
 
+def test_rare_words_lead_to_the_match_and_a_common_word_is_searched_in_full(spark, either_join):
+    entities = documents(spark, [*((i, f"Shop {i} Ltd", "Big Town") for i in range(100, 700)), (7, "Café Ré-union", "Elm")])
+    records = [(1, "SHOP 654 Ltd", "big town"), (2, "Cafe\u0301Reunion", "Elk"), (3, None, "Town"), (4, "Unknown", None)]
+    found = resolve(documents(spark, records), entities, search=nearest_by_rare_words)
+    best_in_town = resolve(documents(spark, records[2:3]), entities).first().entity_id
+    assert rows_of(found, "record_id", "entity_id") == [(1, 654), (2, 7), (3, best_in_town), (4, None)]
+
+
 def test_a_stored_pair_model_serves_as_verifier(spark, warehouse):
     businesses = spark.range(60).selectExpr("id", "md5(string(id)) AS name", "string(id % 2) AS city")
     sides = [to_documents(businesses, "id", ["name", "city"])] * 2

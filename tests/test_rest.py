@@ -12,7 +12,7 @@ import requests
 from millrace.operators import responses
 from millrace.operators.downloads import land_files
 from millrace.operators.fetch import enrich
-from millrace.sources.rest import register_api_source
+from millrace.sources.rest import register_api_source, request_table
 from millrace.sources.transport import (
     Answer,
     CallFailed,
@@ -26,25 +26,12 @@ from millrace.sources.transport import (
 from millrace.storage.location import Location
 from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ResponseCache
 from millrace.streaming.sinks import finish
-from tests.support import forget_last_commit, frame, rows_of
+from tests.support import forget_last_commit, frame, logging_transport, rows_of
 
 REQUESTS = "request_id bigint, url string"
 NO_PAUSE = RetryPolicy(first_pause_seconds=0)
 
 
-def logging_transport(bodies: dict[str, str], log: Path) -> Transport:
-    """Answers from `bodies`, and notes every call in the file `log`."""
-    log.touch()
-
-    class LoggingTransport(Transport):
-        def send(self, request, attempt, timeout_seconds):
-            with log.open("a") as calls:
-                calls.write(f"{request.url}\n")
-            return Answer(200, [bodies[request.url].encode()]) if request.url in bodies else Answer(404)
-
-    return LoggingTransport()
-
-
 def scripted_http(*steps) -> tuple[HttpTransport, list]:
     """An HTTP transport whose connection answers with each status, or raises each error, in turn."""
     sent = []
@@ -97,7 +84,7 @@ def test_urls_from_data_cannot_read_local_files():
 def test_each_url_is_called_once_and_every_request_keeps_its_row(spark, tmp_path, either_join):
     urls = [" a ", "b", None, " ", *["a"] * 300]
     transport = logging_transport({"a": " <b>é\r\n"}, tmp_path / "calls")
-    answered = enrich(frame(spark, list(enumerate(urls)), REQUESTS), ["request_id"], transport)
+    answered = enrich(request_table(spark, ({"url": url} for url in urls)).drop("file_name"), ["request_id"], transport)
     assert rows_of(answered)[:4] == [
         (0, " a ", "ok", 1, 200, " <b>é\r\n"),
         (1, "b", "http_error", 1, 404, None),

@@ -9,6 +9,7 @@ import pytest
 
 from millrace.functions.vectors import cosine, is_usable
 from millrace.operators.cell_index import CellIndex
+from millrace.operators.cell_search import nearest_in_cells
 from millrace.operators.graphs import connected_components
 from millrace.operators.similarity import nearest, similar_pairs, similarity_links
 from millrace.storage.scratch import materialize
@@ -55,6 +56,34 @@ def test_nearest_is_exact(spark, n_queries, n_targets, k, block_numbers):
     assert rows_of(found) == brute_force_nearest(queries, targets, k)
 
 
+def test_the_screen_loses_nothing_among_scores_that_single_precision_cannot_tell_apart(spark):
+    chance = np.random.default_rng(8)
+    queries, targets = (
+        dict(enumerate((chance.normal(size=DIMENSIONS) + chance.normal(0, 1e-6, (n, DIMENSIONS))).astype(np.float32)))
+        for n in (40, 3000)
+    )
+    assert rows_of(nearest(table(spark, queries), table(spark, targets), 3)) == brute_force_nearest(queries, targets, 3)
+
+
+@pytest.mark.parametrize("block_numbers", [ONE_TILE, MANY_TILES])
+def test_a_search_in_cells_finds_each_member_once_also_in_a_crowded_cell(spark, block_numbers):
+    queries, members = odd_vectors(9, 60), odd_vectors(10, 400)
+
+    def cells(key: int) -> set[int]:
+        return {key % 2, -(key % 11), 2**40 + key % 3} if key % 13 else set()
+
+    def with_cells(vectors: dict):
+        rows = [(key, vector, list(cells(key))) for key, vector in vectors.items()]
+        return frame(spark, rows, "id bigint, vector array<float>, cells array<bigint>")
+
+    expected = []
+    for key, vector in queries.items():
+        in_reach = {other: members[other] for other in members if cells(other) & cells(key)}
+        expected += brute_force_nearest({key: vector}, in_reach, 3)
+    assert rows_of(nearest_in_cells(with_cells(queries), with_cells(members), 3, block_numbers)) == expected
+    assert nearest_in_cells(with_cells({}), with_cells({}), 3).isEmpty()
+
+
 @pytest.mark.parametrize(("n_rows", "block_numbers"), [(700, ONE_TILE), (300, MANY_TILES)])
 def test_pairs_are_complete_and_links_connect_the_same_groups(spark, n_rows, block_numbers):
     vectors = odd_vectors(3, n_rows)
@@ -81,6 +110,15 @@ def test_the_index_ignores_row_order_and_is_exact_when_all_cells_are_probed(spar
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
 
 
+def test_an_index_that_warms_up_on_a_part_still_covers_and_fits_all_vectors(spark):
+    vectors = dict(enumerate(np.random.default_rng(11).normal(size=(3000, DIMENSIONS)).astype(np.float32)))
+    index = CellIndex.learn(table(spark, vectors), n_cells=4)
+    cells = np.array(rows_of(index.members, "id", "cell"))[:, 1]
+    points = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
+    assert index.centres == pytest.approx(np.array([points[cells == cell].mean(axis=0) for cell in range(4)]), abs=1e-5)
+    assert np.mean(((points[:, None] - index.centres) ** 2).sum(axis=2).argmin(axis=1) == cells) >= 0.97
+
+
 @pytest.mark.parametrize(("n_queries", "n_targets"), [(5, 0), (5, 1), (0, 5)])
 def test_the_index_on_tiny_tables(spark, n_queries, n_targets):
     queries, targets = odd_vectors(6, n_queries), odd_vectors(7, n_targets)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from millrace.operators.chains import follow_chains
 from millrace.operators.clustering import cluster, cluster_whole_keys, key_layout
 from millrace.operators.graphs import connected_components, greedy_matching
-from millrace.operators.joins import is_small, key_filter, lookup
+from millrace.operators.joins import key_filter, lookup
 from millrace.operators.ordered import with_next, with_position, with_previous, with_running_max
+from millrace.operators.sizing import is_small, use_idle_cores
 from millrace.storage.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -78,6 +79,13 @@ def test_only_a_measured_small_side_counts_as_small(spark, skewed, settings):
     assert not is_small(skewed)
 
 
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, skewed):
+    assert use_idle_cores(skewed, "place", n_bytes=1000) is skewed
+    assert use_idle_cores(skewed, "place", n_bytes=2**40) is skewed
+    if spark.sparkContext.defaultParallelism >= 4:
+        assert largest_share(use_idle_cores(skewed.coalesce(1), "place", n_bytes=2**21)) < 0.35
+
+
 def test_key_filter_keeps_the_wanted_keys_and_reaches_the_scan(spark, skewed):
     narrowed = key_filter(frame(spark, [(20,), (31,), (31,)], "key int"), ["key"])(skewed)
     assert rows_of(narrowed) == rows_of(skewed.where("key IN (20, 31)"))
