@@ -58,7 +58,8 @@ class FlowTable(BatchTable):
         checked = self.counts().selectExpr("n_checked AS n_in", "n_dropped", "0L AS n_out")
         if self.exists():
             checked = checked.union(self.read().selectExpr("0L", "0L", "1L"))
-        about = [F.lit(getattr(self.spec, name)).alias(name) for name in ("layer", "data_flow_id", "data_flow_group", "target")]
+        spec_fields = ("layer", "data_flow_id", "data_flow_group", "target")
+        about = [F.lit(getattr(self.spec, name)).alias(name) for name in spec_fields]
         return checked.agg(*about, *(F.zeroifnull(F.sum(name)).alias(name) for name in checked.columns))
 
     def reset(self) -> None:

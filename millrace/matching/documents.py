@@ -19,7 +19,9 @@ def to_documents(rows: DataFrame, id_column: str, attributes: Sequence[str], kee
     """`combined` joins the attributes in order. A null keeps its slot there, and nothing is trimmed or recased."""
     texts = [rows[f"`{name}`"].cast("string").alias(name) for name in attributes]
     combined = F.array_join(F.array(*texts), SEPARATOR, "")
-    return rows.select(F.col(id_column).alias("id"), F.struct(*texts).alias("attributes"), combined.alias("combined"), *keep)
+    return rows.select(
+        F.col(id_column).alias("id"), F.struct(*texts).alias("attributes"), combined.alias("combined"), *keep
+    )
 
 
 def metadata_json(attributes: str = "attributes") -> Column:

@@ -53,7 +53,9 @@ def quality_by_threshold(scored: Mapping[str, DataFrame], step_pct: int = 5) ->
     )
 
 
-def recall_at_k(labels: DataFrame, records: DataFrame, entities: DataFrame, max_k: int = 10, search: Search = nearest) -> DataFrame:
+def recall_at_k(
+    labels: DataFrame, records: DataFrame, entities: DataFrame, max_k: int = 10, search: Search = nearest
+) -> DataFrame:
     """For each k up to `max_k`, how many of the true pairs have their entity among the record's k nearest."""
     true_pairs = labels.where("label").select(*PAIR)
     asked = records.join(true_pairs.selectExpr("record_id AS id").distinct(), "id", "left_semi")

@@ -33,17 +33,20 @@ def sure_matches(records: DataFrame, entities: DataFrame, threshold: float = MAT
     return materialize(closest.select("record_id", "entity_id"), "sure_matches")
 
 
-def clusters(records: DataFrame, entities: DataFrame, duplicate_score: float = DUPLICATE_SCORE, match_score: float = MATCH_SCORE) -> DataFrame:
+def clusters(
+    records: DataFrame, entities: DataFrame, duplicate_score: float = DUPLICATE_SCORE, match_score: float = MATCH_SCORE
+) -> DataFrame:
     """Group entities that are duplicates, through chains of any length, together with their records.
 
     Returns `side`, `doc_id`, `cluster_id` (its lowest entity id; null for an unmatched record) and the
     cluster's `n_entities` and `n_records`.
     """
     components = connected_components(similarity_links(searchable(entities), duplicate_score))
-    of_entity = entities.join(components, "id", "left").selectExpr("id AS entity_id", "coalesce(component, id) AS cluster_id")
-    matched = lookup(sure_matches(records, entities, match_score), components.toDF("entity_id", "component"), ["entity_id"], ["record_id"])
-    of_record = records.selectExpr("id AS record_id").join(matched, "record_id", "left")
-    members = of_entity.selectExpr("'resolved' AS side", "entity_id AS doc_id", "cluster_id").union(
+    matches = sure_matches(records, entities, match_score)
+    matches = lookup(matches, components.toDF("entity_id", "component"), ["entity_id"], spread_by=["record_id"])
+    of_entity = entities.join(components, "id", "left")
+    of_record = records.selectExpr("id AS record_id").join(matches, "record_id", "left")
+    members = of_entity.selectExpr("'resolved' AS side", "id AS doc_id", "coalesce(component, id) AS cluster_id").union(
         of_record.selectExpr("'unresolved'", "record_id", "coalesce(component, entity_id)")
     )
     members = materialize(members, "cluster_members")
@@ -70,7 +73,8 @@ def fill_from_records(entities: DataFrame, records: DataFrame, matches: DataFram
     """
     names = entities.schema["attributes"].dataType.names
     own = {name: F.col("attributes")[name] for name in names}
-    latest = [F.max_by(own[name], F.when(_is_filled(own[name]), F.struct(*recency, "id"))).alias(name) for name in names]
+    newness = F.struct(*recency, "id")
+    latest = [F.max_by(value, F.when(_is_filled(value), newness)).alias(name) for name, value in own.items()]
     offers = (
         records.join(matches.withColumnRenamed("record_id", "id"), "id")
         .groupBy("entity_id")

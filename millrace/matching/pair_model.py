@@ -29,6 +29,11 @@ _WEIGHT_DECIMALS = 4
 _RIDGE = 3
 
 
+def _overlap(one: str, other: str) -> Column:
+    """The cosine of two sets, or null if either is empty."""
+    return F.expr(f"try_divide(size(array_intersect({one}, {other})), sqrt(size({one})) * sqrt(size({other})))")
+
+
 def with_features(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add the array `features` and return their names.
 
@@ -43,10 +48,7 @@ def with_features(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
         for side in ("record", "entity")
         for i, name in enumerate(names)
     }
-    overlaps = {
-        f"_overlap{i}": F.expr(f"try_divide(size(array_intersect(_record{i}, _entity{i})), sqrt(size(_record{i})) * sqrt(size(_entity{i})))")
-        for i in range(len(names))
-    }
+    overlaps = {f"_overlap{i}": _overlap(f"_record{i}", f"_entity{i}") for i in range(len(names))}
     features = {}
     for i, name in enumerate(names):
         features[f"{name} known"] = f"_overlap{i} IS NOT NULL"
@@ -72,7 +74,8 @@ class PairModel:
             return cls({_INTERCEPT: math.log((n_true + 1) / (n_false + 1)), **dict.fromkeys(names, 0.0)})
         # With so few features, Newton's method needs a tenth of the passes of `LogisticRegression`.
         learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE / (n_true + n_false), tol=1e-2)
-        model = learner.fit(examples.select(F.col("label").cast("double"), array_to_vector("features").alias("features")))
+        features = array_to_vector("features").alias("features")
+        model = learner.fit(examples.select(F.col("label").cast("double"), features))
         weights = zip([_INTERCEPT, *names], [model.intercept, *model.coefficients.toArray().tolist()])
         return cls({name: round(weight, _WEIGHT_DECIMALS) for name, weight in weights})
 
@@ -86,7 +89,8 @@ class PairModel:
         return featured.withColumn("reply", reply).drop("features")
 
     def save(self, table: Table) -> None:
-        table.replace(table.spark.createDataFrame(pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})))
+        weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
+        table.replace(table.spark.createDataFrame(weights))
 
     @classmethod
     def load(cls, table: Table) -> PairModel:
@@ -101,9 +105,8 @@ def cross_validate(labelled_pairs: DataFrame, n_folds: int = 4) -> tuple[DataFra
     counts = examples.groupBy("fold", "label").count().collect()
 
     def fit_without(held_out: int) -> PairModel:
-        n_true, n_false = (
-            sum(row["count"] for row in counts if row.label == label and row.fold != held_out) for label in (True, False)
-        )
+        used = [row for row in counts if row.fold != held_out]
+        n_true, n_false = (sum(row["count"] for row in used if row.label == label) for label in (True, False))
         return PairModel.fit(examples.where(F.col("fold") != held_out), names, n_true, n_false)
 
     with ThreadPoolExecutor(n_folds + 1) as pool:

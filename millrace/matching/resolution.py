@@ -43,12 +43,17 @@ def searchable(documents: DataFrame) -> DataFrame:
     return documents.where(is_usable("vector"))
 
 
-def shortlist(records: DataFrame, entities: DataFrame, k: int = CANDIDATES_PER_RECORD, search: Search = nearest) -> DataFrame:
+def shortlist(
+    records: DataFrame, entities: DataFrame, k: int = CANDIDATES_PER_RECORD, search: Search = nearest
+) -> DataFrame:
     """`record_id`, `rank`, `entity_id` and `similarity_score` of each embedded record's `k` nearest entities."""
-    return search(searchable(records), searchable(entities), k).toDF("record_id", "rank", "entity_id", "similarity_score")
+    neighbours = search(searchable(records), searchable(entities), k)
+    return neighbours.toDF("record_id", "rank", "entity_id", "similarity_score")
 
 
-def extend_shortlist(stored: DataFrame, records: DataFrame, new_entities: DataFrame, k: int = CANDIDATES_PER_RECORD) -> DataFrame:
+def extend_shortlist(
+    stored: DataFrame, records: DataFrame, new_entities: DataFrame, k: int = CANDIDATES_PER_RECORD
+) -> DataFrame:
     """The shortlist after `new_entities` joined, with each candidate's `previous_rank`.
 
     An old entity that was not among a record's best `k` cannot be now, so only the new ones are compared.
@@ -63,12 +68,14 @@ def with_documents(pairs: DataFrame, records: DataFrame, entities: DataFrame) ->
     """Add the structs `record` and `entity` to stored, distinct pairs of ids, dropping pairs that lack either."""
     spread_by = pairs.columns
     for side, documents in (("record", records), ("entity", entities)):
-        described = documents.select(F.col("id").alias(f"{side}_id"), F.struct(*documents.drop("id").columns).alias(side))
+        described = documents.select("id", F.struct(*documents.drop("id").columns)).toDF(f"{side}_id", side)
         pairs = lookup(pairs, described, [f"{side}_id"], spread_by, "inner")
     return pairs
 
 
-def verify(candidates: DataFrame, records: DataFrame, entities: DataFrame, verifier: Verifier = attribute_agreement) -> DataFrame:
+def verify(
+    candidates: DataFrame, records: DataFrame, entities: DataFrame, verifier: Verifier = attribute_agreement
+) -> DataFrame:
     """Ask `verifier` once about each row of a shortlist and add `document_id`, `reply`, `status` and `verdict`."""
     pairs = with_documents(materialize(candidates, "candidates"), records, entities)
     replies = verifier(pairs.withColumn("document_id", F.col("entity_id").cast("string")))
@@ -76,7 +83,7 @@ def verify(candidates: DataFrame, records: DataFrame, entities: DataFrame, verif
 
 
 def with_texts(matches: DataFrame, records: DataFrame, entities: DataFrame, keep: str) -> DataFrame:
-    """Add the texts `from` and `to` to stored matches. `keep` is the side whose rows all stay: `matches` or `records`."""
+    """Add the texts `from` and `to` to stored matches. All rows of side `keep`, `matches` or `records`, stay."""
     named = lookup(matches, entities.selectExpr("id AS entity_id", "combined AS `to`"), ["entity_id"], ["record_id"])
     senders = records.drop("attributes", "vector").withColumnsRenamed({"id": "record_id", "combined": "from"})
     return named.join(senders, "record_id", {"matches": "left", "records": "right"}[keep])
@@ -108,7 +115,8 @@ def match(
         "winner.verdict.confidence_score",
         "winner.verdict.reason",
     )
-    return with_texts(materialize(best, "matches"), records, entities, keep="records").select(_match_schema(records).names)
+    matches = with_texts(materialize(best, "matches"), records, entities, keep="records")
+    return matches.select(_match_schema(records).names)
 
 
 def resolve(

@@ -20,7 +20,12 @@ from millrace.session import parallelism
 Verifier = Callable[[DataFrame], DataFrame]
 
 # The fields of a verdict with their JSON types.
-VERDICT_FIELDS = {"document_id": "string", "similarity_score": "number", "confidence_score": "number", "reason": "string"}
+VERDICT_FIELDS = {
+    "document_id": "string",
+    "similarity_score": "number",
+    "confidence_score": "number",
+    "reason": "string",
+}
 
 _PROMPT = """Decide whether two records describe the same real-world entity. Compare them on all of their \
 attributes, and use only the information given here.
@@ -60,7 +65,7 @@ def attribute_agreement(pairs: DataFrame) -> DataFrame:
         return F.nullif(F.lower(F.trim(F.col(side)["attributes"][name])), F.lit(""))
 
     agreeing = F.array(*(F.when(comparable("record", name) == comparable("entity", name), name) for name in names))
-    reason = F.concat(F.lit("Agreeing attributes: "), F.coalesce(F.nullif(F.array_join("_agreeing", ", "), F.lit("")), F.lit("none")))
+    reason = F.expr("concat('Agreeing attributes: ', IF(size(_agreeing) = 0, 'none', array_join(_agreeing, ', ')))")
     replied = pairs.withColumn("_agreeing", F.array_compact(agreeing))
     return replied.withColumn("reply", reply_with(F.size("_agreeing") / len(names), reason)).drop("_agreeing")
 

@@ -59,7 +59,14 @@ def _around_cycles(links: DataFrame, stretches: DataFrame) -> DataFrame:
     members = materialize(members.join(links, "node"), "cycle_members")
     totals = members.groupBy("cycle").agg(F.count("*").alias("n_nodes"), F.sum("weight").alias("total"))
     return lookup(members, totals, ["cycle"], spread_by=["node"]).selectExpr(
-        "next AS node", "IF(false, node, NULL) AS beyond", "n_nodes", "total", "node AS last_node", "false AS dangling", "cycle AS least", "cycle"
+        "next AS node",
+        "IF(false, node, NULL) AS beyond",
+        "n_nodes",
+        "total",
+        "node AS last_node",
+        "false AS dangling",
+        "cycle AS least",
+        "cycle",
     )
 
 
@@ -82,7 +89,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     stretches, has_cycles = _settle(single)
     if has_cycles:
         around = materialize(_around_cycles(links, stretches), "cycles")
-        leading_in = single.join(stretches.where("cycle IS NOT NULL"), "node", "left_semi").join(around, "node", "left_anti")
+        endless = single.join(stretches.where("cycle IS NOT NULL"), "node", "left_semi")
+        leading_in = endless.join(around, "node", "left_anti")
         cyclic, _ = _settle(materialize(leading_in.unionByName(around), "cyclic"))
         stretches = stretches.where("cycle IS NULL").unionByName(cyclic)
     stop_reason = "CASE WHEN cycle IS NOT NULL THEN 'loop' WHEN dangling THEN 'failed' ELSE 'end' END AS stop_reason"

@@ -37,7 +37,8 @@ def changed_fields(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     for field in changes.schema["after"].dataType:
         old, new = f"before.{quote_name(field.name)}", f"after.{quote_name(field.name)}"
         as_number = isinstance(field.dataType, FractionalType)
-        old_text, new_text, old_number, new_number = ("NULL", "NULL", old, new) if as_number else (old, new, "NULL", "NULL")
+        old_text, new_text = ("NULL", "NULL") if as_number else (old, new)
+        old_number, new_number = (old, new) if as_number else ("NULL", "NULL")
         entries.append(
             f"IF({old} <=> {new}, NULL, struct({quote_text(field.name)} AS field, "
             f"string({old_text}) AS old_text, string({new_text}) AS new_text, "

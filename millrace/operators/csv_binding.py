@@ -57,7 +57,7 @@ def _bound(csv: CsvLines, schema: StructType) -> DataFrame:
         for i, field in enumerate(schema)
     ]
     # Ordering the cells in one step keeps the generated code of a wide table small enough for the JIT compiler.
-    ordered = rows.withColumn("_in_order", F.expr("transform(_places, i -> IF(get(cells, i) = '', NULL, get(cells, i)))"))
+    ordered = rows.selectExpr("*", "transform(_places, i -> IF(get(cells, i) = '', NULL, get(cells, i))) AS _in_order")
     return ordered.selectExpr("*", *values).selectExpr("*", f"{_rescued(schema)} AS _rescued")
 
 

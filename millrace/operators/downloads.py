@@ -64,6 +64,7 @@ def land_files(
         "file struct<name: string, n_bytes: bigint, sha256: string>",
         lambda row, chunks: _store(folder_uri, row["file_name"], chunks),
     )
+    failure = "concat_ws(' ', outcome, string(status), 'after', string(tries), 'tries')"
     return downloads.select(
         "file_name",
         "request_id",
@@ -72,5 +73,5 @@ def land_files(
         "file.n_bytes",
         "file.sha256",
         F.concat(F.lit(folder.absolute().path.removeprefix("file:") + "/"), "file.name").alias("path"),
-        F.expr("IF(outcome = 'ok', NULL, concat_ws(' ', outcome, string(status), 'after', string(tries), 'tries')) AS error"),
+        F.expr(f"IF(outcome = 'ok', NULL, {failure}) AS error"),
     )

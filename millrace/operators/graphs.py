@@ -46,13 +46,11 @@ def greedy_matching(pairs: DataFrame, ends: tuple[str, str], priority: Sequence[
     all such pairs at once and drops the pairs that they block, which gives the sequential result.
     """
     columns, accepted = pairs.columns, []
+    first_pair = F.min_by(F.struct(*columns), F.struct(*priority, *ends)).alias("pair")
     pairs, n_open = materialize_counted(pairs, "open_pairs")
     while n_open or not accepted:
-        first_at_each_end = [
-            pairs.groupBy(end).agg(F.min_by(F.struct(*columns), F.struct(*priority, *ends)).alias("pair")).select("pair.*")
-            for end in ends
-        ]
-        accepted.append(materialize(first_at_each_end[0].join(first_at_each_end[1], list(ends), "left_semi"), "accepted"))
+        at_one_end, at_other_end = (pairs.groupBy(end).agg(first_pair).select("pair.*") for end in ends)
+        accepted.append(materialize(at_one_end.join(at_other_end, list(ends), "left_semi"), "accepted"))
         for end in ends:
             taken = accepted[-1].select(end, F.lit(True).alias("_taken"))
             pairs = lookup(pairs, taken, [end], spread_by=ends).where("_taken IS NULL").select(columns)

@@ -32,7 +32,8 @@ def daily_state(changes: DataFrame, keys: Sequence[str], time: str, tie_break: S
     days = sorted(measured["days"])
     calendar = F.from_json(F.lit(str(days)), "array<int>")
     until = F.lead("_from", default=len(days) + 1).over(Window.partitionBy(*keys).orderBy("_day"))
-    spans = closing.withColumn("_from", F.array_position(calendar, F.col("_day")).cast("int")).withColumn("_until", until)
+    since = F.array_position(calendar, F.col("_day")).cast("int")
+    spans = closing.withColumn("_from", since).withColumn("_until", until)
     held_on = F.explode(F.slice(calendar, F.col("_from"), F.col("_until") - F.col("_from")))
     return spans.withColumn("_state_day", held_on).select(
         F.date_from_unix_date("_state_day").alias("state_date"),

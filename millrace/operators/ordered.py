@@ -4,7 +4,7 @@ A window over a key sorts all its rows in one task, and a window over no key sor
 Here the rows are first cut into slices of about equal size along `(keys, order)`. Windows run within
 a slice and key, and the little that has to cross a slice's edge is handed over separately.
 
-The input is read twice or three times, so it should be a stored table. `keys` and `order` may be
+The input is read several times, so it should be a stored table. `keys` and `order` may be
 integers, strings, dates or timestamps, and together should identify a row.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from millrace.operators.sizing import is_small
 from millrace.session import parallelism
 
 MAX_SLICES = 8192
@@ -35,7 +36,11 @@ def _sliced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     keyed = rows.withColumn("_place", F.struct(*(part.alias(f"c{i}") for i, part in enumerate(parts))))
     place = F.col("_place")
     n_cuts = min(4 * parallelism(rows.sparkSession), MAX_SLICES - 1)
-    picked = keyed.select(place).orderBy(F.xxhash64(place)).limit(n_cuts)
+    places = keyed.select(place)
+    if not is_small(places):
+        # Otherwise each of very many tasks would send its own `n_cuts` rows to the one task that picks.
+        places = places.where(F.xxhash64(place) % max(1, rows.count() // (4 * n_cuts)) == 0)
+    picked = places.orderBy(F.xxhash64(place)).limit(n_cuts)
     cuts_text = picked.agg(F.to_json(F.sort_array(F.collect_set(place)))).first()[0]
     cuts = F.from_json(F.lit(cuts_text), ArrayType(keyed.schema["_place"].dataType))
 

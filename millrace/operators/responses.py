@@ -17,9 +17,7 @@ from millrace.operators.joins import lookup
 from millrace.storage.scratch import materialize
 
 _LEAF_DDL = "url string, path string, pattern string, kind string, text_value string, number_value double"
-_LEAF_SCHEMA = pa.schema(
-    [*((name, pa.string()) for name in ("url", "path", "pattern", "kind", "text_value")), ("number_value", pa.float64())]
-)
+_LEAF_SCHEMA = pa.schema(tuple(column.split()) for column in _LEAF_DDL.split(","))
 _LEAVES_PER_BATCH = 20_000
 
 

@@ -169,13 +169,30 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarra
     return roots
 
 
+def _originals(block: Block) -> np.ndarray:
+    """For each row the first row with the same vector. A zero vector is like no other."""
+    first_rows: dict[bytes, int] = {}
+    originals = [first_rows.setdefault(vector.tobytes(), row) for row, vector in enumerate(block.vectors)]
+    return np.where(block.vectors.any(axis=1), originals, np.arange(len(originals)))
+
+
 def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """Links (`low_id`, `high_id`) that connect the same groups as `similar_pairs`, at most one per row and tile."""
+    """Links (`low_id`, `high_id`) that connect the same groups as `similar_pairs`, at most one per row and tile.
+
+    Copies of a vector are linked to the first of them, and only that one is compared with other vectors.
+    """
 
     def links(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
         ids = np.union1d(left.ids, right.ids)
-        left_at, right_at = np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids)
         roots = np.arange(len(ids))
+
+        def link_copies(block: Block) -> Block:
+            originals, places = _originals(block), np.searchsorted(ids, block.ids)
+            roots[places] = places[originals]
+            return block.take(np.unique(originals))
+
+        left, right = [link_copies(left)] * 2 if left is right else map(link_copies, (left, right))
+        left_at, right_at = np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids)
         for rows, columns, _ in _hits(left, right, threshold):
             roots = _unite(roots, left_at[rows], right_at[columns])
         linked = ids[roots] != ids

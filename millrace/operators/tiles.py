@@ -25,7 +25,8 @@ from millrace.session import parallelism
 BLOCK_NUMBERS = 2**24
 
 _MAX_TASKS = 100_000
-_PAIRS_WORTH_A_TASK = 4_000_000
+# A smaller block would not repay shipping and unpacking the block that it is compared with.
+_MIN_BLOCK_ROWS = 2500
 _NO_CELLS = "CAST(array() AS array<int>)"
 
 
@@ -98,15 +99,15 @@ def per_grid_tile(
 def grid_shape(n_queries: int, n_targets: int, block_rows: int, n_tasks: int) -> tuple[int, int]:
     """The fewest query and target blocks that fit in memory and, given enough work, keep `n_tasks` busy."""
     target_blocks = max(1, math.ceil(n_targets / block_rows))
-    wanted_tiles = min(n_tasks, n_queries * n_targets // _PAIRS_WORTH_A_TASK)
-    return max(1, math.ceil(n_queries / block_rows), math.ceil(wanted_tiles / target_blocks)), target_blocks
+    wanted_blocks = min(math.ceil(n_tasks / target_blocks), math.ceil(n_queries / _MIN_BLOCK_ROWS))
+    return max(1, math.ceil(n_queries / block_rows), wanted_blocks), target_blocks
 
 
 def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, schema: str) -> DataFrame:
     """Tile a table against itself so that every pair of rows meets exactly once."""
     (n_rows,), dimensions = measure(vectors)
-    wanted_tiles = min(4 * parallelism(vectors.sparkSession), n_rows**2 // (32 * _PAIRS_WORTH_A_TASK))
-    blocks = max(1, math.ceil(n_rows * dimensions / block_numbers), math.isqrt(2 * wanted_tiles))
+    wanted_blocks = min(math.isqrt(8 * parallelism(vectors.sparkSession)), n_rows // (3 * _MIN_BLOCK_ROWS))
+    blocks = max(1, math.ceil(n_rows * dimensions / block_numbers), wanted_blocks)
     copies = vectors.withColumn("own", F.pmod(F.hash("id"), F.lit(blocks)))
     tiled = copies.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).selectExpr(
         "int(greatest(own, other) * (greatest(own, other) + 1L) div 2 + least(own, other)) AS tile",

@@ -85,11 +85,16 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_keyed_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each message's text in bronze under a random key, so that it can be parsed again later."""
-    return _load_files(spark, data_dir, ["bronze"], keep=["key", "value"]).bronze.read().select("key", "value", "op", "ts_ms")
+    feed = _load_files(spark, data_dir, ["bronze"], keep=["key", "value"])
+    return feed.bronze.read().select("key", "value", "op", "ts_ms")
 
 
 def _table_sizes(feed: ChangeFeed, run_no: int) -> DataFrame:
-    tables = {"bronze": envelope.to_silver(feed.bronze.read()), "silver": feed.silver.read(), "state": feed.state.read()}
+    tables = {
+        "bronze": envelope.to_silver(feed.bronze.read()),
+        "silver": feed.silver.read(),
+        "state": feed.state.read(),
+    }
     sizes = [
         rows.selectExpr(
             f"{run_no} AS run_no",
@@ -103,7 +108,9 @@ def _table_sizes(feed: ChangeFeed, run_no: int) -> DataFrame:
     return materialize(reduce(DataFrame.union, sizes), "table_sizes")
 
 
-def cdc_restart_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 7, tzinfo=UTC)) -> DataFrame:
+def cdc_restart_after_stop(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 7, tzinfo=UTC)
+) -> DataFrame:
     """Run the feed on the files up to `stop_at`, then on all, then on nothing new, and size its tables each time."""
     warehouse = Warehouse.scratch(spark, "changes")
     landing, lines = warehouse.root / "landing", Archive(spark, data_dir).table("change_lines")
@@ -118,7 +125,9 @@ def cdc_restart_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime
     return reduce(DataFrame.union, sizes)
 
 
-def cdc_full_refresh(spark: SparkSession, data_dir: str, retained_from: datetime = datetime(2024, 3, 4, tzinfo=UTC)) -> DataFrame:
+def cdc_full_refresh(
+    spark: SparkSession, data_dir: str, retained_from: datetime = datetime(2024, 3, 4, tzinfo=UTC)
+) -> DataFrame:
     """Request a full refresh of two bronze tables after old files expired, and count their rows by `op`.
 
     The table that allows a reset shrinks to what the source retains. The protected one keeps its history.
@@ -180,7 +189,10 @@ def broker_start_latest_resume(
 
 
 def cdc_latest_per_tag(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = TAG_KEY, sequence: Sequence[str] = ("commit_lsn", "change_lsn")
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = TAG_KEY,
+    sequence: Sequence[str] = ("commit_lsn", "change_lsn"),
 ) -> DataFrame:
     """Backfill a state table in one batch: for each of `keys`, the change that is last by `sequence`."""
     changes = envelope.parse_changes(Archive(spark, data_dir).table("change_lines"), "line_text")
@@ -218,7 +230,8 @@ def cdc_merge_broker_into_state(spark: SparkSession, data_dir: str) -> DataFrame
     before = materialize(state.stored_rows().select(*MACHINE_KEY, version.alias("before")), "before_switch")
     finish(state.follow(envelope.to_bronze(_broker_messages(spark, data_dir)), feed="broker"))
     action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == version, "kept").otherwise("updated")
-    return state.stored_rows().join(before, list(MACHINE_KEY), "left").select(*TAG_IMAGE, "updated_ts", action.alias("action"))
+    compared = state.stored_rows().join(before, list(MACHINE_KEY), "left")
+    return compared.select(*TAG_IMAGE, "updated_ts", action.alias("action"))
 
 
 def cdc_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +249,9 @@ def cdc_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.read()
 
 
-def cdc_silver_late_backfill(spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2024, 3, 10, tzinfo=UTC)) -> DataFrame:
+def cdc_silver_late_backfill(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2024, 3, 10, tzinfo=UTC)
+) -> DataFrame:
     """Load silver by event date in two steps, and count per date what the second step inserted and skipped."""
     silver = SilverByEventDate(Warehouse.scratch(spark, "changes"), "silver_by_event_date")
     messages = Archive(spark, data_dir).table("change_lines").withColumnRenamed("line_text", "value")

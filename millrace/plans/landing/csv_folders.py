@@ -28,10 +28,6 @@ def _pinned_schemas(archive: Archive) -> dict[str, StructType]:
     return {folder: StructType.fromDDL(texts[path]) for folder, path in SCHEMA_FILES.items()}
 
 
-def _recorded_lines(archive: Archive) -> CsvLines:
-    return CsvLines.from_table(archive.scan("landing_lines"), archive.table("landing_lines"))
-
-
 def _landed_files(archive: Archive, warehouse: Warehouse, folder: str | None = None) -> CsvLines:
     landing = warehouse.root / "landing"
     deliver_csv_files(archive.scan("landing_lines"), landing, [folder] if folder else None)
@@ -39,7 +35,7 @@ def _landed_files(archive: Archive, warehouse: Warehouse, folder: str | None = N
 
 
 def _check_pinned_folders(archive: Archive, check: Callable[[CsvLines, StructType], DataFrame]) -> DataFrame:
-    csv = _recorded_lines(archive)
+    csv = archive.csv_lines()
     return reduce(DataFrame.union, (check(csv.in_folder(f), schema) for f, schema in _pinned_schemas(archive).items()))
 
 
@@ -52,7 +48,8 @@ def csv_infer_and_pin_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every landing folder and write one schema file per folder for later loads."""
     warehouse = Warehouse.scratch(spark, "csv")
     csv = _landed_files(Archive(spark, data_dir), warehouse)
-    inferred = Table(warehouse, "inferred_columns").replace(csv_profile.infer_types(csv, folder_of(recorded_path("file_path"))))
+    types = csv_profile.infer_types(csv, folder_of(recorded_path("file_path")))
+    inferred = Table(warehouse, "inferred_columns").replace(types)
     for folder, ddl in csv_profile.schema_texts(inferred).items():
         (warehouse.root / "schemas" / stored_name(f"{folder}.ddl")).write_text(ddl)
     return inferred.drop("first_seen")
@@ -84,7 +81,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full, long and varied each landed column is, to choose keys, rules and cluster columns."""
-    return csv_profile.profile_columns(_recorded_lines(Archive(spark, data_dir)), folder_of("file_path"))
+    return csv_profile.profile_columns(Archive(spark, data_dir).csv_lines(), folder_of("file_path"))
 
 
 def flood_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

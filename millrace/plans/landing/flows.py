@@ -18,7 +18,6 @@ from millrace.operators.downloads import land_files
 from millrace.operators.joins import lookup
 from millrace.sources import replay
 from millrace.sources.archive import Archive
-from millrace.sources.csv_lines import CsvLines
 from millrace.sources.transport import RecordedTransport
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
@@ -26,6 +25,7 @@ from millrace.storage.warehouse import Warehouse
 
 ONBOARDING_FILE, UPDATE_FILE = "config/onboarding.json", "config/onboarding_update.json"
 FLOOD_GROUP, FLOOD_FLOW, HAZARD_FLOW = "A1", "100", "200"
+_LAYERS = ("bronze", "silver")
 
 
 class _Site:
@@ -49,16 +49,16 @@ class _Site:
     def folders(self, **selection) -> list[str]:
         return sorted({spec.source for spec in select_specs(self.specs["bronze"].read(), "bronze", **selection)})
 
-    def run(self, layers: Sequence[str] = ("bronze", "silver"), **selection) -> dict[str, dict[str, FlowTable]]:
+    def run(self, layers: Sequence[str] = _LAYERS, **selection) -> dict[str, dict[str, FlowTable]]:
         return {layer: self.runner.run(layer, self.specs[layer].name, **selection) for layer in layers}
 
-    def land_and_run(self, layers: Sequence[str] = ("bronze", "silver"), **selection) -> dict[str, dict[str, FlowTable]]:
+    def land_and_run(self, layers: Sequence[str] = _LAYERS, **selection) -> dict[str, dict[str, FlowTable]]:
         replay.deliver_csv_files(self.archive.scan("landing_lines"), self.root, self.folders(**selection))
         return self.run(layers, **selection)
 
     def dry_run(self) -> DryRun:
         specs = build_specs(self.root / ONBOARDING_FILE, self.root, "dev", version="v1", author="loader")
-        return DryRun(specs, CsvLines.from_table(self.archive.scan("landing_lines"), self.archive.table("landing_lines")))
+        return DryRun(specs, self.archive.csv_lines())
 
 
 def onboard_flow_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +114,21 @@ def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_incremental_restart(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 3, 8, tzinfo=UTC)) -> DataFrame:
+def csv_incremental_restart(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 3, 8, tzinfo=UTC)
+) -> DataFrame:
     """Run the flood flow at `first_run_at`, after all files landed, and once more; say when each file was loaded."""
     site = _Site(spark, data_dir, lineage=True).onboarded()
     lines, folders = site.archive.scan("landing_lines"), site.folders(flow_ids=[FLOOD_FLOW])
-    arrivals = lines.groupBy("file_path").agg(F.when(F.min("landed_at") < first_run_at, 1).otherwise(2).alias("arrival"))
+    first_run_to_see_it = F.when(F.min("landed_at") < first_run_at, 1).otherwise(2)
+    arrivals = lines.groupBy("file_path").agg(first_run_to_see_it.alias("arrival"))
     lines = lookup(lines, materialize(arrivals, "arrivals"), ["file_path"], spread_by=["line_no"])
     for run_no in (1, 2, 3):
         if run_no < 3:
             replay.deliver_csv_files(lines.where(F.col("arrival") == run_no), site.root, folders)
         layers = site.run(flow_ids=[FLOOD_FLOW], run_id=str(run_no))
-    load = [replay.recorded_path("_source_file").alias("file_path"), F.col("_run_id").cast("int").alias("loaded_in_run")]
-    bronze, silver = (layers[layer][FLOOD_FLOW].read().groupBy(*load) for layer in ("bronze", "silver"))
+    load = [replay.recorded_path("_source_file").alias("file_path"), F.expr("int(_run_id) AS loaded_in_run")]
+    bronze, silver = (layers[layer][FLOOD_FLOW].read().groupBy(*load) for layer in _LAYERS)
     loaded = bronze.agg(F.count("*").alias("n_bronze"), F.count("_rescued_data").alias("n_rescued"))
     return loaded.join(silver.agg(F.count("*").alias("n_silver")), ["file_path", "loaded_in_run"], "left").fillna(0)
 

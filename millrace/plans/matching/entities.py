@@ -92,7 +92,8 @@ def resolve_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record and entity as a document: its id, its text and its attributes as JSON."""
-    return _all_documents(spark, data_dir).select("side", F.col("id").alias("doc_id"), "combined", metadata_json().alias("metadata"))
+    documents = _all_documents(spark, data_dir)
+    return documents.select("side", F.col("id").alias("doc_id"), "combined", metadata_json().alias("metadata"))
 
 
 def entity_text_vectors(spark: SparkSession, data_dir: str, embedder: Embedder = hash_tokens) -> DataFrame:
@@ -121,7 +122,9 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.members.selectExpr("id AS entity_id", "cell", "distance")
 
 
-def candidate_index_refresh(spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 3, 1, tzinfo=UTC)) -> DataFrame:
+def candidate_index_refresh(
+    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 3, 1, tzinfo=UTC)
+) -> DataFrame:
     """Store the candidates among the entities known at `built_at`, then merge in those added since."""
     records, entities = _sides(spark, data_dir)
     table, known = _table(spark, "candidates"), F.col("added_at") < built_at
@@ -134,7 +137,9 @@ def pair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Archive(spark, data_dir).scan("verifier_replies")
     calls = log.select("call_id", *PAIR, "shown_id", "shown_score").distinct()
     pairs = resolution.with_documents(calls, *_sides(spark, data_dir)).select(
-        *calls.columns, metadata_json("record.attributes").alias("entity_1"), metadata_json("entity.attributes").alias("entity_2")
+        *calls.columns,
+        metadata_json("record.attributes").alias("entity_1"),
+        metadata_json("entity.attributes").alias("entity_2"),
     )
     return pairs.withColumn("prompt", comparison_prompt("shown_id", "shown_score", "entity_1", "entity_2"))
 
@@ -209,7 +214,8 @@ def match_quality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of embedding similarity and of the chat model's confidence, to choose a threshold."""
     labels = _labels(spark, data_dir)
     pairs = resolution.with_documents(labels, *(resolution.searchable(side) for side in _sides(spark, data_dir)))
-    confidences = check_replies(_logged_calls(spark, data_dir)).groupBy(*PAIR).agg(F.max("verdict.confidence_score").alias("score"))
+    checked = check_replies(_logged_calls(spark, data_dir))
+    confidences = checked.groupBy(*PAIR).agg(F.max("verdict.confidence_score").alias("score"))
     return evaluation.quality_by_threshold(
         {
             "similarity": pairs.select("label", once(cosine("record.vector", "entity.vector")).alias("score")),

@@ -47,7 +47,9 @@ def api_enrich_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_responses(spark, data_dir).read()
 
 
-def api_saved_response_filter(spark: SparkSession, data_dir: str, url: str = "https://catalog.example/api/families/all") -> DataFrame:
+def api_saved_response_filter(
+    spark: SparkSession, data_dir: str, url: str = "https://catalog.example/api/families/all"
+) -> DataFrame:
     """Read the stored responses back by name, without calling again, and store those of one `url` separately."""
     saved = _store_responses(spark, data_dir)
     of_url = spark.read.table(saved.catalog_name).where(F.col("url") == url)
@@ -62,7 +64,8 @@ def api_fetch_outcomes(spark: SparkSession, data_dir: str, strict: bool = False)
         n_bytes = "IF(outcome = 'ok', bigint(coalesce(octet_length(response), 0)), NULL) AS n_bytes"
         return answers.selectExpr("* EXCEPT (response)", n_bytes)
 
-    return enrich(requests.select("request_id", "url"), ["request_id"], transport, RetryPolicy(strict=strict), sized).drop("url")
+    answered = enrich(requests, ["request_id"], transport, RetryPolicy(strict=strict), sized)
+    return answered.select("request_id", "outcome", "tries", "status", "n_bytes")
 
 
 def api_refetch_failed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.sizing import use_idle_cores
+from millrace.sources.csv_lines import CsvLines
 from millrace.storage.location import Location
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
@@ -64,5 +65,9 @@ class Archive:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
         return self._spread(reader.parquet(self.pattern(name)), name)
 
+    def csv_lines(self) -> CsvLines:
+        """The recorded CSV files, read where they are."""
+        return CsvLines.from_table(self.scan("landing_lines"), self.table("landing_lines"))
+
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         return use_idle_cores(rows, _SPREAD_BY[name], self._location(name).size()) if name in _SPREAD_BY else rows

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.csv_cells import split_line
 from millrace.functions.once import once
 from millrace.operators.joins import lookup
+from millrace.operators.sizing import is_small
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
@@ -34,6 +35,10 @@ def lies_in(folder: str) -> Column:
 
 def first_lines(table: DataFrame) -> DataFrame:
     """The number (`first_no`) and text (`first_line`) of each file's first line in a table of lines."""
+    if not is_small(table):
+        # Looking at the numbers alone first spares the aggregation from sorting the text of every line.
+        starts = table.groupBy("file_path").agg(F.min("line_no").alias("first_no"))
+        table = table.where(F.col("line_no") <= starts.agg(F.max("first_no")).scalar())
     return table.groupBy("file_path").agg(
         F.min("line_no").alias("first_no"), F.min_by("line_text", "line_no").alias("first_line")
     )

@@ -151,7 +151,9 @@ def configured_source(settings: Mapping[str, str]) -> MessageSource:
     `millrace.feed.source` is `files` (the default), `broker` or `recorded_broker`, and every field of
     that source has a setting such as `millrace.feed.topic`. Those of the other sources may stay in place.
     """
-    given = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items() if key.startswith(SETTINGS_PREFIX)}
+    given = {
+        key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items() if key.startswith(SETTINGS_PREFIX)
+    }
     kind = given.pop("source", "files")
     if kind not in _SOURCES:
         raise ValueError(f"{SETTINGS_PREFIX}source must be one of {sorted(_SOURCES)}, not {kind!r}")

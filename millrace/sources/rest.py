@@ -97,7 +97,9 @@ def register_api_source(spark: SparkSession, transport: Transport, policy: Retry
     spark.dataSource.register(ApiSource)
 
 
-def read_url_table(requests: DataFrame, order_by: str, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def read_url_table(
+    requests: DataFrame, order_by: str, transport: Transport, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
     """Read the `url` column of a table of any size, ordered by the unique column `order_by`, through the source."""
     spark = requests.sparkSession
     listed = requests.select(order_by, clean_url().alias("url")).where("url IS NOT NULL")

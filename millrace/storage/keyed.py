@@ -168,6 +168,13 @@ class KeyedTable:
         self._publish(self._manifest())
         return self.spark.read.table(self.catalog_name)
 
+    def retired_folders(self) -> list[Location]:
+        """Earlier generations and folded segments, for a retention job to remove."""
+        data = self.segments.data
+        listed = data.child_names(f"{_SEGMENT}=")
+        live = {f"{_SEGMENT}={number}" for number in self._manifest().segments}
+        return [*self.segments.retired_folders(), *(data / name for name in listed if name not in live)]
+
     def check_reset_allowed(self) -> None:
         self.segments.check_reset_allowed()
 

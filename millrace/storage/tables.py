@@ -108,6 +108,11 @@ class Table:
         """The checkpoint folder of one of the streams that write this table."""
         return self.generation / "progress" / feed
 
+    def retired_folders(self) -> list[Location]:
+        """The earlier generations, for a retention job to remove once their last readers have finished."""
+        current = self.generation.name
+        return [self.folder / name for name in self.folder.child_names(_GENERATION) if name != current]
+
     def draft(self) -> OwnFolder:
         """A folder to write into out of readers' sight."""
         return OwnFolder(self.folder, "_draft")

@@ -30,7 +30,8 @@ class Replica(KeyedTable):
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], **options):
         rule = Latest(keys, ["updated_ts", "change_lsn", "deleted"])
-        super().__init__(warehouse, name, rule, visible="NOT deleted", shown=["* EXCEPT (change_lsn, deleted)"], **options)
+        shown = ["* EXCEPT (change_lsn, deleted)"]
+        super().__init__(warehouse, name, rule, visible="NOT deleted", shown=shown, **options)
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         rows = changes.withColumn("image", envelope.affected_image()).select(

@@ -54,7 +54,8 @@ class ZoneSummary(KeyedTable):
         sums = dict.fromkeys(["n_objects", "n_hazard", "n_areas", "exact_area", "other_area"], "sum")
         total_area = "IF(n_areas > 0, double(exact_area) + other_area, NULL) AS total_area"
         shown = ["study", "zone", "n_objects", "n_hazard", total_area]
-        super().__init__(warehouse, name, Totals(["study", "zone"], sums), visible="n_objects > 0", shown=shown, **options)
+        rule = Totals(["study", "zone"], sums)
+        super().__init__(warehouse, name, rule, visible="n_objects > 0", shown=shown, **options)
         self.objects = objects
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Tables of REST responses that grow over several batches or runs, without calling a service again for finished work."""
+"""Tables of REST responses that grow over several batches or runs, without repeating finished calls."""
 
 from __future__ import annotations
 
@@ -104,6 +104,7 @@ class PagedResults(BatchTable):
 
     def chains(self, start_urls: DataFrame) -> DataFrame:
         """For each start that is a page: how many pages and results its chain has, and where and why it stops."""
-        links = self.read().where("n_results IS NOT NULL").selectExpr("url AS node", "next_url AS next", "n_results AS weight")
+        pages = self.read().where("n_results IS NOT NULL")
+        links = pages.selectExpr("url AS node", "next_url AS next", "n_results AS weight")
         walks = follow_chains(links).toDF("start_url", "n_pages", "n_results", "last_url", "stop_reason")
         return walks.join(start_urls.selectExpr("url AS start_url"), "start_url", "left_semi")

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, Fields, rejection_reason, to_bronze
 from millrace.storage.location import OwnFolder
-from millrace.storage.scratch import materialize
 from millrace.storage.tables import BatchTable
 from millrace.storage.warehouse import Warehouse
 from millrace.streaming.sinks import start_batches

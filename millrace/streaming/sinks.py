@@ -7,6 +7,7 @@ By default a stream takes what has arrived and stops, which suits a scheduler. W
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,7 +45,7 @@ def start_batches(
 def start_merge(stream: DataFrame, table: KeyedTable, feed: str = "main", every: str | None = None) -> StreamingQuery:
     """Merge each batch into a keyed table. There is no watermark, so no row is ever too late to count."""
     table.declare(stream.schema)
-    return start_batches(stream, table.progress(feed), lambda batch, batch_id: table.merge(batch, batch_id, feed), every)
+    return start_batches(stream, table.progress(feed), partial(table.merge, feed=feed), every)
 
 
 def finish(*queries: StreamingQuery) -> None:

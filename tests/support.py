@@ -81,7 +81,7 @@ def sql_rows(duck, name: str) -> list[dict]:
 
 
 def assert_matches_sql(result: pa.Table, duck, name: str, open_columns: Sequence[str] = (), summed: str | None = None):
-    """Names, types and rows are the same, except for `open_columns`; a `summed` double may differ in its last digits."""
+    """Names, types and rows are the same but for `open_columns`. A `summed` double may differ in its last digits."""
     actual, expected = result.drop_columns(list(open_columns)), duck.sql(statement(name)).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]

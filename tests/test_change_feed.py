@@ -34,7 +34,9 @@ class Landing:
         self.source = MessageFiles(str(self.folder))
 
     def add(self, *lines: str) -> None:
-        (self.folder / f"{99 - len(list(self.folder.iterdir()))}.jsonl").write_text("".join(f"{line}\n" for line in lines))
+        """Each file gets a name that sorts before those of the earlier ones."""
+        file = self.folder / f"{99 - len(list(self.folder.iterdir()))}.jsonl"
+        file.write_text("".join(f"{line}\n" for line in lines))
 
     def messages(self):
         return self.source.stream(self.warehouse.spark, self.warehouse.root)
@@ -72,9 +74,15 @@ def test_each_kind_of_unusable_message_is_told_apart(spark):
         change(1, 5, reaSlope="steep"): None,
         **dict.fromkeys(["", " \t"], "blank"),
         **dict.fromkeys(["hello", good[:-1], good + "}", good + good, f"{good},{good}", f"{good}] x"], "not_json"),
-        **dict.fromkeys([good.replace('"', "'"), good.replace("null", "NaN"), good.replace("dbo", "d\\qo")], "not_json"),
-        **dict.fromkeys(["null", "7", f"[{good}]", '{"payload": []}', '{"Payload": {}}', '{"a": 1, "a": 2}'], "no_payload"),
-        **dict.fromkeys([change(1, None), *(good.replace(": 5}", f": {t}}}") for t in ("5.0", '"5"', 2**63))], "no_time"),
+        **dict.fromkeys(
+            [good.replace('"', "'"), good.replace("null", "NaN"), good.replace("dbo", "d\\qo")], "not_json"
+        ),
+        **dict.fromkeys(
+            ["null", "7", f"[{good}]", '{"payload": []}', '{"Payload": {}}', '{"a": 1, "a": 2}'], "no_payload"
+        ),
+        **dict.fromkeys(
+            [change(1, None), *(good.replace(": 5}", f": {t}}}") for t in ("5.0", '"5"', 2**63))], "no_time"
+        ),
         **dict.fromkeys([change(None, 5), change("1", 5), change(1.0, 5)], "no_key"),
     }
     judged = parsed(spark, *reasons).withColumn("reason", envelope.rejection_reason("value", MACHINE_KEY))
@@ -177,7 +185,9 @@ def test_late_versions_split_their_intervals(warehouse, landing, either_join):
     forget_last_commit(history.progress())
     finish(history.follow(landing.changes()))
     ends = {key: min((t for m, t in winners if m == key[0] and t > key[1]), default=None) for key in winners}
-    found = rows_of(history.read(), "sinMachID", F.unix_millis("valid_from"), F.unix_millis("valid_to"), TAG_VALUE, "is_current")
+    found = rows_of(
+        history.read(), "sinMachID", F.unix_millis("valid_from"), F.unix_millis("valid_to"), TAG_VALUE, "is_current"
+    )
     assert found == sorted((*key, ends[key], value, ends[key] is None) for key, value in winners.items())
 
 
@@ -188,7 +198,8 @@ def test_hourly_statistics_take_late_lines_and_count_none_twice(warehouse, landi
         finish(stats.follow(landing.changes()))
     forget_last_commit(stats.progress())
     finish(stats.follow(landing.changes()))
-    assert rows_of(stats.read(), F.unix_millis("hour_start"), "n_events", "n_values", "min_value", "max_value", "avg_value") == [
+    figures = "n_events", "n_values", "min_value", "max_value", "avg_value"
+    assert rows_of(stats.read(), F.unix_millis("hour_start"), *figures) == [
         (-HOUR, 1, 1, 9.0, 9.0, 9.0),
         (0, 3, 2, 1.0, 4.0, 2.5),
         (400 * DAY, 1, 0, None, None, None),
@@ -304,5 +315,6 @@ def test_schema_drift_reports_unknown_keys_and_misfit_numbers(spark):
 
 def test_a_message_is_parsed_once_however_many_fields_are_filtered(spark):
     messages = spark.range(5).selectExpr("string(id) AS value")
-    filtered = envelope.parse_changes(messages).where("op = 'u' AND ts_ms > 0 AND after.sinMachID = 7").select("after.*")
+    changes = envelope.parse_changes(messages)
+    filtered = changes.where("op = 'u' AND ts_ms > 0 AND after.sinMachID = 7").select("after.*")
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -14,7 +14,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.csv_cells import split_line, typed
@@ -30,7 +29,9 @@ SCHEMA = "id bigint, `the name` string, depth double"
 
 
 def recorded(spark, files: dict[str, list[str]]) -> CsvLines:
-    return CsvLines.from_table(frame(spark, [(path, *line) for path in files for line in enumerate(files[path], 1)], LINES))
+    return CsvLines.from_table(
+        frame(spark, [(path, *line) for path in files for line in enumerate(files[path], 1)], LINES)
+    )
 
 
 def as_line(cells: list[str], separator: str) -> str:
@@ -65,7 +66,12 @@ def test_cells_fit_a_type_only_in_its_strict_form(spark, data_type, fitting, mis
 
 
 def test_timestamps_are_read_as_utc(spark):
-    expected = {"1970-01-02": 86_400, "1970-01-01 01:02:03": 3723, "1970-01-01 24:00:00": None, "1970-01-01T01:02:03": None}
+    expected = {
+        "1970-01-02": 86_400,
+        "1970-01-01 01:02:03": 3723,
+        "1970-01-01 24:00:00": None,
+        "1970-01-01T01:02:03": None,
+    }
     cells = frame(spark, [(cell,) for cell in expected], "cell string")
     assert dict(cells.selectExpr("cell", f"unix_seconds({typed('cell', 'timestamp')})").collect()) == expected
 
@@ -113,7 +119,11 @@ def test_a_file_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path
 
 
 def test_delivered_parts_trace_back_to_the_recording(spark, warehouse, either_join):
-    data = [(path, line_no, f"{line_no},x") for path in ("in/a b+%2F*é.csv", "in/_plain.csv") for line_no in (3, 4, 9, 10, 11, 40)]
+    data = [
+        (path, line_no, f"{line_no},x")
+        for path in ("in/a b+%2F*é.csv", "in/_plain.csv")
+        for line_no in (3, 4, 9, 10, 11, 40)
+    ]
     headers = [("in/a b+%2F*é.csv", 1, "n,a"), ("in/_plain.csv", 2, "n,b"), ("in/deeper/other.csv", 1, "n")]
     lines = frame(spark, [*data, *headers, ("in/deeper/other.csv", 2, "1")][::-1], LINES)
     replay.deliver_csv_files(lines, warehouse.root, ["in"], lines_per_part=4)
@@ -138,7 +148,9 @@ def test_one_cell_anywhere_widens_an_inferred_type(spark):
         "empty": (["", ""], "string"),
     }
     lines = [",".join(cells[i] for cells, _ in columns.values()) for i in (0, 1)]
-    files = recorded(spark, {"in/a": [",".join(columns), lines[0]], "in/b": [",".join(columns), lines[1] + ",x"], "in/c": ["BIG"]})
+    files = recorded(
+        spark, {"in/a": [",".join(columns), lines[0]], "in/b": [",".join(columns), lines[1] + ",x"], "in/c": ["BIG"]}
+    )
     expected = [(name, data_type) for name, (_, data_type) in columns.items()]
     pinned = csv_profile.schema_texts(csv_profile.infer_types(files, folder_of("file_path")))["in"]
     assert [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(pinned)] == [*expected, ("BIG", "string")]
@@ -153,9 +165,16 @@ def test_the_summary_follows_revisions_and_drops_empty_groups(spark, warehouse,
     chance, latest = random.Random(5), {}
     objects = LatestObjects(warehouse, "objects")
     summary = ZoneSummary(warehouse, "summary", objects)
-    for day, zones, areas in ((1, ["old"], [1e300, 0.1, 7e15]), (3, [" ae", "AE", None], [0.1, 2e-9, None]), (2, ["late"], [1.0])):
+    for day, zones, areas in (
+        (1, ["old"], [1e300, 0.1, 7e15]),
+        (3, [" ae", "AE", None], [0.1, 2e-9, None]),
+        (2, ["late"], [1.0]),
+    ):
         landed_at = datetime(2024, 3, day, tzinfo=UTC).isoformat()
-        rows = [(i, f"s{i % 7}", chance.choice(zones), chance.choice("TF"), chance.choice(areas), landed_at, "f", i) for i in range(40)]
+        rows = [
+            (i, f"s{i % 7}", chance.choice(zones), chance.choice("TF"), chance.choice(areas), landed_at, "f", i)
+            for i in range(40)
+        ]
         latest |= {row[0]: row for row in rows if day == 3}
         names = StructType.fromDDL(ddl).names
         (tmp_path / f"{day}.json").write_text("\n".join(json.dumps(dict(zip(names, row))) for row in rows))

@@ -62,7 +62,11 @@ def test_false_and_null_fail_a_rule(spark):
     rows = frame(spark, [(1, 1), (1, None), (-1, -1), (None, 1)], "a int, b int")
     rules = {"b_positive": "b > 0", "a_positive": "a > 0"}
     assert rows_of(drop_failing(rows, rules)) == [(1, 1)]
-    assert rows_of(failing_rows(rows, rules), "failed_rules") == [("a_positive",), ("a_positive,b_positive",), ("b_positive",)]
+    assert rows_of(failing_rows(rows, rules), "failed_rules") == [
+        ("a_positive",),
+        ("a_positive,b_positive",),
+        ("b_positive",),
+    ]
     assert rows_of(rule_report(rows, rules)) == [("a_positive", 4, 2, 1, 1), ("b_positive", 4, 2, 1, 1)]
     assert rows_of(rule_report(rows.limit(0), {"any": "a > 0"})) == [("any", 0, 0, 0, 0)]
     assert drop_failing(rows, {}).count() == 4 and failing_rows(rows, {}).isEmpty()
@@ -90,12 +94,19 @@ def test_every_problem_of_an_onboarding_file_is_reported(warehouse, onboard):
             flow("6", silver_database_dev="clean", silver_table="t", silver_transformation_json_dev="zones.ddl"),
         )
     assert "misspelt.json must be" in str(refusal.value) and "zones.ddl must be" in str(refusal.value)
-    for problem in ("flow 1, bronze: no table", "flow 2, bronze: no source", "nowhere.json", "flow 4 has more than one"):
+    for problem in (
+        "flow 1, bronze: no table",
+        "flow 2, bronze: no source",
+        "nowhere.json",
+        "flow 4 has more than one",
+    ):
         assert problem in str(refusal.value)
     assert not SpecTables(warehouse)["bronze"].exists()
 
 
-@pytest.mark.parametrize(("layer", "spec_table"), [(None, "bronze_specs"), ("gold", "bronze_specs"), ("silver", "bronze_specs")])
+@pytest.mark.parametrize(
+    ("layer", "spec_table"), [(None, "bronze_specs"), ("gold", "bronze_specs"), ("silver", "bronze_specs")]
+)
 def test_a_missing_unknown_or_mismatched_layer_is_rejected(warehouse, onboard, tmp_path, layer, spec_table):
     onboard(flow("1"))
     with pytest.raises(ValueError, match="layer"):
@@ -161,6 +172,7 @@ def test_reader_options_take_effect_or_are_rejected(warehouse, onboard, tmp_path
         flow("2", "B", bronze_reader_options={"format": "csv", "multiLine": "true"}),
     )
     runner = FlowRunner(warehouse, str(tmp_path))
-    assert rows_of(runner.run("bronze", "bronze_specs", "A")["1"].read()) == [(1, 2.5, None), (2, None, '{"depth":"1,5"}')]
+    bronze = runner.run("bronze", "bronze_specs", "A")["1"]
+    assert rows_of(bronze.read()) == [(1, 2.5, None), (2, None, '{"depth":"1,5"}')]
     with pytest.raises(ValueError, match="multiline"):
         runner.run("bronze", "bronze_specs", "B")

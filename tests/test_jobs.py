@@ -72,7 +72,8 @@ def test_lag_quantiles_are_near_their_true_positions(run, duck):
         lags = expected[row["db"], row["landed_date"]]["lags"]
         assert (row["n_lines"], row["max_lag_ms"]) == (len(lags), lags[-1])
         for percent in (50, 95, 99):
-            first, last = bisect.bisect_left(lags, row[f"p{percent}_ms"]) + 1, bisect.bisect(lags, row[f"p{percent}_ms"])
+            estimate = row[f"p{percent}_ms"]
+            first, last = bisect.bisect_left(lags, estimate) + 1, bisect.bisect(lags, estimate)
             slack = 1 + 0.005 * len(lags)
             assert first <= last and first - slack <= percent / 100 * len(lags) <= last + slack
 
@@ -155,7 +156,9 @@ def test_approximate_search_finds_most_exact_candidates(run, duck):
     true_scores = [records[row["record_id"]] @ entities[row["entity_id"]] for row in result]
     assert [row["similarity_score"] for row in result] == pytest.approx(true_scores, abs=1e-6)
     for least_score, recall in ((0.8, 0.9), (-1, 0.6)):
-        hits = [(row["record_id"], row["entity_id"]) in found for row in exact if row["similarity_score"] >= least_score]
+        hits = [
+            (row["record_id"], row["entity_id"]) in found for row in exact if row["similarity_score"] >= least_score
+        ]
         assert np.mean(hits) >= recall
 
 
@@ -166,7 +169,9 @@ def test_index_cells_are_compact_and_stable(run, duck):
     points = np.array([vectors[key] for key in result["entity_id"]])
     numbers, cells = np.unique(result["cell"], return_inverse=True)
     assert 0 <= numbers[0] and numbers[-1] < math.ceil(math.sqrt(len(points)))
-    distances = np.column_stack([((points - points[cells == c].mean(axis=0)) ** 2).sum(axis=1) for c in range(len(numbers))])
+    distances = np.column_stack(
+        [((points - points[cells == c].mean(axis=0)) ** 2).sum(axis=1) for c in range(len(numbers))]
+    )
     own = distances[np.arange(len(points)), cells]
     assert result["distance"] == pytest.approx(own, abs=1e-5)
     assert np.mean(own <= distances.min(axis=1)) >= 0.9
@@ -188,5 +193,12 @@ def test_learned_verifier_is_accurate_on_unseen_records(run, duck):
 
 def test_learned_retrieval_finds_the_labelled_matches(run, duck):
     found = _ranked_pairs(run("learned_text_retrieval").to_pylist())
-    hits = [(row["record_id"], row["entity_id"]) in found for row in sql_rows(duck, "learned_pair_verifier") if row["label"]]
+    hits = [
+        (row["record_id"], row["entity_id"]) in found for row in sql_rows(duck, "learned_pair_verifier") if row["label"]
+    ]
     assert np.mean(hits) >= 0.85
+
+
+def test_every_job_is_listed_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in jobs() if f"| `{name}` |" not in listing] == []

@@ -30,7 +30,9 @@ def documents(spark, rows):
 
 def verdict(document_id="1", confidence=0.5, **changes) -> str:
     """A made-up reply of a chat model."""
-    return json.dumps({"document_id": document_id, "similarity_score": 9, "confidence_score": confidence, "reason": "r"} | changes)
+    return json.dumps(
+        {"document_id": document_id, "similarity_score": 9, "confidence_score": confidence, "reason": "r"} | changes
+    )
 
 
 def test_nulls_keep_their_slot_and_numbers_become_text(spark):
@@ -39,7 +41,21 @@ def test_nulls_keep_their_slot_and_numbers_become_text(spark):
 
 
 def test_values_survive_the_csv_files(spark, tmp_path):
-    values = [" padded ", "06001", 'a "b", c', '"', '""', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", "#x", "é🙂", None]
+    values = [
+        " padded ",
+        "06001",
+        'a "b", c',
+        '"',
+        '""',
+        "back\\",
+        '\\"',
+        "one\ntwo",
+        "one\r\ntwo",
+        "cr\r",
+        "#x",
+        "é🙂",
+        None,
+    ]
     rows = [(i, value, value) for i, value in enumerate(values)]
     write_csv(frame(spark, rows, ROWS).coalesce(1), str(tmp_path / "export"))
     assert rows_of(read_csv_documents(spark, str(tmp_path / "export"), "id"), "id", "attributes.*") == rows
@@ -67,26 +83,36 @@ def test_confidence_beats_nearness_and_ties_go_to_the_earlier_candidate(spark, e
 
 
 def test_without_entities_a_record_keeps_its_row(spark):
-    assert rows_of(resolve(documents(spark, [(1, "a", "b")]), documents(spark, []))) == [(1, None, "a | b", *[None] * 5)]
+    found = resolve(documents(spark, [(1, "a", "b")]), documents(spark, []))
+    assert rows_of(found) == [(1, None, "a | b", *[None] * 5)]
 
 
 def test_a_verdict_may_name_another_candidate_but_no_stranger(spark):
     def verifier(pairs):
-        renamed = pairs.withColumn("shown", F.col("document_id")).withColumn("document_id", F.col("record.attributes.city"))
+        renamed = pairs.withColumn("shown", F.col("document_id")).withColumn(
+            "document_id", F.col("record.attributes.city")
+        )
         return renamed.withColumn("reply", reply_with(F.lit(1), F.lit("r"))).withColumn("document_id", F.col("shown"))
 
     records = documents(spark, [(1, "Blue Mill", "30"), (2, "Blue Mill", "40"), (3, "Blue Mill", None)])
     found = resolve(records, documents(spark, ENTITIES), verifier=verifier)
-    assert rows_of(found, "record_id", "entity_id", "confidence_score") == [(1, 30, 1.0), (2, None, 1.0), (3, None, None)]
+    winners = rows_of(found, "record_id", "entity_id", "confidence_score")
+    assert winners == [(1, 30, 1.0), (2, None, 1.0), (3, None, None)]
 
 
 def test_replies_are_checked_and_never_repaired(spark):
     statuses = {
         None: "no_reply",
-        **dict.fromkeys(["", "null", f"[{verdict()}]", f"Sure! {verdict()}", f"{verdict()} Done.", verdict()[:-1]], "not_json"),
-        **dict.fromkeys([verdict(1), verdict(reason=None), verdict(confidence="0.5"), verdict(confidence=True), "{}"], "bad_field"),
+        **dict.fromkeys(
+            ["", "null", f"[{verdict()}]", f"Sure! {verdict()}", f"{verdict()} Done.", verdict()[:-1]], "not_json"
+        ),
+        **dict.fromkeys(
+            [verdict(1), verdict(reason=None), verdict(confidence="0.5"), verdict(confidence=True), "{}"], "bad_field"
+        ),
         **dict.fromkeys([verdict(confidence=-1e-9), verdict(confidence=85)], "out_of_range"),
-        **dict.fromkeys([verdict(confidence=0), verdict(confidence=1, reason="", more=[]), f"\n {verdict()}\n"], "valid"),
+        **dict.fromkeys(
+            [verdict(confidence=0), verdict(confidence=1, reason="", more=[]), f"\n {verdict()}\n"], "valid"
+        ),
     }
     checked = check_replies(frame(spark, [(reply,) for reply in statuses], "reply string")).collect()
     assert {row.reply: row.status for row in checked} == statuses
@@ -94,7 +120,9 @@ def test_replies_are_checked_and_never_repaired(spark):
 
 
 def test_prompts_take_attributes_as_plain_text(spark):
-    pair = frame(spark, [("%d", 0.0005, '{"a":"100%s {x}"}', "{}")], "id string, score double, one string, other string")
+    pair = frame(
+        spark, [("%d", 0.0005, '{"a":"100%s {x}"}', "{}")], "id string, score double, one string, other string"
+    )
     prompt = pair.select(comparison_prompt("id", "score", "one", "other")).first()[0]
     assert all(f": {part}\n" in prompt for part in ("%d", "0.0005", '{"a":"100%s {x}"}'))
 
@@ -132,9 +160,14 @@ def test_hosted_models_are_asked_once_per_text_and_pair(spark, tmp_path):
                 return Answer(429)
             asked = json.loads(request.payload)
             with log.open("a") as calls:
-                calls.write(f"{request.url} {asked['model']} {request.headers['Authorization']}\n" * len(asked.get("input", "1")))
-            vectors = [{"index": i, "embedding": [text.count("Red"), 0.5]} for i, text in enumerate(asked.get("input", ()))]
-            return Answer(200, [json.dumps({"data": vectors[::-1], "choices": [{"message": {"content": reply}}]}).encode()])
+                n_questions = len(asked["input"]) if "input" in asked else 1
+                calls.write(f"{request.url} {asked['model']} {request.headers['Authorization']}\n" * n_questions)
+            vectors = [
+                {"index": i, "embedding": [text.count("Red"), 0.5]} for i, text in enumerate(asked.get("input", ()))
+            ]
+            return Answer(
+                200, [json.dumps({"data": vectors[::-1], "choices": [{"message": {"content": reply}}]}).encode()]
+            )
 
     # The token is made up for the test.
     policy = RetryPolicy(first_pause_seconds=0, also_retry=(429,), strict=True)
@@ -154,13 +187,22 @@ def test_a_stored_embedder_forgives_case_padding_accents_and_typos(spark, wareho
     entities = documents(spark, ENTITIES)
     TrigramEmbedder.fit(entities, Table(warehouse, "trigrams"))
     records = documents(spark, [(1, " RÉD BA\u0301RN ", "elm"), (2, "RedBarm", None)])
-    found = rows_of(resolve(records, entities, TrigramEmbedder.load(Table(warehouse, "trigrams"))), "entity_id", "similarity_score")
+    found = rows_of(
+        resolve(records, entities, TrigramEmbedder.load(Table(warehouse, "trigrams"))), "entity_id", "similarity_score"
+    )
     assert [entity_id for entity_id, _ in found] == [40, 40] and found[1][1] == 1.0
 
 
 def test_rare_words_lead_to_the_match_and_a_common_word_is_searched_in_full(spark, either_join):
-    entities = documents(spark, [*((i, f"Shop {i} Ltd", "Big Town") for i in range(100, 700)), (7, "Café Ré-union", "Elm")])
-    records = [(1, "SHOP 654 Ltd", "big town"), (2, "Cafe\u0301Reunion", "Elk"), (3, None, "Town"), (4, "Unknown", None)]
+    entities = documents(
+        spark, [*((i, f"Shop {i} Ltd", "Big Town") for i in range(100, 700)), (7, "Café Ré-union", "Elm")]
+    )
+    records = [
+        (1, "SHOP 654 Ltd", "big town"),
+        (2, "Cafe\u0301Reunion", "Elk"),
+        (3, None, "Town"),
+        (4, "Unknown", None),
+    ]
     found = resolve(documents(spark, records), entities, search=nearest_by_rare_words)
     best_in_town = resolve(documents(spark, records[2:3]), entities).first().entity_id
     assert rows_of(found, "record_id", "entity_id") == [(1, 654), (2, 7), (3, best_in_town), (4, None)]
@@ -169,7 +211,9 @@ def test_rare_words_lead_to_the_match_and_a_common_word_is_searched_in_full(spar
 def test_a_stored_pair_model_serves_as_verifier(spark, warehouse):
     businesses = spark.range(60).selectExpr("id", "md5(string(id)) AS name", "string(id % 2) AS city")
     sides = [to_documents(businesses, "id", ["name", "city"])] * 2
-    labels = spark.range(120).selectExpr("id div 2 AS record_id", "(id div 2 + id % 2) % 60 AS entity_id", "id % 2 = 0 AS label")
+    labels = spark.range(120).selectExpr(
+        "id div 2 AS record_id", "(id div 2 + id % 2) % 60 AS entity_id", "id % 2 = 0 AS label"
+    )
     scored, model = cross_validate(with_documents(labels, *sides))
     assert all(row.label == (row.confidence_score > 0.5) for row in scored.collect())
     model.save(Table(warehouse, "model"))
@@ -181,7 +225,9 @@ def test_a_stored_pair_model_serves_as_verifier(spark, warehouse):
 
 
 def test_a_crowd_of_copies_is_one_cluster(spark, either_join):
-    entities = hash_tokens(documents(spark, [*((i, "Blue Mill", "Oak") for i in range(5, 2005)), (1, "Red Barn", "Elm")]))
+    entities = hash_tokens(
+        documents(spark, [*((i, "Blue Mill", "Oak") for i in range(5, 2005)), (1, "Red Barn", "Elm")])
+    )
     records = hash_tokens(documents(spark, [(1, "blue mill", "oak"), (2, "Nowhere", None), (3, "Else", None)]))
     found = master.clusters(records, entities).groupBy("cluster_id", "n_entities", "n_records").count()
     assert rows_of(found) == [(None, 0, 1, 2), (1, 1, 0, 1), (5, 2000, 1, 2001)]

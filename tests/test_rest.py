@@ -96,7 +96,9 @@ def test_each_url_is_called_once_and_every_request_keeps_its_row(spark, tmp_path
 
 
 def test_strict_mode_fails_the_job(spark):
-    transport = RecordedTransport(frame(spark, [("a", 3, 200, "x")], "url string, busy_calls int, status_code int, body string"))
+    transport = RecordedTransport(
+        frame(spark, [("a", 3, 200, "x")], "url string, busy_calls int, status_code int, body string")
+    )
     with pytest.raises(Exception, match="status 503"):
         enrich(frame(spark, [(1, "a")], REQUESTS), ["request_id"], transport, RetryPolicy(strict=True))
 
@@ -125,7 +127,9 @@ def test_downloads_stay_in_the_folder_and_appear_whole(spark, tmp_path):
     names = ["a.csv", "a.csv.gz", "../up.csv", "/etc/x", "..", "_hidden", "%5Fhidden", "", "é" * 300]
     rows = [(0, "breaks", "a.csv"), (1, "breaks", "cut.csv"), (2, "ok", None), *((9, "ok", name) for name in names)]
     folder = tmp_path / "the landing"
-    manifest = land_files(frame(spark, rows, f"{REQUESTS}, file_name string"), Location(spark, str(folder)), Flaky(), NO_PAUSE)
+    manifest = land_files(
+        frame(spark, rows, f"{REQUESTS}, file_name string"), Location(spark, str(folder)), Flaky(), NO_PAUSE
+    )
     for _ in range(2):
         paths = {row.file_name: Path(row.path) for row in manifest.collect() if row.landed}
         assert sorted(paths) == sorted(names)
@@ -135,7 +139,9 @@ def test_downloads_stay_in_the_folder_and_appear_whole(spark, tmp_path):
 
 
 def test_a_restarted_stream_calls_nothing_again(spark, warehouse, tmp_path):
-    transport, table = logging_transport({"a": "null", "b": "{"}, tmp_path / "calls"), EnrichedRequests(warehouse, "enriched")
+    transport, table = logging_transport(
+        {"a": "null", "b": "{"}, tmp_path / "calls"
+    ), EnrichedRequests(warehouse, "enriched")
     folder = str(tmp_path / "requests")
 
     def run():
@@ -167,7 +173,9 @@ def test_later_runs_call_only_failed_or_new_urls(spark, warehouse, tmp_path):
 
 def test_pages_are_called_once_also_when_chains_merge_or_the_crawl_is_repeated(spark, warehouse, tmp_path):
     links = {"a": "c", "b": "c", "c": "d", "d": "c", "e": "gone", "f": 5}
-    bodies = {url: json.dumps({"results": [1, 1], "next": link}) for url, link in links.items()} | {"g": '{"next": "h"}'}
+    bodies = {
+        url: json.dumps({"results": [1, 1], "next": link}) for url, link in links.items()
+    } | {"g": '{"next": "h"}'}
     starts, pages = frame(spark, [(url,) for url in "abefg"], "url string"), PagedResults(warehouse, "pages")
     for _ in range(2):
         pages.crawl(starts, logging_transport(bodies, tmp_path / "calls"))

@@ -48,7 +48,13 @@ def brute_force_nearest(queries: dict, targets: dict, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("n_queries", "n_targets", "k", "block_numbers"),
-    [(600, 9000, 3, ONE_TILE), (200, 300, 5, MANY_TILES), (20, 2, 3, ONE_TILE), (20, 0, 3, ONE_TILE), (0, 20, 3, ONE_TILE)],
+    [
+        (600, 9000, 3, ONE_TILE),
+        (200, 300, 5, MANY_TILES),
+        (20, 2, 3, ONE_TILE),
+        (20, 0, 3, ONE_TILE),
+        (0, 20, 3, ONE_TILE),
+    ],
 )
 def test_nearest_is_exact(spark, n_queries, n_targets, k, block_numbers):
     queries, targets = odd_vectors(1, n_queries), odd_vectors(2, n_targets)

@@ -33,12 +33,15 @@ def skewed(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.select("*", F.spark_partition_id().alias("part")).toPandas().groupby("part").size().items()]
+    sizes = [
+        row[1]
+        for row in rows.select("*", F.spark_partition_id().alias("part")).toPandas().groupby("part").size().items()
+    ]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("order", ["place", "moment"])
-def test_ordered_columns_equal_plain_windows(skewed, order):
+def test_ordered_columns_equal_plain_windows(skewed, order, either_join):
     window = Window.partitionBy("key").orderBy(order)
     pairs = [
         (with_previous(skewed, ["key"], [order], other="value"), F.lag("value").over(window)),
@@ -53,7 +56,8 @@ def test_ordered_columns_equal_plain_windows(skewed, order):
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_ordered_columns_on_tiny_tables(spark, n_rows):
     rows = spark.range(n_rows).withColumn("key", F.lit("k"))
-    assert rows_of(with_previous(rows, ["key"], ["id"], other="id"), "id", "other") == [(0, None), (1, 0), (2, 1)][:n_rows]
+    paired = with_previous(rows, ["key"], ["id"], other="id")
+    assert rows_of(paired, "id", "other") == [(0, None), (1, 0), (2, 1)][:n_rows]
     assert rows_of(with_position(rows, ["id"], "position"), "position") == [(i,) for i in range(n_rows)]
 
 
@@ -95,7 +99,8 @@ def test_key_filter_keeps_the_wanted_keys_and_reaches_the_scan(spark, skewed):
 
 def test_whole_keys_stay_in_one_file_and_files_stay_balanced(spark):
     rows = spark.range(30_000).selectExpr("IF(id < 1500, id, 700) AS key")
-    layout = key_layout(materialize(cluster_whole_keys(rows, ["key"]), "clustered"), ["key"]).toPandas().sort_values("key")
+    stored = materialize(cluster_whole_keys(rows, ["key"]), "clustered")
+    layout = key_layout(stored, ["key"]).toPandas().sort_values("key")
     assert list(layout.key) == list(range(1500))
     assert layout.file_no.is_monotonic_increasing
     assert layout.groupby("file_no").size().max() <= 750
@@ -107,13 +112,17 @@ def test_components_of_long_chains_and_a_hub(spark, either_join):
     groups = [nodes[:300], nodes[300:600], *(nodes[i : i + 4] for i in range(600, 700, 4))]
     links = [(groups[1][0], other) for other in groups[1][1:]]
     links += [pair for group in [groups[0], *groups[2:]] for pair in zip(group, group[1:])]
-    found = connected_components(frame(spark, [sorted(link) for link in links + links[:20]], "low_id long, high_id long"))
+    found = connected_components(
+        frame(spark, [sorted(link) for link in links + links[:20]], "low_id long, high_id long")
+    )
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 
 def test_greedy_matching_with_ties_and_a_popular_end(spark, either_join):
     chance = random.Random(2)
-    pairs = {(left, chance.choice([0, chance.randrange(60)])): chance.randrange(4) for left in range(80) for _ in range(3)}
+    pairs = {
+        (left, chance.choice([0, chance.randrange(60)])): chance.randrange(4) for left in range(80) for _ in range(3)
+    }
     accepted = []
     for cost, left, right in sorted((cost, *ends) for ends, cost in pairs.items()):
         if all(left != taken[0] and right != taken[1] for taken in accepted):

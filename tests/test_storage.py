@@ -125,6 +125,9 @@ def test_only_folded_segments_of_the_same_run_are_removed(spark, warehouse):
     for batch_id in (1, 2, 3):
         table.merge(rows, batch_id)
     assert table.segments.data.child_names() == ["_segment=1", "_segment=3", "_segment=4"]
+    assert [folder.name for folder in table.retired_folders()] == ["_segment=1", "_segment=3"]
+    table.reset()
+    assert [folder.name for folder in table.retired_folders()] == ["generation-0"]
 
 
 def test_scratch_results_end_with_their_scope(spark):
