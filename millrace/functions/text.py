@@ -16,7 +16,10 @@ _BARE_LETTERS = {
 
 
 def _bare(text: Column) -> Column:
-    return F.translate(F.lower(F.coalesce(text, F.lit(""))), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    """Lower case without accents. Translating is slow, so ASCII texts skip it."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    translated = F.translate(lowered, "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    return F.when(F.octet_length(text) > F.length(text), translated).otherwise(lowered)
 
 
 def folded(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from millrace.matching.embedders import model_embedder
 from millrace.matching.verifiers import VERDICT_FIELDS, model_verifier
-from millrace.session import parallelism
+from millrace.operators.sizing import spread
 from millrace.sources.transport import HttpTransport, Request, RetryPolicy, Transport
 
 SETTINGS_PREFIX = "millrace.models."
@@ -84,8 +84,7 @@ class HostedModels:
         return self.transport.map(self._ask, prompts)
 
     def embed(self, documents: DataFrame) -> DataFrame:
-        spread = documents.repartition(parallelism(documents.sparkSession), "id")
-        return model_embedder(lambda: self._embed_texts)(spread)
+        return model_embedder(lambda: self._embed_texts)(spread(documents, "id"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         return model_verifier(lambda: self._ask_all)(pairs)

@@ -18,7 +18,7 @@ from millrace.functions.text import folded, trigrams
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.matching.evaluation import PAIR
 from millrace.matching.verifiers import attribute_names, reply_with
-from millrace.session import parallelism
+from millrace.operators.sizing import spread
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
 
@@ -99,7 +99,7 @@ class PairModel:
 
 def cross_validate(labelled_pairs: DataFrame, n_folds: int = 4) -> tuple[DataFrame, PairModel]:
     """Each pair's `confidence_score` from a model that saw no label of its record, and a model of all labels."""
-    featured, names = with_features(labelled_pairs.repartition(parallelism(labelled_pairs.sparkSession), *PAIR))
+    featured, names = with_features(spread(labelled_pairs, *PAIR))
     fold = F.pmod(F.xxhash64("record_id"), F.lit(n_folds)).alias("fold")
     examples = materialize(featured.select(*PAIR, "label", "features", fold), "examples")
     counts = examples.groupBy("fold", "label").count().collect()

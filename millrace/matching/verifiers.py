@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.json_values import number_at, object_at, parse_document, string_at
 from millrace.functions.once import once
 from millrace.matching.documents import metadata_json
-from millrace.session import parallelism
+from millrace.operators.sizing import spread
 
 Verifier = Callable[[DataFrame], DataFrame]
 
@@ -84,8 +84,8 @@ def model_verifier(load_model: Callable[[], Callable[[list[str]], Sequence[str |
 
     def verify(pairs: DataFrame) -> DataFrame:
         documents = metadata_json("record.attributes"), metadata_json("entity.attributes")
-        spread = pairs.repartition(parallelism(pairs.sparkSession), "record_id", "entity_id")
-        return spread.withColumn("reply", ask_once(comparison_prompt("document_id", "similarity_score", *documents)))
+        prompt = comparison_prompt("document_id", "similarity_score", *documents)
+        return spread(pairs, "record_id", "entity_id").withColumn("reply", ask_once(prompt))
 
     return verify
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.functions.vectors import to_list_array, unit_rows
 from millrace.operators.cell_search import nearest_in_cells
 from millrace.operators.similarity import nearest
+from millrace.operators.sizing import spread
 from millrace.operators.tiles import BLOCK_NUMBERS, measure
 from millrace.session import parallelism
 from millrace.storage.scratch import materialize
@@ -48,10 +49,10 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return remoteness
 
 
-def _spread(vectors: DataFrame, multiplications: int) -> DataFrame:
+def _in_enough_tasks(vectors: DataFrame, multiplications: int) -> DataFrame:
     """Give a table that is small in bytes, but slow to compare with all centres, as many tasks as it can use."""
     tasks = min(parallelism(vectors.sparkSession), multiplications // _MULTIPLICATIONS_WORTH_A_TASK)
-    return vectors.repartition(tasks, "id") if tasks > len(vectors.inputFiles()) else vectors
+    return spread(vectors, "id", n_tasks=tasks) if tasks > len(vectors.inputFiles()) else vectors
 
 
 def _improve(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
@@ -118,7 +119,8 @@ class CellIndex:
         """
         (n_rows,), dimensions = measure(vectors)
         n_cells = min(n_cells or math.ceil(math.sqrt(n_rows)), MAX_CENTRE_NUMBERS // dimensions)
-        vectors = materialize(_spread(vectors.select("id", "vector"), n_rows * n_cells * dimensions), "to_index")
+        vectors = _in_enough_tasks(vectors.select("id", "vector"), n_rows * n_cells * dimensions)
+        vectors = materialize(vectors, "to_index")
         if not n_rows:
             return cls(vectors.selectExpr("*", "0 AS cell", "0D AS distance"), np.zeros((0, dimensions)))
         thinning = n_rows // (_WARM_UP_ROWS_PER_CELL * n_cells)
@@ -153,8 +155,8 @@ class CellIndex:
         if not n_cells:
             return nearest(queries, self.members, k)
         n_probes = min(n_cells, n_probes or math.ceil(min(2 * math.sqrt(n_cells), n_cells / 2)))
-        spread = _spread(queries.select("id", "vector"), queries.count() * self.centres.size)
-        probing = materialize(self._with_probes(spread, n_probes), "probes")
+        queries = _in_enough_tasks(queries.select("id", "vector"), queries.count() * self.centres.size)
+        probing = materialize(self._with_probes(queries, n_probes), "probes")
         return nearest_in_cells(probing, self.members.withColumn("cells", F.array("cell")), k, block_numbers)
 
     def _with_probes(self, queries: DataFrame, n_probes: int) -> DataFrame:

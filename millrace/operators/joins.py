@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from millrace.operators.sizing import is_small
+from millrace.operators.sizing import is_small, stored_bytes
 from millrace.session import parallelism
 
 _SALT = "_salt"
+_BYTES_WORTH_NARROWING = 2**20
 
 
 def lookup(
@@ -31,10 +32,10 @@ def lookup(
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large `table` without the keys that a small `wanted` lacks, so a join need not shuffle it. Else `table`."""
-    if is_small(table) or not is_small(wanted):
-        return table
-    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    """`table` for a join with `wanted`. If that is small and far smaller, only its keys are kept to be moved."""
+    if is_small(wanted) and stored_bytes(table) > max(8 * stored_bytes(wanted), _BYTES_WORTH_NARROWING):
+        return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    return table
 
 
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

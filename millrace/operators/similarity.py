@@ -71,19 +71,21 @@ def _first_copies(block: Block, k: int) -> Block:
     return block.take(np.flatnonzero([next(copies[vector.tobytes(), *cells]) < k for vector, cells in rows]))
 
 
-def _greatest(held: np.ndarray, offered: np.ndarray) -> np.ndarray:
-    """Row by row, the greatest distinct numbers of both matrices, as many as `held` has columns."""
-    for column in held.T:
-        offered[offered == column[:, None]] = -np.inf
-    n_offered = offered.shape[1]
-    return np.partition(np.concatenate([held, offered], axis=1), n_offered, axis=1)[:, n_offered:]
+def _consider(best: np.ndarray, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+    """Enter the `scores` of some queries and targets into `best`, which holds each query's greatest merits.
 
+    A merit is a rounded score and a target's row in one exact number, which is greater for the better target.
+    """
+    improving = np.rint(scores.max(axis=1) * _SCALE) * _MAX_BLOCK_ROWS > best[rows].min(axis=1)
+    held, offered = best[rows[improving]], np.rint(scores[improving] * _SCALE) * _MAX_BLOCK_ROWS - columns
+    for merit in held.T:
+        offered[offered == merit[:, None]] = -np.inf
+    merits = np.concatenate([held, offered], axis=1)
+    best[rows[improving]] = np.partition(merits, len(columns), axis=1)[:, len(columns) :]
 
-def best_in_tile(k: int, contenders: Contenders) -> TileWork:
-    """The work of finding each query's `k` best `contenders` in a tile, as rows of `NEIGHBOURS`.
 
-    A rounded score and a target's row number make one exact number, its merit, which is greater for the better target.
-    """
+def best_in_tile(k: int, contenders: Contenders) -> TileWork:
+    """The work of finding each query's `k` best `contenders` in a tile, as rows of `NEIGHBOURS`."""
 
     def top_k(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
         right = _first_copies(right, k)
@@ -92,8 +94,7 @@ def best_in_tile(k: int, contenders: Contenders) -> TileWork:
             for columns in _pieces(target_rows, _PATCH_COLUMNS):
                 targets = right.vectors[columns].T
                 for rows in _pieces(query_rows, _PATCH_ROWS):
-                    merits = np.rint(left.vectors[rows] * _SCALE @ targets) * _MAX_BLOCK_ROWS - columns
-                    best[rows] = _greatest(best[rows], merits)
+                    _consider(best, rows, columns, left.vectors[rows] @ targets)
         best = np.sort(best, axis=1)[:, ::-1]
         rows, places = np.nonzero(np.isfinite(best))
         scores = np.ceil(best[rows, places] / _MAX_BLOCK_ROWS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.session import parallelism
 
 # Spark gives a scan about one task for this many bytes, however slow they are to process.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -19,11 +21,22 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def use_idle_cores(rows: DataFrame, spread_by: str, n_bytes: int | None = None) -> DataFrame:
-    """Spread rows that are slow to process for their size, if their scan would leave most cores idle.
+def spread(rows: DataFrame, *by: str, n_tasks: int | None = None) -> DataFrame:
+    """Deal rows that are small but slow to process to `n_tasks` tasks, by default enough to fill the cluster.
+
+    Repartitioning by the columns themselves would not do: after a join or aggregation on them the planner drops it
+    as redundant, and adaptive execution then puts all the rows into one task.
+    """
+    return rows.repartition(n_tasks or parallelism(rows.sparkSession), F.xxhash64(*by))
+
+
+def use_idle_cores(
+    rows: DataFrame, *spread_by: str, n_bytes: int | None = None, bytes_per_task: int = 128 * 2**10
+) -> DataFrame:
+    """Spread rows that are slow to process for their size, if Spark's own splits would leave most cores idle.
 
     A table that fills the cluster by itself is not shuffled. A stream has no size, so give `n_bytes` for it.
     """
     n_bytes = stored_bytes(rows) if n_bytes is None else n_bytes
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, spread_by) if tasks > 2 * (n_bytes // _SMALLEST_SPLIT_BYTES + 1) else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // bytes_per_task)
+    return spread(rows, *spread_by, n_tasks=tasks) if tasks > 2 * (n_bytes // _SMALLEST_SPLIT_BYTES + 1) else rows

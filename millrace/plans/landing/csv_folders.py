@@ -59,7 +59,10 @@ def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the river gauge files into a table whose types are inferred from all their cells."""
     warehouse = Warehouse.scratch(spark, "csv")
     csv = _landed_files(Archive(spark, data_dir), warehouse, GAUGES)
-    return Table(warehouse, "gauge_readings").replace(csv_binding.bind(csv, csv_profile.infer_schema(csv)))
+    schema = csv_profile.infer_schema(csv)
+    if not schema:
+        raise LookupError(f"there is no file in {GAUGES} to infer the columns from")
+    return Table(warehouse, "gauge_readings").replace(csv_binding.bind(csv, schema))
 
 
 def csv_pinned_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,8 @@ def verify_pairs(spark: SparkSession, data_dir: str, verifier: Verifier = attrib
 
 def verdict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each logged reply of the chat model, and set the unusable ones aside with their raw text."""
-    checked = materialize(check_replies(_logged_calls(spark, data_dir).distinct()), "checked_replies")
+    calls = use_idle_cores(Archive(spark, data_dir).scan("verifier_replies").distinct(), "call_id")
+    checked = materialize(check_replies(calls), "checked_replies")
     _table(spark, "reply_quarantine").replace(checked.where("status <> 'valid'").drop("verdict"))
     return checked.selectExpr("call_id", "status", "verdict.*", "verdict.document_id = shown_id AS id_echoed")
 

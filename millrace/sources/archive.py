@@ -70,4 +70,6 @@ class Archive:
         return CsvLines.from_table(self.scan("landing_lines"), self.table("landing_lines"))
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        return use_idle_cores(rows, _SPREAD_BY[name], self._location(name).size()) if name in _SPREAD_BY else rows
+        if name not in _SPREAD_BY:
+            return rows
+        return use_idle_cores(rows, _SPREAD_BY[name], n_bytes=self._location(name).size())

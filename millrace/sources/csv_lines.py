@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from millrace.functions.csv_cells import split_line
 from millrace.functions.once import once
 from millrace.operators.joins import lookup
-from millrace.operators.sizing import is_small
-from millrace.storage.scratch import materialize
+from millrace.operators.sizing import is_small, spread
+from millrace.storage.scratch import materialize, materialize_measured
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
 _LINE_COLUMNS = ("_metadata.file_path", "_metadata.file_block_start AS _split", "value AS line_text")
+_LINES_WORTH_SPREADING = 20_000
 
 
 def folder_of(file_path: Column | str) -> Column:
@@ -94,11 +95,17 @@ class CsvLines:
         pieces = splits.withColumn("first_line", F.first("first_line").over(through_file)).select(
             "file_path",
             "_split",
+            F.col("n_lines").alias("_n_lines"),
             (F.lit(list(names)) if names else _header("first_line", separator)).alias("header"),
             F.when((F.col("_split") == 0) & (not names), F.col("first")).alias("_header_at"),
             (F.sum("n_lines").over(through_file) - F.col("n_lines") - F.col("first") + 1).alias("_shift"),
         )
-        return cls(lines, materialize(pieces, "csv_pieces"), ["file_path", "_split"], separator)
+        pieces, n_lines = materialize_measured(pieces, "csv_pieces", most=F.max("_n_lines"), total=F.sum("_n_lines"))
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if n_lines["total"] and n_lines["most"] > max(n_lines["total"] / cores, _LINES_WORTH_SPREADING):
+            # One split, such as a compressed file, would keep its task parsing long after all others had finished.
+            lines = spread(lines, "_counter")
+        return cls(lines, pieces.drop("_n_lines"), ["file_path", "_split"], separator)
 
     @classmethod
     def from_table(cls, table: DataFrame, lines: DataFrame | None = None, separator: str = ",") -> CsvLines:

@@ -128,7 +128,7 @@ class RecordedTopic:
         records, present = reader.parquet(self.path), spark.read.schema(SCHEMAS["broker_records"]).parquet(self.path)
         if self.starting_offsets == "latest":
             records = records.where(self._follows_first_start(present, progress / "first-start.json"))
-        return recorded_messages(use_idle_cores(records, "msg_offset", stored_bytes(present)), self.topic)
+        return recorded_messages(use_idle_cores(records, "msg_offset", n_bytes=stored_bytes(present)), self.topic)
 
     def _follows_first_start(self, present: DataFrame, note: Location) -> Column:
         """Whether a record came after the ends that the topic's partitions had when `note` was written."""

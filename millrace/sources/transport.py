@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup, narrowed_to
-from millrace.session import parallelism
+from millrace.operators.sizing import spread, stored_bytes, use_idle_cores
 
 # The column in which `Transport.prepare` may pass something to `Transport.send`.
 CONTEXT = "_context"
 
+# URLs compress so well that this is a few thousand calls.
+_RECORDED_CALL_BYTES_PER_TASK = 32 * 2**10
+
 
 @dataclass(frozen=True)
 class Request:
@@ -86,7 +89,7 @@ class Transport(ABC):
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         """Arrange rows with a `url` for calling. They are small but slow, so by default all cores get some."""
-        return calls.repartition(parallelism(calls.sparkSession), *calls.columns)
+        return spread(calls, *calls.columns)
 
     @abstractmethod
     def send(self, request: Request, attempt: int, timeout_seconds: float) -> Answer:
@@ -190,8 +193,11 @@ class RecordedTransport(Transport):
     def prepare(self, calls: DataFrame) -> DataFrame:
         answers = narrowed_to(self.answers, calls, ["url"])
         if calls.columns == ["url"]:
-            return calls.join(answers, "url", "left")
-        return lookup(calls, answers, ["url"], spread_by=calls.columns)
+            answered = calls.join(answers, "url", "left")
+        else:
+            answered = lookup(calls, answers, ["url"], spread_by=calls.columns)
+        size = {"n_bytes": stored_bytes(calls), "bytes_per_task": _RECORDED_CALL_BYTES_PER_TASK}
+        return use_idle_cores(answered, *calls.columns, **size)
 
     def send(self, request: Request, attempt: int, timeout_seconds: float) -> Answer:
         recorded = request.context

@@ -15,7 +15,7 @@ from millrace.storage.warehouse import Warehouse
 def spark(tmp_path_factory):
     session = build_session(
         # A failed task gets a second attempt, as it would on a cluster.
-        "local[*,2]",
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,12 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def local_path(location: Location) -> Path:
     return Path(location.path.removeprefix("file:"))
 

@@ -22,7 +22,7 @@ from millrace.sources import replay
 from millrace.sources.csv_lines import CsvLines, folder_of
 from millrace.streaming.flood_zones import LatestObjects, ZoneSummary
 from millrace.streaming.sinks import finish
-from tests.support import forget_last_commit, frame, rows_of
+from tests.support import forget_last_commit, frame, largest_share, rows_of
 
 LINES = "file_path string, line_no bigint, line_text string"
 SCHEMA = "id bigint, `the name` string, depth double"
@@ -118,6 +118,14 @@ def test_a_file_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path
     assert rows == [(line_no, None, 0.5, line_no) for line_no in [2, *range(2, 3000)] if line_no % 50]
 
 
+def test_a_large_file_that_cannot_be_split_is_parsed_by_several_tasks(spark, tmp_path):
+    lines = ["id", *map(str, range(2, 30_000))]
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    rows = csv_binding.bind(CsvLines.from_folder(spark, str(tmp_path)), StructType.fromDDL(SCHEMA), keep=["line_no"])
+    assert rows.where("id = line_no").count() == len(lines) - 1
+    assert largest_share(rows) < 0.35
+
+
 def test_delivered_parts_trace_back_to_the_recording(spark, warehouse, either_join):
     data = [
         (path, line_no, f"{line_no},x")

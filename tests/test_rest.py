@@ -11,7 +11,7 @@ import requests
 
 from millrace.operators import responses
 from millrace.operators.downloads import land_files
-from millrace.operators.fetch import enrich
+from millrace.operators.fetch import distinct_urls, enrich, fetch_urls
 from millrace.sources.rest import register_api_source, request_table
 from millrace.sources.transport import (
     Answer,
@@ -26,7 +26,7 @@ from millrace.sources.transport import (
 from millrace.storage.location import Location
 from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ResponseCache
 from millrace.streaming.sinks import finish
-from tests.support import forget_last_commit, frame, logging_transport, rows_of
+from tests.support import forget_last_commit, frame, largest_share, logging_transport, rows_of
 
 REQUESTS = "request_id bigint, url string"
 NO_PAUSE = RetryPolicy(first_pause_seconds=0)
@@ -95,6 +95,13 @@ def test_each_url_is_called_once_and_every_request_keeps_its_row(spark, tmp_path
     assert sorted((tmp_path / "calls").read_text().split()) == ["a", "b"]
 
 
+def test_calls_are_not_all_made_by_one_task(spark, tmp_path, either_join):
+    listed = spark.range(20_000).selectExpr("string(id) AS url")
+    recording = listed.selectExpr("url", "0 AS busy_calls", "200 AS status_code", "url AS body")
+    for transport in (RecordedTransport(recording), logging_transport({}, tmp_path / "calls")):
+        assert largest_share(fetch_urls(distinct_urls(listed), transport)) < 0.35
+
+
 def test_strict_mode_fails_the_job(spark):
     transport = RecordedTransport(
         frame(spark, [("a", 3, 200, "x")], "url string, busy_calls int, status_code int, body string")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from millrace.operators.chains import follow_chains
 from millrace.operators.clustering import cluster, cluster_whole_keys, key_layout
 from millrace.operators.graphs import connected_components, greedy_matching
-from millrace.operators.joins import key_filter, lookup
+from millrace.operators.joins import key_filter, lookup, narrowed_to
 from millrace.operators.ordered import with_next, with_position, with_previous, with_running_max
 from millrace.operators.sizing import is_small, use_idle_cores
 from millrace.storage.scratch import materialize
-from tests.support import frame, rows_of
+from tests.support import frame, largest_share, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -32,14 +32,6 @@ def skewed(spark):
     return materialize(spark.range(4000).selectExpr(*columns), "skewed")
 
 
-def largest_share(rows) -> float:
-    sizes = [
-        row[1]
-        for row in rows.select("*", F.spark_partition_id().alias("part")).toPandas().groupby("part").size().items()
-    ]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("order", ["place", "moment"])
 def test_ordered_columns_equal_plain_windows(skewed, order, either_join):
     window = Window.partitionBy("key").orderBy(order)
@@ -86,8 +78,13 @@ def test_only_a_measured_small_side_counts_as_small(spark, skewed, settings):
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, skewed):
     assert use_idle_cores(skewed, "place", n_bytes=1000) is skewed
     assert use_idle_cores(skewed, "place", n_bytes=2**40) is skewed
-    if spark.sparkContext.defaultParallelism >= 4:
-        assert largest_share(use_idle_cores(skewed.coalesce(1), "place", n_bytes=2**21)) < 0.35
+    assert largest_share(use_idle_cores(skewed.coalesce(1), "place", n_bytes=2**21)) < 0.35
+
+
+def test_a_table_is_narrowed_only_by_a_far_smaller_one(spark):
+    table = spark.range(10**6)
+    assert rows_of(narrowed_to(table, spark.range(-1, 2), ["id"])) == [(0,), (1,)]
+    assert narrowed_to(table, spark.range(10**6), ["id"]) is table
 
 
 def test_key_filter_keeps_the_wanted_keys_and_reaches_the_scan(spark, skewed):
