@@ -19,7 +19,7 @@ _JUMPS_PER_PASS = 3
 def _extend(stretches: DataFrame) -> DataFrame:
     """Append to each open stretch the stretches that follow it.
 
-    If a stretch and the next have the same `least` node, the walk has come round to that node, which
+    If a stretch and the next have the same `least` node, the walk has returned to that node, which
     then names the `cycle`.
     """
     following = stretches.select(F.col("node").alias("beyond"), F.struct("*").alias("further"))

@@ -172,7 +172,10 @@ def daily_distinct_tags(changes: DataFrame) -> DataFrame:
 
 
 def schema_drift(lines: DataFrame, image: Fields = envelope.TAG_IMAGE) -> DataFrame:
-    """The unknown keys and misfit numbers in the raw `line_text`, which parsing turns into nulls unnoticed."""
+    """The unknown keys and misfit numbers in the raw `line_text`, which parsing turns into nulls unnoticed.
+
+    Lines with the same keys and types have the same problems, so only one line of each shape is taken apart.
+    """
     blocks = {
         "payload": ("$.payload", envelope.payload_fields(image)),
         "after": ("$.payload.after", image),
@@ -197,16 +200,20 @@ def schema_drift(lines: DataFrame, image: Fields = envelope.TAG_IMAGE) -> DataFr
         for block, (path, _) in blocks.items()
     ]
     problems = [F.when(F.col("block") == block, problem_in(declared)) for block, (_, declared) in blocks.items()]
+    shapes = lines.groupBy(F.xxhash64(F.schema_of_variant(parse_document("line_text")))).agg(
+        F.any_value("line_text").alias("example"),
+        F.expr("struct(count(*) AS n_lines, min(landed_at) AS first, max(landed_at) AS last) AS seen"),
+    )
     return (
-        lines.withColumn("document", once(parse_document("line_text")))
-        .select("landed_at", F.inline(F.array(*entries)))
-        .select("landed_at", "block", F.explode("entries").alias("field", "value"))
+        shapes.withColumn("document", once(parse_document("example")))
+        .select("seen", F.inline(F.array(*entries)))
+        .select("seen", "block", F.explode("entries").alias("field", "value"))
         .withColumn("problem", F.coalesce(*problems))
         .where("problem IS NOT NULL")
         .groupBy("block", "field", "problem")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            F.sum("seen.n_lines").alias("n_lines"),
+            F.min("seen.first").alias("first_landed"),
+            F.max("seen.last").alias("last_landed"),
         )
     )

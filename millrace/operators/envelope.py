@@ -108,6 +108,11 @@ def to_bronze(messages: DataFrame, image: Fields = TAG_IMAGE, keep: Sequence[str
     )
 
 
+def reparse(bronze: DataFrame, image: Fields) -> DataFrame:
+    """Bronze rows that kept their `value`, parsed again with a corrected `image`. Their other columns stay."""
+    return parse_changes(bronze.drop(*PAYLOAD_COLUMNS), "value", image).select(bronze.columns)
+
+
 def updated_ts() -> Column:
     """When the change was sent."""
     return from_epoch_millis("ts_ms").alias("updated_ts")

@@ -192,7 +192,10 @@ def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int =
             roots[places] = places[originals]
             return block.take(np.unique(originals))
 
-        left, right = [link_copies(left)] * 2 if left is right else map(link_copies, (left, right))
+        if left is right:
+            left = right = link_copies(left)
+        else:
+            left, right = link_copies(left), link_copies(right)
         left_at, right_at = np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids)
         for rows, columns, _ in _hits(left, right, threshold):
             roots = _unite(roots, left_at[rows], right_at[columns])

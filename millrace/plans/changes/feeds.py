@@ -89,6 +89,15 @@ def cdc_keyed_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.bronze.read().select("key", "value", "op", "ts_ms")
 
 
+def cdc_reparse_widened(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("reaOffset", "reaSlope", "reaValThresh")
+) -> DataFrame:
+    """Rebuild silver from the kept texts with some integer `fields` as doubles, to regain the fractions they lost."""
+    bronze = _load_files(spark, data_dir, ["bronze"], keep=["key", "value"]).bronze
+    repaired = envelope.reparse(bronze.read(), {**TAG_IMAGE, **dict.fromkeys(fields, "double")})
+    return Table(bronze.warehouse, "changes_silver_widened").replace(envelope.to_silver(repaired))
+
+
 def _table_sizes(feed: ChangeFeed, run_no: int) -> DataFrame:
     tables = {
         "bronze": envelope.to_silver(feed.bronze.read()),

@@ -16,6 +16,7 @@ from millrace.matching.embedders import Embedder, TrigramEmbedder, hash_tokens
 from millrace.matching.evaluation import PAIR
 from millrace.matching.hosted import HostedModels
 from millrace.matching.pair_model import cross_validate
+from millrace.matching.verdict_log import VerdictLog
 from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies, comparison_prompt
 from millrace.operators.cell_index import CellIndex, approximate_nearest
 from millrace.operators.merge_rules import Latest
@@ -159,6 +160,14 @@ def verdict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.selectExpr("call_id", "status", "verdict.*", "verdict.document_id = shown_id AS id_echoed")
 
 
+def verdict_retry_invalid(spark: SparkSession, data_dir: str, verifier: Verifier = attribute_agreement) -> DataFrame:
+    """Store the logged verdicts, then put only the pairs with an unusable reply to a verifier and update their rows."""
+    log = VerdictLog(Warehouse.scratch(spark, "entities"), "verdicts")
+    log.load(_logged_calls(spark, data_dir), run_no=1)
+    log.ask_again(*_sides(spark, data_dir), verifier, run_no=2)
+    return log.read().select("call_id", "n_asks", "status", "verdict.document_id", "verdict.confidence_score")
+
+
 def best_verdict_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's most confident logged verdict, and the candidate that it names."""
     best = best_verdicts(check_replies(_logged_calls(spark, data_dir)), ["asked_no", "call_id"], "shown_id")

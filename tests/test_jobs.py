@@ -37,6 +37,7 @@ FREE_COLUMNS = {
     "cdc_files_to_silver": ["processed_ts"],
     "cdc_broker_to_silver": ["processed_ts"],
     "cdc_current_state": ["processed_ts"],
+    "cdc_reparse_widened": ["processed_ts"],
     "resolve_entities": ["reason"],
     "verify_pairs": ["reason"],
 }

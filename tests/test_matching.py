@@ -14,6 +14,7 @@ from millrace.matching.embedders import TrigramEmbedder, hash_tokens, model_embe
 from millrace.matching.hosted import HostedModels
 from millrace.matching.pair_model import PairModel, cross_validate
 from millrace.matching.resolution import MatchLog, resolve, with_documents
+from millrace.matching.verdict_log import VerdictLog
 from millrace.matching.verifiers import check_replies, comparison_prompt, model_verifier, reply_with
 from millrace.sources.transport import Answer, RetryPolicy, Transport
 from millrace.storage.tables import Table
@@ -151,6 +152,26 @@ def test_a_restart_verifies_no_finished_batch_again(spark, warehouse, tmp_path):
     assert len(asked.read_text()) == 6
 
 
+def test_only_unusable_replies_are_asked_for_again(spark, warehouse, tmp_path):
+    asked, reply = tmp_path / "asked", verdict("b", 0.7)
+
+    def chat(prompts):
+        with asked.open("a") as file:
+            file.write("x" * len(prompts))
+        return [reply] * len(prompts)
+
+    calls = [(1, 1, 10, "a", 0.9, verdict("a")), *[(2, 1, 20, "b", 0.8, "Sorry")] * 2, (3, 1, 99, "c", 0.7, None)]
+    ddl = "call_id long, record_id long, entity_id long, shown_id string, shown_score double, reply string"
+    sides = documents(spark, [(1, "Blue Inn", None)]), documents(spark, ENTITIES)
+    log = VerdictLog(warehouse, "verdicts")
+    log.load(frame(spark, calls, ddl), run_no=1)
+    for run_no in (2, 2, 3):
+        log.ask_again(*sides, model_verifier(lambda: chat), run_no)
+    found = rows_of(log.read(), "call_id", "n_asks", "verdict.confidence_score")
+    assert found == [(1, 1, 0.5), (2, 2, 0.7), (3, 1, None)]
+    assert asked.read_text() == "x"
+
+
 def test_hosted_models_are_asked_once_per_text_and_pair(spark, tmp_path):
     log, reply = tmp_path / "calls", verdict("40", 0.9)
 
