@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from millrace.operators.sizing import is_small, stored_bytes
+from millrace.operators.sizing import fits_broadcast, is_small, stored_bytes
 from millrace.session import parallelism
 
 _SALT = "_salt"
@@ -20,21 +20,22 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to the one row that `table` has for their key, however many share a key.
 
-    A small table is broadcast. Otherwise the rows of a key are salted by their `spread_by` columns,
+    A table that `fits_broadcast` is broadcast. Otherwise the rows of a key are salted by their `spread_by` columns,
     and a table row is copied only to the salts that ask for it, so rare keys are not multiplied. That
     reads the key columns of `rows` a second time: store them first if they are costly to compute.
     """
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parallelism(rows.sparkSession)))
-    copies = salted.select(*on, _SALT).distinct().join(table, list(on))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    # The hints keep the planner, which goes by compressed sizes, from broadcasting the table after all.
+    copies = salted.select(*on, _SALT).distinct().join(table.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table` for a join with `wanted`. If that is small and far smaller, only its keys are kept to be moved."""
     if is_small(wanted) and stored_bytes(table) > max(8 * stored_bytes(wanted), _BYTES_WORTH_NARROWING):
-        return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+        return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
     return table
 
 

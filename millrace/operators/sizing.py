@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
+from millrace.functions.sql_text import quote_name
 from millrace.session import parallelism
 
 # Spark gives a scan about one task for this many bytes, however slow they are to process.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TINY_BYTES = 16 * 2**10
+# Decoded, a broadcast table may take this many times the threshold, which is meant for compressed files.
+_MAX_EXPANSION = 12
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -16,9 +24,40 @@ def stored_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether a stored table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the files of a stored table are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return stored_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def _decoded_bytes(value: str, data_type: DataType) -> str:
+    """SQL for about the memory that a value takes."""
+    if isinstance(data_type, _FIXED_WIDTH):
+        return "8L"
+    if isinstance(data_type, StructType):
+        return " + ".join(_decoded_bytes(f"{value}.{quote_name(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _FIXED_WIDTH):
+        return f"8L + 8L * zeroifnull(array_size({value}))"
+    return f"8L + zeroifnull(octet_length(string({value})))"
+
+
+@functools.lru_cache(maxsize=8)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table with distinct keys is small on disk and also once it is decoded.
+
+    Files alone prove little, as a million copies of a long text take almost no room in them. So unless a table is
+    tiny or has only columns of fixed width, its decoded size is measured.
+    """
+    if not is_small(table):
+        return False
+    if stored_bytes(table) <= _TINY_BYTES or all(isinstance(field.dataType, _FIXED_WIDTH) for field in table.schema):
+        return True
+    row_bytes = " + ".join(_decoded_bytes(quote_name(field.name), field.dataType) for field in table.schema)
+    (n_bytes,) = table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()
+    return n_bytes <= _MAX_EXPANSION * _broadcast_threshold(table)
 
 
 def spread(rows: DataFrame, *by: str, n_tasks: int | None = None) -> DataFrame:

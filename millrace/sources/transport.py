@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup, narrowed_to
-from millrace.operators.sizing import spread, stored_bytes, use_idle_cores
+from millrace.operators.sizing import fits_broadcast, spread, stored_bytes, use_idle_cores
 
 # The column in which `Transport.prepare` may pass something to `Transport.send`.
 CONTEXT = "_context"
@@ -191,9 +191,10 @@ class RecordedTransport(Transport):
         return {}
 
     def prepare(self, calls: DataFrame) -> DataFrame:
+        """Add each call's answer. Calls are distinct rows, so bare URLs need no protection against a frequent one."""
         answers = narrowed_to(self.answers, calls, ["url"])
         if calls.columns == ["url"]:
-            answered = calls.join(answers, "url", "left")
+            answered = calls.join(answers.hint("broadcast" if fits_broadcast(self.answers) else "merge"), "url", "left")
         else:
             answered = lookup(calls, answers, ["url"], spread_by=calls.columns)
         size = {"n_bytes": stored_bytes(calls), "bytes_per_task": _RECORDED_CALL_BYTES_PER_TASK}

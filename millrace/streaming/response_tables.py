@@ -98,9 +98,9 @@ class PagedResults(BatchTable):
     def _unvisited_links(self, depth: int) -> DataFrame:
         """The URLs that the pages of one batch link to and that have not been called."""
         reader = self.spark.read.schema("url string, next_url string").options(**self.read_options)
-        links = reader.parquet(self.batch_folder(depth).path).selectExpr("next_url AS url").where("url IS NOT NULL")
+        links = reader.parquet(self.batch_folder(depth).path).selectExpr("next_url AS url").dropna().distinct()
         called = reader.parquet(self.data.path).select("url")
-        return links.join(narrowed_to(called, links, ["url"]), "url", "left_anti").distinct()
+        return links.join(narrowed_to(called, links, ["url"]), "url", "left_anti")
 
     def chains(self, start_urls: DataFrame) -> DataFrame:
         """For each start that is a page: how many pages and results its chain has, and where and why it stops."""

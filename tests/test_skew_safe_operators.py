@@ -13,7 +13,7 @@ from millrace.operators.clustering import cluster, cluster_whole_keys, key_layou
 from millrace.operators.graphs import connected_components, greedy_matching
 from millrace.operators.joins import key_filter, lookup, narrowed_to
 from millrace.operators.ordered import with_next, with_position, with_previous, with_running_max
-from millrace.operators.sizing import is_small, use_idle_cores
+from millrace.operators.sizing import fits_broadcast, is_small, use_idle_cores
 from millrace.storage.scratch import materialize
 from tests.support import frame, largest_share, rows_of
 
@@ -75,6 +75,17 @@ def test_only_a_measured_small_side_counts_as_small(spark, skewed, settings):
     assert not is_small(skewed)
 
 
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark, skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    copies = spark.range(5000).selectExpr("int(id) AS key", "struct(repeat('x', 5000) AS text, array(1, 2)) AS page")
+    copies = materialize(copies, "copies")
+    assert is_small(copies) and not fits_broadcast(copies)
+    assert fits_broadcast(copies.where("key < 500")) and fits_broadcast(copies.select("key"))
+    joined = lookup(skewed, copies, ["key"], ["place"], "inner")
+    assert len(joined.collect()) == skewed.where("key IS NOT NULL").count()
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, skewed):
     assert use_idle_cores(skewed, "place", n_bytes=1000) is skewed
     assert use_idle_cores(skewed, "place", n_bytes=2**40) is skewed
