@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
+from millrace.operators.sizing import fits_broadcast
 from millrace.storage.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
@@ -23,8 +24,9 @@ def _extend(stretches: DataFrame) -> DataFrame:
     then names the `cycle`.
     """
     following = stretches.select(F.col("node").alias("beyond"), F.struct("*").alias("further"))
+    fits = fits_broadcast(following)
     for _ in range(_JUMPS_PER_PASS):
-        stretches = lookup(stretches, following, ["beyond"], spread_by=["node"]).selectExpr(
+        stretches = lookup(stretches, following, ["beyond"], spread_by=["node"], fits=fits).selectExpr(
             "node",
             "further.beyond",
             "n_nodes + coalesce(further.n_nodes, 0) AS n_nodes",

@@ -16,15 +16,23 @@ _BYTES_WORTH_NARROWING = 2**20
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join many `rows` to the one row that `table` has for their key, however many share a key.
 
-    A table that `fits_broadcast` is broadcast. Otherwise the rows of a key are salted by their `spread_by` columns,
-    and a table row is copied only to the salts that ask for it, so rare keys are not multiplied. That
-    reads the key columns of `rows` a second time: store them first if they are costly to compute.
+    A table that `fits_broadcast` is broadcast; a caller that has asked already passes the answer as `fits`.
+    Otherwise the rows of a key are salted by their `spread_by` columns, and a table row is copied only to the
+    salts that ask for it, so rare keys are not multiplied. That reads the key columns of `rows` a second
+    time: store them first if they are costly to compute.
     """
-    if fits_broadcast(table):
+    if fits is None:
+        fits = fits_broadcast(table)
+    if fits:
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parallelism(rows.sparkSession)))
     # The hints keep the planner, which goes by compressed sizes, from broadcasting the table after all.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType, TimestampType
@@ -44,7 +42,6 @@ def _decoded_bytes(value: str, data_type: DataType) -> str:
     return f"8L + zeroifnull(octet_length(string({value})))"
 
 
-@functools.lru_cache(maxsize=8)
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table with distinct keys is small on disk and also once it is decoded.
 

@@ -186,6 +186,7 @@ class RecordedTransport(Transport):
 
     def __init__(self, recording: DataFrame):
         self.answers = recording.select("url", F.struct("busy_calls", "status_code", "body").alias(CONTEXT))
+        self.fits_broadcast = fits_broadcast(self.answers)
 
     def __getstate__(self) -> dict:
         return {}
@@ -194,9 +195,9 @@ class RecordedTransport(Transport):
         """Add each call's answer. Calls are distinct rows, so bare URLs need no protection against a frequent one."""
         answers = narrowed_to(self.answers, calls, ["url"])
         if calls.columns == ["url"]:
-            answered = calls.join(answers.hint("broadcast" if fits_broadcast(self.answers) else "merge"), "url", "left")
+            answered = calls.join(answers.hint("broadcast" if self.fits_broadcast else "merge"), "url", "left")
         else:
-            answered = lookup(calls, answers, ["url"], spread_by=calls.columns)
+            answered = lookup(calls, answers, ["url"], spread_by=calls.columns, fits=self.fits_broadcast)
         size = {"n_bytes": stored_bytes(calls), "bytes_per_task": _RECORDED_CALL_BYTES_PER_TASK}
         return use_idle_cores(answered, *calls.columns, **size)
 

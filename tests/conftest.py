@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -13,17 +14,16 @@ from millrace.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        # A failed task gets a second attempt, as it would on a cluster.
-        "local[8,2]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Not UTC and not a whole number of hours from it, to show that no result depends on the zone.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+    values = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Not UTC and not a whole number of hours from it, to show that no result depends on the zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    # As on a cluster, workers start in a folder without this package, and a failed task gets a second attempt.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[8,2]", values)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
