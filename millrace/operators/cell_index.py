@@ -1,6 +1,6 @@
 """An inverted-file index: vectors grouped into k-means cells, so that a search can skip most of them.
 
-Only the centres, of which there are at most `MAX_CENTRE_NUMBERS` numbers, are collected and broadcast.
+Only the centres, whose size is checked first, are collected and broadcast.
 Unit vectors are snapped to a fine grid of whole numbers, on which sums and products are exact. The
 index therefore does not depend on the order or partitioning of its input, as MLlib's k-means would.
 """
@@ -26,13 +26,11 @@ from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
 
-MAX_CENTRE_NUMBERS = 2**23
+MAX_CENTRE_BYTES = 2**29
 
 _GRID = 2.0**22
 _ROWS_AT_ONCE = 512
 _MULTIPLICATIONS_WORTH_A_TASK = 2**26
-# Centres are first fitted to this many vectors per cell, which leaves few passes over a large table.
-_WARM_UP_ROWS_PER_CELL = 128
 
 
 def _snapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -112,24 +110,28 @@ class CellIndex:
     centres: np.ndarray
 
     @classmethod
-    def learn(cls, vectors: DataFrame, misplaced_share: float = 0.03, n_cells: int | None = None) -> CellIndex:
+    def learn(
+        cls,
+        vectors: DataFrame,
+        misplaced_share: float = 0.03,
+        n_cells: int | None = None,
+        max_centre_bytes: int = MAX_CENTRE_BYTES,
+    ) -> CellIndex:
         """Split n stored `(id, vector)` rows into `n_cells` cells, by default about √n.
 
-        It stops when at most `misplaced_share` of the vectors are nearer to another centre than their own.
+        It stops when at most `misplaced_share` of the vectors are nearer to another centre than their own. There are
+        fewer cells only if there are fewer different vectors. Centres of more than `max_centre_bytes` are an error.
         """
         (n_rows,), dimensions = measure(vectors)
-        n_cells = min(n_cells or math.ceil(math.sqrt(n_rows)), MAX_CENTRE_NUMBERS // dimensions)
+        n_cells = n_cells or math.ceil(math.sqrt(n_rows))
+        if (n_bytes := n_cells * dimensions * np.dtype(float).itemsize) > max_centre_bytes:
+            raise ValueError(f"{n_cells} centres take {n_bytes} bytes; ask for fewer cells or raise max_centre_bytes")
         vectors = _in_enough_tasks(vectors.select("id", "vector"), n_rows * n_cells * dimensions)
         vectors = materialize(vectors, "to_index")
         if not n_rows:
             return cls(vectors.selectExpr("*", "0 AS cell", "0D AS distance"), np.zeros((0, dimensions)))
-        thinning = n_rows // (_WARM_UP_ROWS_PER_CELL * n_cells)
-        warm_up = materialize(vectors.where(F.xxhash64("id") % thinning == 0), "warm_up") if thinning > 3 else vectors
-        seeds = warm_up.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells).toArrow()
-        centres = np.rint(unit_rows(seeds["vector"]) * _GRID)
-        if warm_up is not vectors:
-            _, centres = _settle(warm_up, centres, misplaced_share)
-        centres, means = _settle(vectors, centres, misplaced_share)
+        seeds = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells).toArrow()
+        centres, means = _settle(vectors, np.rint(unit_rows(seeds["vector"]) * _GRID), misplaced_share)
         return cls(materialize(_assigned(vectors, centres, means), "members"), means / _GRID)
 
     def save(self, warehouse: Warehouse, name: str) -> CellIndex:
