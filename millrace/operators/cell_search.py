@@ -1,4 +1,4 @@
-"""Cosine search that compares only the rows which share a cell, such as a k-means cell or a rare word.
+"""Cosine search that compares only the rows which share a cell, such as a k-means cell.
 
 Cells are dealt into shards of about one block, and a row travels once to each of its shards, not once to
 each cell. A crowded or popular shard is cut into several tiles, so no member of a cell is ever left out.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import tiles
-from millrace.operators.similarity import NEIGHBOURS, best_in_tile, keep_best
+from millrace.operators.similarity import best_in_tile, keep_best, neighbours_schema
 from millrace.operators.tiles import BLOCK_NUMBERS, Block
 from millrace.session import parallelism
 
@@ -62,5 +62,6 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbe
     grids, n_tiles = _grids(*sides, block_rows)
     own_cells = F.filter("cells", lambda cell: F.pmod(cell, F.lit(n_shards)) == F.col("shard"))
     placed = (side.withColumn("cells", own_cells).join(F.broadcast(grids), "shard") for side in sides)
-    found = tiles.per_grid_tile(*placed, n_tiles, best_in_tile(k, _sharing_a_cell), NEIGHBOURS, cells="cells")
+    work, schema = best_in_tile(k, _sharing_a_cell), neighbours_schema(queries, members)
+    found = tiles.per_grid_tile(*placed, n_tiles, work, schema, cells="cells")
     return found if n_members <= block_rows else keep_best(found, k).distinct()

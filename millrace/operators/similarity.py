@@ -1,10 +1,11 @@
 """Exact cosine search between tables of `(id, vector)`, one tile at a time.
 
-Within a tile, pairs are first screened in single precision, which is several times faster. All that come
-within the screen's greatest possible error of winning are scored again in double precision, so nothing is missed.
+Within a tile, copies of a vector are compared once, and cells of targets that a bound rules out are skipped. The other
+pairs are screened in single precision, which is several times faster. All that come within the screen's greatest
+possible error of winning are scored again in double precision, so nothing is missed.
 
-An exact answer in many dimensions still costs one multiplication per pair and dimension. Where that is
-too much, `nearest_in_cells` narrows the search.
+For evenly spread vectors in many dimensions an exact answer still costs one multiplication per pair and dimension.
+Where that is too much, `approximate_nearest` narrows the search.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.operators import tiles
+from millrace.operators.cell_bounds import CellBounds
+from millrace.operators.sizing import fits_broadcast
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
-
-NEIGHBOURS = "query_id bigint, rank int, target_id bigint, similarity_score double"
+from millrace.storage.scratch import materialize
 
 # Given a tile's blocks and k, this yields query rows together with the target rows to score them against.
 Contenders = Callable[[Block, Block, int], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -37,6 +39,12 @@ _PATCH_ROWS, _PATCH_COLUMNS = 512, 512
 _RUN = 16
 
 
+def neighbours_schema(queries: DataFrame, targets: DataFrame) -> str:
+    """The columns of a search's result. Ids keep their type."""
+    query_id, target_id = (side.schema["id"].dataType.simpleString() for side in (queries, targets))
+    return f"query_id {query_id}, rank int, target_id {target_id}, similarity_score double"
+
+
 def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
@@ -48,20 +56,29 @@ def _screen_margin(block: Block) -> float:
 
 def _screened(left: Block, right: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The contenders of an exact search. A run is out if `k` other runs each hold a clearly better target."""
-    n_targets = len(right.ids)
-    targets = np.pad(right.vectors.astype(np.float32), ((0, -n_targets % _RUN), (0, 0)), "edge")
+    all_queries, bounds = left.vectors.astype(np.float32), CellBounds(right.vectors.astype(np.float32))
     has_direction = left.vectors.any(axis=1)
     # A zero vector ties with every target, so the lowest ids win.
-    yield np.flatnonzero(~has_direction), np.arange(min(k, n_targets))
-    for rows in _pieces(np.flatnonzero(has_direction), _PATCH_ROWS):
-        queries = left.vectors[rows].astype(np.float32).T
-        patches = ((some @ queries).reshape(-1, _RUN, len(rows)) for some in _pieces(targets, _PATCH_COLUMNS))
-        peaks = np.ascontiguousarray(np.vstack([scores.max(axis=1) for scores in patches]).T)
+    yield np.flatnonzero(~has_direction), np.arange(min(k, len(right.ids)))
+    by_home = np.argsort(bounds.homes(all_queries))
+    for rows in _pieces(by_home[has_direction[by_home]], _PATCH_ROWS):
+        queries = all_queries[rows]
+        in_reach = bounds.within_reach(queries, bounds.sure_scores(queries, k) - _screen_margin(right))
+        padded = np.pad(in_reach, (0, -len(in_reach) % _RUN), "edge")
+        patches = (bounds.vectors[some] @ queries.T for some in _pieces(padded, _PATCH_COLUMNS))
+        peaks = np.ascontiguousarray(np.vstack([each.reshape(-1, _RUN, len(rows)).max(axis=1) for each in patches]).T)
         kth = max(0, peaks.shape[1] - k)
         passed = peaks >= np.partition(peaks, kth, axis=1)[:, [kth]] - _screen_margin(right)
         for some_rows, their_runs in zip(_pieces(rows, _RUN), _pieces(passed, _RUN)):
-            columns = np.flatnonzero(their_runs.any(axis=0))[:, None] * _RUN + np.arange(_RUN)
-            yield some_rows, columns[columns < n_targets]
+            places = np.flatnonzero(their_runs.any(axis=0))[:, None] * _RUN + np.arange(_RUN)
+            yield some_rows, in_reach[places[places < len(in_reach)]]
+
+
+def _first_rows(block: Block) -> np.ndarray:
+    """For each row the first row with the same vector and cells."""
+    firsts: dict[tuple, int] = {}
+    rows = enumerate(zip(block.vectors, block.cells.to_pylist()))
+    return np.array([firsts.setdefault((vector.tobytes(), *cells), row) for row, (vector, cells) in rows])
 
 
 def _first_copies(block: Block, k: int) -> Block:
@@ -85,25 +102,26 @@ def _consider(best: np.ndarray, rows: np.ndarray, columns: np.ndarray, scores: n
 
 
 def best_in_tile(k: int, contenders: Contenders) -> TileWork:
-    """The work of finding each query's `k` best `contenders` in a tile, as rows of `NEIGHBOURS`."""
+    """The work of finding each query's `k` best `contenders` in a tile, as rows of `neighbours_schema`."""
 
-    def top_k(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
-        right = _first_copies(right, k)
+    def top_k(queries: Block, right: Block) -> Iterator[pa.RecordBatch]:
+        originals, original_of = np.unique(_first_rows(queries), return_inverse=True)
+        left, right = queries.take(originals), _first_copies(right, k)
         best = np.full((len(left.ids), k), -np.inf)
         for query_rows, target_rows in contenders(left, right, k):
             for columns in _pieces(target_rows, _PATCH_COLUMNS):
                 targets = right.vectors[columns].T
                 for rows in _pieces(query_rows, _PATCH_ROWS):
                     _consider(best, rows, columns, left.vectors[rows] @ targets)
-        best = np.sort(best, axis=1)[:, ::-1]
+        best = np.sort(best, axis=1)[original_of, ::-1]
         rows, places = np.nonzero(np.isfinite(best))
         scores = np.ceil(best[rows, places] / _MAX_BLOCK_ROWS)
         columns = (scores * _MAX_BLOCK_ROWS - best[rows, places]).astype(np.int64)
         yield pa.record_batch(
             {
-                "query_id": left.ids[rows],
+                "query_id": pa.array(queries.ids).take(rows),
                 "rank": (places + 1).astype(np.int32),
-                "target_id": right.ids[columns],
+                "target_id": pa.array(right.ids).take(columns),
                 "similarity_score": scores / _SCALE + 0.0,
             }
         )
@@ -117,29 +135,67 @@ def keep_best(candidates: DataFrame, k: int, query: str = "query_id", target: st
     return candidates.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """The `NEIGHBOURS` rows of each query's `k` nearest targets. Ties go to the lower id."""
-    sizes, dimensions = tiles.measure(queries, targets)
-    block_rows = max(1, block_numbers // dimensions)
-    query_blocks, target_blocks = tiles.grid_shape(*sizes, block_rows, parallelism(queries.sparkSession))
+def _in_grid(
+    queries: DataFrame, targets: DataFrame, k: int, n_queries: int, n_targets: int, block_rows: int
+) -> DataFrame:
+    query_blocks, target_blocks = tiles.grid_shape(n_queries, n_targets, block_rows, parallelism(queries.sparkSession))
     grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(target_blocks)}
     sides = queries.withColumns(grid), targets.withColumns(grid)
-    found = tiles.per_grid_tile(*sides, query_blocks * target_blocks, best_in_tile(k, _screened), NEIGHBOURS)
+    work, schema = best_in_tile(k, _screened), neighbours_schema(queries, targets)
+    found = tiles.per_grid_tile(*sides, query_blocks * target_blocks, work, schema)
     return found if target_blocks == 1 else keep_best(found, k)
 
 
+def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
+    """Each query's `k` nearest targets, as rows of `neighbours_schema`. Ties go to the lower id."""
+    sizes, dimensions = tiles.measure(queries, targets)
+    return _in_grid(queries, targets, k, *sizes, block_rows=max(1, block_numbers // dimensions))
+
+
+class StoredTargets:
+    """Targets prepared once for many exact searches: stored, measured, and without copies that cannot be found."""
+
+    def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS):
+        copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
+        self.k, self.targets = k, materialize(needed, "targets")
+        (self._n_targets,), dimensions = tiles.measure(self.targets)
+        self._block_rows = max(1, block_numbers // dimensions)
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """What `nearest` gives for stored queries. If they can be broadcast, the targets are not shuffled."""
+        queries = queries.select("id", "vector")
+        if not fits_broadcast(queries):
+            return _in_grid(queries, self.targets, self.k, queries.count(), self._n_targets, self._block_rows)
+        no_cells, work = F.expr(tiles.NO_CELLS).alias("cells"), best_in_tile(self.k, _screened)
+        shared = queries.sparkSession.sparkContext.broadcast(queries.select("*", no_cells).toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = Block.of(shared.value) if len(shared.value) else None
+            for batch in batches:
+                if asked and len(batch):
+                    yield from work(asked, Block.of(pa.table(batch)))
+
+        found = self.targets.select("*", no_cells).mapInArrow(search, neighbours_schema(queries, self.targets))
+        return keep_best(found, self.k)
+
+
 def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The left rows, right rows and scores of the pairs that reach `threshold`, a patch at a time."""
     cutoff, screen_cutoff = math.ceil(round(threshold * _SCALE, 3)), threshold - _screen_margin(right)
-    targets = right.vectors.astype(np.float32)
-    for rows in _pieces(np.arange(len(left.ids)), _PATCH_ROWS):
-        queries = left.vectors[rows].astype(np.float32)
-        for start in range(rows[0] if left is right else 0, len(targets), _PATCH_COLUMNS):
-            peaks = (queries @ targets[start : start + _PATCH_COLUMNS].T).max(axis=0)
-            columns = start + np.flatnonzero(peaks >= screen_cutoff)
+    all_queries, bounds = left.vectors.astype(np.float32), CellBounds(right.vectors.astype(np.float32))
+    by_home = np.argsort(bounds.homes(all_queries))
+    turn = np.argsort(by_home)
+    for rows in _pieces(by_home, _PATCH_ROWS):
+        queries = all_queries[rows]
+        in_reach = bounds.within_reach(queries, screen_cutoff)
+        if left is right:
+            in_reach = in_reach[turn[in_reach] > turn[rows[0]]]
+        for some in _pieces(in_reach, _PATCH_COLUMNS):
+            columns = some[(queries @ bounds.vectors[some].T).max(axis=0) >= screen_cutoff]
             if len(columns):
                 scores = np.rint(left.vectors[rows] * _SCALE @ right.vectors[columns].T)
-                is_new_pair = (left is not right) | (rows[:, None] < columns)
+                is_new_pair = turn[rows, None] < turn[columns] if left is right else True
                 i, j = np.nonzero((scores >= cutoff) & is_new_pair)
                 yield rows[i], columns[j], scores[i, j] / _SCALE
 
@@ -172,9 +228,7 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarra
 
 def _originals(block: Block) -> np.ndarray:
     """For each row the first row with the same vector. A zero vector is like no other."""
-    first_rows: dict[bytes, int] = {}
-    originals = [first_rows.setdefault(vector.tobytes(), row) for row, vector in enumerate(block.vectors)]
-    return np.where(block.vectors.any(axis=1), originals, np.arange(len(originals)))
+    return np.where(block.vectors.any(axis=1), _first_rows(block), np.arange(len(block.ids)))
 
 
 def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:

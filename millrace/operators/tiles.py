@@ -2,7 +2,7 @@
 
 Rows are hashed by id into blocks of bounded size. Each pair of blocks, a tile, goes to one task, which
 compares them by matrix products and returns only what it found. Hashing by id keeps tiles even however
-many vectors are copies of each other. Ids are bigints, and vectors are finite and of one length.
+many vectors are copies of each other. Ids are integers or text, and vectors are finite and of one length.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from millrace.session import parallelism
 
 # A block has at most about this many numbers, or 128 MB as doubles. Larger blocks mean less shuffling.
 BLOCK_NUMBERS = 2**24
+NO_CELLS = "CAST(array() AS array<int>)"
 
 _MAX_TASKS = 100_000
 # A smaller block would not repay shipping and unpacking the block that it is compared with.
 _MIN_BLOCK_ROWS = 2500
-_NO_CELLS = "CAST(array() AS array<int>)"
 
 
 class Block(NamedTuple):
@@ -77,7 +77,7 @@ def _per_tile(tiled: DataFrame, n_tasks: int, work: TileWork, schema: str) -> Da
 
 
 def per_grid_tile(
-    queries: DataFrame, targets: DataFrame, n_tiles: int, work: TileWork, schema: str, cells: str = _NO_CELLS
+    queries: DataFrame, targets: DataFrame, n_tiles: int, work: TileWork, schema: str, cells: str = NO_CELLS
 ) -> DataFrame:
     """Let each query meet each target of its grid once.
 
@@ -114,6 +114,6 @@ def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, sc
         "CASE WHEN own < other THEN 'query' WHEN own > other THEN 'target' ELSE 'both' END AS side",
         "id",
         "vector",
-        f"{_NO_CELLS} AS cells",
+        f"{NO_CELLS} AS cells",
     )
     return _per_tile(tiled, blocks * (blocks + 1) // 2, work, schema)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from millrace.functions.vectors import cosine, is_usable
+from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
 from millrace.operators.cell_search import nearest_in_cells
 from millrace.operators.graphs import connected_components
-from millrace.operators.similarity import nearest, similar_pairs, similarity_links
+from millrace.operators.similarity import StoredTargets, nearest, similar_pairs, similarity_links
 from millrace.storage.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -116,7 +117,7 @@ def test_the_index_ignores_row_order_and_is_exact_when_all_cells_are_probed(spar
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
 
 
-def test_an_index_that_warms_up_on_a_part_still_covers_and_fits_all_vectors(spark):
+def test_an_index_covers_and_fits_all_vectors(spark):
     vectors = dict(enumerate(np.random.default_rng(11).normal(size=(3000, DIMENSIONS)).astype(np.float32)))
     index = CellIndex.learn(table(spark, vectors), n_cells=4)
     cells = np.array(rows_of(index.members, "id", "cell"))[:, 1]
@@ -130,3 +131,35 @@ def test_the_index_on_tiny_tables(spark, n_queries, n_targets):
     queries, targets = odd_vectors(6, n_queries), odd_vectors(7, n_targets)
     found = CellIndex.learn(table(spark, targets)).search(table(spark, queries), 3)
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
+
+
+def test_the_number_of_cells_is_never_lowered_in_silence(spark):
+    vectors = table(spark, dict(enumerate(np.random.default_rng(12).normal(size=(90, DIMENSIONS)).astype(np.float32))))
+    assert len(CellIndex.learn(vectors, n_cells=60, max_centre_bytes=60 * DIMENSIONS * 8).centres) == 60
+    with pytest.raises(ValueError, match="61 centres"):
+        CellIndex.learn(vectors, n_cells=61, max_centre_bytes=60 * DIMENSIONS * 8)
+
+
+def clustered_vectors(seed: int, n_rows: int) -> dict[int, np.ndarray]:
+    centres, chance = np.random.default_rng(0).normal(size=(12, DIMENSIONS)), np.random.default_rng(seed)
+    points = chance.choice(centres, n_rows) + chance.normal(0, 0.05, (n_rows, DIMENSIONS))
+    return dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)))
+
+
+def test_bounds_skip_most_of_clustered_vectors_and_lose_nothing(spark):
+    queries, targets = clustered_vectors(1, 3000), clustered_vectors(2, 3000)
+    bounds, some = CellBounds(np.array(list(targets.values()))), np.array([queries[0]])
+    assert len(bounds.within_reach(some, bounds.sure_scores(some, 3))) < 0.2 * len(targets)
+    assert rows_of(nearest(table(spark, queries), table(spark, targets), 3)) == brute_force_nearest(queries, targets, 3)
+    scores = all_scores(targets, targets)
+    expected = [(i, j, scores[i, j]) for i, j in np.argwhere(scores >= 0.9995) if i < j]
+    assert rows_of(similar_pairs(table(spark, targets), 0.9995)) == expected != []
+
+
+def test_stored_targets_drop_surplus_copies_and_stay_exact(spark, either_join):
+    targets = odd_vectors(2, 300)
+    stored = StoredTargets(table(spark, targets), 3, MANY_TILES)
+    assert stored.targets.count() < len(targets)
+    for queries in (odd_vectors(1, 100), {}):
+        found = stored.nearest(materialize(table(spark, queries), "queries"))
+        assert rows_of(found) == brute_force_nearest(queries, targets, 3)
