@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
-from millrace.storage.scratch import materialize, materialize_counted
+from millrace.storage.scratch import materialize, materialize_counted, scratch_folder
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -39,20 +39,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.selectExpr("high_id AS id", "low_id AS component")
 
 
-def greedy_matching(pairs: DataFrame, ends: tuple[str, str], priority: Sequence[Column]) -> DataFrame:
+def _walked(pairs: DataFrame, ends: tuple[str, str], order: Sequence[Column | str], n_pairs: int) -> DataFrame:
+    """What the sequential method accepts among the first `n_pairs`, which no later pair can change."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: set[tuple] = set()
+        for batch in batches:
+            accepted = []
+            for pair in batch.select(ends).to_pylist():
+                accepted.append(taken.isdisjoint(pair.items()))
+                if accepted[-1]:
+                    taken.update(pair.items())
+            yield batch.filter(pa.array(accepted, pa.bool_()))
+
+    return pairs.orderBy(*order).limit(n_pairs).mapInArrow(walk, pairs.schema)
+
+
+def greedy_matching(
+    pairs: DataFrame, ends: tuple[str, str], priority: Sequence[Column], walked_per_pass: int = 20_000
+) -> DataFrame:
     """The pairs accepted by going through them in ascending `priority` and using no end twice.
 
-    A pair that comes first at both of its ends is accepted whatever else happens. So each pass accepts
-    all such pairs at once and drops the pairs that they block, which gives the sequential result.
+    A pair that comes first at both of its ends is accepted whatever else happens. So each pass accepts all such pairs
+    at once and drops the pairs that they block, which gives the sequential result. That alone would take one pass per
+    link of a chain, so a pass also walks through the first `walked_per_pass` open pairs in order.
     """
-    columns, accepted = pairs.columns, []
+    spark, columns = pairs.sparkSession, pairs.columns
     first_pair = F.min_by(F.struct(*columns), F.struct(*priority, *ends)).alias("pair")
     pairs, n_open = materialize_counted(pairs, "open_pairs")
-    while n_open or not accepted:
+    result = scratch_folder(spark, "matching").make_folder()
+    while n_open:
         at_one_end, at_other_end = (pairs.groupBy(end).agg(first_pair).select("pair.*") for end in ends)
-        accepted.append(materialize(at_one_end.join(at_other_end, list(ends), "left_semi"), "accepted"))
+        first_at_both = at_one_end.join(at_other_end, list(ends), "left_semi")
+        accepted = _walked(pairs, ends, [*priority, *ends], walked_per_pass).unionByName(first_at_both).distinct()
+        accepted = materialize(accepted, "accepted")
+        accepted.write.mode("append").parquet(result.path)
         for end in ends:
-            taken = accepted[-1].select(end, F.lit(True).alias("_taken"))
+            taken = accepted.select(end, F.lit(True).alias("_taken"))
             pairs = lookup(pairs, taken, [end], spread_by=ends).where("_taken IS NULL").select(columns)
         pairs, n_open = materialize_counted(pairs, "open_pairs")
-    return reduce(DataFrame.unionByName, accepted).select(columns)
+    return spark.read.schema(pairs.schema).parquet(result.path)

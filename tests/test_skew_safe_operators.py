@@ -136,10 +136,17 @@ def test_greedy_matching_with_ties_and_a_popular_end(spark, either_join):
         if all(left != taken[0] and right != taken[1] for taken in accepted):
             accepted.append((left, right, cost))
     rows = frame(spark, [(*ends, cost) for ends, cost in pairs.items()], "a int, b int, cost int")
-    assert rows_of(greedy_matching(rows, ("a", "b"), [F.col("cost")])) == sorted(accepted)
+    assert rows_of(greedy_matching(rows, ("a", "b"), [F.col("cost")], walked_per_pass=5)) == sorted(accepted)
     assert greedy_matching(rows.limit(0), ("a", "b"), [F.col("cost")]).isEmpty()
 
 
+def test_greedy_matching_resolves_a_long_chain_in_one_pass(spark):
+    chain = spark.range(2000).selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS cost")
+    accepted = greedy_matching(chain, ("a", "b"), [F.col("cost")])
+    assert rows_of(accepted, "cost") == [(cost,) for cost in range(0, 2000, 2)]
+    assert len(accepted.inputFiles()) == 1
+
+
 def test_chains_that_end_dangle_merge_and_loop(spark, either_join):
     chance = random.Random(3)
     following = {node: chance.choice([None, 999, node, *chance.sample(range(200), 20)]) for node in range(200)}
