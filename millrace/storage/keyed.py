@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql_text import name_list
+from millrace.functions.sql_text import name_list, quote_name
 from millrace.operators.merge_rules import MergeRule
+from millrace.operators.sizing import fits_broadcast
 from millrace.storage.location import Location, OwnFolder
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
@@ -141,15 +142,31 @@ class KeyedTable:
             self._retired.pop(0)[1].remove()
         self._retired += [(now, self._own_segments.pop(number)) for number in folded if number in self._own_segments]
 
+    def _rows_sql(self, numbers: Sequence[int]) -> str:
+        listed = ", ".join(map(str, numbers)) or "NULL"
+        return f"(SELECT * FROM {self.segments.catalog_name} WHERE {_SEGMENT} IN ({listed}))"
+
+    def _merged_sql(self, numbers: Sequence[int], columns: Sequence[str]) -> str:
+        """The row of each key. If the newer keys can be broadcast, only the oldest rows that they touch are reduced."""
+        as_stored = name_list(columns[:-1])
+        if len(numbers) <= 1:
+            return f"SELECT {as_stored} FROM {self._rows_sql(numbers)}"
+        keys = [quote_name(key) for key in self.rule.keys]
+        if not fits_broadcast(self._scan(numbers[1:]).select(*keys)):
+            return self.rule.as_sql(self._rows_sql(numbers), columns, _SEGMENT)
+        base, newer = self._rows_sql(numbers[:1]), self._rows_sql(numbers[1:])
+        same_key = " AND ".join(f"base.{key} <=> newer.{key}" for key in keys)
+        untouched, touched = (
+            f"SELECT /*+ BROADCAST(newer) */ * FROM {base} base {how} {newer} newer ON {same_key}"
+            for how in ("ANTI JOIN", "SEMI JOIN")
+        )
+        reduced = self.rule.as_sql(f"({touched} UNION ALL {newer})", columns, _SEGMENT)
+        return f"SELECT {as_stored} FROM ({untouched}) UNION ALL {reduced}"
+
     def _publish(self, manifest: _Manifest) -> None:
         """Point the view at the segments of `manifest`."""
-        definition = self.segments.definition()
-        schema, table = definition.schema, self.segments.catalog_name
-        live = f"(SELECT * FROM {table} WHERE {_SEGMENT} IN ({', '.join(map(str, manifest.segments)) or 'NULL'}))"
-        if len(manifest.segments) > 1:
-            merged = self.rule.as_sql(live, schema.names, _SEGMENT)
-        else:
-            merged = f"SELECT {name_list(schema.names[:-1])} FROM {live}"
+        definition, table = self.segments.definition(), self.segments.catalog_name
+        merged = self._merged_sql(manifest.segments, definition.schema.names)
         view_text = f"SELECT {', '.join(self.shown)} FROM ({merged}) WHERE {self.visible}"
         if view_text == self._view_text:
             return

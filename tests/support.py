@@ -37,6 +37,20 @@ def largest_share(rows: DataFrame) -> float:
     return max(Counter(tasks).values()) / len(tasks)
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows went into shuffles when a DataFrame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def local_path(location: Location) -> Path:
     return Path(location.path.removeprefix("file:"))
 

@@ -12,7 +12,7 @@ from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize, materialize_counted, scratch_root, scratch_scope
 from millrace.storage.tables import BatchTable, ResetRefused, Table
 from millrace.storage.warehouse import Warehouse
-from tests.support import frame, local_path, rows_of
+from tests.support import frame, local_path, rows_of, shuffled_rows
 
 READINGS = "id int, seq int, text string"
 
@@ -91,6 +91,16 @@ def test_a_keyed_table_does_not_depend_on_order_or_batching(spark, warehouse, sm
     assert any("_segment=1/" in path for path in table.stored_rows().inputFiles()) == (small_segment_bytes == 0)
 
 
+def test_reading_a_large_base_with_a_small_segment_shuffles_only_the_touched_rows(spark, warehouse):
+    table = KeyedTable(warehouse, "latest", Latest(["id"], ["seq"]), small_segment_bytes=0)
+    table.merge(spark.range(20_000).selectExpr("nullif(int(id), 0) AS id", "1 AS seq", "md5(string(id)) AS text"), 0)
+    table.merge(frame(spark, [(5, 2, "newer"), (6, 0, "older"), (None, 2, "no key"), (-1, 0, "added")], READINGS), 1)
+    result = table.read()
+    texts = {row.id: row.text for row in result.collect()}
+    assert (result.count(), texts[5], len(texts[6]), texts[None], texts[-1]) == (20_001, "newer", 32, "no key", "added")
+    assert 0 < shuffled_rows(result) <= 7
+
+
 def test_ties_keep_the_stored_row_unless_there_is_no_sequence(spark, warehouse):
     for name, sequence, winner in (("by_sequence", ["seq"], "stored"), ("by_write", [], "incoming")):
         table = KeyedTable(warehouse, name, Latest(["id"], sequence))
