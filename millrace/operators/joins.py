@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
@@ -47,17 +47,22 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return table
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a large stored table to the `keys` found in the stored batch `wanted`.
-
-    The range of each key is pushed into the scan, where it skips partitions and row groups. If the
-    batch is small enough for the planner to broadcast, the table is not shuffled at all.
-    """
+def key_range(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether `keys` lie in the ranges that they span in the stored batch `wanted`. A scan can skip data by this."""
     ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, (IntegralType, StringType, DateType))]
     ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in ranged]
     in_range = F.lit(True)
     for key, bounds in zip(ranged, wanted.agg(*ends).first() if ranged else ()):
         low, high = (F.lit(bound).cast(wanted.schema[key].dataType) for bound in bounds)
         in_range &= F.col(key).between(low, high)
-    distinct_keys = wanted.select(*keys).distinct()
+    return in_range
+
+
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large stored table with few rows per key to the `keys` in the stored batch `wanted`.
+
+    If the batch is small enough for the planner to broadcast, the table is not shuffled at all. For a table in which
+    a key may have any number of rows, use `key_range` and `lookup`.
+    """
+    in_range, distinct_keys = key_range(wanted, keys), wanted.select(*keys).distinct()
     return lambda stored: stored.where(in_range).join(distinct_keys, list(keys), "left_semi").select(stored.columns)

@@ -16,7 +16,7 @@ from millrace.functions.instants import from_epoch_millis, utc_date, utc_hour
 from millrace.operators import envelope
 from millrace.operators.envelope import IDENTITY, source_fields
 from millrace.operators.history import version_history
-from millrace.operators.joins import key_filter, lookup
+from millrace.operators.joins import key_filter, key_range, lookup
 from millrace.operators.merge_rules import Latest, Totals, latest_per_key, without_nulls
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize
@@ -66,10 +66,10 @@ class VersionHistory(KeyedTable):
         """The stored versions that are still valid at, or begin after, their key's earliest new version."""
         earliest = versions.groupBy(*self.keys).agg(F.min("valid_from").alias("_earliest"))
         earliest = materialize(earliest, "earliest_versions")
-        in_batch = key_filter(earliest, self.keys)
+        in_range = key_range(earliest, self.keys)
 
         def narrow(stored: DataFrame) -> DataFrame:
-            return lookup(in_batch(stored), earliest, self.keys, ["valid_from"], "inner")
+            return lookup(stored.where(in_range), earliest, self.keys, ["valid_from"], "inner")
 
         return self.stored_rows(narrow).where("valid_to IS NULL OR valid_to > _earliest").select(versions.columns)
 
