@@ -65,6 +65,16 @@ class ZoneSummary(KeyedTable):
         self.declare(_contributions(rows, +1).schema)
         return start_batches(rows, self.progress(), self._apply, every)
 
+    def check_reset_allowed(self) -> None:
+        super().check_reset_allowed()
+        self.objects.check_reset_allowed()
+
+    def reset(self) -> None:
+        """Reset the objects table too, or the next run would take every row for one that it has counted."""
+        self.check_reset_allowed()
+        self.objects.reset()
+        super().reset()
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """The summary goes first, so a replay still finds the objects as they were before the batch."""
         latest = self.objects.rule
