@@ -2,15 +2,20 @@
 
 Spark's parsers stop after the first value and ignore what follows it. To accept only texts that are
 exactly one JSON value, a text is parsed as the first element of an array that ends with a marker,
-and counts only if the marker comes back as the second element.
+and counts only if the marker comes back as the second element. The marker is random, so no text can forge it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import secrets
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "millrace_end_of_text"
+# Spark's JSON parsers stop at 1,000 levels, of which the array around the text takes one.
+MAX_DEPTH = 999
+
+_END = f"end_{secrets.token_hex(12)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -34,9 +39,9 @@ def marked_object(parsed: str) -> Column:
 def parse_document(text: Column | str) -> Column:
     """A text of any shape as a variant, or null unless it is exactly one JSON value.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this turns on.
+    In a session that `prepare_session` has seen, the last of a repeated key counts. A text nested deeper than
+    `MAX_DEPTH` is null too.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def first_element(parsed: Column) -> Column:
         return F.when(F.try_variant_get(parsed, f"$[1].{_END}", "boolean"), value_at(parsed, "$[0]"))

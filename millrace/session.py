@@ -20,11 +20,25 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings. Any other session works too."""
     builder = SparkSession.builder.appName("millrace").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Make the two settings that results depend on. Opening a `Warehouse` or an `Archive` does this.
+
+    Of a repeated key in schemaless JSON the last is to count. And two scans of the same files are to split them alike,
+    which by default they do only while no executor comes or goes.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

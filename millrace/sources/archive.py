@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.sizing import use_idle_cores
+from millrace.session import prepare_session
 from millrace.sources.csv_lines import CsvLines
 from millrace.storage.location import Location
 from millrace.storage.tables import FILE_STREAM_OPTIONS
@@ -43,7 +44,7 @@ class Archive:
     """Reads `<folder>/<table>.parquet`, a file or a folder of files, with the declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.folder = Location(spark, folder)
 
     def _location(self, name: str) -> Location:

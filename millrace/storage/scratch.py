@@ -19,8 +19,9 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="millrace-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
 
 
 def scratch_root(spark: SparkSession) -> Location:
@@ -30,7 +31,7 @@ def scratch_root(spark: SparkSession) -> Location:
         return Location(spark, shared) / "millrace"
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return Location(spark, _single_machine_folder())
+    return Location(spark, _single_machine_folder().name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from millrace.functions.sql_text import quote_name, quote_text
+from millrace.session import prepare_session
 from millrace.storage.location import Location
 from millrace.storage.scratch import scratch_folder
 
@@ -22,7 +23,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | Location, database: str = "default", prefix: str = ""):
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.root = Location(spark, root).absolute()
         self.database = database
         self.prefix = prefix
