@@ -2,72 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.csv_cells import typed
 from millrace.functions.json_values import array_at, integer_at, number_at, object_at, parse_document, string_at
 from millrace.functions.once import once
 from millrace.operators.joins import lookup
+from millrace.operators.json_leaves import json_leaves
 from millrace.storage.scratch import materialize
 
-_LEAF_DDL = "url string, path string, pattern string, kind string, text_value string, number_value double"
-_LEAF_SCHEMA = pa.schema(tuple(column.split()) for column in _LEAF_DDL.split(","))
-_LEAVES_PER_BATCH = 20_000
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
-def _encodable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
-
-
-def _leaves(url: str, body: str | None) -> Iterator[tuple]:
-    try:
-        pending = [("", "", json.loads(body or "", parse_int=float, parse_constant=_reject_constant))]
-    except (ValueError, RecursionError):
-        yield url, "", "", "invalid", None, None
-        return
-    while pending:
-        path, pattern, value = pending.pop()
-        if isinstance(value, str):
-            yield url, path, pattern, "string", _encodable(value), None
-        elif isinstance(value, float):
-            yield url, path, pattern, "number", None, value
-        elif isinstance(value, bool):
-            yield url, path, pattern, "boolean", str(value).lower(), None
-        elif not value:
-            yield url, path, pattern, {dict: "object", list: "array"}.get(type(value), "null"), None, None
-        elif isinstance(value, list):
-            pending += [(f"{path}/{position}", f"{pattern}/*", item) for position, item in enumerate(value)]
-        else:
-            for key, item in value.items():
-                step = "/" + _encodable(key).replace("~", "~0").replace("/", "~1")
-                pending.append((path + step, pattern + step, item))
-
-
-def _leaf_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    leaves = (leaf for batch in batches for row in batch.to_pylist() for leaf in _leaves(row["url"], row["body"]))
-    while rows := list(islice(leaves, _LEAVES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), schema=_LEAF_SCHEMA)
-
-
-def json_leaves(responses: DataFrame) -> DataFrame:
-    """One row per scalar, null, empty array and empty object, or one `invalid` row for a body that is not JSON.
-
-    `path` is the leaf's JSON Pointer, and `pattern` the same with `*` for array positions. This walks
-    the bodies in Python because no column expression recurses to any depth; it needs one pass and no shuffle.
-    """
-    return responses.select("url", "body").mapInArrow(_leaf_batches, _LEAF_DDL)
-
 
 def shape_profile(responses: DataFrame) -> DataFrame:
     """Per host, which patterns its bodies have, with which kinds of value and how often. URLs must be distinct."""
@@ -97,12 +43,21 @@ def listing_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def products(responses: DataFrame) -> DataFrame:
+def _is_product() -> Column:
+    return string_at("document", "$.code").isNotNull() & object_at("document", "$.product").isNotNull()
+
+
+def with_product_flag(answers: DataFrame) -> DataFrame:
+    """Add `is_product` to rows with a `response`: whether `products` would take it."""
+    return _with_document(answers, "response").withColumn("is_product", _is_product()).drop("document")
+
+
+def products(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed fields of the responses that have a `code` and a `product`. What has another type is null."""
     energy = "$.product.nutrients.energy"
     return (
         _with_document(responses)
-        .where(string_at("document", "$.code").isNotNull() & object_at("document", "$.product").isNotNull())
+        .where(_is_product())
         .withColumn("energy_text", string_at("document", energy))
         .select(
             string_at("document", "$.code").alias("code"),
@@ -112,10 +67,18 @@ def products(responses: DataFrame) -> DataFrame:
             string_at("document", "$.product.brand").alias("brand"),
             F.coalesce(number_at("document", energy), F.expr(typed("energy_text", "double"))).alias("energy"),
             F.array_size(array_at("document", "$.product.ingredients")).alias("n_ingredients"),
+            *keep,
         )
     )
 
 
+def result_codes(pages: DataFrame) -> DataFrame:
+    """Each `code` that the results on the pages in column `response` name, and how often: `n_hits`."""
+    hits = _with_document(pages, "response").select(F.explode(array_at("document", "$.results")).alias("hit"))
+    codes = hits.select(string_at("hit", "$.code").alias("code")).dropna()
+    return codes.groupBy("code").agg(F.count("*").alias("n_hits"))
+
+
 def with_product_names(answers: DataFrame) -> DataFrame:
     """Add `is_json`, and the product's `code` and `title`, to rows with a `response`."""
     return _with_document(answers, "response").select(

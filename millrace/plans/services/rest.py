@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import responses
 from millrace.operators.downloads import land_files
 from millrace.operators.fetch import distinct_urls, enrich
+from millrace.operators.json_leaves import json_leaves
 from millrace.operators.merge_rules import Latest
 from millrace.sources.archive import Archive
 from millrace.sources.rest import read_url_table
 from millrace.sources.transport import RecordedTransport, RetryPolicy
 from millrace.storage.keyed import KeyedTable
+from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
-from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ResponseCache
+from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ProductDetails, ResponseCache
 from millrace.streaming.sinks import finish, start_merge
 
+# Where the details of a product may be found, in the order in which they are tried.
+DETAIL_PATTERNS = (
+    "https://pantry.example/api/v2/product/CODE.json",
+    "https://pantry.example/api/v1/product/CODE.json",
+    "https://pantry.example/api/v0/product/CODE.json",
+    "https://petfood.example/api/v3/product/CODE.json",
+)
+
 
 def _recording(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedTransport]:
     archive = Archive(spark, data_dir)
@@ -96,6 +108,17 @@ def api_follow_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.chains(starts)
 
 
+def api_search_to_products(spark: SparkSession, data_dir: str, patterns: Sequence[str] = DETAIL_PATTERNS) -> DataFrame:
+    """Read all search pages, look each product that they name up at the URL `patterns`, and store a typed table."""
+    requests, transport = _recording(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "api")
+    pages, details = PagedResults(warehouse, "pages"), ProductDetails(warehouse, "product_responses")
+    pages.crawl(distinct_urls(requests), transport)
+    codes = materialize(responses.result_codes(pages.read()), "hits")
+    details.look_up(codes, patterns, transport)
+    return Table(warehouse, "products").replace(codes.join(details.outcomes().drop("n_ingredients"), "code"))
+
+
 def land_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the requests that have a file name into a landing folder, and return the manifest."""
     requests, transport = _recording(spark, data_dir)
@@ -112,7 +135,7 @@ def api_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in every response body with its path, for bodies of unknown shape."""
-    return responses.json_leaves(_good_answers(Archive(spark, data_dir).table("api_endpoints"))).drop("pattern")
+    return json_leaves(_good_answers(Archive(spark, data_dir).table("api_endpoints"))).drop("pattern")
 
 
 def api_body_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

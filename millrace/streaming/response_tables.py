@@ -14,9 +14,11 @@ from millrace.operators.chains import follow_chains
 from millrace.operators.fetch import distinct_urls, enrich, fetch_urls
 from millrace.operators.joins import narrowed_to
 from millrace.operators.merge_rules import Latest
-from millrace.operators.responses import with_page_links
+from millrace.operators.responses import products, with_page_links, with_product_flag
 from millrace.sources.transport import RetryPolicy, Transport
 from millrace.storage.keyed import KeyedTable
+from millrace.storage.location import Location
+from millrace.storage.scratch import materialize
 from millrace.storage.tables import BatchTable
 from millrace.storage.warehouse import Warehouse
 from millrace.streaming.sinks import start_batches
@@ -76,8 +78,8 @@ class ResponseCache(KeyedTable):
 class PagedResults(BatchTable):
     """The pages reached from a set of URLs by `next` links, each called and stored once.
 
-    All chains advance together, one link per batch. A URL that gave no page is stored without a body
-    so that it is not called again, and an interrupted crawl goes on after its last stored batch.
+    All chains advance together, one link per batch. A URL that gave no page is stored without a body so that it is
+    not called again. A later crawl calls only its new starts and the links that an interrupted one left open.
     """
 
     def crawl(self, start_urls: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> None:
@@ -85,22 +87,23 @@ class PagedResults(BatchTable):
             pages = with_page_links(fetch_urls(urls, transport, policy))
             return pages.withColumn("response", F.expr("IF(n_results IS NULL, NULL, response)"))
 
-        pages = pages_at(start_urls)
-        self.declare(pages.schema)
-        for depth in count(len(self.data.child_names())):
-            if depth:
-                pages = pages_at(self._unvisited_links(depth - 1))
+        wanted = start_urls.select("url")
+        self.declare(pages_at(wanted).schema)
+        n_stored = len(self.data.child_names())
+        if n_stored:
+            wanted = wanted.union(self._links(self.data).select("next_url"))
+        for batch_id in count(n_stored):
+            wanted = wanted.dropna().distinct()
+            if batch_id:
+                wanted = wanted.join(narrowed_to(self._links(self.data), wanted, ["url"]), "url", "left_anti")
             seen = Observation()
-            self.append(pages.observe(seen, F.expr("count(next_url) AS n_links")), depth)
+            self.append(pages_at(wanted).observe(seen, F.expr("count(next_url) AS n_links")), batch_id)
             if not seen.get["n_links"]:
                 return
+            wanted = self._links(self.batch_folder(batch_id)).selectExpr("next_url AS url")
 
-    def _unvisited_links(self, depth: int) -> DataFrame:
-        """The URLs that the pages of one batch link to and that have not been called."""
-        reader = self.spark.read.schema("url string, next_url string").options(**self.read_options)
-        links = reader.parquet(self.batch_folder(depth).path).selectExpr("next_url AS url").dropna().distinct()
-        called = reader.parquet(self.data.path).select("url")
-        return links.join(narrowed_to(called, links, ["url"]), "url", "left_anti")
+    def _links(self, folder: Location) -> DataFrame:
+        return self.spark.read.schema("url string, next_url string").options(**self.read_options).parquet(folder.path)
 
     def chains(self, start_urls: DataFrame) -> DataFrame:
         """For each start that is a page: how many pages and results its chain has, and where and why it stops."""
@@ -108,3 +111,33 @@ class PagedResults(BatchTable):
         links = pages.selectExpr("url AS node", "next_url AS next", "n_results AS weight")
         walks = follow_chains(links).toDF("start_url", "n_pages", "n_results", "last_url", "stop_reason")
         return walks.join(start_urls.selectExpr("url AS start_url"), "start_url", "left_semi")
+
+
+class ProductDetails(BatchTable):
+    """The answers to looking product codes up at several URL patterns in turn, with one batch per pattern."""
+
+    def look_up(
+        self, codes: DataFrame, patterns: Sequence[str], transport: Transport, policy: RetryPolicy = RetryPolicy()
+    ) -> None:
+        """Put each `code` in place of `CODE` in one pattern after the other, until an answer is a product.
+
+        No code is asked twice at one pattern, also not by a later or repeated call.
+        """
+        wanted = materialize(codes.select(F.col("code").alias("asked_code")).distinct(), "codes")
+        for asked_no, pattern in enumerate(patterns, 1):
+            calls = wanted
+            if n_stored := len(self.data.child_names()):
+                calls = calls.join(self.read().where(f"is_product OR asked_no = {asked_no}"), "asked_code", "left_anti")
+            calls = calls.withColumns(
+                {"asked_no": F.lit(asked_no), "url": F.replace(F.lit(pattern), F.lit("CODE"), "asked_code")}
+            )
+            answers = with_product_flag(fetch_urls(calls, transport, policy))
+            self.declare(answers.schema)
+            self.append(answers, n_stored)
+
+    def outcomes(self) -> DataFrame:
+        """Per `code` the number of URLs asked, `n_asked`, and the columns of `products`, which are null without one."""
+        answers = self.read()
+        found = products(answers.where("is_product").withColumnRenamed("response", "body"), keep=["asked_code"])
+        asked = answers.groupBy("asked_code").agg(F.max("asked_no").alias("n_asked"))
+        return asked.join(found.drop("code"), "asked_code", "left").withColumnRenamed("asked_code", "code")

@@ -12,6 +12,7 @@ import requests
 from millrace.operators import responses
 from millrace.operators.downloads import land_files
 from millrace.operators.fetch import distinct_urls, enrich, fetch_urls
+from millrace.operators.json_leaves import json_leaves
 from millrace.sources.rest import register_api_source, request_table
 from millrace.sources.transport import (
     Answer,
@@ -24,7 +25,7 @@ from millrace.sources.transport import (
     Unreachable,
 )
 from millrace.storage.location import Location
-from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ResponseCache
+from millrace.streaming.response_tables import EnrichedRequests, PagedResults, ProductDetails, ResponseCache
 from millrace.streaming.sinks import finish
 from tests.support import forget_last_commit, frame, largest_share, logging_transport, rows_of
 
@@ -195,13 +196,36 @@ def test_pages_are_called_once_also_when_chains_merge_or_the_crawl_is_repeated(s
     assert sorted((tmp_path / "calls").read_text().split()) == [*"abcdefg", "gone"]
 
 
+def test_a_second_crawl_fetches_a_new_start_and_open_links_but_nothing_old(spark, warehouse, tmp_path):
+    links = {"a": "b", "b": "c", "c": None, "new": "more", "more": "b"}
+    bodies = {url: json.dumps({"results": [], "next": link}) for url, link in links.items()}
+    pages, first_start = PagedResults(warehouse, "pages"), frame(spark, [("a",)], "url string")
+    with pytest.raises(Exception, match="CallFailed"):
+        pages.crawl(first_start, logging_transport({"a": bodies["a"]}, tmp_path / "first"), RetryPolicy(strict=True))
+    starts = frame(spark, [("a",), ("new",), ("new",)], "url string")
+    pages.crawl(starts, logging_transport(bodies, tmp_path / "second"))
+    assert sorted((tmp_path / "second").read_text().split()) == ["b", "c", "more", "new"]
+    assert rows_of(pages.chains(starts), "start_url", "n_pages") == [("a", 3), ("new", 4)]
+
+
+def test_a_code_is_asked_for_until_it_is_found_and_never_again(spark, warehouse, tmp_path):
+    product = json.dumps({"code": "other", "product": {"title": "T"}})
+    transport = logging_transport({"new/01": product, "new/2": "{}", "old/2": product}, tmp_path / "calls")
+    details = ProductDetails(warehouse, "details")
+    for codes in (["01", "2", "2"], ["2", "3"]):
+        details.look_up(frame(spark, [(code,) for code in codes], "code string"), ["new/CODE", "old/CODE"], transport)
+    found = rows_of(details.outcomes(), "code", "n_asked", "url", "title")
+    assert found == [("01", 1, "new/01", "T"), ("2", 2, "old/2", "T"), ("3", 2, None, None)]
+    assert sorted((tmp_path / "calls").read_text().split()) == ["new/01", "new/2", "new/3", "old/2", "old/3"]
+
+
 def bodies(spark, *texts):
     return frame(spark, [(str(i), text) for i, text in enumerate(texts)], "url string, body string")
 
 
 def test_leaves_of_odd_bodies(spark):
     odd = '{"a/b": {"~": [1e2, "2", {}, [], null, false]}, "": 1, "": "last\\ud800"}'
-    assert rows_of(responses.json_leaves(bodies(spark, odd, "0", None, "[NaN]", "1 2"))) == [
+    assert rows_of(json_leaves(bodies(spark, odd, "0", None, "[NaN]", "1 2"))) == [
         ("0", "/", "/", "string", "last?", None),
         ("0", "/a~1b/~0/0", "/a~1b/~0/*", "number", None, 100.0),
         ("0", "/a~1b/~0/1", "/a~1b/~0/*", "string", "2", None),
@@ -212,7 +236,18 @@ def test_leaves_of_odd_bodies(spark):
         ("1", "", "", "number", None, 0.0),
         *((url, "", "", "invalid", None, None) for url in "234"),
     ]
-    assert responses.json_leaves(bodies(spark, "[" * 300 + "]" * 300)).first().path == "/0" * 299
+
+
+def test_leaves_of_deep_bodies_need_python_only_beyond_the_depth_of_the_parser(spark, monkeypatch):
+    very_deep = '{"a":' * 1500 + "[1e999, true]" + "}" * 1500
+    assert rows_of(json_leaves(bodies(spark, very_deep, "[" * 1500)), "path", "kind", "number_value") == [
+        ("", "invalid", None),
+        ("/a" * 1500 + "/0", "number", float("inf")),
+        ("/a" * 1500 + "/1", "boolean", None),
+    ]
+    deep = bodies(spark, "[" * 300 + "]" * 300)
+    monkeypatch.setattr(type(deep), "mapInArrow", None)
+    assert rows_of(json_leaves(deep), "path", "kind") == [("/0" * 299, "array")]
 
 
 def test_listings_with_repeated_keys_and_other_types(spark):
