@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ from millrace.functions.csv_cells import fitting_types, narrowest_type
 from millrace.functions.sql_text import quote_name
 from millrace.sources.csv_lines import CsvLines
 
+MAX_COLUMNS = 20_000
+
 _COLUMN = ["folder", "column_name"]
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -44,25 +46,34 @@ def infer_types(csv: CsvLines, folder: Column) -> DataFrame:
     return columns.selectExpr(*_COLUMN, f"{narrowest_type('fitting')} AS data_type", "n_values", "first_seen")
 
 
+def collect_columns(columns: DataFrame, max_columns: int) -> list[Row]:
+    """The rows of a table of column names. In files without a header every first line would add to them."""
+    rows = columns.limit(max_columns + 1).collect()
+    if len(rows) > max_columns:
+        raise ValueError(f"the files name more than {max_columns} columns; check that they all have a header")
+    return rows
+
+
 def _ddl(columns) -> str:
     ordered = sorted(columns, key=lambda column: column.first_seen)
     return ", ".join(f"{quote_name(column.column_name)} {column.data_type}" for column in ordered)
 
 
-def schema_texts(inferred: DataFrame) -> dict[str, str]:
+def schema_texts(inferred: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
     """The DDL of each folder in the result of `infer_types`."""
     by_folder = defaultdict(list)
-    for column in inferred.collect():
+    for column in collect_columns(inferred, max_columns):
         by_folder[column.folder].append(column)
     return {folder: _ddl(columns) for folder, columns in by_folder.items()}
 
 
-def infer_schema(csv: CsvLines) -> StructType:
+def infer_schema(csv: CsvLines, max_columns: int = MAX_COLUMNS) -> StructType:
     """One schema for all files that a table can have.
 
     A table cannot tell `Depth` from `DEPTH`, so the spelling with most values stays and loads rescue the other.
     """
-    by_use = sorted(infer_types(csv, F.lit("")).collect(), key=lambda column: (column.n_values, column.column_name))
+    inferred = collect_columns(infer_types(csv, F.lit("")), max_columns)
+    by_use = sorted(inferred, key=lambda column: (column.n_values, column.column_name))
     columns = {column.column_name.lower(): column for column in by_use if column.column_name}
     return StructType.fromDDL(_ddl(columns.values())) if columns else StructType()
 

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.sql_text import quote_name, quote_text
 from millrace.operators import csv_binding, csv_profile
 from millrace.operators.downloads import stored_name
+from millrace.operators.joins import lookup
 from millrace.sources.archive import Archive
 from millrace.sources.csv_lines import CsvLines, folder_of, lies_in
 from millrace.sources.replay import deliver_csv_files, recorded_path
+from millrace.storage.scratch import materialize
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
+from millrace.streaming.evolving_csv import RESCUED, EvolvingCsvTable
 from millrace.streaming.flood_zones import LINE_ORDER, LatestObjects, ZoneSummary
 from millrace.streaming.sinks import finish
 
@@ -72,6 +76,33 @@ def csv_pinned_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_binding.bind(csv, _pinned_schemas(archive)[PANELS]).withColumnRenamed("Panel Type", "panel_type")
 
 
+def _column_summary(rows: DataFrame, run_no: int) -> DataFrame:
+    def of_column(name: str) -> str:
+        column = quote_name(name)
+        return f"""struct({run_no} AS run_no, {quote_text(name)} AS column_name, count(*) AS n_rows,
+            count({column}) AS n_values, min({column}) AS min_value, max({column}) AS max_value)"""
+
+    summary = rows.selectExpr(f"inline(array({', '.join(map(of_column, rows.columns))}))")
+    return materialize(summary.where(F.col("column_name") != RESCUED), "column_summary")
+
+
+def csv_evolving_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earliest flood files, then the rest, into a table that gains columns, and describe it each time."""
+    warehouse = Warehouse.scratch(spark, "csv")
+    landing, lines = warehouse.root / "landing", Archive(spark, data_dir).scan("landing_lines").where(lies_in(FLOOD))
+    files = materialize(lines.groupBy("file_path").agg(F.min("landed_at").alias("arrived_at")), "arrivals")
+    lines = lookup(lines, files, ["file_path"], spread_by=["line_no"])
+    (earliest,) = files.agg(F.min(F.unix_micros("arrived_at"))).first()
+    arrives_for_run = F.when(F.unix_micros("arrived_at") == F.lit(earliest), 1).otherwise(2)
+    summaries = []
+    for run_no in (1, 2):
+        deliver_csv_files(lines.where(arrives_for_run == run_no), landing)
+        table = EvolvingCsvTable(warehouse, "flood_bronze")
+        finish(table.follow(landing.path))
+        summaries.append(_column_summary(table.read(), run_no))
+    return reduce(DataFrame.union, summaries)
+
+
 def csv_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that has no place in its folder's schema, with file, line and cause, so the source can be repaired."""
     return _check_pinned_folders(Archive(spark, data_dir), csv_binding.rescued_cells)

@@ -17,11 +17,15 @@ from millrace.functions.csv_cells import split_line
 from millrace.functions.once import once
 from millrace.operators.joins import lookup
 from millrace.operators.sizing import is_small, spread
+from millrace.session import prepare_session
 from millrace.storage.scratch import materialize, materialize_measured
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
 _LINE_COLUMNS = ("_metadata.file_path", "_metadata.file_block_start AS _split", "value AS line_text")
 _LINES_WORTH_SPREADING = 20_000
+_SPLIT_AS_BEFORE = """assert_true(
+    _counter BETWEEN _first AND _first + _n_lines - 1, 'the files were split anew after their headers were read'
+) IS NULL"""
 
 
 def folder_of(file_path: Column | str) -> Column:
@@ -72,11 +76,10 @@ class CsvLines:
     ) -> CsvLines:
         """All files below `folder`. With `names`, the files have no header and these are their columns.
 
-        The lines are stored first because two scans may split the files differently if executors come or go.
+        One scan finds the headers, and `rows` scans the files again. It fails if a changed setting splits them anew.
         """
-        lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
-        counted = materialize(lines.withColumn("_counter", F.monotonically_increasing_id()), "csv_lines")
-        return cls._from_splits(counted, separator, names)
+        lines = prepare_session(spark).read.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+        return cls.from_batch(lines, separator, names)
 
     @classmethod
     def from_batch(cls, batch: DataFrame, separator: str = ",", names: Sequence[str] | None = None) -> CsvLines:
@@ -95,6 +98,7 @@ class CsvLines:
         pieces = splits.withColumn("first_line", F.first("first_line").over(through_file)).select(
             "file_path",
             "_split",
+            F.col("first").alias("_first"),
             F.col("n_lines").alias("_n_lines"),
             (F.lit(list(names)) if names else _header("first_line", separator)).alias("header"),
             F.when((F.col("_split") == 0) & (not names), F.col("first")).alias("_header_at"),
@@ -105,7 +109,7 @@ class CsvLines:
         if n_lines["total"] and n_lines["most"] > max(n_lines["total"] / cores, _LINES_WORTH_SPREADING):
             # One split, such as a compressed file, would keep its task parsing long after all others had finished.
             lines = spread(lines, "_counter")
-        return cls(lines, pieces.drop("_n_lines"), ["file_path", "_split"], separator)
+        return cls(lines, pieces, ["file_path", "_split"], separator)
 
     @classmethod
     def from_table(cls, table: DataFrame, lines: DataFrame | None = None, separator: str = ",") -> CsvLines:
@@ -133,11 +137,14 @@ class CsvLines:
 
         The `per_file` columns, which may use `file_path` and `header`, are computed once per file.
         """
-        pieces = self.pieces.withColumns(per_file)
+        lines, pieces = self.lines.where("line_text <> ''"), self.pieces.withColumns(per_file)
+        if "_split" in self.piece_key:
+            lines = lookup(lines, pieces, self.piece_key, ["_counter"]).where(_SPLIT_AS_BEFORE)
+        else:
+            lines = lookup(lines, pieces, self.piece_key, ["_counter"], "inner")
         return (
-            lookup(self.lines.where("line_text <> ''"), pieces, self.piece_key, ["_counter"], "inner")
-            .where("NOT _counter <=> _header_at")
+            lines.where("NOT _counter <=> _header_at")
             .withColumn("line_no", F.col("_counter") + F.col("_shift"))
             .withColumn("cells", once(F.expr(split_line("line_text", self.separator))))
-            .drop("_split", "_counter", "_header_at", "_shift")
+            .drop("_split", "_counter", "_header_at", "_shift", "_first", "_n_lines")
         )

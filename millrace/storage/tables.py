@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql_text import name_list, quote_text
+from millrace.functions.sql_text import name_list, quote_name, quote_text
 from millrace.storage.location import Location, OwnFolder
 from millrace.storage.warehouse import Warehouse
 
@@ -51,6 +51,7 @@ class Definition:
     comment: str
     properties: Mapping[str, str]
     provisional: bool = False
+    partition_by: list[str] | None = None
 
     @classmethod
     def from_json(cls, text: str) -> Definition:
@@ -126,21 +127,36 @@ class Table:
             raise LookupError(f"table {self.name} has not been written yet")
         return Definition.from_json(file.read_text())
 
+    def with_partitions_last(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their columns in the order that the catalog gives them."""
+        return rows.select(*map(quote_name, [*rows.drop(*self.partition_by).columns, *self.partition_by]))
+
+    def _define(self, schema: StructType) -> Definition:
+        return Definition(schema, self.comment, self.properties, partition_by=self.partition_by)
+
     def declare(self, schema: StructType) -> None:
         """Create the table for a writer of rows with `schema`, or check that it has those columns."""
         generation = self.generation
-        file, wanted = generation / _DEFINITION_FILE, Definition(schema, self.comment, self.properties)
+        file, wanted = generation / _DEFINITION_FILE, self._define(schema)
         if not file.exists():
             (generation / "data").make_folder()
             file.publish_text(wanted.to_json())
         elif (stored := self.definition()).provisional:
             file.write_text(wanted.to_json())
-        elif stored.has_columns_of(schema):
+        elif stored.has_columns_of(schema) and stored.partition_by in (None, self.partition_by):
             wanted = stored
         else:
-            raise ValueError(f"table {self.name} is stored with other columns; a full refresh can change them")
+            raise ValueError(f"table {self.name} has other columns or partitions; a full refresh can change them")
         self._register(wanted, generation / "data")
 
+    def widen(self, schema: StructType) -> None:
+        """Declare a `schema` that may add columns to the stored ones. No file changes; older rows have nulls there."""
+        if self.exists() and not (stored := self.definition()).has_columns_of(schema):
+            if not stored.provisional and not set(stored.schema.toNullable()) <= set(schema.toNullable()):
+                raise ValueError(f"table {self.name} would lose columns; a full refresh can change them")
+            (self.generation / _DEFINITION_FILE).write_text(self._define(schema).to_json())
+        self.declare(schema)
+
     def attach(self) -> None:
         """Bring this session's catalog up to date with what is stored."""
         self._register(self.definition(), self.data)
@@ -153,8 +169,8 @@ class Table:
         location = Location(self.spark, unquote(details.get("Location", "."))).absolute().path
         if details.get("Type") != "EXTERNAL" or not location.startswith(f"{self.folder}/"):
             raise ValueError(f"{self.catalog_name} exists and does not belong to this warehouse")
-        moved = location != data.path
-        if (moved and self.partition_by) or not definition.has_columns_of(self.spark.table(self.catalog_name).schema):
+        moved, partitioned = location != data.path, self.partition_by or "# Partition Information" in details
+        if (moved and partitioned) or not definition.has_columns_of(self.spark.table(self.catalog_name).schema):
             # Dropping an external table removes its catalog entry and leaves its files alone.
             self.spark.sql(f"DROP TABLE {self.catalog_name}")
             self._create(definition, data)
@@ -189,7 +205,7 @@ class Table:
         """Store `rows`, which may derive from this table, as its new content and return the stored table."""
         draft = self.draft()
         rows.write.partitionBy(*self.partition_by).parquet((draft / "data").path)
-        self._begin_generation(draft, Definition(rows.schema, self.comment, self.properties))
+        self._begin_generation(draft, self._define(rows.schema))
         return self.spark.read.table(self.catalog_name)
 
     def _begin_generation(self, draft: OwnFolder, definition: Definition) -> None:
@@ -259,5 +275,4 @@ class PartitionedTable(Table):
     def insert(self, rows: DataFrame) -> None:
         """Add new files to the partitions of `rows`. Rebalancing splits large partitions and joins small ones."""
         self.declare(rows.schema)
-        columns = [*(name for name in rows.columns if name not in self.partition_by), *self.partition_by]
-        rows.select(*columns).hint("rebalance", *self.partition_by).write.insertInto(self.catalog_name)
+        self.with_partitions_last(rows).hint("rebalance", *self.partition_by).write.insertInto(self.catalog_name)

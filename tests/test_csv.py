@@ -20,6 +20,7 @@ from millrace.functions.csv_cells import split_line, typed
 from millrace.operators import csv_binding, csv_profile
 from millrace.sources import replay
 from millrace.sources.csv_lines import CsvLines, folder_of
+from millrace.streaming.evolving_csv import EvolvingCsvTable
 from millrace.streaming.flood_zones import LatestObjects, ZoneSummary
 from millrace.streaming.sinks import finish
 from tests.support import forget_last_commit, frame, largest_share, rows_of
@@ -199,3 +200,40 @@ def test_the_summary_follows_revisions_and_drops_empty_groups(spark, warehouse,
         expected.append((*key, len(rows), sum(row[3] == "T" for row in rows), total))
     assert rows_of(summary.read()) == expected
     assert objects.read().count() == 40
+    summary.reset()
+    finish(summary.follow(spark.readStream.json(str(tmp_path), ddl)))
+    assert rows_of(summary.read()) == expected
+
+
+def test_a_folder_is_read_where_it_is_and_a_new_split_is_noticed(spark, tmp_path, settings):
+    (tmp_path / "a.csv").write_text("id\n" + "12345\n" * 1000)
+    files = CsvLines.from_folder(spark, str(tmp_path))
+    assert files.lines.inputFiles() == [(tmp_path / "a.csv").as_uri()] and files.rows().count() == 1000
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    with pytest.raises(Exception, match="split anew"):
+        files.rows().count()
+
+
+def test_a_table_without_a_schema_gains_columns_and_keeps_its_files(spark, warehouse, tmp_path):
+    def load(**files: str) -> EvolvingCsvTable:
+        for name, text in files.items():
+            (tmp_path / f"{name}.csv").write_text(text)
+        table = EvolvingCsvTable(warehouse, "evolving")
+        finish(table.follow(str(tmp_path)))
+        return table
+
+    first_files = set(load(a="Id,The Name\n1, x\n").read().inputFiles())
+    forget_last_commit(load(b="a.b,ID,,id\n5,2,p,q,r\n", c="unused\n").progress())
+    table = load()
+    assert sorted(table.column_names()) == ["a.b", "id", "the name", "unused"]
+    assert rows_of(table.read(), "id", "the name", "`a.b`", "unused", "_rescued_data") == [
+        ("1", " x", None, None, None),
+        ("2", None, "5", None, '{"_c2":"p","_c3":"q","_c4":"r"}'),
+    ]
+    assert first_files < set(table.read().inputFiles())
+
+
+def test_files_without_a_header_cannot_flood_the_schema(spark):
+    files = recorded(spark, {f"in/{number}": [f"{number},x"] for number in range(5)})
+    with pytest.raises(ValueError, match="more than 5 columns"):
+        csv_profile.infer_schema(files, max_columns=5)
