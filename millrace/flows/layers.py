@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.flows.specs import BronzeSpec, CsvOptions, SilverSpec, Spec, select_specs
+from millrace.flows.specs import MAX_SPECS_PER_RUN, BronzeSpec, CsvOptions, SilverSpec, Spec, select_specs
 from millrace.functions.sql_text import quote_text
 from millrace.operators.clustering import cluster
 from millrace.operators.csv_binding import bind
@@ -35,17 +35,25 @@ class FlowTable(BatchTable):
         self.spec = spec
         self.quarantine = BatchTable(warehouse, f"{spec.target}_quarantine", comment=f"Rows dropped by the {about}")
 
+    def stored_form(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+        """The rows that pass, clustered. Those that fail are dropped first, so they are neither moved nor sampled."""
+        return cluster(drop_failing(rows, self.spec.rules), cluster_by)
+
     def append_checked(self, rows: DataFrame, batch_id: int, cluster_by: Sequence[str], quarantine: bool) -> None:
         """Append the rows that pass. They come last, so a batch that is visible has its counts and rejects."""
         if quarantine and self.spec.rules:
             self.quarantine.append(failing_rows(rows, self.spec.rules), batch_id)
-        # Counting after the shuffle keeps the sampling pass of the range partitioner out of the counts.
-        observation = Observation()
         counts = F.to_json(F.struct(F.lit(batch_id).alias("batch_id"), *count_aggregates(self.spec.rules)))
-        observed = cluster(rows, cluster_by).observe(observation, counts.alias("counts"))
         draft = self.draft()
-        drop_failing(observed, self.spec.rules).write.parquet(draft.path)
-        (self.generation / f"counts/batch-{batch_id}.json").write_text(observation.get["counts"])
+        if cluster_by:
+            # Finding the ranges reads the rows too, so they are counted in a pass over the rules' columns alone.
+            self.stored_form(rows, cluster_by).write.parquet(draft.path)
+            (counted,) = rows.agg(counts).first()
+        else:
+            observation = Observation()
+            self.stored_form(rows.observe(observation, counts.alias("counts")), ()).write.parquet(draft.path)
+            counted = observation.get["counts"]
+        (self.generation / f"counts/batch-{batch_id}.json").write_text(counted)
         draft.move_to(self.batch_folder(batch_id))
 
     def counts(self) -> DataFrame:
@@ -89,12 +97,14 @@ class FlowRunner:
         lineage: bool = False,
         quarantine: bool = False,
         flows_at_once: int = 8,
+        max_specs: int = MAX_SPECS_PER_RUN,
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.landing_root = Location(self.spark, landing_root)
         self.quarantine = quarantine
         self.flows_at_once = flows_at_once
+        self.max_specs = max_specs
         self._lineage = StructType()
         if lineage or quarantine:
             self._lineage.add("_source_file", "string").add("_source_line", "long").add("_run_id", "string")
@@ -114,7 +124,7 @@ class FlowRunner:
 
         With `full_refresh` the targets are rebuilt from what their sources still have.
         """
-        specs = select_specs(Table(self.warehouse, spec_table).read(), layer, group, flow_ids)
+        specs = select_specs(Table(self.warehouse, spec_table).read(), layer, group, flow_ids, self.max_specs)
         targets = {spec.data_flow_id: FlowTable(self.warehouse, spec) for spec in specs}
         if len({table.catalog_name for table in targets.values()}) < len(specs):
             raise ValueError("two flows write the same table")

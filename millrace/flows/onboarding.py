@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +60,12 @@ def _is_rule_set(text: str) -> bool:
     return isinstance(actions, dict) and actions.keys() <= {_RULES_KEY}
 
 
-def _named_files(layers: DataFrame, config_root: Location) -> dict[str, str]:
+def _named_files(layers: DataFrame, config_root: Location, max_specs: int) -> dict[str, str]:
     """Check the flows and return the text of each file that they name."""
     required = ["data_flow_id", "data_flow_group", "source_format", "table", "source"]
-    rows = layers.select("layer", *required, "columns_file", "rules_file").limit(MAX_SPECS_PER_RUN + 1).collect()
-    if len(rows) > MAX_SPECS_PER_RUN:
-        raise InvalidFlows(f"more than {MAX_SPECS_PER_RUN} specs in one file")
+    rows = layers.select("layer", *required, "columns_file", "rules_file").limit(max_specs + 1).collect()
+    if len(rows) > max_specs:
+        raise InvalidFlows(f"more than {max_specs} specs in one file; split it or raise max_specs")
     uses = Counter((row.data_flow_id, row.layer) for row in rows)
     problems = [f"flow {flow_id} has more than one {layer} layer" for (flow_id, layer), n in uses.items() if n > 1]
     texts = {}
@@ -85,10 +86,12 @@ def _named_files(layers: DataFrame, config_root: Location) -> dict[str, str]:
     return texts
 
 
-def build_specs(file: Location, config_root: Location, env: str, version: str, author: str) -> dict[str, DataFrame]:
+def build_specs(
+    file: Location, config_root: Location, env: str, version: str, author: str, max_specs: int = MAX_SPECS_PER_RUN
+) -> dict[str, DataFrame]:
     """The rows of the spec table of each layer. Relative paths in `file` start at `config_root`."""
     layers = _read_layers(file, env)
-    texts = F.from_json(F.lit(json.dumps(_named_files(layers, config_root))), "map<string, string>")
+    texts = F.from_json(F.lit(json.dumps(_named_files(layers, config_root, max_specs))), "map<string, string>")
 
     def parsed(path: str, schema: str):
         return F.from_json(F.try_element_at(texts, path), schema, {"mode": "FAILFAST"})
@@ -123,8 +126,15 @@ def build_specs(file: Location, config_root: Location, env: str, version: str, a
 class SpecTables:
     """The stored bronze and silver specs."""
 
-    def __init__(self, warehouse: Warehouse, bronze: str = "bronze_specs", silver: str = "silver_specs"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        bronze: str = "bronze_specs",
+        silver: str = "silver_specs",
+        max_specs: int = MAX_SPECS_PER_RUN,
+    ):
         self.spark = warehouse.spark
+        self.max_specs = max_specs
         self.tables = {
             "bronze": Table(warehouse, bronze, comment="How each flow loads its files"),
             "silver": Table(warehouse, silver, comment="How each flow refines its bronze table"),
@@ -137,8 +147,17 @@ class SpecTables:
         self, config_root: str | Location, file: str, env: str, version: str, author: str, overwrite: bool = True
     ) -> None:
         """Store the specs of `file`. Without `overwrite`, stored specs of other flows stay."""
+        self.store(self.build(config_root, file, env, version, author), overwrite)
+
+    def build(
+        self, config_root: str | Location, file: str, env: str, version: str, author: str
+    ) -> dict[str, DataFrame]:
+        """The checked specs of `file` by layer, without storing them."""
         config_root = Location(self.spark, config_root)
-        for layer, specs in build_specs(config_root.resolve(file), config_root, env, version, author).items():
+        return build_specs(config_root.resolve(file), config_root, env, version, author, self.max_specs)
+
+    def store(self, built: Mapping[str, DataFrame], overwrite: bool = True) -> None:
+        for layer, specs in built.items():
             table = self.tables[layer]
             if not overwrite and table.exists():
                 specs = specs.unionByName(table.read().join(specs, "data_flow_id", "left_anti"))

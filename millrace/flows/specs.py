@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every spec becomes a streaming query, so a larger selection is a mistake and should be split into groups.
+# Every spec becomes a streaming query, so by default a larger selection is taken for a mistake.
 MAX_SPECS_PER_RUN = 10_000
 
 
@@ -73,7 +73,11 @@ class CsvOptions:
 
 
 def select_specs(
-    spec_table: DataFrame, layer: str | None, group: str | None = None, flow_ids: Sequence[str] | None = None
+    spec_table: DataFrame,
+    layer: str | None,
+    group: str | None = None,
+    flow_ids: Sequence[str] | None = None,
+    max_specs: int = MAX_SPECS_PER_RUN,
 ) -> list[Spec]:
     """The specs in the spec table of `layer`, narrowed to a `group` and to `flow_ids` where given."""
     if layer not in SPEC_TYPES:
@@ -82,9 +86,9 @@ def select_specs(
         spec_table = spec_table.where(F.col("data_flow_group") == group)
     if flow_ids is not None:
         spec_table = spec_table.where(F.col("data_flow_id").isin(list(flow_ids)))
-    rows = spec_table.limit(MAX_SPECS_PER_RUN + 1).collect()
-    if len(rows) > MAX_SPECS_PER_RUN:
-        raise ValueError(f"more than {MAX_SPECS_PER_RUN} specs were selected; run them by group")
+    rows = spec_table.limit(max_specs + 1).collect()
+    if len(rows) > max_specs:
+        raise ValueError(f"more than {max_specs} specs were selected; run them by group or raise max_specs")
     if any(row.layer != layer for row in rows):
         raise ValueError(f"this is not the spec table of layer {layer}")
     return sorted((SPEC_TYPES[layer](**row.asDict()) for row in rows), key=lambda spec: spec.data_flow_id)

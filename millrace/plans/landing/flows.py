@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.flows.deployment import Deployment
 from millrace.flows.dry_run import DryRun
 from millrace.flows.layers import FlowRunner, FlowTable
 from millrace.flows.onboarding import SpecTables, build_specs
-from millrace.flows.specs import describe_specs, select_specs
+from millrace.flows.specs import Spec, describe_specs, select_specs
 from millrace.operators.clustering import cluster_whole_keys, key_layout
 from millrace.operators.downloads import land_files
 from millrace.operators.joins import lookup
@@ -94,6 +95,30 @@ def spec_run_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (table.account() for tables in layers.values() for table in tables.values()))
 
 
+def spec_redeploy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all flows, deploy a changed onboarding file, and say what became of each table and of its number of rows."""
+    site = _Site(spark, data_dir).onboarded()
+    loaded_folders = site.folders()
+    site.land_and_run()
+    deployment = Deployment(site.specs, site.specs.build(site.root, UPDATE_FILE, "dev", version="v2", author="editor"))
+    folders = {change.spec.source for change in deployment.changes if change.spec.layer == "bronze"}
+    if new_folders := sorted(folders.difference(loaded_folders)):
+        replay.deliver_csv_files(site.archive.scan("landing_lines"), site.root, new_folders)
+
+    def n_rows(spec: Spec) -> int:
+        table = FlowTable(site.warehouse, spec)
+        return table.read().count() if table.exists() else 0
+
+    sizes_before = [change.stored and n_rows(change.stored) for change in deployment.changes]
+    deployment.apply(site.runner)
+    report = [
+        (spec.layer, spec.data_flow_id, spec.target, action, n_before, n_rows(spec))
+        for (spec, _, action), n_before in zip(deployment.changes, sizes_before)
+    ]
+    columns = "layer string, data_flow_id string, target string, action string, n_before bigint, n_after bigint"
+    return spark.createDataFrame(report, columns)
+
+
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each configured rule checks and rejects, found without loading any table."""
     return _Site(spark, data_dir).dry_run().rule_report()

@@ -39,11 +39,11 @@ def deliver_broker_records(records: DataFrame, folder: Location) -> None:
     records.write.mode("append").parquet(folder.path)
 
 
-def deliver_config_files(files: DataFrame, root: Location) -> None:
-    """Write each `file_text` to its `file_path` below `root`."""
-    rows = files.limit(MAX_CONFIG_FILES + 1).collect()
-    if len(rows) > MAX_CONFIG_FILES:
-        raise ValueError(f"more than {MAX_CONFIG_FILES} configuration files")
+def deliver_config_files(files: DataFrame, root: Location, max_files: int = MAX_CONFIG_FILES) -> None:
+    """Write each `file_text` to its `file_path` below `root`. More than `max_files` are an error."""
+    rows = files.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        raise ValueError(f"more than {max_files} configuration files; raise max_files if that is meant")
     for row in rows:
         _below(root, row.file_path).write_text(row.file_text)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.flows.deployment import Deployment
 from millrace.flows.layers import FlowRunner
 from millrace.flows.onboarding import InvalidFlows, SpecTables
 from millrace.operators.expectations import drop_failing, failing_rows, rule_report
 from millrace.storage.tables import SourceRebuilt
-from tests.support import forget_last_commit, frame, rows_of
+from tests.support import forget_last_commit, frame, rows_of, shuffled_rows
 
 CONFIG = {
     "zones.ddl": "id bigint, depth double",
@@ -176,3 +178,49 @@ def test_reader_options_take_effect_or_are_rejected(warehouse, onboard, tmp_path
     assert rows_of(bronze.read()) == [(1, 2.5, None), (2, None, '{"depth":"1,5"}')]
     with pytest.raises(ValueError, match="multiline"):
         runner.run("bronze", "bronze_specs", "B")
+
+
+def test_rules_precede_the_shuffle_and_files_hold_separate_key_ranges(spark, warehouse, onboard, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    onboard(REFINED_FLOW)
+    lines = (f"{number * 37 % 1000 if number % 4 else ''},3" for number in range(1000))
+    (tmp_path / "in/a.csv").write_text("\n".join(["id,depth", *lines]))
+    runner = FlowRunner(warehouse, str(tmp_path))
+    (silver,) = [runner.run(layer, f"{layer}_specs") for layer in ("bronze", "silver")][1].values()
+    assert rows_of(silver.account(), "n_in", "n_dropped", "n_out") == [(1000, 250, 750)]
+    ranges = silver.read().groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).drop("file_path")
+    edges = [edge for ends in rows_of(ranges) for edge in ends]
+    assert len(edges) > 8 and edges == sorted(set(edges))
+    offered = silver.stored_form(spark.range(100).selectExpr("id", "double(id % 5) AS metres"), ["id"])
+    assert len(offered.collect()) == shuffled_rows(offered) == 60
+
+
+def test_a_deployment_rebuilds_only_what_changed_and_loading_goes_on(warehouse, onboard, tmp_path):
+    specs, runner = onboard(REFINED_FLOW, flow("2")), FlowRunner(warehouse, str(tmp_path))
+
+    def load(name: str, text: str) -> dict:
+        (tmp_path / "in" / name).write_text(text)
+        return {layer: runner.run(layer, f"{layer}_specs") for layer in ("bronze", "silver")}
+
+    def deploy(*flows: dict) -> list[str]:
+        (tmp_path / "update.json").write_text(json.dumps(flows))
+        deployment = Deployment(specs, specs.build(str(tmp_path), "update.json", "dev", "v2", "editor"))
+        deployment.apply(runner)
+        return [change.action for change in deployment.changes]
+
+    tables = load("a.csv", "id,depth\n1,0.1\n2,5\n")
+    kept_files = tables["bronze"]["1"].read().inputFiles()
+    update = {**REFINED_FLOW, "data_flow_group": "B", "silver_data_quality_expectations_json_dev": None}, flow("3")
+    assert deploy(*update) == ["kept", "kept", "created", "rebuilt"]
+    assert deploy(*update) == ["kept"] * 4
+    assert tables["bronze"]["1"].read().inputFiles() == kept_files
+    assert deploy({**update[0], "bronze_reader_options": {"format": "csv"}}) == ["rebuilt", "kept", "kept", "rebuilt"]
+    assert rows_of(load("b.csv", "id,depth\n3,0\n")["silver"]["1"].read(), "id") == [(1,), (2,), (3,)]
+
+
+def test_the_limit_on_specs_can_be_set(warehouse, onboard, tmp_path):
+    onboard(flow("1"), flow("2"))
+    with pytest.raises(InvalidFlows, match="max_specs"):
+        SpecTables(warehouse, max_specs=1).build(str(tmp_path), "flows.json", "dev", "v1", "tester")
+    with pytest.raises(ValueError, match="max_specs"):
+        FlowRunner(warehouse, str(tmp_path), max_specs=1).run("bronze", "bronze_specs")
