@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.instants import from_epoch_millis
 from millrace.functions.json_values import marked_object, object_at, parse_document, parse_marked
@@ -82,6 +83,11 @@ def only(fields: Fields, *names: str) -> Fields:
     return {name: fields[name] for name in names}
 
 
+def image_of(ddl: str) -> Fields:
+    """The image that a text such as `id bigint, name string` describes."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl)}
+
+
 def _struct_ddl(fields: Fields) -> str:
     return "struct<" + ", ".join(f"{quote_name(name)}: {data_type}" for name, data_type in fields.items()) + ">"
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -14,19 +14,28 @@ from millrace.operators import envelope
 from millrace.operators.envelope import IDENTITY, MACHINE_KEY, TAG_IMAGE, TAG_KEY, TAG_VALUE, Fields, only
 from millrace.operators.merge_rules import latest_per_key, without_nulls
 from millrace.sources.archive import Archive
-from millrace.sources.messages import MessageFiles, RecordedTopic, configured_source, recorded_messages
+from millrace.sources.messages import MessageFiles, RecordedTopic, recorded_messages
 from millrace.sources.replay import deliver_broker_records, deliver_message_files
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import ResetRefused, Table
 from millrace.storage.warehouse import Warehouse
 from millrace.streaming.change_feed import ChangeFeed, CurrentState
 from millrace.streaming.change_tables import DistinctChanges, HourlyStats, Replica, SilverByEventDate, VersionHistory
+from millrace.streaming.episodes import LimitEpisodes
 from millrace.streaming.routing import RoutedTables, ValidatedChanges
 from millrace.streaming.sinks import finish, start_append
 
 log = logging.getLogger(__name__)
 
 CHANGE_TOPIC = "plant.analog"
+ADDRESS_FEED = {
+    "millrace.feed.image": (
+        "sinMachID bigint, vchAddress string, vchFirmware string, reaSlope double, reaLastWriteValue double"
+    ),
+    "millrace.feed.keys": "sinMachID, vchAddress",
+    "millrace.feed.bronze_partition_by": "",
+    "millrace.feed.silver_partition_by": "db",
+}
 _READING = only(TAG_IMAGE, *TAG_KEY, TAG_VALUE)
 
 
@@ -51,6 +60,15 @@ def _load_files(spark: SparkSession, data_dir: str, layers: Sequence[str], **opt
     return feed
 
 
+def _topic_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {
+        "millrace.feed.source": "recorded_broker",
+        "millrace.feed.path": Archive(spark, data_dir).pattern("broker_records"),
+        "millrace.feed.topic": CHANGE_TOPIC,
+        "millrace.feed.starting_offsets": "earliest",
+    }
+
+
 def _time_span(instant: Column | str) -> list[Column]:
     return [F.min(instant).alias("first_ts"), F.max(instant).alias("last_ts")]
 
@@ -67,17 +85,20 @@ def cdc_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_broker_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same feed from the broker topic, chosen by settings alone: one silver row per record."""
-    settings = {
-        "millrace.feed.source": "recorded_broker",
-        "millrace.feed.path": Archive(spark, data_dir).pattern("broker_records"),
-        "millrace.feed.topic": CHANGE_TOPIC,
-        "millrace.feed.starting_offsets": "earliest",
-    }
-    feed = ChangeFeed(Warehouse.scratch(spark, "changes"), configured_source(settings))
+    feed = ChangeFeed.configured(Warehouse.scratch(spark, "changes"), _topic_settings(spark, data_dir))
     feed.catch_up(["bronze", "silver"])
     return feed.silver.read()
 
 
+def cdc_configured_feed(spark: SparkSession, data_dir: str, settings: Mapping[str, str] = ADDRESS_FEED) -> DataFrame:
+    """Run a feed whose row image, keys and partitions come from settings, and count each key's changes."""
+    feed = ChangeFeed.configured(Warehouse.scratch(spark, "changes"), {**_topic_settings(spark, data_dir), **settings})
+    feed.catch_up()
+    keys = list(feed.state.rule.keys)
+    counts = feed.silver.read().groupBy(*keys).agg(F.count("*").alias("n_changes"))
+    return feed.state.read().join(counts, keys).select("db", *feed.image, "updated_ts", "n_changes")
+
+
 def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change files through bronze into a table with the latest row of each machine."""
     return _load_files(spark, data_dir, ["bronze", "state"]).state.read()
@@ -231,6 +252,14 @@ def cdc_hourly_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.read()
 
 
+def cdc_limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the periods in which a tag stayed outside its own limits, which late readings extend, split or end."""
+    episodes = LimitEpisodes(Warehouse.scratch(spark, "changes"), "limit_episodes", TAG_KEY)
+    changes = _change_stream(spark, data_dir, only(TAG_IMAGE, *TAG_KEY, TAG_VALUE, "reaLimitLo", "reaLimitHi"))
+    finish(episodes.follow(changes, TAG_VALUE, low="reaLimitLo", high="reaLimitHi"))
+    return episodes.read()
+
+
 def cdc_merge_broker_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch the state table from files to the overlapping broker topic, and say what that did to each machine."""
     state = CurrentState(Warehouse.scratch(spark, "changes"), "machine_state")

@@ -19,6 +19,10 @@ from millrace.storage.location import Location
 from millrace.storage.tables import FILE_STREAM_OPTIONS
 
 SETTINGS_PREFIX = "millrace.feed."
+# The settings below that prefix which describe a feed's tables and not its source.
+TABLE_SETTINGS = ("image", "keys", "bronze_partition_by", "silver_partition_by")
+
+_OPTION_PREFIX = "option."
 
 
 class MessageSource(Protocol):
@@ -62,7 +66,8 @@ class BrokerTopic:
     """A Kafka topic, over SASL_SSL/PLAIN if there is a `username`. Needs Spark's Kafka connector.
 
     A partition with more than `max_records_per_task` records in a batch is read by several tasks.
-    The password is left out of this object's text, and Spark redacts the option that carries it.
+    `options` go to the reader unchanged and win over the others. They and the password are left out of this
+    object's text, and Spark redacts the option that carries the password.
     """
 
     servers: str
@@ -75,6 +80,7 @@ class BrokerTopic:
     max_records_per_task: int = 100_000
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:
         options = {
@@ -94,7 +100,7 @@ class BrokerTopic:
                 "org.apache.kafka.common.security.plain.PlainLoginModule required "
                 f"username={_login_value(self.username)} password={_login_value(self.password)};"
             )
-        return options
+        return {**options, **self.options}
 
     def stream(self, spark: SparkSession, progress: Location) -> DataFrame:
         return decode_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
@@ -145,20 +151,24 @@ class RecordedTopic:
 _SOURCES = {"files": MessageFiles, "broker": BrokerTopic, "recorded_broker": RecordedTopic}
 
 
+def _below(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
+
+
 def configured_source(settings: Mapping[str, str]) -> MessageSource:
     """The source that `settings`, such as `spark.conf.getAll`, describe.
 
     `millrace.feed.source` is `files` (the default), `broker` or `recorded_broker`, and every field of
     that source has a setting such as `millrace.feed.topic`. Those of the other sources may stay in place.
+    `millrace.feed.option.NAME` sets any further option NAME of the broker's reader.
     """
-    given = {
-        key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items() if key.startswith(SETTINGS_PREFIX)
-    }
+    given = _below(SETTINGS_PREFIX, settings)
     kind = given.pop("source", "files")
     if kind not in _SOURCES:
         raise ValueError(f"{SETTINGS_PREFIX}source must be one of {sorted(_SOURCES)}, not {kind!r}")
-    unknown = given.keys() - {setting.name for source in _SOURCES.values() for setting in fields(source)}
-    if unknown:
+    known = {setting.name for source in _SOURCES.values() for setting in fields(source)} - {"options"}
+    if unknown := {key for key in given if not key.startswith(_OPTION_PREFIX)} - known - set(TABLE_SETTINGS):
         raise ValueError(f"unknown settings under {SETTINGS_PREFIX}: {sorted(unknown)}")
+    given["options"] = _below(_OPTION_PREFIX, given)
     source = _SOURCES[kind]
     return source(**{setting.name: given[setting.name] for setting in fields(source) if setting.name in given})

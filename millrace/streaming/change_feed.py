@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, Fields, to_bronze, to_silver
+from millrace.operators.envelope import MACHINE_KEY, ORIGIN_COLUMNS, TAG_IMAGE, Fields, image_of, to_bronze, to_silver
 from millrace.operators.merge_rules import Latest, without_nulls
-from millrace.sources.messages import MessageSource
+from millrace.sources.messages import SETTINGS_PREFIX, TABLE_SETTINGS, MessageSource, configured_source
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.tables import Table
 from millrace.storage.warehouse import Warehouse
@@ -34,7 +34,7 @@ class CurrentState(KeyedTable):
 class ChangeFeed:
     """Three tables, each with its own progress, so that any of them can stop, lag or be added later.
 
-    - `bronze`: one parsed envelope per message, with the source's `keep` columns, by processing date.
+    - `bronze`: one parsed envelope per message, with the source's `keep` columns.
     - `silver`: one flat row per bronze row, appended through a view that stores nothing.
     - `state`: the latest silver row for each of `keys`.
     """
@@ -48,8 +48,12 @@ class ChangeFeed:
         image: Fields = TAG_IMAGE,
         keys: Sequence[str] = MACHINE_KEY,
         keep: Sequence[str] = (),
+        bronze_partition_by: Sequence[str] = ("processed_dt",),
+        silver_partition_by: Sequence[str] = (),
         reset_allowed: bool = True,
     ):
+        if not keys or not set(keys) <= {*image, *ORIGIN_COLUMNS}:
+            raise ValueError(f"the keys {list(keys)} must be among the fields {[*image, *ORIGIN_COLUMNS]}")
         self.spark = warehouse.spark
         self.source = source
         self.image = image
@@ -59,12 +63,25 @@ class ChangeFeed:
         def described(quality: str, comment: str) -> dict:
             return {"comment": comment, "properties": {"quality": quality}, "reset_allowed": reset_allowed}
 
-        self.bronze = Table(
-            warehouse, f"{name}_bronze", partition_by=["processed_dt"], **described("bronze", "Parsed change messages")
-        )
-        self.silver = Table(warehouse, f"{name}_silver", **described("silver", "One flat row per change"))
+        bronze, silver = described("bronze", "Parsed change messages"), described("silver", "One flat row per change")
+        self.bronze = Table(warehouse, f"{name}_bronze", partition_by=bronze_partition_by, **bronze)
+        self.silver = Table(warehouse, f"{name}_silver", partition_by=silver_partition_by, **silver)
         self.state = CurrentState(warehouse, f"{name}_state", keys, **described("silver", "The latest row of each key"))
 
+    @classmethod
+    def configured(cls, warehouse: Warehouse, settings: Mapping[str, str], name: str = "changes") -> ChangeFeed:
+        """The feed that `settings` describe, with the source of `configured_source`.
+
+        `millrace.feed.image` is the row image as DDL. `millrace.feed.keys`, `bronze_partition_by` and
+        `silver_partition_by` are names separated by commas, and an empty text means no partitions.
+        """
+        options = {}
+        for option in TABLE_SETTINGS:
+            if (text := settings.get(SETTINGS_PREFIX + option)) is not None:
+                names = [part.strip() for part in text.split(",") if part.strip()]
+                options[option] = image_of(text) if option == "image" else names
+        return cls(warehouse, configured_source(settings), name, **options)
+
     def start_bronze(self, every: str | None = None) -> StreamingQuery:
         messages = self.source.stream(self.spark, self.bronze.progress())
         return start_append(to_bronze(messages, self.image, self.keep), self.bronze, every)

@@ -25,6 +25,7 @@ def _writer(stream: DataFrame, progress: Location, every: str | None) -> DataStr
 
 def start_append(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append through Spark's file sink, whose commit log makes each batch count exactly once."""
+    stream = table.with_partitions_last(stream)
     table.declare(stream.schema)
     writer = _writer(stream, table.progress(), every).partitionBy(*table.partition_by)
     return writer.format("parquet").toTable(table.catalog_name)

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import json
 import random
+import subprocess
+import sys
 from datetime import UTC, datetime
+from itertools import groupby, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import change_audits, envelope
 from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, TAG_KEY, TAG_VALUE
+from millrace.operators.joins import lookup
 from millrace.sources.archive import SCHEMAS
 from millrace.sources.messages import BrokerTopic, MessageFiles, RecordedTopic, configured_source, recorded_messages
 from millrace.sources.replay import deliver_broker_records
 from millrace.storage.tables import ResetRefused
 from millrace.streaming.change_feed import ChangeFeed
 from millrace.streaming.change_tables import DistinctChanges, HourlyStats, Replica, SilverByEventDate, VersionHistory
+from millrace.streaming.episodes import LimitEpisodes
 from millrace.streaming.routing import RoutedTables, ValidatedChanges
 from millrace.streaming.sinks import finish
-from tests.support import change, forget_last_commit, frame, local_path, rows_of
+from tests.support import change, forget_last_commit, frame, largest_share, local_path, rows_of
 
 READING = envelope.only(TAG_IMAGE, *TAG_KEY, TAG_VALUE)
 HOUR, DAY = 3_600_000, 86_400_000
@@ -272,6 +278,10 @@ def test_settings_choose_the_source_and_keep_the_password_out_of_sight(spark):
         ),
     }
     assert 'pa"ss' not in repr(topic)
+    further = {"kafka.sasl.mechanism": "SCRAM-SHA-512", "kafka.ssl.truststore.password": "made-up"}
+    options = {f"millrace.feed.option.{name}": value for name, value in further.items()}
+    customised = configured_source({**given, **options, "millrace.feed.source": "broker"})
+    assert customised.reader_options() == topic.reader_options() | further and "made-up" not in repr(customised)
     assert "kafka.sasl.mechanism" not in BrokerTopic("broker.example:9092", "t").reader_options()
     for mistake in ({"millrace.feed.source": "pigeon"}, {"millrace.feed.topik": "t"}):
         with pytest.raises(ValueError):
@@ -318,3 +328,61 @@ def test_a_message_is_parsed_once_however_many_fields_are_filtered(spark):
     changes = envelope.parse_changes(messages)
     filtered = changes.where("op = 'u' AND ts_ms > 0 AND after.sinMachID = 7").select("after.*")
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_a_message_cannot_forge_the_end_of_its_text(spark):
+    """The forger knows the code, so a second process stands for what they can find out."""
+    probe = "from millrace.functions import json_values; print(json_values._END)"
+    guess = subprocess.check_output([sys.executable, "-c", probe], cwd=Path(__file__).parents[1], text=True).strip()
+    # Hostile input, made up for the test.
+    forged = frame(spark, [(f'{change(1, 5)},{{"{guess}":true}}] junk',)], "value string")
+    assert rows_of(envelope.to_bronze(forged, keep=["value"]), envelope.rejection_reason("value", MACHINE_KEY)) == [
+        ("not_json",)
+    ]
+
+
+def test_the_history_of_one_busy_key_is_read_back_by_many_tasks(spark, warehouse, landing, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history, shares = VersionHistory(warehouse, "history", MACHINE_KEY), []
+
+    def watched_lookup(rows, *arguments):
+        joined = lookup(rows, *arguments)
+        shares.extend([largest_share(rows), largest_share(joined)])
+        return joined
+
+    monkeypatch.setattr("millrace.streaming.change_tables.lookup", watched_lookup)
+    for times in (range(10, 4000), [5, 0]):
+        landing.add(*(change(7 if ts_ms % 10 else ts_ms, ts_ms) for ts_ms in times))
+        finish(history.follow(landing.changes()))
+    assert history.read().count() == 3992 and len(shares) == 2 and max(shares) < 0.5
+
+
+def test_late_readings_extend_split_join_and_end_episodes(warehouse, landing):
+    chance = random.Random(4)
+    values = chance.choices([-9, 0, 7, 8, 9], k=120)
+    readings = [(chance.randrange(3), chance.randrange(25), f"{lsn:03d}", value) for lsn, value in enumerate(values)]
+    chance.shuffle(readings)
+    episodes = LimitEpisodes(warehouse, "episodes", MACHINE_KEY)
+
+    def expected(arrived) -> list[tuple]:
+        latest = sorted({(machine, ts_ms): value for machine, ts_ms, _, value in sorted(arrived)}.items())
+        by_side = groupby(latest, lambda item: (item[0][0], (item[1] > 5) - (item[1] < -5)))
+        runs = [(key, list(run)) for key, run in by_side]
+        ends = [run[0][0][1] if key[0] == before[0] else None for (before, _), (key, run) in pairwise(runs)] + [None]
+        return [
+            (machine, run[0][0][1], end, "high" if sign > 0 else "low", len(run), sign * max(abs(v) for _, v in run))
+            for ((machine, sign), run), end in zip(runs, ends)
+            if sign
+        ]
+
+    def run_stream() -> list[tuple]:
+        finish(episodes.follow(envelope.to_bronze(landing.messages()), TAG_VALUE, "reaLimitLo", "reaLimitHi"))
+        return rows_of(episodes.read().withColumns({name: F.unix_millis(name) for name in ("started_ts", "ended_ts")}))
+
+    limits = {"reaLimitHi": "5", "reaLimitLo": -5}
+    for start, end in pairwise([0, 60, 112, 117, 120]):
+        landing.add(*(change(m, t, value, lsn=lsn, **limits) for m, t, lsn, value in readings[start:end]))
+        assert run_stream() == expected(readings[:end])
+        forget_last_commit(episodes.progress())
+    episodes.reset()
+    assert run_stream() == expected(readings)
