@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from millrace.flows.deployment import Deployment
 from millrace.flows.layers import FlowRunner
 from millrace.flows.onboarding import SpecTables
 from millrace.flows.specs import SPEC_TYPES
@@ -21,7 +22,6 @@ from millrace.operators.fetch import enrich
 from millrace.operators.similarity import nearest
 from millrace.plans import jobs
 from millrace.session import build_session
-from millrace.sources.messages import configured_source
 from millrace.sources.transport import HttpTransport, RetryPolicy
 from millrace.storage.location import Location
 from millrace.storage.scratch import scratch_scope
@@ -40,8 +40,8 @@ def _http(args: Namespace) -> tuple[HttpTransport, RetryPolicy]:
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
-    """Load change messages, from the source in the millrace.feed.* settings, into bronze, silver and state."""
-    changes = ChangeFeed(_warehouse(spark, args), configured_source(spark.conf.getAll), args.name)
+    """Load change messages into bronze, silver and state, as the millrace.feed.* settings describe."""
+    changes = ChangeFeed.configured(_warehouse(spark, args), spark.conf.getAll, args.name)
     if args.full_refresh:
         changes.reset()
     if args.every:
@@ -75,13 +75,26 @@ def run_layer(spark: SparkSession, args: Namespace) -> None:
     runner.run(args.layer, spec_table, args.group, args.flows, args.run_id, args.full_refresh)
 
 
+def deploy(spark: SparkSession, args: Namespace) -> None:
+    """Merge in a changed onboarding file, and create or rebuild exactly the tables that it affects."""
+    warehouse = _warehouse(spark, args)
+    specs = SpecTables(warehouse)
+    runner = FlowRunner(warehouse, args.root, lineage=args.lineage, quarantine=args.quarantine)
+    deployment = Deployment(specs, specs.build(args.root, args.file, args.env, args.version, args.author))
+    for change in deployment.changes:
+        print(change.action, change.spec.target)
+    if not args.dry_run:
+        deployment.apply(runner)
+
+
 def match(spark: SparkSession, args: Namespace) -> None:
     """Match the records in CSV files to the entities in other CSV files and store the matches."""
     options = {"k": args.candidates, "search": approximate_nearest if args.approximate else nearest}
     if args.hosted:
         models = HostedModels.configured(spark.conf.getAll)
         options.update(embedder=models.embed, verifier=models.verify)
-    records, entities = (read_csv_documents(spark, path, args.id_column) for path in (args.records, args.entities))
+    sides = (args.records, args.id_column), (args.entities, args.entity_id_column or args.id_column)
+    records, entities = (read_csv_documents(spark, *side, line_breaks=not args.single_line) for side in sides)
     Table(_warehouse(spark, args), args.table).replace(resolve(records, entities, **options))
 
 
@@ -134,13 +147,25 @@ def _parser() -> argparse.ArgumentParser:
         add("--calls-at-once", type=int, default=8, help="per task")
         add("--strict", action="store_true", help="fail the job if a call fails")
 
-    add = command(onboard)
-    add("file", help="the onboarding file")
-    add("--root", required=True, help="the folder that relative paths start from")
-    for name in ("--env", "--version", "--author"):
-        add(name, required=True)
+    def onboarding_command(run: Callable) -> Callable:
+        add = command(run)
+        add("file", help="the onboarding file")
+        add("--root", required=True, help="the folder that relative paths start from")
+        for name in ("--env", "--version", "--author"):
+            add(name, required=True)
+        return add
+
+    def add_runner_options(add: Callable) -> None:
+        add("--lineage", action="store_true", help="record each row's file, line and run")
+        add("--quarantine", action="store_true", help="keep the rows that rules drop")
+
+    add = onboarding_command(onboard)
     add("--keep-others", action="store_true", help="keep the stored specs of flows that the file does not have")
 
+    add = onboarding_command(deploy)
+    add_runner_options(add)
+    add("--dry-run", action="store_true", help="only list what would be created, rebuilt and kept")
+
     add = command(run_layer)
     add("layer", choices=SPEC_TYPES)
     add("--root", required=True, help="the folder that relative source paths start from")
@@ -148,14 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--group")
     add("--flows", nargs="+", metavar="ID")
     add("--run-id", default="")
-    add("--lineage", action="store_true", help="record each row's file, line and run")
-    add("--quarantine", action="store_true", help="keep the rows that rules drop")
+    add_runner_options(add)
     add("--full-refresh", action="store_true", help="rebuild the tables from their sources")
 
     add = command(match)
     add("records")
     add("entities")
-    add("--id-column", help="the integer id of both sides; without it rows are numbered")
+    add("--id-column", help="the column with each row's id; without it rows are numbered")
+    add("--entity-id-column", help="that of the entities, if it has another name")
+    add("--single-line", action="store_true", help="no value holds a line break, so large files can be split")
     add("--table", default="matches")
     add("--candidates", type=int, default=CANDIDATES_PER_RECORD, help="how many to verify for each record")
     add("--approximate", action="store_true", help="search through an index instead of comparing all pairs")

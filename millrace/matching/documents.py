@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sql_text import quote_name
 from millrace.storage.scratch import materialize
 
 SEPARATOR = " | "
@@ -15,13 +16,12 @@ SEPARATOR = " | "
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def to_documents(rows: DataFrame, id_column: str, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def to_documents(rows: DataFrame, ids: Column | str, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`combined` joins the attributes in order. A null keeps its slot there, and nothing is trimmed or recased."""
-    texts = [rows[f"`{name}`"].cast("string").alias(name) for name in attributes]
+    texts = [rows[quote_name(name)].cast("string").alias(name) for name in attributes]
     combined = F.array_join(F.array(*texts), SEPARATOR, "")
-    return rows.select(
-        F.col(id_column).alias("id"), F.struct(*texts).alias("attributes"), combined.alias("combined"), *keep
-    )
+    ids = F.col(ids) if isinstance(ids, str) else ids
+    return rows.select(ids.alias("id"), F.struct(*texts).alias("attributes"), combined.alias("combined"), *keep)
 
 
 def metadata_json(attributes: str = "attributes") -> Column:
@@ -42,13 +42,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv_documents(spark: SparkSession, path: str, id_column: str | None, line_breaks: bool = True) -> DataFrame:
-    """CSV files with one header. Every column but the integer id is an attribute and stays text.
+def read_csv_documents(
+    spark: SparkSession, path: str, id_column: str | None, line_breaks: bool = True, id_type: str = "string"
+) -> DataFrame:
+    """CSV files with one header, parsed once and stored. Every column but the id is an attribute and stays text.
 
-    Without an `id_column` the rows get new ids, and are stored so that these stay fixed. A file whose
-    values may hold `line_breaks` cannot be split, so turn that off to read a very large file in parallel.
+    An id is any text that is not empty, or a value of another `id_type`. Without an `id_column` the rows are numbered.
+    A file whose values may hold `line_breaks` cannot be split, so turn that off to read a very large file in parallel.
     """
     rows = spark.read.options(multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS).csv(path)
-    ids = F.col(id_column).try_cast("bigint") if id_column else F.monotonically_increasing_id()
-    documents = to_documents(rows.withColumn("_id", ids), "_id", [name for name in rows.columns if name != id_column])
-    return documents if id_column else materialize(documents, "documents")
+    ids = F.nullif(quote_name(id_column), F.lit("")).try_cast(id_type) if id_column else F.monotonically_increasing_id()
+    return materialize(to_documents(rows, ids, [name for name in rows.columns if name != id_column]), "documents")

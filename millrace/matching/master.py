@@ -33,14 +33,8 @@ def sure_matches(records: DataFrame, entities: DataFrame, threshold: float = MAT
     return materialize(closest.select("record_id", "entity_id"), "sure_matches")
 
 
-def clusters(
-    records: DataFrame, entities: DataFrame, duplicate_score: float = DUPLICATE_SCORE, match_score: float = MATCH_SCORE
-) -> DataFrame:
-    """Group entities that are duplicates, through chains of any length, together with their records.
-
-    Returns `side`, `doc_id`, `cluster_id` (its lowest entity id; null for an unmatched record) and the
-    cluster's `n_entities` and `n_records`.
-    """
+def cluster_members(records: DataFrame, entities: DataFrame, duplicate_score: float, match_score: float) -> DataFrame:
+    """The `side`, `doc_id` and `cluster_id` of `clusters`, stored."""
     components = connected_components(similarity_links(searchable(entities), duplicate_score))
     matches = sure_matches(records, entities, match_score)
     matches = lookup(matches, components.toDF("entity_id", "component"), ["entity_id"], spread_by=["record_id"])
@@ -49,7 +43,18 @@ def clusters(
     members = of_entity.selectExpr("'resolved' AS side", "id AS doc_id", "coalesce(component, id) AS cluster_id").union(
         of_record.selectExpr("'unresolved'", "record_id", "coalesce(component, entity_id)")
     )
-    members = materialize(members, "cluster_members")
+    return materialize(members, "cluster_members")
+
+
+def clusters(
+    records: DataFrame, entities: DataFrame, duplicate_score: float = DUPLICATE_SCORE, match_score: float = MATCH_SCORE
+) -> DataFrame:
+    """Group entities that are duplicates, through chains of any length, together with their records.
+
+    Returns `side`, `doc_id`, `cluster_id` (its lowest entity id; null for an unmatched record) and the
+    cluster's `n_entities` and `n_records`.
+    """
+    members = cluster_members(records, entities, duplicate_score, match_score)
     sizes = members.groupBy("cluster_id").agg(
         F.expr("count_if(side = 'resolved') AS n_entities"), F.expr("count_if(side = 'unresolved') AS n_records")
     )

@@ -14,23 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.vectors import is_usable
-from millrace.matching.documents import check_ids
+from millrace.matching.documents import check_ids, read_csv_documents
 from millrace.matching.embedders import Embedder, hash_tokens
 from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies
 from millrace.operators.joins import lookup
-from millrace.operators.similarity import keep_best, nearest
+from millrace.operators.similarity import StoredTargets, keep_best, nearest
 from millrace.operators.sizing import use_idle_cores
 from millrace.storage.scratch import materialize
-from millrace.storage.tables import BatchTable
+from millrace.storage.tables import BatchTable, Table
 from millrace.streaming.sinks import start_batches
 
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 CANDIDATES_PER_RECORD = 3
-_MATCH_COLUMNS = (
-    "entity_id bigint, `from` string, `to` string, rank int, similarity_score double, confidence_score double, "
-    "reason string"
-)
+_MATCH_COLUMNS = "`from` string, `to` string, rank int, similarity_score double, confidence_score double, reason string"
 
 
 def embed(documents: DataFrame, embedder: Embedder) -> DataFrame:
@@ -89,9 +86,10 @@ def with_texts(matches: DataFrame, records: DataFrame, entities: DataFrame, keep
     return named.join(senders, "record_id", {"matches": "left", "records": "right"}[keep])
 
 
-def _match_schema(records: DataFrame) -> StructType:
+def _match_schema(records: DataFrame, entities: DataFrame) -> StructType:
     own = records.drop("attributes", "combined", "vector").withColumnRenamed("id", "record_id")
-    return StructType([*own.schema, *StructType.fromDDL(_MATCH_COLUMNS)])
+    entity_id = entities.selectExpr("id AS entity_id")
+    return StructType([*own.schema, *entity_id.schema, *StructType.fromDDL(_MATCH_COLUMNS)])
 
 
 def match(
@@ -116,7 +114,7 @@ def match(
         "winner.verdict.reason",
     )
     matches = with_texts(materialize(best, "matches"), records, entities, keep="records")
-    return matches.select(_match_schema(records).names)
+    return matches.select(_match_schema(records, entities).names)
 
 
 def resolve(
@@ -133,15 +131,40 @@ def resolve(
     return match(embed(records, embedder), embed(entities, embedder), verifier, k, search)
 
 
+def resolve_files(
+    matches: Table, records_path: str, record_id: str, entities_path: str, entity_id: str, **options
+) -> DataFrame:
+    """`resolve` two CSV exports with any columns, and store the matches with the ids under their own names."""
+    records = read_csv_documents(matches.spark, records_path, record_id)
+    entities = read_csv_documents(matches.spark, entities_path, entity_id)
+    id_names = {"record_id": record_id, "entity_id": entity_id} if record_id != entity_id else {}
+    found = resolve(records, entities, **options).drop("rank")
+    return matches.replace(found.toDF(*(id_names.get(name, name) for name in found.columns)))
+
+
 class MatchLog(BatchTable):
     """The match of every record in a stream of embedded records, exactly once."""
 
-    def follow(self, records: DataFrame, entities: DataFrame, every: str | None = None, **options) -> StreamingQuery:
-        """Append `match(batch, entities, **options)`. A replayed batch that was stored is not verified again."""
+    def follow(
+        self,
+        records: DataFrame,
+        entities: DataFrame,
+        every: str | None = None,
+        verifier: Verifier = attribute_agreement,
+        k: int = CANDIDATES_PER_RECORD,
+        search: Search | None = None,
+    ) -> StreamingQuery:
+        """Append the `match` of each batch. A replayed batch that was stored is not verified again.
+
+        The entities are stored once, when the stream starts, and unless `search` is given prepared for exact search.
+        """
+        entities = materialize(entities, "entities")
+        targets = None if search else StoredTargets(searchable(entities), k)
+        search = search or (lambda queries, *_: targets.nearest(queries))
 
         def match_and_append(batch: DataFrame, batch_id: int) -> None:
             if not self.holds(batch_id):
-                self.append(match(materialize(batch, "records"), entities, **options), batch_id)
+                self.append(match(materialize(batch, "records"), entities, verifier, k, search), batch_id)
 
-        self.declare(_match_schema(records))
+        self.declare(_match_schema(records, entities))
         return start_batches(records, self.progress(), match_and_append, every)

@@ -54,11 +54,13 @@ def reply_with(confidence: Column, reason: Column) -> Column:
 
 
 def attribute_names(pairs: DataFrame) -> list[str]:
-    return pairs.schema["record"].dataType["attributes"].dataType.names
+    """The attributes that both sides have, in the order of the record's."""
+    of_record, of_entity = (pairs.schema[side].dataType["attributes"].dataType.names for side in ("record", "entity"))
+    return [name for name in of_record if name in of_entity]
 
 
 def attribute_agreement(pairs: DataFrame) -> DataFrame:
-    """The default, which needs no model: the share of attributes that are filled and equal but for case and padding."""
+    """The default, which needs no model: the share of common attributes that are equal but for case and padding."""
     names = attribute_names(pairs)
 
     def comparable(side: str, name: str) -> Column:
@@ -66,8 +68,8 @@ def attribute_agreement(pairs: DataFrame) -> DataFrame:
 
     agreeing = F.array(*(F.when(comparable("record", name) == comparable("entity", name), name) for name in names))
     reason = F.expr("concat('Agreeing attributes: ', IF(size(_agreeing) = 0, 'none', array_join(_agreeing, ', ')))")
-    replied = pairs.withColumn("_agreeing", F.array_compact(agreeing))
-    return replied.withColumn("reply", reply_with(F.size("_agreeing") / len(names), reason)).drop("_agreeing")
+    replied = pairs.withColumn("_agreeing", F.array_compact(agreeing.cast("array<string>")))
+    return replied.withColumn("reply", reply_with(F.size("_agreeing") / max(len(names), 1), reason)).drop("_agreeing")
 
 
 def model_verifier(load_model: Callable[[], Callable[[list[str]], Sequence[str | None]]]) -> Verifier:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.once import once
 from millrace.functions.vectors import cosine, is_usable
-from millrace.matching import evaluation, master, resolution
-from millrace.matching.blocking import nearest_within_budget
+from millrace.matching import evaluation, golden, master, resolution
 from millrace.matching.documents import metadata_json, read_csv_documents, to_documents, write_csv
 from millrace.matching.embedders import Embedder, TrigramEmbedder, hash_tokens
 from millrace.matching.evaluation import PAIR
@@ -72,7 +71,7 @@ def resolve_entities(
     for name, id_column in _ID_COLUMNS.items():
         export = (matches.warehouse.root / "exports" / name).path
         write_csv(Archive(spark, data_dir).table(name).select(id_column, *ATTRIBUTES), export)
-        sides.append(read_csv_documents(spark, export, id_column))
+        sides.append(read_csv_documents(spark, export, id_column, id_type="bigint"))
     return matches.replace(resolution.resolve(*sides, embedder, verifier).drop("rank"))
 
 
@@ -192,6 +191,14 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.clusters(*_sides(spark, data_dir))
 
 
+def entity_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the next master list, with one voted row per business, and a table that maps every old id to it."""
+    records, entities = _sides(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, "entities")
+    ids = Table(warehouse, "golden_ids").replace(golden.golden_ids(records, entities))
+    return Table(warehouse, "golden_records").replace(golden.golden_records(ids, records, entities))
+
+
 def master_fill_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the stored master list from matching records, and set the unmatched records aside."""
     records, entities = _sides(spark, data_dir)
@@ -213,11 +220,11 @@ def learned_pair_verifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_text_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store a text embedder on the master list alone, and find each record's three candidates with it."""
+    """Fit and store a text embedder on the master list alone, and search a cell index of its vectors for candidates."""
     records, entities = (side.select("id", "attributes") for side in _sides(spark, data_dir))
     embedder = TrigramEmbedder.fit(entities, _table(spark, "trigram_counts"))
     vectors = (resolution.embed(side, embedder) for side in (records, entities))
-    return resolution.shortlist(*vectors, search=nearest_within_budget)
+    return resolution.shortlist(*vectors, search=approximate_nearest)
 
 
 def match_quality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,23 @@ def test_feed_loads_once_and_refreshes_on_request(run, lake, tmp_path):
         assert rows_of(Table(lake, "changes_silver").read(), "sinMachID") == [(machine,)]
 
 
+def test_feed_takes_its_image_keys_and_partitions_from_settings(run, spark, lake, tmp_path):
+    (tmp_path / "a.jsonl").write_text("\n".join(change(None, ts_ms, sku="x", price=ts_ms / 2) for ts_ms in (3, 1)))
+
+    def feed(*options: str, **settings: str) -> list[list[str]]:
+        settings = {"folder": tmp_path, "image": "sku string, price decimal(5, 2)", "keys": "sku", **settings}
+        run("feed", *(f"--conf=millrace.feed.{name}={value}" for name, value in settings.items()), *options)
+        assert rows_of(spark.table(lake.catalog_name("changes_state")), "sku", "price") == [("x", 1.5)]
+        tables = [Table(lake, f"changes_{layer}") for layer in ("bronze", "silver")]
+        assert [table.read().count() for table in tables] == [2, 2]
+        return [[name.partition("=")[0] for name in table.data.child_names() if "=" in name] for table in tables]
+
+    assert feed(bronze_partition_by="", silver_partition_by="db") == [[], ["db"]]
+    with pytest.raises(ValueError, match="full refresh"):
+        feed()
+    assert feed("--full-refresh") == [["processed_dt"], []]
+
+
 def test_fetch_and_download(run, spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "HttpTransport", lambda calls_at_once: logging_transport({"a": "A"}, tmp_path / "calls"))
     request_table(spark, [{"url": "a", "file_name": "a.csv"}, {"url": "b"}]).write.parquet(str(tmp_path / "requests"))
@@ -73,6 +90,10 @@ def test_onboard_and_run_both_layers(run, lake, tmp_path):
     for layer in ("bronze", "silver"):
         run("run-layer", layer, "--root", tmp_path, "--group", "A")
     assert rows_of(Table(lake, "clean").read()) == [(1, 2.5, None)]
+    (tmp_path / "flows.json").write_text(json.dumps([{**flow, "silver_table": "renamed"}]))
+    for options in (["--dry-run"], []):
+        run("deploy", "flows.json", "--root", tmp_path, "--env", "dev", "--version", "v2", "--author", "me", *options)
+        assert Table(lake, "renamed").exists() == (not options)
 
 
 def test_match_files_without_ids(run, lake, tmp_path):

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import json
+import random
+import re
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.matching import master
-from millrace.matching.blocking import nearest_by_rare_words
+from millrace.matching import golden, master
 from millrace.matching.documents import read_csv_documents, to_documents, write_csv
 from millrace.matching.embedders import TrigramEmbedder, hash_tokens, model_embedder
 from millrace.matching.hosted import HostedModels
 from millrace.matching.pair_model import PairModel, cross_validate
-from millrace.matching.resolution import MatchLog, resolve, with_documents
+from millrace.matching.resolution import MatchLog, resolve, resolve_files, with_documents
 from millrace.matching.verdict_log import VerdictLog
 from millrace.matching.verifiers import check_replies, comparison_prompt, model_verifier, reply_with
+from millrace.operators.cell_index import approximate_nearest
 from millrace.sources.transport import Answer, RetryPolicy, Transport
 from millrace.storage.tables import Table
 from millrace.streaming.sinks import finish
@@ -59,7 +62,8 @@ def test_values_survive_the_csv_files(spark, tmp_path):
     ]
     rows = [(i, value, value) for i, value in enumerate(values)]
     write_csv(frame(spark, rows, ROWS).coalesce(1), str(tmp_path / "export"))
-    assert rows_of(read_csv_documents(spark, str(tmp_path / "export"), "id"), "id", "attributes.*") == rows
+    read_back = read_csv_documents(spark, str(tmp_path / "export"), "id", id_type="int")
+    assert rows_of(read_back, "id", "attributes.*") == rows
 
 
 def test_rows_without_ids_get_distinct_ones(spark, tmp_path):
@@ -214,19 +218,19 @@ def test_a_stored_embedder_forgives_case_padding_accents_and_typos(spark, wareho
     assert [entity_id for entity_id, _ in found] == [40, 40] and found[1][1] == 1.0
 
 
-def test_rare_words_lead_to_the_match_and_a_common_word_is_searched_in_full(spark, either_join):
-    entities = documents(
-        spark, [*((i, f"Shop {i} Ltd", "Big Town") for i in range(100, 700)), (7, "Café Ré-union", "Elm")]
-    )
-    records = [
-        (1, "SHOP 654 Ltd", "big town"),
-        (2, "Cafe\u0301Reunion", "Elk"),
-        (3, None, "Town"),
-        (4, "Unknown", None),
-    ]
-    found = resolve(documents(spark, records), entities, search=nearest_by_rare_words)
-    best_in_town = resolve(documents(spark, records[2:3]), entities).first().entity_id
-    assert rows_of(found, "record_id", "entity_id") == [(1, 654), (2, 7), (3, best_in_town), (4, None)]
+def test_a_record_with_a_typo_in_every_word_finds_its_entity_through_the_index(spark, warehouse):
+    chance = random.Random(3)
+
+    def words(count: int) -> str:
+        return " ".join("".join(chance.choices(ascii_lowercase, k=8)) for _ in range(count))
+
+    listed = [(i, words(3), words(1)) for i in range(900)]
+    mistyped = [(i, *(re.sub(r"\b(\w{5})\w", r"\g<1>0", text) for text in texts)) for i, *texts in listed[:100]]
+    entities = documents(spark, listed)
+    embedder = TrigramEmbedder.fit(entities, Table(warehouse, "trigrams"))
+    found = resolve(documents(spark, [*mistyped, (-1, "123", None)]), entities, embedder, search=approximate_nearest)
+    matches = dict(rows_of(found, "record_id", "entity_id"))
+    assert None not in matches.values() and sum(record == entity for record, entity in matches.items()) >= 85
 
 
 def test_a_stored_pair_model_serves_as_verifier(spark, warehouse):
@@ -252,3 +256,26 @@ def test_a_crowd_of_copies_is_one_cluster(spark, either_join):
     records = hash_tokens(documents(spark, [(1, "blue mill", "oak"), (2, "Nowhere", None), (3, "Else", None)]))
     found = master.clusters(records, entities).groupBy("cluster_id", "n_entities", "n_records").count()
     assert rows_of(found) == [(None, 0, 1, 2), (1, 1, 0, 1), (5, 2000, 1, 2001)]
+
+
+@pytest.mark.parametrize("options", [{}, {"search": approximate_nearest}], ids=["exact", "indexed"])
+def test_exports_with_text_ids_and_different_columns(spark, warehouse, tmp_path, options):
+    (tmp_path / "a.csv").write_text("ref no.,name,note,city\n6f1e-77,blue mill,,Elm\n007,Red Barn,old,Elm\n")
+    (tmp_path / "b.csv").write_text("city,name,code\nOak,Blue Mill,C-9\nOak,Blue Mill,C-10\nElm,Red Barn,é\n")
+    paths = str(tmp_path / "a.csv"), "ref no.", str(tmp_path / "b.csv"), "code"
+    found = resolve_files(Table(warehouse, "matches"), *paths, **options)
+    assert rows_of(found, "`ref no.`", "code", "confidence_score") == [("007", "é", 1.0), ("6f1e-77", "C-10", 0.5)]
+
+
+def test_entities_outvote_records_and_unmatched_records_become_provisional_businesses(spark):
+    def embedded(rows):
+        return to_documents(frame(spark, rows, f"{ROWS}, vector array<float>"), "id", ["name", "city"], ["vector"])
+
+    entities = embedded([(5, "Mill", " ", [1, 0]), (3, " Blue Mill ", None, [1, 0])])
+    records = [(1, "Inn", "Elm", [1, 0]), *((i, "Inn", "Oak", [1, 0]) for i in (2, 3))]
+    records = embedded([*records, (8, "Barn", None, [0, 1]), (7, None, None, [0, 1]), (9, None, None, None)])
+    assert rows_of(golden.golden_records(golden.golden_ids(records, entities), records, entities)) == [
+        ("E-3", "Blue Mill", "Oak", 2, 3),
+        ("R-7", "Barn", None, 0, 2),
+        ("R-9", None, None, 0, 1),
+    ]
