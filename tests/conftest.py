@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split())
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data {request.param}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

@@ -13,7 +13,9 @@ import numpy as np
 import pytest
 
 from millrace.plans import jobs
-from tests.support import assert_matches_sql, sql_rows
+from millrace.storage.tables import FILE_STREAM_OPTIONS, Table
+from millrace.storage.warehouse import Warehouse
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 # The jobs that have a test of their own, because SQL cannot state all of their result.
 PARTLY_OPEN = {
@@ -56,6 +58,38 @@ def test_job_equals_its_sql(run, duck, name):
     assert all(value for column in free for value in result[column].to_pylist())
 
 
+@pytest.mark.parametrize("name", ["cdc_history_scd2", "cdc_dedup_stream", "cdc_limit_episodes", "flood_zone_summary"])
+def test_a_streaming_job_in_three_batches_equals_its_sql(spark, data_dir, duck, name, tmp_path, monkeypatch):
+    for table in ("change_lines", "broker_records", "landing_lines", "config_files"):
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    result = jobs()[name](spark, str(tmp_path))
+    assert any("_segment=3" in path or "batch-2" in path for path in result.inputFiles())
+    assert_matches_sql(result.toArrow(), duck, name, summed=SUMMED_COLUMN.get(name))
+
+
+@pytest.fixture
+def side_table(warehouse, monkeypatch):
+    """Reads a table that a job writes beside its result."""
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark, label: warehouse)
+    return lambda name: Table(warehouse, name).read()
+
+
+def test_unusable_replies_are_set_aside_with_their_text(run, duck, side_table):
+    run("verdict_validation")
+    replies = dict(duck.sql("SELECT call_id, reply FROM verifier_replies").fetchall())
+    unusable = [row for row in sql_rows(duck, "verdict_validation") if row["status"] != "valid"]
+    expected = sorted((row["call_id"], row["status"], replies[row["call_id"]]) for row in unusable)
+    assert rows_of(side_table("reply_quarantine"), "call_id", "status", "reply") == expected != []
+
+
+def test_records_without_a_sure_match_are_left_for_review(run, duck, side_table):
+    run("master_fill_from_matches")
+    unmatched = sorted((row["doc_id"],) for row in sql_rows(duck, "entity_clusters") if row["cluster_id"] is None)
+    assert rows_of(side_table("records_to_review"), "record_id") == unmatched != []
+
+
 def test_raw_messages_get_distinct_keys_that_stay(spark, data_dir, duck):
     stored = jobs()["cdc_keyed_raw_messages"](spark, data_dir)
     result = stored.toArrow()
