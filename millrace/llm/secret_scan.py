@@ -141,25 +141,25 @@ def _setting(detectors: Sequence[Detector], name: str) -> Column:
 def _confirmed(candidates: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
     """The strong candidates, and the weak ones with a part that they need at most `reach` characters away.
 
-    This interval join runs on cells of `reach` characters. A part is entered in the cells around its two edges, and a
-    candidate looks in the cells of its own edges, so it meets only its neighbours however many a text has.
+    A weak part confirms only what confirms it in turn. The interval join runs on cells of `reach` characters: a part is
+    entered in the cells around its two edges, and a candidate looks in the cells of its own edges, so it meets only
+    its neighbours however many a text has.
     """
     length, cell_size = F.col("end") - F.col("start"), max(reach, 1)
-    candidates = candidates.where(length >= _setting(detectors, "min_length"))
-    needs = _setting(detectors, "needs")
+    roles = {name: _setting(detectors, name) for name in ("part", "needs")}
+    candidates = candidates.where(length >= _setting(detectors, "min_length")).withColumns(roles)
 
     def cells(*shifts: int) -> Column:
         edges = (F.floor(F.col(edge) / cell_size) + shift for edge in ("start", "end") for shift in shifts)
         return F.explode(F.array_distinct(F.array(*edges))).alias("cell")
 
-    parts = candidates.where(length >= _setting(detectors, "min_part_length"))
-    parts = parts.select("*", cells(-1, 0, 1), _setting(detectors, "part").alias("part")).alias("other")
-    weak = candidates.where(needs != 0).select("*", cells(0), needs.alias("needs")).alias("weak")
-    completes = """weak.key = other.key AND weak.scope = other.scope AND weak.cell = other.cell
-        AND weak.needs & other.part != 0
-        AND greatest(weak.start - other.end, other.start - weak.end) BETWEEN 0 AND {}"""
-    linked = weak.join(parts.hint("merge"), F.expr(completes.format(reach)), "left_semi")
-    return candidates.where(needs == 0).unionByName(linked.select(candidates.columns))
+    parts = candidates.where(length >= _setting(detectors, "min_part_length")).select("*", cells(-1, 0, 1))
+    weak = candidates.where("needs != 0").select("*", cells(0))
+    completes = f"""weak.key = other.key AND weak.scope = other.scope AND weak.cell = other.cell
+        AND weak.needs & other.part != 0 AND (other.needs = 0 OR other.needs & weak.part != 0)
+        AND greatest(weak.start - other.end, other.start - weak.end) BETWEEN 0 AND {reach}"""
+    linked = weak.alias("weak").join(parts.alias("other").hint("merge"), F.expr(completes), "left_semi")
+    return candidates.where("needs = 0").unionByName(linked.select(candidates.columns))
 
 
 def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200) -> DataFrame:
@@ -172,7 +172,7 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     A null or empty text has no spans. Rows with null or repeated ids each get the spans of their own text.
     """
     confirmed = _confirmed(materialize(_candidates(documents, detectors), "candidates"), detectors, reach)
-    is_strong = _setting(detectors, "needs") == 0
+    is_strong = F.col("needs") == 0
     beside_strong = F.max(is_strong).over(Window.partitionBy("key", "start", "end"))
     kinds = F.lit([detector.kind for detector in detectors])
     spans = F.transform(
