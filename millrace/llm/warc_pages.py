@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import utf8
-from millrace.llm.warc_source import register_warc_source
+from millrace.llm.warc_source import read_warc, register_warc_source
 from millrace.operators.joins import lookup
 from millrace.storage.location import Location
 from millrace.storage.scratch import materialize
@@ -72,19 +72,18 @@ def restore_pages(spark: SparkSession, folder: str, **derived: Column) -> DataFr
     revisit whose response is not in the folder.
     """
     derived = derived or {"html": F.col("payload").cast("string")}
-    register_warc_source(spark)
 
     def records(record_type: str, more_columns: str) -> DataFrame:
         schema = f"record_type string, target_uri string, headers map<string, string>, {more_columns}"
-        rows = spark.read.format("warc").schema(schema).load(Location(spark, folder).uri)
-        page_id = F.col("headers")[_PAGE_ID.lower()].cast("long")
-        return rows.where(F.col("record_type") == record_type).withColumn("page_id", page_id).drop("headers")
+        rows = read_warc(spark, folder, F.col("record_type") == record_type, schema)
+        return rows.withColumn("page_id", F.col("headers")[_PAGE_ID.lower()].cast("long")).drop("headers")
 
     responses = records("response", "record_id string, payload binary").withColumn(
         "derived", F.struct(*(column.alias(name) for name, column in derived.items()))
     )
     responses = materialize(responses.drop("payload"), "responses")
-    revisits = materialize(records("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id"), "revisits")
+    revisits = records("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
+    revisits = materialize(revisits, "revisits")
     originals = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
     originals = originals.selectExpr("record_id", "page_id AS refers_to", "derived").distinct()
     resolved = lookup(revisits, originals, ["record_id"], spread_by=["page_id"], fits=False)

@@ -12,13 +12,14 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.warc_records import encode_record, gzip_member, read_records
-from millrace.storage.location import open_in_task
+from millrace.storage.location import Location, open_in_task
 
 # The standard headers that have a column of their own.
 HEADER_COLUMNS = {
@@ -76,11 +77,12 @@ class WarcReader(api.DataSourceReader):
         self.path = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", 32 * 2**20))
         self.schema = to_arrow_schema(schema)
+        self.takes_filters = options.get("pushFilters", "false").lower() == "true"
         self.conditions: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
-        self.conditions = [condition for condition in filters if _can_test(condition)]
-        return [condition for condition in filters if not _can_test(condition)]
+        self.conditions = [condition for condition in filters if self.takes_filters and _can_test(condition)]
+        return [condition for condition in filters if condition not in self.conditions]
 
     def partitions(self) -> list[api.InputPartition]:
         """Groups of whole files, as nothing marks where a record begins in the middle of one."""
@@ -169,9 +171,10 @@ class WarcWriter(api.DataSourceArrowWriter):
 class WarcDataSource(api.DataSource):
     """Reads the `.warc` and `.warc.gz` files at a path, one row per record, and appends archives to a folder.
 
-    Conditions on the header columns, `content_length` and `file` are tested on a record's headers, and the payload of
-    a record that fails them is skipped. A schema without `payload` skips all payloads. A missing header is null, an
-    empty folder gives no rows, and a damaged archive is an error that names it. `partitionBytes` sizes the tasks.
+    With the option `pushFilters`, which `read_warc` sets, conditions on the header columns, `content_length` and `file`
+    are tested on a record's headers, and the payload of a record that fails them is skipped. A schema without `payload`
+    skips all payloads. A missing header is null, an empty folder gives no rows, and a damaged archive is an error that
+    names it. `partitionBytes` sizes the tasks.
 
     Rows to write have a `block`, and any of the header columns and `headers`. A new file begins after `fileBytes`,
     and a `compressionLevel` of 0 writes plain files.
@@ -197,3 +200,14 @@ def register_warc_source(spark: SparkSession) -> None:
     """Make `format("warc")` available, and let the session push filters down to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+
+
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", schema: str = SCHEMA) -> DataFrame:
+    """The records at `path` that satisfy `where`, which is pushed down to the headers, with the columns of `schema`.
+
+    Spark 4.1 keeps the filters last pushed into a loaded Python source, and applies them to other queries on the same
+    DataFrame too. So the result ends in a condition that always holds, but that no later filter can be moved past.
+    """
+    register_warc_source(spark)
+    records = spark.read.format("warc").schema(schema).option("pushFilters", True).load(Location(spark, path).uri)
+    return records.where(where).where(F.spark_partition_id() >= 0)
