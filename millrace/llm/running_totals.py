@@ -39,8 +39,8 @@ class RunningTotals:
 
         The columns of `per_group`, which has one row for each `group`, are added without a join on a frequent key.
         """
-        up_to_slice = Window.partitionBy("group").orderBy("slice")
-        starts = self._slices.select("group", "slice", (F.sum("total").over(up_to_slice) - F.col("total")).alias("base"))
+        up_to_slice = F.sum("total").over(Window.partitionBy("group").orderBy("slice"))
+        starts = self._slices.select("group", "slice", (up_to_slice - F.col("total")).alias("base"))
         if per_group is not None:
             starts = starts.join(per_group.hint("merge"), "group")
         up_to_row = Window.partitionBy("group", "slice").orderBy("lot", "amount")
