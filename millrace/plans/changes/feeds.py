@@ -315,11 +315,10 @@ def cdc_silver_late_backfill(
 def cdc_route_by_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into one silver table per source table, and size each of them."""
     routed = RoutedTables(Warehouse.scratch(spark, "changes"), "silver")
-    finish(routed.follow(envelope.to_silver(_change_stream(spark, data_dir))))
-    nothing = spark.sql("SELECT '' AS route, 0L AS sinMachID, current_timestamp() AS updated_ts LIMIT 0")
-    stored = [table.read().select(F.lit(route), "sinMachID", "updated_ts") for route, table in routed.tables().items()]
+    silver = envelope.to_silver(_change_stream(spark, data_dir))
+    finish(routed.follow(silver))
     return (
-        reduce(DataFrame.union, stored, nothing)
+        routed.read_all(silver.schema)
         .groupBy("route")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("sinMachID").alias("n_machines"), *_time_span("updated_ts"))
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.operators.envelope import MACHINE_KEY, TAG_IMAGE, Fields, rejection_reason, to_bronze
 from millrace.storage.location import OwnFolder
@@ -16,6 +18,8 @@ from millrace.streaming.sinks import start_batches
 
 UNROUTED = "unrouted"
 
+_TABLES_AT_ONCE = 16
+
 
 class ValidatedChanges:
     """Sends every message either to `bronze` or, with the reason and its raw text, to `quarantine`."""
@@ -56,9 +60,13 @@ def _route_id(route: Column) -> Column:
 
 
 class RoutedTables:
-    """One silver table for each source table in a stream, created when its first change arrives."""
+    """One silver table for each source table in a stream, created when its first change arrives.
+
+    Each route costs a table in the catalog, so a batch with more than `max_routes` is an error and stores nothing.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, max_routes: int = 10_000):
+        self.max_routes = max_routes
         self.warehouse = warehouse
         self.name = name
         self.folder = warehouse.folder(name)
@@ -76,20 +84,35 @@ class RoutedTables:
             self._table(file_name.removeprefix("route-"), (self._route_files / file_name).read_text())
         return dict(self._tables)
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """The rows of all tables with their `route`, in one scan. `schema` must include `db`, `schema` and `table`."""
+        folders = [table.data.path for table in self.tables().values()]
+        reader = self.warehouse.spark.read.schema(schema).options(**BatchTable.read_options)
+        return reader.parquet(*folders).withColumn("route", _route())
+
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(silver, self.folder / "progress", self.append, every)
 
     def append(self, silver: DataFrame, batch_id: int) -> None:
         """Write the batch in one pass, without a shuffle, and hand each route's folder to its table."""
-        seen = Observation()
         draft = OwnFolder(self.folder, "_draft")
         routed = silver.withColumn("route_id", _route_id(_route()))
-        routed = routed.observe(seen, F.collect_set(F.struct("route_id", _route().alias("route"))).alias("routes"))
         routed.write.partitionBy("route_id").parquet(draft.path)
-        for route_id, route in seen.get["routes"]:
+        written = silver.sparkSession.read.schema(routed.schema).parquet(draft.path)
+        routes = written.select("route_id", _route()).distinct().limit(self.max_routes + 1).collect()
+
+        def hand_over(route_id: str, route: str) -> None:
             table, route_file = self._table(route_id, route), self._route_files / f"route-{route_id}"
             table.declare(silver.schema)
             if not route_file.exists():
                 route_file.publish_text(route)
             table.adopt(draft / f"route_id={route_id}", batch_id)
-        draft.remove()
+
+        try:
+            if len(routes) > self.max_routes:
+                raise ValueError(f"a batch has more than {self.max_routes} source tables; see max_routes")
+            self.warehouse.create_database_of(self.name)
+            with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+                list(pool.map(lambda names: hand_over(*names), routes))
+        finally:
+            draft.remove()
