@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from millrace.flows.specs import MAX_SPECS_PER_RUN, BronzeSpec, CsvOptions, SilverSpec, Spec, select_specs
 from millrace.functions.sql_text import quote_text
-from millrace.operators.clustering import cluster
+from millrace.operators.clustering import Layout, cluster
 from millrace.operators.csv_binding import bind
 from millrace.operators.csv_profile import infer_schema
 from millrace.operators.expectations import RULE_COUNTS, count_aggregates, drop_failing, failing_rows
@@ -29,15 +29,16 @@ log = logging.getLogger(__name__)
 class FlowTable(BatchTable):
     """The target of a spec. It keeps the counts of its rules for every batch, and can keep what they drop."""
 
-    def __init__(self, warehouse: Warehouse, spec: Spec):
+    def __init__(self, warehouse: Warehouse, spec: Spec, layout: Layout = cluster):
         about = f"{spec.layer} layer of flow {spec.data_flow_id}"
         super().__init__(warehouse, spec.target, comment=f"The {about}", properties={"quality": spec.layer})
         self.spec = spec
+        self.layout = layout
         self.quarantine = BatchTable(warehouse, f"{spec.target}_quarantine", comment=f"Rows dropped by the {about}")
 
     def stored_form(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
         """The rows that pass, clustered. Those that fail are dropped first, so they are neither moved nor sampled."""
-        return cluster(drop_failing(rows, self.spec.rules), cluster_by)
+        return self.layout(drop_failing(rows, self.spec.rules), cluster_by)
 
     def append_checked(self, rows: DataFrame, batch_id: int, cluster_by: Sequence[str], quarantine: bool) -> None:
         """Append the rows that pass. They come last, so a batch that is visible has its counts and rejects."""
@@ -51,7 +52,7 @@ class FlowTable(BatchTable):
             (counted,) = rows.agg(counts).first()
         else:
             observation = Observation()
-            self.stored_form(rows.observe(observation, counts.alias("counts")), ()).write.parquet(draft.path)
+            drop_failing(rows.observe(observation, counts.alias("counts")), self.spec.rules).write.parquet(draft.path)
             counted = observation.get["counts"]
         (self.generation / f"counts/batch-{batch_id}.json").write_text(counted)
         draft.move_to(self.batch_folder(batch_id))
@@ -87,6 +88,7 @@ class FlowRunner:
 
     With `lineage`, rows carry `_source_file`, `_source_line` and the `_run_id` that loaded them. With
     `quarantine` they also carry `_source_text`, and rows that fail a rule go to `<target>_quarantine`.
+    `layout` clusters each batch of a silver table: `cluster`, or `cluster_whole_keys` where no key is very frequent.
     """
 
     def __init__(
@@ -96,6 +98,7 @@ class FlowRunner:
         *,
         lineage: bool = False,
         quarantine: bool = False,
+        layout: Layout = cluster,
         flows_at_once: int = 8,
         max_specs: int = MAX_SPECS_PER_RUN,
     ):
@@ -103,6 +106,7 @@ class FlowRunner:
         self.warehouse = warehouse
         self.landing_root = Location(self.spark, landing_root)
         self.quarantine = quarantine
+        self.layout = layout
         self.flows_at_once = flows_at_once
         self.max_specs = max_specs
         self._lineage = StructType()
@@ -125,7 +129,7 @@ class FlowRunner:
         With `full_refresh` the targets are rebuilt from what their sources still have.
         """
         specs = select_specs(Table(self.warehouse, spec_table).read(), layer, group, flow_ids, self.max_specs)
-        targets = {spec.data_flow_id: FlowTable(self.warehouse, spec) for spec in specs}
+        targets = {spec.data_flow_id: FlowTable(self.warehouse, spec, self.layout) for spec in specs}
         if len({table.catalog_name for table in targets.values()}) < len(specs):
             raise ValueError("two flows write the same table")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from millrace.functions.sql_text import quote_name
 from millrace.operators.joins import lookup
 from millrace.storage.scratch import materialize, materialize_measured
 
+Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _MIN_FILES = 4
 
 

@@ -173,5 +173,7 @@ def silver_cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     site = _Site(spark, data_dir)
     flows = site.dry_run()
     spec = flows.specs["silver", FLOOD_FLOW]
-    clustered = cluster_whole_keys(flows.kept_rows("silver", FLOOD_FLOW), spec.cluster_by)
-    return key_layout(Table(site.warehouse, spec.target).replace(clustered), spec.cluster_by)
+    table, rows = FlowTable(site.warehouse, spec, cluster_whole_keys), flows.checked_rows("silver", FLOOD_FLOW)
+    table.declare(rows.schema)
+    table.append_checked(rows, 0, spec.cluster_by, quarantine=False)
+    return key_layout(table.read(), spec.cluster_by)
