@@ -50,7 +50,7 @@ def collect_columns(columns: DataFrame, max_columns: int) -> list[Row]:
     """The rows of a table of column names. In files without a header every first line would add to them."""
     rows = columns.limit(max_columns + 1).collect()
     if len(rows) > max_columns:
-        raise ValueError(f"the files name more than {max_columns} columns; check that they all have a header")
+        raise ValueError(f"the files name more than {max_columns} columns; check their headers or raise max_columns")
     return rows
 
 

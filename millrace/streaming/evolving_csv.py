@@ -41,7 +41,7 @@ class EvolvingCsvTable(BatchTable):
         return definition.schema.names[:-1]
 
     def follow(
-        self, folder: str, separator: str = ",", every: str | None = None, max_new_columns: int = MAX_COLUMNS
+        self, folder: str, separator: str = ",", every: str | None = None, max_columns: int = MAX_COLUMNS
     ) -> StreamingQuery:
         """Load each file that arrives below `folder`, once."""
 
@@ -52,7 +52,7 @@ class EvolvingCsvTable(BatchTable):
             lowered = csv.pieces.withColumn("header", F.expr("transform(header, name -> lower(name))"))
             csv = replace(csv, pieces=materialize(lowered.withColumn("header", F.expr(_USABLE_NAMES)), "csv_pieces"))
             places = csv.headers().select(F.posexplode("header").alias("place", "name")).where("name <> '_c' || place")
-            seen = collect_columns(places.groupBy("name").agg(F.min("place").alias("place")), max_new_columns)
+            seen = collect_columns(places.groupBy("name").agg(F.min("place").alias("place")), max_columns)
             in_order = (row.name for row in sorted(seen, key=lambda row: (row.place, row.name)))
             names = list(dict.fromkeys([*self.column_names(), *in_order]))
             self.widen(_texts([*names, RESCUED]))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from millrace.flows.layers import FlowTable
 from millrace.flows.specs import SilverSpec
@@ -15,18 +14,7 @@ from millrace.sources.transport import Answer, Transport
 from millrace.storage.location import Location
 from millrace.storage.scratch import materialize_counted
 from millrace.streaming.change_feed import ChangeFeed
-from tests.support import change, rows_of
-
-
-def dying_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt fails after it has passed them on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost on purpose")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import change, dying_once, rows_of
 
 
 def test_a_feed_keeps_one_row_per_message(warehouse, tmp_path):
