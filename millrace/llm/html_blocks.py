@@ -75,17 +75,24 @@ class _Page:
         self._open: list[tuple[str, Zone]] = [("body", Zone.UNMARKED)]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
+        self._has_link = self._has_plain_words = False
         self._holder = self._open[0]
 
     def add_text(self, text: str) -> None:
         if self._open[-1][1] != Zone.FURNITURE:
             self._texts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            self._has_link |= self._n_open["a"] > 0
+            self._has_plain_words |= not self._n_open["a"] and any(map(str.isalnum, self._texts[-1]))
 
     def end_block(self) -> None:
+        """Outside marked content, a block of nothing but links is a menu."""
         if self._texts:
-            if text := " ".join("".join(self._texts).split()):
-                self.blocks.append((self._holder[1], self._holder[0], text))
+            tag, zone = self._holder
+            is_menu = zone == Zone.UNMARKED and self._has_link and not self._has_plain_words and tag != "h1"
+            if not is_menu and (text := " ".join("".join(self._texts).split())):
+                self.blocks.append((zone, tag, text))
             self._texts.clear()
+            self._has_link = self._has_plain_words = False
 
     def _close(self, name: str) -> None:
         n_left = max(self._n_open[name] - 1, 0)

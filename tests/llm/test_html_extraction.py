@@ -47,10 +47,11 @@ def test_suffix_array_equals_sorting_the_prefixes(tokens, depth):
         ("<body class=sidebar><div class='has-sidebar'>a <span hidden>b</span>c</div><footer>d", ["a c"]),
         ("<ul><li class=ad>buy<li>one<li>two</ul><p class=notice>mind<p>three", ["one", "two", "three"]),
         ('<form><MAIN><A title="a > b">link</A></MAIN></form></div></p><p unfinished', ["link"]),
-        ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<div><a>Home</a> &raquo; <a>News</a></div><p>see <a>this</a><p>***", ["see this", "***"]),
+        ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup(source, texts):
     assert content_blocks(source.encode())["texts"] == texts
