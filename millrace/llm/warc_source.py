@@ -167,6 +167,11 @@ class WarcWriter(api.DataSourceArrowWriter):
         for draft in chain.from_iterable(message.paths for message in messages):
             file_system.move(draft, draft.removesuffix(".draft") + (".warc.gz" if self.level else ".warc"))
 
+    def abort(self, messages: Sequence[_Drafts | None]) -> None:
+        file_system, _ = open_in_task(self.path)
+        for draft in chain.from_iterable(message.paths for message in messages if message):
+            file_system.delete_file(draft)
+
 
 class WarcDataSource(api.DataSource):
     """Reads the `.warc` and `.warc.gz` files at a path, one row per record, and appends archives to a folder.

@@ -47,12 +47,12 @@ def odd_documents() -> list[tuple]:
         (1, None, None),
         (2, "", "a"),
         (3, " \t\n\v\f\r", "a"),
-        (4, "É İ \U0001f600 x\x00y\x1c ΟΔΟΣ é", None),
+        (4, "É\u00a0İ \U0001f600 x\x00y\x1c ΟΔΟΣ e\u0301", None),
         (5, prose(60_000, 2), "b"),
         repeated,
         repeated,
         (8, prose(80, 1), "\U0001f600"),
-        (8, prose(70, 3), "￿"),
+        (8, prose(70, 3), "\uffff"),
         (None, prose(70, 3), "b"),
         (-3, "one", ""),
     ]

@@ -47,7 +47,8 @@ def test_the_sample_corpus_equals_a_plain_scan(spark, data_dir, corpus):
 
 def test_odd_rows_and_jumbled_fragments_equal_a_plain_scan(spark, tmp_path):
     pick = random.Random(1)
-    parts = ["ToKeN", "secret", "api_key", "toKen", "=", ": ", '"', "AKIA", "01234567", "abcdef", "\U0001f600", "\n"]
+    names = ["ToKeN", "secret", "api_key", "to\N{KELVIN SIGN}en"]
+    parts = [*names, "=", ": ", '"', "AKIA", "01234567", "abcdef", "\U0001f600", "\n"]
     rows = [(100 + number, "".join(pick.choices(parts, k=60))) for number in range(300)]
     dense = (500, prose(50_000, 1) + f" token={'ab' * 9}" * 3000)
     rows += [*odd_documents(), dense, rows[0], rows[0], (100, ACCESS_ID), (None, ACCESS_ID)]
