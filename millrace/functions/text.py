@@ -27,11 +27,6 @@ def folded(text: Column) -> Column:
     return F.regexp_replace(_bare(text), r"[^\p{L}\p{N}]+", "")
 
 
-def words(text: Column) -> Column:
-    """The runs of letters and digits, each `folded`."""
-    return F.regexp_extract_all(F.regexp_replace(_bare(text), r"\p{M}+", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
 def trigrams(text: Column) -> Column:
     """The distinct runs of three characters, with `^` and `$` marking the ends. The empty text has none."""
     return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit("(?=(...))"), 1))

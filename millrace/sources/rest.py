@@ -22,7 +22,7 @@ from millrace.operators.fetch import CALLS_PER_BATCH, clean_url
 from millrace.operators.ordered import with_position
 from millrace.sources.transport import CONTEXT, Request, RetryPolicy, Transport
 from millrace.storage.location import open_in_task
-from millrace.storage.scratch import scratch_folder
+from millrace.storage.scratch import materialize, scratch_folder
 
 FORMAT = "api"
 _COLUMNS = ("url", "content", "partition")
@@ -102,7 +102,7 @@ def read_url_table(
 ) -> DataFrame:
     """Read the `url` column of a table of any size, ordered by the unique column `order_by`, through the source."""
     spark = requests.sparkSession
-    listed = requests.select(order_by, clean_url().alias("url")).where("url IS NOT NULL")
+    listed = materialize(requests.select(order_by, clean_url().alias("url")).where("url IS NOT NULL"), "urls")
     stored_list = scratch_folder(spark, "url_list")
     entries = transport.prepare(with_position(listed, [order_by], "position").drop(order_by))
     entries.write.option("maxRecordsPerFile", _MAX_CALLS_PER_TASK).parquet(stored_list.path)
