@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from millrace.llm.corpus import utf8
 from millrace.llm.packing_patterns import Pattern, packing_patterns
 from millrace.llm.running_totals import RunningTotals
-from millrace.llm.tokenizing import ID_TYPE, task_encoder
+from millrace.llm.tokenizing import ID_TYPE, encoded_texts, task_encoder
+from millrace.llm.windows import binary_values
 from millrace.storage.scratch import materialize
 
-_TEXTS_AT_ONCE = 256
 _SLOT_COLUMNS = ("group", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -32,20 +32,15 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     and those `ids` as little-endian unsigned 32-bit numbers. A null or empty text is one piece holding `end_id`.
     Every row is cut, also a repeated one or one with a null id. Other columns are ignored.
     """
-    encode = task_encoder(documents.sparkSession, tokenizer_path)
-    ending, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+    encoder = task_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pa.Table.from_batches([batch]).to_batches(_TEXTS_AT_ONCE):
-                rows, numbers, pieces = [], [], []
-                for row, ids in enumerate(encode(text) + ending for text in texts["text"].to_pylist()):
-                    for number, start in enumerate(range(0, len(ids), piece_bytes)):
-                        rows.append(row)
-                        numbers.append(number)
-                        pieces.append(ids[start : start + piece_bytes])
-                columns = [texts["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
-                yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+        for rows, ids, ends in encoded_texts(batches, encoder(), end_id):
+            lengths = np.diff(ends, prepend=0)
+            row_of = np.repeat(np.arange(len(rows)), -(-lengths // capacity))
+            numbers = np.arange(len(row_of)) - np.searchsorted(row_of, row_of)
+            pieces = binary_values(ids, np.append((ends - lengths)[row_of] + numbers * capacity, len(ids)))
+            yield pa.record_batch({"doc_id": rows["doc_id"].take(row_of), "piece": np.int32(numbers), "ids": pieces})
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
     return (

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
+from millrace.llm.windows import stretches
+
 ID_TYPE = np.dtype("<u4")
 
 _WORD_BREAK = "\n"
-_CACHED_WORDS = 500_000
 _PROBE = "It's  two\twords,\n or 3. "
+_REMEMBERED_BYTES = 24 * 2**20
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_NEW_WORDS_AT_ONCE = 256
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens, to the same ids as the tokenizer that it is made from.
 
-    A tokenizer that drops white space encodes each word on its own. For such a one the ids of the first half million
-    different words, which include the frequent ones, are remembered, and only the other words reach the tokenizer.
+    A tokenizer that drops white space encodes each word on its own. For such a one Arrow reduces the texts to their
+    different words, and only new ones reach the tokenizer. The first few hundred thousand, which include all frequent
+    words, are remembered.
     """
 
     def __init__(self, definition: str, plain_specials: bool = False):
@@ -31,35 +38,49 @@ class TextEncoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = plain_specials
         self._break_id: int | None = None
-        self._known: dict[bytes, bytes] = {}
-        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        if np.array_equal(self._ids(_PROBE), word_by_word) and tokenizer.token_to_id(_WORD_BREAK) is None:
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.encode().split()])
+        if np.array_equal(self._ids(_PROBE.encode()), word_by_word) and tokenizer.token_to_id(_WORD_BREAK) is None:
             tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
             self._break_id = tokenizer.token_to_id(_WORD_BREAK)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """Encode many words in one call, with a token of its own after each."""
-        ids = self._ids(_WORD_BREAK.encode().join([*words, b""]).decode(errors="replace"))
-        data, breaks = ids.tobytes(), (np.flatnonzero(ids == self._break_id) * ID_TYPE.itemsize).tolist()
-        starts = [0, *(place + ID_TYPE.itemsize for place in breaks)]
-        return {word: data[start:end] for word, start, end in zip(words, starts, breaks)}
+        ids = self._ids(_WORD_BREAK.encode().join([*words.to_numpy(zero_copy_only=False), b""]))
+        is_break = ids == self._break_id
+        bounds = np.concatenate([[0], np.flatnonzero(is_break) - np.arange(len(words))])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids[~is_break])
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts end to end, and where those of each text end."""
         if self._break_id is None:
-            return self._ids(text.decode(errors="replace")).tobytes()
-        words = text.split()
-        parts = list(map(self._known.get, words))
-        missing = [place for place, part in enumerate(parts) if part is None]
-        found = self._encode_words(list({words[place] for place in missing}))
-        for place in missing:
-            parts[place] = found[words[place]]
-        if len(self._known) + len(found) <= _CACHED_WORDS:
-            self._known.update(found)
-        return b"".join(parts)
+            encoded = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        # A dictionary lists values as they first appear, so the remembered words keep their numbers.
+        numbered = pa.concat_arrays([self._words, words.flatten().view(pa.binary())]).dictionary_encode()
+        vocabulary, n_known = numbered.dictionary, len(self._words)
+        starts = range(n_known, len(vocabulary), _NEW_WORDS_AT_ONCE)
+        new_ids = (self._encode_words(vocabulary.slice(start, _NEW_WORDS_AT_ONCE)) for start in starts)
+        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        if vocabulary.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = vocabulary, word_ids
+        ids = word_ids.take(numbered.indices[n_known:])
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
+
+
+def encoded_texts(
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with a binary `text`, some megabytes at a time, with their ids, each text's closed by `end_id`, and ends."""
+    for batch in batches:
+        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
+            ids, ends = encoder.encode(batch["text"][start:stop])
+            yield batch[start:stop], np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,8 +88,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def task_encoder(spark: SparkSession, path: str, plain_specials: bool = False) -> Callable[[bytes], bytes]:
-    """`TextEncoder.encode` for the `tokenizers` file at `path`, to be called in tasks.
+def task_encoder(spark: SparkSession, path: str, plain_specials: bool = False) -> Callable[[], TextEncoder]:
+    """A function that gives a task the `TextEncoder` for the `tokenizers` file at `path`.
 
     Only the file, of a few megabytes, is broadcast. A worker keeps its encoder beside it, and so from task to task.
     With `plain_specials` the name of a special token is ordinary text.
@@ -76,9 +97,9 @@ def task_encoder(spark: SparkSession, path: str, plain_specials: bool = False) -
     with open(path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast({"definition": file.read()})
 
-    def encode(text: bytes) -> bytes:
+    def encoder() -> TextEncoder:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"], plain_specials)
-        return shared.value["encoder"].encode(text)
+        return shared.value["encoder"]
 
-    return encode
+    return encoder

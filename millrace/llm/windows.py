@@ -1,10 +1,12 @@
-"""NumPy helpers for tasks that look at every window of consecutive tokens in a group of texts."""
+"""Array helpers for tasks that work on many texts at once: runs, stretches and windows of tokens."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # Any odd number has an inverse modulo 2**64. This one is 2**64 divided by the golden ratio.
@@ -20,6 +22,18 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])
 
 
+def stretches(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of consecutive groups of items whose `sizes` add up to about `total`."""
+    starts = np.flatnonzero(starts_of_runs((np.cumsum(sizes) - sizes) // total))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
+def binary_values(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parts of `data` between `bounds` as binary values, without a copy."""
+    offsets = (bounds * data.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
     """Which of `length` tokens lie in a window of `width` that begins at one of `starts`."""
     opened = np.cumsum(np.bincount(starts, minlength=length))

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
@@ -71,13 +72,14 @@ def test_the_number_of_patterns_does_not_grow_with_the_corpus():
 def test_remembering_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer.to_str())
-    tricky = strategies.sampled_from([" ", "\n", "\v", " ", "́", "'s", "Σ", '""', "<|endoftext|>", "word"])
+    tricky = strategies.sampled_from([" ", "\n", "\v", "\u00a0", "\u0301", "'s", "Σ", '""', "<|endoftext|>", "word"])
 
     @settings(database=None, deadline=None, max_examples=300)
-    @given(strategies.lists(tricky | strategies.text(max_size=4)).map("".join))
-    def check(text):
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    @given(strategies.lists(strategies.lists(tricky | strategies.text(max_size=4)).map("".join), min_size=2))
+    def check(texts):
+        ids, ends = encoder.encode(pa.array(texts).cast(pa.binary())[1:])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts[1:]]
+        assert [part.tolist() for part in np.split(ids, ends)] == [*expected, []]
 
     check()
 
