@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from millrace.operators.sizing import use_idle_cores
+from millrace.session import parallelism
 
 # A word is a run of anything but ASCII white space, which is also what `bytes.split` finds.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +25,13 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_idle_cores(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
 
 
+def tasks_for(spark: SparkSession, n_bytes: int, group_bytes: int) -> int:
+    """Enough tasks to fill the cluster, each with the session's advised share of `n_bytes` or at least one group."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    advised_bytes = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(advised)
+    return max(parallelism(spark), n_bytes // max(advised_bytes, group_bytes))
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

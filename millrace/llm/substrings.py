@@ -20,12 +20,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from millrace.llm.corpus import utf8, with_text
+from millrace.llm.corpus import tasks_for, utf8, with_text
 from millrace.llm.windows import ODD_MULTIPLIER, TokenStream, covered, starts_of_runs
 from millrace.session import parallelism
 
@@ -37,7 +38,7 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 _PARTS = "shard int, block int, keys binary"
 _ANSWERS = "shard int, block int, repeated binary"
-_CANDIDATES = "high long, low long, doc_id long, block int, start int"
+_CANDIDATES = "high long, low long, doc_id long, block int, start int, more_starts array<int>"
 
 
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -137,9 +138,10 @@ def _digests(text: bytes, starts: np.ndarray, width: int) -> bytes:
 
 
 def _candidates(documents: pa.Table, answers: pa.Table, width: int, n_shards: int) -> pa.Table:
-    """The windows estimated repeated, by the `high` and `low` half of their digest.
+    """One row for each different window estimated repeated, by the `high` and `low` half of its digest.
 
-    One that an earlier document of this block has too has lost already. It gets no id, and its place for a digest.
+    It names the block's first document with that window, and its `start` and `more_starts` there. The windows of the
+    block's later documents have lost already. They share one last row, which has no id.
     """
     documents, texts = _in_order(documents)
     sketch = _BlockSketch(texts, width, n_shards)
@@ -158,14 +160,18 @@ def _candidates(documents: pa.Table, answers: pa.Table, width: int, n_shards: in
     ids = documents["doc_id"].to_numpy()[sketch.stream.text_of[starts]]
     is_first = starts_of_runs(high) | starts_of_runs(low)
     has_lost = ids > ids[is_first][np.cumsum(is_first) - 1]
-    block = documents["block"][0]
+    more_starts = np.concatenate([starts[~is_first & ~has_lost], starts[has_lost]]).astype(np.int32)
+    n_more = np.cumsum(~is_first & ~has_lost)[is_first]
+    offsets = np.concatenate([n_more, [len(more_starts) - has_lost.sum(), len(more_starts)]]).astype(np.int32)
+    block, is_last = documents["block"][0], np.arange(len(n_more) + 1) == len(n_more)
     return pa.table(
         {
-            "high": np.where(has_lost, block.as_py(), high),
-            "low": np.where(has_lost, starts, low),
-            "doc_id": pa.array(ids, mask=has_lost),
-            "block": pa.repeat(block, len(starts)),
-            "start": starts.astype(np.int32),
+            "high": np.append(high[is_first], block.as_py()),
+            "low": pa.array(np.append(low[is_first], 0), mask=is_last),
+            "doc_id": pa.array(np.append(ids[is_first], 0), mask=is_last),
+            "block": pa.repeat(block, len(is_last)),
+            "start": pa.array(np.append(starts[is_first], 0), pa.int32(), mask=is_last),
+            "more_starts": pa.ListArray.from_arrays(offsets, more_starts, mask=pa.array(np.diff(offsets) == 0)),
         }
     )
 
@@ -181,7 +187,8 @@ def _cut(text: bytes, is_removed: np.ndarray) -> bytes:
 def _without_windows(documents: pa.Table, lost: pa.Table, width: int) -> pa.Table:
     documents, texts = _in_order(documents)
     n_words = [len(text.split()) for text in texts]
-    removed = np.split(covered(lost["start"].to_numpy(), width, sum(n_words)), np.cumsum(n_words)[:-1])
+    starts = np.concatenate([lost["start"].drop_null(), pc.list_flatten(lost["more_starts"])])
+    removed = np.split(covered(starts, width, sum(n_words)), np.cumsum(n_words)[:-1])
     kept = [_cut(text, words) if words.any() else text for text, words in zip(texts, removed)]
     n_removed = [int(words.sum()) for words in removed]
     columns = {"kept": pa.array(kept, pa.binary()), "n_words": n_words, "n_removed": n_removed}
@@ -194,16 +201,20 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
     The result has each row with its remaining text as the struct `document`, its `n_words` before, and `n_removed`.
     Windows are judged on the input, and are equal if the 128-bit digests of their words are. The first document with a
     passage keeps it, even many times, and a text that loses nothing is unchanged. `block_bytes` is about the text that
-    a task holds at once and changes no result. However common a passage is, a block enters one document's copies of it
-    into the grouping.
+    a task holds at once and changes no result. However common a window is, a block enters it into the grouping once.
 
     A null text has no words and stays null. Rows with equal ids take nothing from each other, and a null id comes
     after all others. An empty table gives no rows.
     """
     (n_bytes,) = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    n_tasks = parallelism(documents.sparkSession)
+    n_tasks = tasks_for(documents.sparkSession, n_bytes, block_bytes)
     n_blocks = max(n_tasks, -(-n_bytes // block_bytes))
-    layout = {"width": window_words, "n_shards": max(n_tasks, n_blocks // _BLOCKS_PER_SHARD)}
+    n_shards = max(parallelism(documents.sparkSession), n_blocks // _BLOCKS_PER_SHARD)
+    layout = {"width": window_words, "n_shards": n_shards}
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        """Blocks are dealt to tasks by number, as hashing would give some tasks several times their share."""
+        return rows.repartitionById(n_tasks, "block").groupBy("block")
 
     rows = documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int").alias("block"),
@@ -212,16 +223,16 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
         # The text travels beside the other columns, where an empty string marks that it is not null.
         F.struct("*").withField("text", F.left("text", F.lit(0))).alias("document"),
     )
-    blocks = rows.repartition(n_tasks, "block").groupBy("block")
+    blocks = by_block(rows)
     parts = blocks.applyInArrow(lambda block: _sketch_parts(block, **layout), _PARTS)
-    answers = parts.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(_answers, _ANSWERS)
-    candidates = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = parts.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    candidates = blocks.cogroup(by_block(answers)).applyInArrow(
         lambda block, flags: _candidates(block, flags, **layout), _CANDIDATES
     )
     first_id = F.min("doc_id").over(Window.partitionBy("high", "low"))
     lost = candidates.withColumn("first_id", first_id).where("doc_id IS NULL OR doc_id > first_id")
     schema = StructType([rows.schema["document"], *StructType.fromDDL("kept binary, n_words long, n_removed long")])
-    cut = blocks.cogroup(lost.select("block", "start").groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(by_block(lost.select("block", "start", "more_starts"))).applyInArrow(
         lambda block, starts: _without_windows(block, starts, window_words), schema
     )
     text = F.when(F.isnotnull("document.text"), F.col("kept").cast("string"))
