@@ -1,13 +1,10 @@
 """Removing passages that an earlier document already has, with a count-min sketch as a prefilter.
 
 Most windows of a corpus occur once, and grouping them all would move several times the corpus. A count-min sketch
-(Cormode and Muthukrishnan, 2005) never counts too low, so a window that it has seen once can be ignored.
+never counts too low, so a window that it has seen once can be ignored. Documents are dealt into blocks by hash:
 
-A sketch that is useful grows with the corpus, so it is never in one place. Documents are dealt into blocks, and the
-hash range into shards:
-
-1. Each block sketches its windows, in sparse form, and sends each shard its part: four bytes a window.
-2. Each shard merges the parts into its counters, and answers each block with one bit a window.
+1. Each block sketches its windows.
+2. The sketches are merged, and each block learns which of its windows are estimated repeated.
 3. Each block digests the words of the windows estimated repeated, and Spark groups those digests.
 4. Each block cuts out the windows that lost to an earlier document.
 
@@ -27,41 +24,15 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from millrace.llm.corpus import tasks_for, utf8, with_text
-from millrace.llm.windows import ODD_MULTIPLIER, TokenStream, covered, starts_of_runs
+from millrace.llm.count_min import PARTS, ShardedSketch
+from millrace.llm.windows import TokenStream, covered, starts_of_runs
 from millrace.session import parallelism
 
-_DEPTH = 3
-_COUNTERS_PER_WINDOW = 6
 _BLOCKS_PER_SHARD = 4
-_REPEATED = 2
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-
-_PARTS = "shard int, block int, keys binary"
-_ANSWERS = "shard int, block int, repeated binary"
 _CANDIDATES = "high long, low long, doc_id long, block int, start int, more_starts array<int>"
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of `data` between `bounds` as binary values, without a copy."""
-    offsets = (bounds * data.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _joined(values: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of `_binary`."""
-    array = values.cast(pa.large_binary()).combine_chunks()
-    _, offsets, data = array.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[array.offset :][: len(array) + 1]
-    return np.frombuffer(data[bounds[0] : bounds[-1]], dtype), (bounds - bounds[0]) // np.dtype(dtype).itemsize
-
-
-def _bit_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the flag of each key lies if every part's flags begin a byte, and the parts' bounds in bytes."""
-    sizes = np.diff(bounds)
-    byte_bounds = np.concatenate([[0], np.cumsum((sizes + 7) // 8)])
-    return np.arange(bounds[-1]) + np.repeat(8 * byte_bounds[:-1] - bounds[:-1], sizes), byte_bounds
-
-
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(_IS_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
     return edges[0::2], edges[1::2]
@@ -73,61 +44,13 @@ def _in_order(documents: pa.Table) -> tuple[pa.Table, list[bytes]]:
     return documents, documents["text"].to_pylist()
 
 
-class _BlockSketch:
-    """A block's count-min sketch in sparse form: its sorted window keys, each listed once or, if repeated, twice.
+class _Windows:
+    """The windows of a block's texts, by their `starts` in its `stream` of words, and their `sketch`."""
 
-    A key is a shard number above 32 bits that pick the window's counters in that shard.
-    """
-
-    def __init__(self, texts: list[bytes], width: int, n_shards: int):
+    def __init__(self, texts: list[bytes], width: int, layout: ShardedSketch):
         self.stream = TokenStream(text.split() for text in texts)
         self.starts = self.stream.window_starts(width)
-        self.keys = self.stream.window_hashes(self.starts, width) % np.uint64(n_shards << 32)
-        self.order = np.argsort(self.keys)
-        keys = self.keys[self.order]
-        self.is_listed = np.ones(len(keys), bool)
-        self.is_listed[_REPEATED:] = keys[_REPEATED:] != keys[:-_REPEATED]
-        self.listed = keys[self.is_listed]
-        shards = (self.listed >> np.uint64(32)).astype(np.int32)
-        self.bounds = np.append(np.flatnonzero(starts_of_runs(shards)), len(shards))
-        self.shards = shards[self.bounds[:-1]]
-
-    def flagged_starts(self, bits: np.ndarray) -> np.ndarray:
-        """The starts of the windows whose keys the shards have flagged."""
-        flags = np.unpackbits(bits).view(bool)[_bit_places(self.bounds)[0]]
-        return self.starts[np.sort(self.order[flags[np.cumsum(self.is_listed) - 1]])]
-
-
-def _sketch_parts(documents: pa.Table, width: int, n_shards: int) -> pa.Table:
-    sketch = _BlockSketch(documents["text"].to_pylist(), width, n_shards)
-    block = pa.repeat(documents["block"][0], len(sketch.shards))
-    keys = _binary(sketch.listed.astype(np.uint32), sketch.bounds)
-    return pa.table({"shard": sketch.shards, "block": block, "keys": keys})
-
-
-def estimate_counts(keys: np.ndarray) -> np.ndarray:
-    """Add `keys` to a count-min sketch and read each one's estimate back. Counters stop at two, which is enough."""
-    n_counters = np.uint64(_COUNTERS_PER_WINDOW * len(keys))
-    estimates = np.full(len(keys), _REPEATED, np.uint8)
-    for row in range(_DEPTH):
-        cells = keys * np.uint64(pow(ODD_MULTIPLIER, row + 1, 2**64))
-        cells >>= np.uint64(32)
-        cells *= n_counters
-        cells = (cells >> np.uint64(32)).astype(np.uint32)
-        counters, hit = np.zeros(n_counters, np.uint8), np.sort(cells)
-        counters[hit] = 1
-        counters[hit[~starts_of_runs(hit)]] = _REPEATED
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
-
-def _answers(parts: pa.Table) -> pa.Table:
-    keys, bounds = _joined(parts["keys"], np.uint32)
-    is_repeated = estimate_counts(keys) >= _REPEATED
-    places, byte_bounds = _bit_places(bounds)
-    flags = np.zeros(8 * byte_bounds[-1], bool)
-    flags[places] = is_repeated
-    return parts.select(["shard", "block"]).append_column("repeated", _binary(np.packbits(flags), byte_bounds))
+        self.sketch = layout.of_sender(self.stream.window_hashes(self.starts, width))
 
 
 def _digests(text: bytes, starts: np.ndarray, width: int) -> bytes:
@@ -137,18 +60,15 @@ def _digests(text: bytes, starts: np.ndarray, width: int) -> bytes:
     return b"".join([xxh3_128_digest(joined[first:end]) for first, end in spans])
 
 
-def _candidates(documents: pa.Table, answers: pa.Table, width: int, n_shards: int) -> pa.Table:
+def _candidates(documents: pa.Table, answers: pa.Table, width: int, layout: ShardedSketch) -> pa.Table:
     """One row for each different window estimated repeated, by the `high` and `low` half of its digest.
 
     It names the block's first document with that window, and its `start` and `more_starts` there. The windows of the
     block's later documents have lost already. They share one last row, which has no id.
     """
     documents, texts = _in_order(documents)
-    sketch = _BlockSketch(texts, width, n_shards)
-    starts = sketch.starts
-    if len(answers):
-        starts = sketch.flagged_starts(_joined(answers.sort_by("shard")["repeated"], np.uint8)[0])
-    bounds = sketch.stream.bounds
+    windows = _Windows(texts, width, layout)
+    starts, bounds = windows.starts[windows.sketch.repeated(answers)], windows.stream.bounds
     digests = b"".join(
         _digests(texts[row], starts[first:end] - bounds[row], width)
         for row, (first, end) in enumerate(pairwise(np.searchsorted(starts, bounds)))
@@ -157,7 +77,7 @@ def _candidates(documents: pa.Table, answers: pa.Table, width: int, n_shards: in
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     order = np.lexsort((low, high))
     high, low, starts = high[order], low[order], starts[order]
-    ids = documents["doc_id"].to_numpy()[sketch.stream.text_of[starts]]
+    ids = documents["doc_id"].to_numpy()[windows.stream.text_of[starts]]
     is_first = starts_of_runs(high) | starts_of_runs(low)
     has_lost = ids > ids[is_first][np.cumsum(is_first) - 1]
     more_starts = np.concatenate([starts[~is_first & ~has_lost], starts[has_lost]]).astype(np.int32)
@@ -195,13 +115,16 @@ def _without_windows(documents: pa.Table, lost: pa.Table, width: int) -> pa.Tabl
     return pa.table({"document": documents["document"], **columns})
 
 
-def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window_words: int = 50, block_bytes: int = 4 * 2**20, fan_out: int = 4096
+) -> DataFrame:
     """Cut from each `text` every word in a window of `window_words` that a document with a smaller `doc_id` has too.
 
     The result has each row with its remaining text as the struct `document`, its `n_words` before, and `n_removed`.
     Windows are judged on the input, and are equal if the 128-bit digests of their words are. The first document with a
-    passage keeps it, even many times, and a text that loses nothing is unchanged. `block_bytes` is about the text that
-    a task holds at once and changes no result. However common a window is, a block enters it into the grouping once.
+    passage keeps it, even many times, and a text that loses nothing is unchanged. However common a window is, a block
+    enters it into the grouping once. `block_bytes`, about the text that a task holds at once, and the sketch's
+    `fan_out` change no result.
 
     A null text has no words and stays null. Rows with equal ids take nothing from each other, and a null id comes
     after all others. An empty table gives no rows.
@@ -210,7 +133,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
     n_tasks = tasks_for(documents.sparkSession, n_bytes, block_bytes)
     n_blocks = max(n_tasks, -(-n_bytes // block_bytes))
     n_shards = max(parallelism(documents.sparkSession), n_blocks // _BLOCKS_PER_SHARD)
-    layout = {"width": window_words, "n_shards": n_shards}
+    layout = ShardedSketch(n_shards, n_tasks, fan_out)
+
+    def sketch(block: pa.Table) -> pa.Table:
+        return _Windows(block["text"].to_pylist(), window_words, layout).sketch.parts(block["block"][0])
 
     def by_block(rows: DataFrame) -> GroupedData:
         """Blocks are dealt to tasks by number, as hashing would give some tasks several times their share."""
@@ -224,10 +150,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
         F.struct("*").withField("text", F.left("text", F.lit(0))).alias("document"),
     )
     blocks = by_block(rows)
-    parts = blocks.applyInArrow(lambda block: _sketch_parts(block, **layout), _PARTS)
-    answers = parts.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    parts = blocks.applyInArrow(sketch, PARTS)
+    answers = layout.answers(parts).withColumnRenamed("sender", "block")
     candidates = blocks.cogroup(by_block(answers)).applyInArrow(
-        lambda block, flags: _candidates(block, flags, **layout), _CANDIDATES
+        lambda block, flags: _candidates(block, flags, window_words, layout), _CANDIDATES
     )
     first_id = F.min("doc_id").over(Window.partitionBy("high", "low"))
     lost = candidates.withColumn("first_id", first_id).where("doc_id IS NULL OR doc_id > first_id")

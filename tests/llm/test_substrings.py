@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import jobs
-from millrace.llm.substrings import estimate_counts, remove_repeated_passages
+from millrace.llm.count_min import PARTS, ShardedSketch, estimate_counts
+from millrace.llm.substrings import remove_repeated_passages
 from tests.llm.support import by_value, documents, odd_documents, reference_rows, split_words, with_clashing_columns
 from tests.support import rows_of
 
@@ -40,12 +42,12 @@ def test_the_sample_corpus_equals_grouping_all_windows_and_shuffles_its_texts_on
     assert final_plan.count("FileScan") == 1
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(1, 2**20), (7, 2**20), (7, 100)])
-def test_texts_full_of_overlaps_at_any_block_size(spark, width, block_bytes):
+@pytest.mark.parametrize(("width", "block_bytes", "fan_out"), [(1, 2**20, 99), (7, 2**20, 99), (7, 100, 3)])
+def test_texts_full_of_overlaps_at_any_block_size_and_through_relays(spark, width, block_bytes, fan_out):
     pick = random.Random(width)
     rows = [(pick.randrange(200), " ".join(pick.choices("abc", k=pick.randrange(40)))) for _ in range(150)]
     rows += [(1000 + copy, "the same eight words in every single copy") for copy in range(75)]
-    assert removal(spark, rows, width, block_bytes=block_bytes) == plain_removal(rows, width)
+    assert removal(spark, rows, width, block_bytes=block_bytes, fan_out=fan_out) == plain_removal(rows, width)
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), [(1, None)], []], ids=["odd", "null", "empty"])
@@ -67,3 +69,23 @@ def test_the_sketch_misses_no_repeat_and_passes_few_single_windows():
     estimates = estimate_counts(np.concatenate([keys, keys[:1000]]))
     assert (estimates[:1000] == 2).all() and (estimates[-1000:] == 2).all() and estimates.min() == 1
     assert np.mean(estimates[1000:-1000] == 2) < 0.01
+
+
+def test_relays_give_the_answers_of_the_shards_with_few_parts_per_sender(spark):
+    def flagged(fan_out: int) -> list[tuple]:
+        layout = ShardedSketch(n_shards=20, n_tasks=8, fan_out=fan_out)
+
+        def sketch(rows: pa.Table):
+            return layout.of_sender(rows["key"].to_numpy().view(np.uint64))
+
+        keys = spark.range(30_000).selectExpr("id", "int(id % 11) AS sender", "xxhash64(id % 29000) AS key")
+        senders = keys.groupBy("sender")
+        parts = senders.applyInArrow(lambda rows: sketch(rows).parts(rows["sender"][0]), PARTS)
+        assert parts.count() <= 11 * fan_out
+        answered = senders.cogroup(layout.answers(parts).groupBy("sender"))
+        found = answered.applyInArrow(lambda rows, answers: rows.filter(sketch(rows).repeated(answers)), keys.schema)
+        return rows_of(found, "id")
+
+    direct = flagged(fan_out=20)
+    assert flagged(fan_out=3) == direct and len(direct) < 2300
+    assert {(number,) for number in (*range(1000), *range(29_000, 30_000))} <= set(direct)
