@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.llm.corpus import or_empty, per_text
+from millrace.llm.corpus import or_empty, per_text, tasks_for
 from millrace.llm.html_blocks import content_blocks
 from millrace.llm.windows import TokenStream, covered, starts_of_runs
 from millrace.operators.joins import lookup
-from millrace.session import parallelism
-from millrace.storage.scratch import materialize
+from millrace.storage.scratch import materialize, materialize_measured
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _CONTENT = "marked boolean, tags array<string>, texts array<string>"
@@ -162,7 +161,7 @@ def _find(values: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The `content` of each page, with its `host` and `shard`. Only a host of several shards has `n_host_pages`."""
+    """The `content` of each page, dealt by `host` and `shard`. Only a host of several shards has `n_host_pages`."""
     host = F.nullif(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1), F.lit(""))
     own_host = F.concat(F.lit("/"), F.xxhash64("page_id", "url", "html").cast("string"))
     hosted = pages.select("page_id", "url", "html").withColumns(
@@ -170,19 +169,21 @@ def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
     )
     n_pages, n_bytes = F.count_distinct("identity"), F.zeroifnull(F.sum(F.octet_length("html")))
     n_shards = F.least(F.ceil(n_bytes / shard_bytes), F.floor(n_pages / _FEWEST_SHARD_PAGES))
-    sizes = hosted.groupBy("host").agg(n_pages.alias("n_host_pages"), n_shards.cast("int").alias("n_shards"))
-    large_hosts = materialize(sizes.where("n_shards > 1"), "large_hosts")
+    sizes = hosted.groupBy("host").agg(
+        n_pages.alias("n_host_pages"), n_shards.cast("int").alias("n_shards"), n_bytes.alias("n_bytes")
+    )
+    sizes, total = materialize_measured(sizes, "hosts", n_bytes=F.zeroifnull(F.sum("n_bytes")))
+    large_hosts = materialize(sizes.where("n_shards > 1").drop("n_bytes"), "large_hosts")
     parsed = hosted.withColumn("content", per_text(content_blocks, StructType.fromDDL(_CONTENT), "html")).drop("html")
     return (
         lookup(parsed, large_hosts, ["host"], spread_by=["page_id"])
         .fillna({"n_shards": 1})
         .withColumn("shard", F.pmod("identity", "n_shards").cast("int"))
+        .repartition(tasks_for(pages.sparkSession, total["n_bytes"], shard_bytes), "host", "shard")
     )
 
 
-def extract_main_text(
-    pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2 * 2**20
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2**19) -> DataFrame:
     """The `page_id`, `url` and main `text` of each row, from its whole `html`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
@@ -193,7 +194,7 @@ def extract_main_text(
     no other. Repeated rows are returned as often as they come and count as one page. Other columns are ignored.
     """
     rows = _sharded(pages, shard_bytes)
-    shards = rows.repartition(parallelism(pages.sparkSession), "host", "shard").groupBy("host", "shard")
+    shards = rows.groupBy("host", "shard")
 
     def in_each_shard(substrings: DataFrame, step, schema: StructType) -> DataFrame:
         def apply(shard: pa.Table, sent: pa.Table) -> pa.Table:
