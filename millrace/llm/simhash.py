@@ -18,9 +18,10 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from millrace.llm.corpus import per_text
-from millrace.llm.windows import starts_of_runs
+from millrace.llm.windows import stretches
 from millrace.operators.graphs import connected_components
 from millrace.operators.joins import lookup
+from millrace.operators.sizing import spread
 from millrace.storage.scratch import materialize
 
 _BITS = 64
@@ -63,7 +64,7 @@ def _buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     A bucket of more than `tile_size` is split into parts of about that size, and each pair of parts is a list.
     """
     masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in covering_masks(radius)))
-    entries = fingerprints.select("fingerprint", F.posexplode(masked).alias("mask", "bucket"))
+    entries = spread(fingerprints, "fingerprint").select("fingerprint", F.posexplode(masked).alias("mask", "bucket"))
     sizes = entries.groupBy("mask", "bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_parts"))
     crowded = materialize(sizes.where("n_parts > 1"), "crowded_buckets")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("n_parts"))
@@ -72,6 +73,7 @@ def _buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     return (
         lookup(entries, crowded, ["mask", "bucket"], spread_by=["fingerprint"])
         .withColumn("tile", F.explode_outer(tiles))
+        .repartition("mask", "bucket", "tile")
         .groupBy("mask", "bucket", "tile")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
@@ -105,9 +107,8 @@ def _spanning_links(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
 def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buckets = batch["members"]
-        firsts = np.flatnonzero(starts_of_runs(buckets.offsets.to_numpy()[:-1] // _COMPARED_AT_ONCE)).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(buckets)]):
-            yield _spanning_links(buckets[first:end], radius)
+        for start, stop in stretches(buckets.value_lengths().to_numpy(), _COMPARED_AT_ONCE):
+            yield _spanning_links(buckets[start:stop], radius)
 
 
 def fingerprint_groups(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = 2048) -> DataFrame:
