@@ -7,9 +7,11 @@ complementary part stands close by in the same scope: a paragraph, or a section
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntFlag
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +36,8 @@ class Detector:
     """Finds one `kind` of span: group 1 of the leftmost matches of `pattern` that do not overlap.
 
     The group must end the match. A value under `min_length` is dropped, and one under `min_part_length` is reported
-    but is no `part` that confirms others. A detector that `needs` any of some parts is weak.
+    but is no `part` that confirms others. A detector that `needs` any of some parts is weak. Every match contains one
+    of the `cues`, which are far cheaper to look for than the pattern.
     """
 
     kind: str
@@ -43,9 +46,16 @@ class Detector:
     needs: Part = Part.NONE
     min_length: int = 1
     min_part_length: int = 1
+    cues: tuple[str, ...] = ("",)
+
+    def lengths(self, text: Column) -> Column:
+        """The length of each match's value."""
+        has_cue = reduce(operator.or_, (text.contains(cue) for cue in self.cues))
+        return F.when(has_cue, _lengths(text, self.pattern, 1)).otherwise(F.array())
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_ASSIGNING = (":", "=")
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 
 STRONG = (
@@ -54,8 +64,9 @@ STRONG = (
         rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         Part.SECRET,
         min_length=12,
+        cues=_ASSIGNING,
     ),
-    Detector("access", r"(AKIA[A-Z0-9]{14,})", Part.IDENTIFIER),
+    Detector("access", r"(AKIA[A-Z0-9]{14,})", Part.IDENTIFIER, cues=("AKIA",)),
     # Shorter runs are mostly card and order numbers.
     Detector("hex", r"([0-9a-f]{16,})", Part.SECRET, min_part_length=32),
 )
@@ -66,14 +77,22 @@ WEAK = (
         r"([\w.@-]{2,})",
         Part.IDENTIFIER,
         needs=Part.SECRET,
+        cues=_ASSIGNING,
     ),
     Detector(
         "password",
         rf"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)_?key){_ASSIGNED}([^\s"',;&<\[]{{4,}})""",
         Part.SECRET,
         needs=Part.IDENTIFIER | Part.ENDPOINT,
+        cues=_ASSIGNING,
+    ),
+    Detector(
+        "url_password",
+        r"://[\w.-]*+:([^\s/@\[]++)(?=@)",
+        Part.SECRET,
+        needs=Part.IDENTIFIER | Part.ENDPOINT,
+        cues=("://",),
     ),
-    Detector("url_password", r"://[\w.-]*+:([^\s/@\[]++)(?=@)", Part.SECRET, needs=Part.IDENTIFIER | Part.ENDPOINT),
     Detector(
         "key",
         r"(?<![\w+/.-])(?=[\w+/-]{32})(?=[^\sA-Z]{0,31}[A-Z])(?=[^\sa-z]{0,31}[a-z])(\w[\w+/-]++={0,2}+)(?![.:]\w)",
@@ -85,6 +104,7 @@ WEAK = (
         rf"(?:://(?:[^\s/@]*+@)?+|(?i:host|server|endpoint){_ASSIGNED}(?![\w+]++://))({_HOST})",
         Part.ENDPOINT,
         needs=Part.SECRET,
+        cues=_ASSIGNING,
     ),
 )
 DETECTORS = STRONG + WEAK
@@ -110,7 +130,7 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
     """
     text = F.col("text")
     found = documents.select(_text_key(), or_empty("text").alias("text")).withColumn(
-        "lengths", once(F.array(*(_lengths(text, detector.pattern, 1) for detector in detectors)))
+        "lengths", once(F.array(*(detector.lengths(text) for detector in detectors)))
     )
 
     def matches(detector: Detector, lengths: Column) -> Column:
@@ -118,7 +138,7 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
         return F.when(F.size(lengths) > 0, F.arrays_zip(steps.alias("step"), lengths.alias("length")))
 
     of_detectors = [matches(detector, F.col("lengths")[number]) for number, detector in enumerate(detectors)]
-    scope_ends = matches(_SCOPE_END, _lengths(text, _SCOPE_END.pattern, 1))
+    scope_ends = matches(_SCOPE_END, _SCOPE_END.lengths(text))
     ends_scope = F.col("detector") == len(detectors)
     return (
         found.where(F.size(F.flatten("lengths")) > 0)
