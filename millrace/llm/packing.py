@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     length = F.col("length")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"a length is not 1 to {capacity}"))
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     ranks = RunningTotals(stored, checked.cast("long"), F.lit(1), ["doc_id", "piece"])
     patterns = packing_patterns(dict(ranks.totals().collect()), capacity)
     slots = pieces.sparkSession.createDataFrame(_slots(patterns))

@@ -93,7 +93,7 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_rows_are_all_placed(spark, rows):
-    layout = jobs.sequence_layout(with_clashing_columns(documents(spark, rows)))
+    layout = pack(jobs.training_pieces(with_clashing_columns(documents(spark, rows))), 4096)
     assert rows_of(layout, *PIECE_COLUMNS) == plain_pieces(rows)
     assert max(filled_lengths(layout), default=0) <= 4096
 

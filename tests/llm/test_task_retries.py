@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import jobs
+from millrace.llm.packing import pack
 from millrace.llm.secret_scan import redact_secrets
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.substrings import remove_repeated_passages
@@ -18,7 +19,7 @@ OPERATORS = {
     "passages": remove_repeated_passages,
     "secrets": redact_secrets,
     "mixing": lambda rows: jobs.training_draws(rows, F.length("text")),
-    "packing": jobs.sequence_layout,
+    "packing": lambda rows: pack(jobs.training_pieces(rows), 4096),
 }
 
 
