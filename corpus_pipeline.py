@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.llm import jobs
 from millrace.llm.corpus import read_documents, words
 from millrace.llm.mixing import drawn_documents
+from millrace.llm.packing import pack
 from millrace.llm.quality import drop_low_quality
 from millrace.llm.secret_scan import redact_secrets
 from millrace.llm.simhash import drop_near_duplicates
@@ -34,9 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drawn_documents(jobs.training_draws(docs, F.size(words("text"))))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every drawn document its place in a training sequence."""
-    return jobs.sequence_layout(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize every drawn document, and give each piece, with its ids, its place in a training sequence."""
+    return pack(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -44,7 +45,7 @@ STAGES = [
     ("simhash_near_dedup", deduplicate),
     ("secret_scan", redact),
     ("source_mixing", mix),
-    ("best_fit_packing", pack),
+    ("best_fit_packing", pack_sequences),
 ]
 
 
