@@ -18,8 +18,8 @@ from millrace.matching.hosted import HostedModels
 from millrace.matching.resolution import CANDIDATES_PER_RECORD, resolve
 from millrace.operators.cell_index import approximate_nearest
 from millrace.operators.downloads import land_files
+from millrace.operators.exact_search import nearest
 from millrace.operators.fetch import enrich
-from millrace.operators.similarity import nearest
 from millrace.plans import jobs
 from millrace.session import build_session
 from millrace.sources.transport import HttpTransport, RetryPolicy

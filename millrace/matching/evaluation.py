@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.matching.resolution import Search, shortlist
-from millrace.operators.similarity import nearest
+from millrace.operators.exact_search import nearest
 from millrace.storage.scratch import materialize
 
 PAIR = ["record_id", "entity_id"]

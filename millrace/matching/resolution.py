@@ -17,8 +17,9 @@ from millrace.functions.vectors import is_usable
 from millrace.matching.documents import check_ids, read_csv_documents
 from millrace.matching.embedders import Embedder, hash_tokens
 from millrace.matching.verifiers import Verifier, attribute_agreement, best_verdicts, check_replies
+from millrace.operators.exact_search import StoredTargets, nearest
 from millrace.operators.joins import lookup
-from millrace.operators.similarity import StoredTargets, keep_best, nearest
+from millrace.operators.similarity import keep_best
 from millrace.operators.sizing import use_idle_cores
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import BatchTable, Table

@@ -6,9 +6,10 @@ import math
 
 import numpy as np
 
-_ROWS_AT_ONCE = 4096
 # Keeps a bound on the safe side of the rounding errors in computing it.
-_SLACK = 1e-3
+BOUND_SLACK = 1e-3
+
+_ROWS_AT_ONCE = 4096
 
 
 class CellBounds:
@@ -26,7 +27,7 @@ class CellBounds:
         self.centres, self.radii = np.empty((len(sizes), vectors.shape[1]), vectors.dtype), np.empty(len(sizes))
         for cell, rows in enumerate(np.split(self._by_cell, self._starts[1:])):
             self.centres[cell] = vectors[rows].mean(axis=0)
-            self.radii[cell] = np.linalg.norm(vectors[rows] - self.centres[cell], axis=1).max() + _SLACK
+            self.radii[cell] = np.linalg.norm(vectors[rows] - self.centres[cell], axis=1).max() + BOUND_SLACK
 
     def homes(self, queries: np.ndarray) -> np.ndarray:
         """Each query's most promising cell. Queries sorted by it need mostly the same targets."""

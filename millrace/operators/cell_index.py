@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import to_list_array, unit_rows
+from millrace.operators.cell_bounds import BOUND_SLACK
 from millrace.operators.cell_search import nearest_in_cells
-from millrace.operators.similarity import nearest
+from millrace.operators.similarity import neighbours_schema
 from millrace.operators.sizing import spread
 from millrace.operators.tiles import BLOCK_NUMBERS, measure
 from millrace.session import parallelism
@@ -155,13 +157,35 @@ class CellIndex:
         """
         n_cells = len(self.centres)
         if not n_cells:
-            return nearest(queries, self.members, k)
+            return queries.sparkSession.createDataFrame([], neighbours_schema(queries, self.members))
         n_probes = min(n_cells, n_probes or math.ceil(min(2 * math.sqrt(n_cells), n_cells / 2)))
         queries = _in_enough_tasks(queries.select("id", "vector"), queries.count() * self.centres.size)
-        probing = materialize(self._with_probes(queries, n_probes), "probes")
+        probing = materialize(self.with_probes(queries, n_probes), "probes")
         return nearest_in_cells(probing, self.members.withColumn("cells", F.array("cell")), k, block_numbers)
 
-    def _with_probes(self, queries: DataFrame, n_probes: int) -> DataFrame:
+    @cached_property
+    def radii(self) -> np.ndarray:
+        """How far the members of each cell lie from its centre at most."""
+        cells, distances = self.members.groupBy("cell").max("distance").toArrow().columns
+        radii = np.zeros(len(self.centres))
+        radii[cells.to_numpy()] = np.sqrt(distances.to_numpy())
+        return radii
+
+    def with_cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        """Add the `cells` in which a query might reach its `least_score`, or all cells if that is null."""
+        shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.radii + BOUND_SLACK))
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centres, radii = shared.value
+            for rows, points in _snapped(batches):
+                least_scores = rows["least_score"].fill_null(-np.inf).to_numpy()
+                in_reach = points / _GRID @ centres.T + radii >= least_scores[:, None]
+                yield rows.append_column("cells", pa.array(map(np.flatnonzero, in_reach), pa.list_(pa.int32())))
+
+        return queries.mapInArrow(add_cells, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
+
+    def with_probes(self, queries: DataFrame, n_probes: int) -> DataFrame:
+        """Add the `cells` with the `n_probes` nearest centres."""
         shared = queries.sparkSession.sparkContext.broadcast(np.rint(self.centres * _GRID))
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

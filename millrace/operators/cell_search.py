@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import tiles
 from millrace.operators.similarity import best_in_tile, keep_best, neighbours_schema
-from millrace.operators.tiles import BLOCK_NUMBERS, Block
+from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
 # The sizes of the shards are collected, and their grids broadcast.
@@ -40,7 +40,7 @@ def _grids(queries: DataFrame, members: DataFrame, block_rows: int) -> tuple[Dat
     """One row per shard that cuts it into tiles of bounded size and a fair share of the work, and their number."""
     spark = queries.sparkSession
     visits = queries.selectExpr("shard", "1L AS query", "0L AS member").union(members.selectExpr("shard", "0L", "1L"))
-    sizes = sorted(visits.groupBy("shard").sum("query", "member").collect())
+    sizes = sorted(row for row in visits.groupBy("shard").sum("query", "member").collect() if all(row[1:]))
     tasks_per_pair = parallelism(spark) / max(1, sum(n_queries * n_members for _, n_queries, n_members in sizes))
     grids, n_tiles = [], 0
     for shard, n_queries, n_members in sizes:
@@ -51,6 +51,15 @@ def _grids(queries: DataFrame, members: DataFrame, block_rows: int) -> tuple[Dat
     return spark.createDataFrame(pa.table(list(np.array(grids, np.int64).reshape(-1, len(names)).T), names)), n_tiles
 
 
+def search_shards(
+    queries: DataFrame, members: DataFrame, work: TileWork, block_rows: int, cells: str = tiles.NO_CELLS
+) -> DataFrame:
+    """Let each query meet each member of its `shard` once, in tiles. Both tables are read twice."""
+    grids, n_tiles = _grids(queries, members, block_rows)
+    placed = (side.join(F.broadcast(grids), "shard") for side in (queries, members))
+    return tiles.per_grid_tile(*placed, n_tiles, work, neighbours_schema(queries, members), cells)
+
+
 def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
     """Like `nearest`, for stored tables that also have `cells`, an array of integers."""
     sizes = members.selectExpr("count(*)", "coalesce(sum(size(cells)), 0)", "coalesce(max(size(vector)), 1)")
@@ -58,10 +67,7 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbe
     block_rows = max(1, block_numbers // dimensions)
     n_shards = 1 if n_members <= block_rows else min(math.ceil(n_places / block_rows), MAX_SHARDS)
     shards = F.array_distinct(F.transform("cells", lambda cell: F.pmod(cell, F.lit(n_shards))))
-    sides = [side.withColumn("shard", F.explode(shards)) for side in (queries, members)]
-    grids, n_tiles = _grids(*sides, block_rows)
     own_cells = F.filter("cells", lambda cell: F.pmod(cell, F.lit(n_shards)) == F.col("shard"))
-    placed = (side.withColumn("cells", own_cells).join(F.broadcast(grids), "shard") for side in sides)
-    work, schema = best_in_tile(k, _sharing_a_cell), neighbours_schema(queries, members)
-    found = tiles.per_grid_tile(*placed, n_tiles, work, schema, cells="cells")
+    sides = (side.withColumn("shard", F.explode(shards)).withColumn("cells", own_cells) for side in (queries, members))
+    found = search_shards(*sides, best_in_tile(k, _sharing_a_cell), block_rows, cells="cells")
     return found if n_members <= block_rows else keep_best(found, k).distinct()

@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
-from millrace.operators.sizing import fits_broadcast
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
-from millrace.storage.scratch import materialize
 
 # Given a tile's blocks and k, this yields query rows together with the target rows to score them against.
 Contenders = Callable[[Block, Block, int], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -135,49 +133,16 @@ def keep_best(candidates: DataFrame, k: int, query: str = "query_id", target: st
     return candidates.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
 
 
-def _in_grid(
-    queries: DataFrame, targets: DataFrame, k: int, n_queries: int, n_targets: int, block_rows: int
-) -> DataFrame:
-    query_blocks, target_blocks = tiles.grid_shape(n_queries, n_targets, block_rows, parallelism(queries.sparkSession))
-    grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(target_blocks)}
+def exact_in_tile(k: int) -> TileWork:
+    return best_in_tile(k, _screened)
+
+
+def nearest_in_block(queries: DataFrame, targets: DataFrame, k: int, n_queries: int, block_rows: int) -> DataFrame:
+    """Each query's `k` nearest among at most `block_rows` targets, which are copied to every block of queries."""
+    query_blocks, _ = tiles.grid_shape(n_queries, block_rows, block_rows, parallelism(queries.sparkSession))
+    grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(1)}
     sides = queries.withColumns(grid), targets.withColumns(grid)
-    work, schema = best_in_tile(k, _screened), neighbours_schema(queries, targets)
-    found = tiles.per_grid_tile(*sides, query_blocks * target_blocks, work, schema)
-    return found if target_blocks == 1 else keep_best(found, k)
-
-
-def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """Each query's `k` nearest targets, as rows of `neighbours_schema`. Ties go to the lower id."""
-    sizes, dimensions = tiles.measure(queries, targets)
-    return _in_grid(queries, targets, k, *sizes, block_rows=max(1, block_numbers // dimensions))
-
-
-class StoredTargets:
-    """Targets prepared once for many exact searches: stored, measured, and without copies that cannot be found."""
-
-    def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS):
-        copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
-        self.k, self.targets = k, materialize(needed, "targets")
-        (self._n_targets,), dimensions = tiles.measure(self.targets)
-        self._block_rows = max(1, block_numbers // dimensions)
-
-    def nearest(self, queries: DataFrame) -> DataFrame:
-        """What `nearest` gives for stored queries. If they can be broadcast, the targets are not shuffled."""
-        queries = queries.select("id", "vector")
-        if not fits_broadcast(queries):
-            return _in_grid(queries, self.targets, self.k, queries.count(), self._n_targets, self._block_rows)
-        no_cells, work = F.expr(tiles.NO_CELLS).alias("cells"), best_in_tile(self.k, _screened)
-        shared = queries.sparkSession.sparkContext.broadcast(queries.select("*", no_cells).toArrow())
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = Block.of(shared.value) if len(shared.value) else None
-            for batch in batches:
-                if asked and len(batch):
-                    yield from work(asked, Block.of(pa.table(batch)))
-
-        found = self.targets.select("*", no_cells).mapInArrow(search, neighbours_schema(queries, self.targets))
-        return keep_best(found, self.k)
+    return tiles.per_grid_tile(*sides, query_blocks, exact_in_tile(k), neighbours_schema(queries, targets))
 
 
 def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

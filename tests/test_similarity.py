@@ -10,9 +10,10 @@ import pytest
 from millrace.functions.vectors import cosine, is_usable
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
-from millrace.operators.cell_search import nearest_in_cells
+from millrace.operators.cell_search import nearest_in_cells, search_shards
+from millrace.operators.exact_search import StoredTargets, nearest
 from millrace.operators.graphs import connected_components
-from millrace.operators.similarity import StoredTargets, nearest, similar_pairs, similarity_links
+from millrace.operators.similarity import similar_pairs, similarity_links
 from millrace.storage.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -163,3 +164,18 @@ def test_stored_targets_drop_surplus_copies_and_stay_exact(spark, either_join):
     for queries in (odd_vectors(1, 100), {}):
         found = stored.nearest(materialize(table(spark, queries), "queries"))
         assert rows_of(found) == brute_force_nearest(queries, targets, 3)
+
+
+def test_queries_travel_only_to_the_cells_in_their_reach(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    queries, targets, n_visits = clustered_vectors(1, 300), clustered_vectors(2, 70 * 40), []
+
+    def counted_search(visits, *arguments):
+        n_visits.append(visits.count())
+        return search_shards(visits, *arguments)
+
+    monkeypatch.setattr("millrace.operators.exact_search.search_shards", counted_search)
+    queries |= {1000 + copy: queries[0] for copy in range(150)}
+    found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
+    assert rows_of(found) == brute_force_nearest(queries, targets, 3)
+    assert n_visits[0] == 300 and sum(n_visits) < 0.2 * 300 * 40
