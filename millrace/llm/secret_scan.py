@@ -110,6 +110,7 @@ WEAK = (
 DETECTORS = STRONG + WEAK
 
 _SCOPE_END = Detector("", r"(\n)(?=[\x20\t\r]*+\n|\[[\w .-]++\][\x20\t\r]*+\n)", Part.NONE)
+_CHUNK_CHARS = 1024
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -214,16 +215,21 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     )
 
 
-def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """With starts and ends sorted apart, text is uncovered exactly where the n-th end precedes the next start."""
-    starts = F.array_append(spans["start"], F.length(text).cast("long"))
+def _uncovered(spans: Column, length: Column) -> Column:
+    """The gaps around spans. With starts and ends sorted apart, one lies wherever the n-th end precedes start n + 1."""
+    starts = F.array_append(spans["start"], length.cast("long"))
     ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
-    gaps = F.filter(
+    return F.filter(
         F.arrays_zip(ends.alias("start"), starts.alias("end")),
         lambda gap, place: (gap["end"] > gap["start"]) | (place == 0) | (place == F.size(spans)),
     )
-    kept = F.transform(gaps, lambda gap: F.substring(text, gap["start"] + 1, gap["end"] - gap["start"]))
-    return F.array_join(kept, placeholder)
+
+
+def _text_of(gap: Column) -> Column:
+    """`substring` counts characters from the start each time, so a gap is cut from its own `chunks` of the text."""
+    first, last = (F.floor(gap[edge] / _CHUNK_CHARS).cast("int") for edge in ("start", "end"))
+    around = F.array_join(F.slice("chunks", first + 1, last - first + 1), "")
+    return F.substring(around, gap["start"] % _CHUNK_CHARS + 1, gap["end"] - gap["start"])
 
 
 def redact_secrets(
@@ -231,10 +237,12 @@ def redact_secrets(
 ) -> DataFrame:
     """All documents, with one `placeholder` for each stretch that `find_secrets` covers. Other texts are unchanged."""
     text, has_secrets = F.col("document.text"), F.size("spans") > 0
-    redacted = F.when(has_secrets, _redacted(text, F.col("spans"), placeholder)).otherwise(text)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    redacted = F.array_join(F.transform(_uncovered(F.col("spans"), F.length(text)), _text_of), placeholder)
     return (
         find_secrets(documents, detectors, reach)
-        .withColumn("text", once(redacted))
+        .withColumn("chunks", once(F.when(has_secrets, chunks)))
+        .withColumn("text", once(F.when(has_secrets, redacted).otherwise(text)))
         .select(with_text(F.col("document"), documents.schema, F.col("text"), has_secrets).alias("document"))
         .select("document.*")
     )

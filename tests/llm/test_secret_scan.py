@@ -114,5 +114,11 @@ def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark, either_jo
     assert found_values(spark, [text or "" for text in cases.values()]) == [[]] * len(cases)
 
 
+def test_a_very_long_text_full_of_secrets_is_redacted(spark):
+    gaps = [prose(number % 40, number % 40) + " \U0001f600\n" for number in range(40_000)] + [prose(2000, 1)]
+    redacted = redact_secrets(documents(spark, [(1, f"{ACCESS_ID} ".join(gaps))]))
+    assert rows_of(redacted, "text") == [("[REDACTED] ".join(gaps),)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(redact_secrets(documents(spark, []))) == []
