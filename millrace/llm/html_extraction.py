@@ -11,6 +11,7 @@ so the suffix arrays of the shards miss no substring, and a second pass counts t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -29,8 +30,8 @@ from millrace.storage.scratch import materialize, materialize_measured
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _CONTENT = "marked boolean, tags array<string>, texts array<string>"
 _SUBSTRINGS = "host string, n_shards int, substring long, n_pages long"
-# Fewer pages say too little about what is frequent.
-_FEWEST_SHARD_PAGES = 64
+# A shard has so many pages that a common substring is on at least this many. Otherwise all its text would qualify.
+_PAGES_PER_COMMON_SUBSTRING = 6
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,7 @@ def _find(values: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.n
     return found, places[found]
 
 
-def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _sharded(pages: DataFrame, shard_bytes: int, fewest_pages: float) -> DataFrame:
     """The `content` of each page, dealt by `host` and `shard`. Only a host of several shards has `n_host_pages`."""
     host = F.nullif(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1), F.lit(""))
     own_host = F.concat(F.lit("/"), F.xxhash64("page_id", "url", "html").cast("string"))
@@ -168,7 +169,7 @@ def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
         {"host": F.coalesce(host, own_host), "identity": F.xxhash64("page_id", "url")}
     )
     n_pages, n_bytes = F.count_distinct("identity"), F.zeroifnull(F.sum(F.octet_length("html")))
-    n_shards = F.least(F.ceil(n_bytes / shard_bytes), F.floor(n_pages / _FEWEST_SHARD_PAGES))
+    n_shards = F.least(F.ceil(n_bytes / shard_bytes), F.floor(n_pages / fewest_pages))
     sizes = hosted.groupBy("host").agg(
         n_pages.alias("n_host_pages"), n_shards.cast("int").alias("n_shards"), n_bytes.alias("n_bytes")
     )
@@ -193,10 +194,10 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
     A null page, or one without content, has the empty text. A page whose URL is null or names no host is compared with
     no other. Repeated rows are returned as often as they come and count as one page. Other columns are ignored.
     """
-    rows = _sharded(pages, shard_bytes)
+    rows = _sharded(pages, shard_bytes, fewest_pages=_PAGES_PER_COMMON_SUBSTRING / rules.common_share)
     shards = rows.groupBy("host", "shard")
 
-    def in_each_shard(substrings: DataFrame, step, schema: StructType) -> DataFrame:
+    def in_each_shard(substrings: DataFrame, step: Callable[..., pa.Table], schema: StructType) -> DataFrame:
         def apply(shard: pa.Table, sent: pa.Table) -> pa.Table:
             return step(_Shard(shard, rules), sent) if len(shard) else pa.table({})
 
