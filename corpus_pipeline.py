@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, in five stages that are each stored as Parquet."""
+"""From raw documents to packed training sequences, in five stages that are each stored as Parquet.
+
+The first four stages keep every column, whatever its name, and an empty table stays empty throughout. A null or empty
+text falls to the quality rules. Of repeated rows, and of rows with one id, deduplication leaves one, and it drops rows
+without an id. A null source is a source of its own, and only packing cuts a very long text.
+"""
 
 from __future__ import annotations
 
