@@ -66,7 +66,7 @@ class TrigramEmbedder:
     _ALL_DOCUMENTS = -1
 
     weights: np.ndarray
-    dimensions: int = 256
+    dimensions: int = 512
 
     @classmethod
     def _buckets(cls, documents: DataFrame) -> Column:

@@ -148,17 +148,19 @@ class CellIndex:
         centres = Table(warehouse, f"{name}_centres").read().toArrow().sort_by("cell")
         return cls(Table(warehouse, f"{name}_members").read(), np.array(centres["centre"].to_pylist()))
 
+    @property
+    def usual_probes(self) -> int:
+        """A share of the cells that shrinks as the index grows."""
+        return math.ceil(min(2 * math.sqrt(len(self.centres)), len(self.centres) / 2))
+
     def search(
         self, queries: DataFrame, k: int, n_probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
     ) -> DataFrame:
-        """Like `nearest`, but only within each query's `n_probes` nearest cells.
-
-        The default probes a share of the cells that shrinks as the index grows.
-        """
+        """Like `nearest`, but only within each query's `n_probes` nearest cells, by default `usual_probes`."""
         n_cells = len(self.centres)
         if not n_cells:
             return queries.sparkSession.createDataFrame([], neighbours_schema(queries, self.members))
-        n_probes = min(n_cells, n_probes or math.ceil(min(2 * math.sqrt(n_cells), n_cells / 2)))
+        n_probes = min(n_cells, n_probes or self.usual_probes)
         queries = _in_enough_tasks(queries.select("id", "vector"), queries.count() * self.centres.size)
         probing = materialize(self.with_probes(queries, n_probes), "probes")
         return nearest_in_cells(probing, self.members.withColumn("cells", F.array("cell")), k, block_numbers)
@@ -196,6 +198,10 @@ class CellIndex:
         return queries.mapInArrow(probe, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
 
 
-def approximate_nearest(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """A stand-in for `nearest` that may miss some neighbours. Its index is used once, so it is fitted only roughly."""
-    return CellIndex.learn(targets, misplaced_share=0.1).search(queries, k)
+def approximate_nearest(queries: DataFrame, targets: DataFrame, k: int, breadth: float = 1.0) -> DataFrame:
+    """A stand-in for `nearest` that may miss some neighbours, and probes `breadth` times the usual number of cells.
+
+    Its index is used once, so it is fitted only roughly.
+    """
+    index = CellIndex.learn(targets, misplaced_share=0.1)
+    return index.search(queries, k, math.ceil(breadth * index.usual_probes))

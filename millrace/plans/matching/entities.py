@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +225,8 @@ def learned_text_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     records, entities = (side.select("id", "attributes") for side in _sides(spark, data_dir))
     embedder = TrigramEmbedder.fit(entities, _table(spark, "trigram_counts"))
     vectors = (resolution.embed(side, embedder) for side in (records, entities))
-    return resolution.shortlist(*vectors, search=approximate_nearest)
+    # A record with missing attributes lies far from its entity, so more cells are probed than for model embeddings.
+    return resolution.shortlist(*vectors, search=partial(approximate_nearest, breadth=1.5))
 
 
 def match_quality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
