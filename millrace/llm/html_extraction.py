@@ -49,7 +49,7 @@ class TemplateRules:
 
     min_tokens: int = 8
     site_share: float = 0.8
-    common_share: float = 0.1
+    common_share: float = 0.02
     min_sure_pages: int = 8
     min_unique_share: float = 0.25
 

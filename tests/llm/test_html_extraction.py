@@ -10,7 +10,7 @@ from hypothesis import given, settings, strategies
 
 from millrace.llm import jobs
 from millrace.llm.html_blocks import content_blocks
-from millrace.llm.html_extraction import extract_main_text, suffix_array
+from millrace.llm.html_extraction import TemplateRules, extract_main_text, suffix_array
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -75,6 +75,12 @@ def test_a_template_without_markup_is_found_within_its_host_only(spark):
     assert alone.startswith("Home") and alone.endswith(LEGAL)
 
 
+def test_adverts_that_rotate_through_a_host_are_found(spark):
+    bodies = [prose(40, seed) for seed in range(90)]
+    pages = [("//a.example", unmarked(prose(10, 100 + number % 30), body)) for number, body in enumerate(bodies)]
+    assert extracted(spark, pages) == bodies
+
+
 def test_an_article_loses_site_wide_text_but_not_what_it_shares_with_some(spark):
     bodies = [prose(30, max(seed, 3)) for seed in range(10)]
     pages = [("//a.example", f"<article><p>{body}<p>{LEGAL}</article>") for body in bodies]
@@ -94,7 +100,8 @@ def test_sharding_a_host_changes_nothing_even_at_the_threshold(spark, either_joi
     blocks = [[prose(40, 10 + number), *extra] for number, extra in enumerate(extras)]
     pages = [(f"http://a.example/{number}", unmarked(*own)) for number, own in enumerate(blocks)]
     expected = ["\n\n".join(block for block in own if block != common) for own in blocks]
-    assert extracted(spark, pages, shard_bytes=1000) == extracted(spark, pages) == expected
+    rules = TemplateRules(common_share=40 / 400)
+    assert extracted(spark, pages, rules=rules, shard_bytes=1000) == extracted(spark, pages, rules=rules) == expected
 
 
 def test_odd_rows(spark):
