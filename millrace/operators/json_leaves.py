@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import MAX_DEPTH, array_at, object_at, parse_document
@@ -47,6 +47,17 @@ def _descend(nodes: DataFrame, n_levels: int) -> DataFrame:
     )
 
 
+def _is_too_deep(text: str) -> Column:
+    """Whether more brackets than Spark's parser takes are open at some point outside the text's strings."""
+
+    def count_open(n_open: Column, mark: Column) -> Column:
+        step = F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
+        return F.when(n_open > MAX_DEPTH, n_open).otherwise(n_open + step)
+
+    marks = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|([\[\]{}])'), 1)
+    return F.aggregate(marks, F.lit(0), count_open) > MAX_DEPTH
+
+
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
@@ -88,10 +99,9 @@ def json_leaves(responses: DataFrame) -> DataFrame:
     exploded level by level in the JVM, without a shuffle, in stored passes until no container is left. Python is used
     only if a body has more levels than Spark's parser takes.
     """
-    might_be_deep = F.isnull("node") & (F.regexp_count("body", F.lit(r"[\[{]")) > MAX_DEPTH)
     nodes = (
         responses.withColumn("node", once(parse_document("body")))
-        .withColumn("deep_body", F.when(might_be_deep, F.col("body")))
+        .withColumn("deep_body", F.when(F.isnull("node") & _is_too_deep("body"), F.col("body")))
         .selectExpr("url", "'' AS path", "'' AS pattern", "node", "deep_body")
     )
     folder, n_levels = scratch_folder(responses.sparkSession, "leaves"), _FIRST_LEVELS

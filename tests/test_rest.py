@@ -245,9 +245,9 @@ def test_leaves_of_deep_bodies_need_python_only_beyond_the_depth_of_the_parser(s
         ("/a" * 1500 + "/0", "number", float("inf")),
         ("/a" * 1500 + "/1", "boolean", None),
     ]
-    deep = bodies(spark, "[" * 300 + "]" * 300)
+    deep = bodies(spark, "[" * 300 + "]" * 300, "[" + '{"a": "[["},' * 2000)
     monkeypatch.setattr(type(deep), "mapInArrow", None)
-    assert rows_of(json_leaves(deep), "path", "kind") == [("/0" * 299, "array")]
+    assert rows_of(json_leaves(deep), "path", "kind") == [("", "invalid"), ("/0" * 299, "array")]
 
 
 def test_listings_with_repeated_keys_and_other_types(spark):
