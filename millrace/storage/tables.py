@@ -138,16 +138,18 @@ class Table:
         """Create the table for a writer of rows with `schema`, or check that it has those columns."""
         generation = self.generation
         file, wanted = generation / _DEFINITION_FILE, self._define(schema)
+        relaid = False
         if not file.exists():
             (generation / "data").make_folder()
             file.publish_text(wanted.to_json())
         elif (stored := self.definition()).provisional:
             file.write_text(wanted.to_json())
+            relaid = stored.partition_by != wanted.partition_by
         elif stored.has_columns_of(schema) and stored.partition_by in (None, self.partition_by):
             wanted = stored
         else:
             raise ValueError(f"table {self.name} has other columns or partitions; a full refresh can change them")
-        self._register(wanted, generation / "data")
+        self._register(wanted, generation / "data", relaid)
 
     def widen(self, schema: StructType) -> None:
         """Declare a `schema` that may add columns to the stored ones. No file changes; older rows have nulls there."""
@@ -161,7 +163,7 @@ class Table:
         """Bring this session's catalog up to date with what is stored."""
         self._register(self.definition(), self.data)
 
-    def _register(self, definition: Definition, data: Location) -> None:
+    def _register(self, definition: Definition, data: Location, relaid: bool = False) -> None:
         if not self.spark.catalog.tableExists(self.catalog_name):
             self._create(definition, data)
             return
@@ -169,8 +171,9 @@ class Table:
         location = Location(self.spark, unquote(details.get("Location", "."))).absolute().path
         if details.get("Type") != "EXTERNAL" or not location.startswith(f"{self.folder}/"):
             raise ValueError(f"{self.catalog_name} exists and does not belong to this warehouse")
-        moved, partitioned = location != data.path, self.partition_by or "# Partition Information" in details
-        if (moved and partitioned) or not definition.has_columns_of(self.spark.table(self.catalog_name).schema):
+        moved = location != data.path
+        relaid |= moved and bool(self.partition_by or "# Partition Information" in details)
+        if relaid or not definition.has_columns_of(self.spark.table(self.catalog_name).schema):
             # Dropping an external table removes its catalog entry and leaves its files alone.
             self.spark.sql(f"DROP TABLE {self.catalog_name}")
             self._create(definition, data)
@@ -180,7 +183,8 @@ class Table:
     def _create(self, definition: Definition, data: Location) -> None:
         self.warehouse.create_database_of(self.name)
         options = f"OPTIONS ({_assignments(self.read_options)})" if self.read_options else ""
-        partitions = f"PARTITIONED BY ({name_list(self.partition_by)})" if self.partition_by else ""
+        partition_by = self.partition_by if definition.partition_by is None else definition.partition_by
+        partitions = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.catalog_name} ({definition.schema.toNullable().toDDL()}) USING parquet "
             f"{options} {partitions} LOCATION {quote_text(data.path)} {definition.describing_clauses()}"
