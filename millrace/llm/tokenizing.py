@@ -76,11 +76,13 @@ class TextEncoder:
 def encoded_texts(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows with a binary `text`, some megabytes at a time, with their ids, each text's closed by `end_id`, and ends."""
+    """Some megabytes at a time: rows with a binary `text`, their ids with `end_id` after each text, and the ends."""
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
             ids, ends = encoder.encode(batch["text"][start:stop])
             yield batch[start:stop], np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            # Arrow would keep the memory of its hash table, which is several times that of the words.
+            pa.default_memory_pool().release_unused()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
