@@ -61,11 +61,7 @@ def _digests(text: bytes, starts: np.ndarray, width: int) -> bytes:
 
 
 def _candidates(documents: pa.Table, answers: pa.Table, width: int, layout: ShardedSketch) -> pa.Table:
-    """One row for each different window estimated repeated, by the `high` and `low` half of its digest.
-
-    It names the block's first document with that window, and its `start` and `more_starts` there. The windows of the
-    block's later documents have lost already. They share one last row, which has no id.
-    """
+    """The windows of a block that are estimated repeated, digested and reduced to rows of `_CANDIDATES`."""
     documents, texts = _in_order(documents)
     windows = _Windows(texts, width, layout)
     starts, bounds = windows.starts[windows.sketch.repeated(answers)], windows.stream.bounds
@@ -74,26 +70,27 @@ def _candidates(documents: pa.Table, answers: pa.Table, width: int, layout: Shar
         for row, (first, end) in enumerate(pairwise(np.searchsorted(starts, bounds)))
         if end > first
     )
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    order = np.lexsort((low, high))
-    high, low, starts = high[order], low[order], starts[order]
     ids = documents["doc_id"].to_numpy()[windows.stream.text_of[starts]]
+    halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return _one_per_digest(documents["block"][0], halves, ids, starts.astype(np.int32))
+
+
+def _one_per_digest(block: pa.Scalar, digests: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """For each digest, as its `high` and `low` half, the least of the ascending `ids` and all its starts there.
+
+    Windows with a greater id have lost already. They share one last row without an id, keyed by the block's number.
+    """
+    order = np.lexsort(digests.T)
+    (high, low), ids, starts = digests[order].T, ids[order], starts[order]
     is_first = starts_of_runs(high) | starts_of_runs(low)
     has_lost = ids > ids[is_first][np.cumsum(is_first) - 1]
-    more_starts = np.concatenate([starts[~is_first & ~has_lost], starts[has_lost]]).astype(np.int32)
-    n_more = np.cumsum(~is_first & ~has_lost)[is_first]
-    offsets = np.concatenate([n_more, [len(more_starts) - has_lost.sum(), len(more_starts)]]).astype(np.int32)
-    block, is_last = documents["block"][0], np.arange(len(n_more) + 1) == len(n_more)
-    return pa.table(
-        {
-            "high": np.append(high[is_first], block.as_py()),
-            "low": pa.array(np.append(low[is_first], 0), mask=is_last),
-            "doc_id": pa.array(np.append(ids[is_first], 0), mask=is_last),
-            "block": pa.repeat(block, len(is_last)),
-            "start": pa.array(np.append(starts[is_first], 0), pa.int32(), mask=is_last),
-            "more_starts": pa.ListArray.from_arrays(offsets, more_starts, mask=pa.array(np.diff(offsets) == 0)),
-        }
-    )
+    is_further = ~is_first & ~has_lost
+    offsets = np.append(np.cumsum(is_further)[is_first], is_further.sum()).astype(np.int32)
+    contenders = pa.table({"high": high, "low": low, "doc_id": ids, "start": starts}).filter(is_first)
+    more_starts = pa.ListArray.from_arrays(offsets, starts[is_further], mask=pa.array(np.diff(offsets) == 0))
+    losers = pa.table({"high": [block.as_py()], "more_starts": pa.array([starts[has_lost]], more_starts.type)})
+    rows = pa.concat_tables([contenders.append_column("more_starts", more_starts), losers], promote_options="default")
+    return rows.append_column("block", pa.repeat(block, len(rows)))
 
 
 def _cut(text: bytes, is_removed: np.ndarray) -> bytes:
@@ -127,7 +124,7 @@ def remove_repeated_passages(
     `fan_out` change no result.
 
     A null text has no words and stays null. Rows with equal ids take nothing from each other, and a null id comes
-    after all others. An empty table gives no rows.
+    after all others. Ids are integers. An empty table gives no rows.
     """
     (n_bytes,) = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_tasks = tasks_for(documents.sparkSession, n_bytes, block_bytes)
