@@ -7,17 +7,21 @@ without an id. A null source is a source of its own, and only packing cuts a ver
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import jobs
 from millrace.llm.corpus import read_documents, words
 from millrace.llm.mixing import drawn_documents
-from millrace.llm.packing import pack
+from millrace.llm.packing import pack, sequences
 from millrace.llm.quality import drop_low_quality
 from millrace.llm.secret_scan import redact_secrets
 from millrace.llm.simhash import drop_near_duplicates
-from millrace.storage.scratch import materialize
+from millrace.session import build_session
+from millrace.storage.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences as Parquet")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    with scratch_scope(spark):
+        sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
