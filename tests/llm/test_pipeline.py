@@ -33,6 +33,8 @@ def test_odd_rows_pass_through(spark, tmp_path):
     assert set(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == {(5,), (7,), (8,)}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "sequences")), "sequence_id", "ids") == []
