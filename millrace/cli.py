@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("entities")
     add("--id-column", help="the column with each row's id; without it rows are numbered")
     add("--entity-id-column", help="that of the entities, if it has another name")
-    add("--single-line", action="store_true", help="no value holds a line break, so large files can be split")
+    add("--single-line", action="store_true", help="no value holds a line break, which saves a shuffle")
     add("--table", default="matches")
     add("--candidates", type=int, default=CANDIDATES_PER_RECORD, help="how many to verify for each record")
     add("--approximate", action="store_true", help="search through an index instead of comparing all pairs")

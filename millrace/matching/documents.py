@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote_name
+from millrace.sources.csv_records import CSV_OPTIONS, read_plainly, read_records
 from millrace.storage.scratch import materialize
 
 SEPARATOR = " | "
 
-# Quoted as in RFC 4180, so that padding, quotes and line breaks in values survive.
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def to_documents(rows: DataFrame, ids: Column | str, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`combined` joins the attributes in order. A null keeps its slot there, and nothing is trimmed or recased."""
@@ -39,17 +37,18 @@ def check_ids(documents: DataFrame, what: str) -> None:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows so that `read_csv_documents` gets the same values back."""
-    rows.write.options(**_CSV_OPTIONS).csv(path)
+    rows.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_documents(
     spark: SparkSession, path: str, id_column: str | None, line_breaks: bool = True, id_type: str = "string"
 ) -> DataFrame:
-    """CSV files with one header, parsed once and stored. Every column but the id is an attribute and stays text.
+    """CSV files with one header. Every column but the id is an attribute and stays text.
 
-    An id is any text that is not empty, or a value of another `id_type`. Without an `id_column` the rows are numbered.
-    A file whose values may hold `line_breaks` cannot be split, so turn that off to read a very large file in parallel.
+    An id is any text that is not empty, or a value of another `id_type`. Without an `id_column` the rows are numbered,
+    and stored so that the numbers stay fixed. If no value holds `line_breaks`, turning that off saves a shuffle.
     """
-    rows = spark.read.options(multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS).csv(path)
+    rows = read_records(spark, path) if line_breaks else read_plainly(spark, path, line_breaks=False)
     ids = F.nullif(quote_name(id_column), F.lit("")).try_cast(id_type) if id_column else F.monotonically_increasing_id()
-    return materialize(to_documents(rows, ids, [name for name in rows.columns if name != id_column]), "documents")
+    documents = to_documents(rows, ids, [name for name in rows.columns if name != id_column])
+    return documents if id_column else materialize(documents, "documents")

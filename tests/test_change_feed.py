@@ -246,6 +246,14 @@ def test_routes_get_their_own_tables_once(spark, warehouse, landing):
     assert sizes == {"plant.dbo.a b": 3, "plant.dbo.a/b": 1, "plant.dbo.A B": 1, "plant.dbo.../é'": 1, "unrouted": 1}
 
 
+def test_a_batch_with_too_many_routes_stores_nothing(spark, warehouse):
+    messages = frame(spark, [(change(1, 1, table=table),) for table in "abc"], "value string")
+    routed = RoutedTables(warehouse, "silver", max_routes=2)
+    with pytest.raises(ValueError, match="max_routes"):
+        routed.append(envelope.to_silver(envelope.to_bronze(messages, READING)), 0)
+    assert routed.tables() == {}
+
+
 def test_every_line_is_in_bronze_or_quarantine_once(warehouse, landing):
     validated = ValidatedChanges(warehouse, "changes")
     landing.add(change(1, 1), "oops", "oops", "")

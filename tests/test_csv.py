@@ -20,6 +20,7 @@ from millrace.functions.csv_cells import split_line, typed
 from millrace.operators import csv_binding, csv_profile
 from millrace.sources import replay
 from millrace.sources.csv_lines import CsvLines, folder_of
+from millrace.sources.csv_records import read_records
 from millrace.streaming.evolving_csv import EvolvingCsvTable
 from millrace.streaming.flood_zones import LatestObjects, ZoneSummary
 from millrace.streaming.sinks import finish
@@ -237,3 +238,24 @@ def test_files_without_a_header_cannot_flood_the_schema(spark):
     files = recorded(spark, {f"in/{number}": [f"{number},x"] for number in range(5)})
     with pytest.raises(ValueError, match="more than 5 columns"):
         csv_profile.infer_schema(files, max_columns=5)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cells_with_line_breaks_are_read_across_splits(spark, tmp_path, settings, line_end, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "10"})
+    monkeypatch.setattr("millrace.sources.csv_records.read_plainly", None)
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(['"', "\n", "\r\n", ",", " ", "é"], k=chance.randrange(9))) for _ in range(600)]
+    rows = [(f"{i:03d}", texts[i] or None, texts[-i] or None) for i in range(300)] + [("long", "line\n" * 900, None)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "two\nlines", "b"), *rows])
+    found = read_records(spark, str(tmp_path))
+    assert found.columns == ["id", "two\nlines", "b"] and rows_of(found) == rows
+
+
+def test_a_stray_quote_joins_no_lines_and_a_short_record_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,5" pipe\n2,"x\ny"\n3,2" nail\n')
+    assert rows_of(read_records(spark, str(tmp_path))) == [("1", '5" pipe'), ("2", "x\ny"), ("3", '2" nail')]
+    (tmp_path / "a.csv").write_text("id,name\n1\n")
+    with pytest.raises(Exception, match="does not have 2 cells"):
+        read_records(spark, str(tmp_path)).collect()
