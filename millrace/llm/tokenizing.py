@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 _WORD_BREAK = "\n"
 _PROBE = "It's  two\twords,\n or 3. "
 _REMEMBERED_BYTES = 24 * 2**20
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
 _NEW_WORDS_AT_ONCE = 256
 
 
@@ -55,21 +55,28 @@ class TextEncoder:
         bounds = np.concatenate([[0], np.flatnonzero(is_break) - np.arange(len(words))])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids[~is_break])
 
+    def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of different words. They, and not the many remembered ones, make the hash table."""
+        places = pc.index_in(self._words, value_set=words)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        starts = range(0, len(new_words), _NEW_WORDS_AT_ONCE)
+        new_ids = [self._encode_words(new_words.slice(start, _NEW_WORDS_AT_ONCE)) for start in starts]
+        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
+        if self._words.nbytes + self._word_ids.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
+
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and where those of each text end."""
         if self._break_id is None:
             encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        # A dictionary lists values as they first appear, so the remembered words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words.flatten().view(pa.binary())]).dictionary_encode()
-        vocabulary, n_known = numbered.dictionary, len(self._words)
-        starts = range(n_known, len(vocabulary), _NEW_WORDS_AT_ONCE)
-        new_ids = (self._encode_words(vocabulary.slice(start, _NEW_WORDS_AT_ONCE)) for start in starts)
-        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        if vocabulary.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = vocabulary, word_ids
-        ids = word_ids.take(numbered.indices[n_known:])
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
 
@@ -81,7 +88,7 @@ def encoded_texts(
         for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
             ids, ends = encoder.encode(batch["text"][start:stop])
             yield batch[start:stop], np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
-            # Arrow would keep the memory of its hash table, which is several times that of the words.
+            # Arrow would keep its working memory, which is several times that of the texts.
             pa.default_memory_pool().release_unused()
 
 
