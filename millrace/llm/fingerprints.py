@@ -35,8 +35,8 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
 
 
 def _signature(data: bytes, hashes: np.ndarray, block_size: int) -> str:
-    """A periodic text can trigger at every turn, so after twice the aimed number of cuts one piece takes the rest."""
-    cuts = np.flatnonzero(hashes[:-1] < 2**64 // block_size)[: 2 * _AIMED_PIECES] + 1
+    """One character for every piece of the text. A frequent context can make far more pieces than were aimed at."""
+    cuts = np.flatnonzero(hashes[:-1] < 2**64 // block_size) + 1
     pieces = pairwise([0, *cuts.tolist(), len(data)]) if data else ()
     return "".join([_ALPHABET[xxh3_64_intdigest(data[start:end]) % len(_ALPHABET)] for start, end in pieces])
 
@@ -63,12 +63,16 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) - len(left) + 2 * unmatched.bit_count()
 
 
+def _runs(signature: str, length: int) -> set[str]:
+    return {signature[start : start + length] for start in range(len(signature) - length + 1)}
+
+
 def _signature_likeness(left: str, right: str) -> float:
     """Unrelated signatures agree in a fifth of their characters by chance, so a shared run is required first."""
     run = min(_SHARED_RUN, max(2, min(len(left), len(right)) // 4))
-    if not any(left[start : start + run] in right for start in range(len(left) - run + 1)):
+    if _runs(left, run).isdisjoint(_runs(right, run)):
         return 0.0
-    return 1 - edit_distance(left, right) / (len(left) + len(right))
+    return 1 - edit_distance(*sorted((left, right), key=len)) / (len(left) + len(right))
 
 
 def _signatures(fingerprint: str) -> dict[int, str]:
@@ -86,9 +90,10 @@ def _likeness(left: str | None, right: str | None) -> float | None:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text, of at most about 270 characters however long the text is.
+    """The fingerprint of a whole text, with a character for each of its pieces.
 
-    Equal texts have equal fingerprints. A null text has that of the empty text, `3::`.
+    That is usually about 100 characters, but there is no bound: a text that repeats a context at which it is cut gets
+    a character each time. Equal texts have equal fingerprints. A null text has that of the empty text, `3::`.
     """
     return per_text(_fingerprint, StringType(), text)
 
@@ -98,6 +103,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     It is one minus the relative edit distance of their signatures, at the better of the block sizes that both have.
     Equal fingerprints score 1. Without a common block size, as for texts of very different lengths, the score is 0.
+    Signatures that share a run are compared whole, in a time that grows with the product of their lengths.
     """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+
+import pytest
 from hypothesis import given, settings, strategies
 
 from millrace.llm.fingerprints import edit_distance, fingerprint, likeness
@@ -12,6 +15,15 @@ def scores(spark, pairs) -> list[float]:
     return [score for _, score in rows_of(rows.select("number", likeness(fingerprint("a"), fingerprint("b"))))]
 
 
+def english(n_bytes: int, seed: int) -> str:
+    # Made up for the test: English words in random order. Texts are cut at " the an" up to a block size of 12288.
+    vocabulary = (
+        "the miller knew that the answer lay in the old wheel which had turned beside his house for many years and "
+        "when spring water rose over its banks he walked down to open a gate so it could run into the lower meadow"
+    ).split()
+    return " ".join(random.Random(seed).choices(vocabulary, k=n_bytes // 2))[:n_bytes]
+
+
 @settings(database=None, deadline=None)
 @given(strategies.text("abc", max_size=70), strategies.text("abc", max_size=70))
 def test_edit_distance_equals_the_table_of_all_prefixes(left, right):
@@ -43,12 +55,23 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert 0.7 < score < 1
 
 
-def test_odd_texts_get_short_fingerprints_that_are_equal_for_equal_texts(spark):
+def test_both_halves_of_a_long_english_text_count_alike(spark):
+    text, other = english(500_000, 1), english(250_000, 2)
+    edits = [text[:250_000] + other, other + text[250_000:]]
+    assert scores(spark, [(text, edit) for edit in edits]) == pytest.approx([0.55, 0.55], abs=0.1)
+
+
+def test_every_cut_of_a_periodic_text_gives_a_character(spark):
+    ((value,),) = rows_of(documents(spark, [(1, " the answer" * 1000)]).select(fingerprint("text")))
+    _, fine, coarse = value.split(":")
+    assert len(fine) >= len(coarse) == 1001
+
+
+def test_odd_texts_get_fingerprints_that_are_equal_for_equal_texts(spark):
     rows = [*odd_documents(), *((20 + n, prose(n, n) * 20_000) for n in (1, 2, 30))]
     found = rows_of(with_clashing_columns(documents(spark, rows)).select("text", fingerprint("text")))
     assert len(found) == len(rows) and len(set(found)) == len(dict(found))
     assert dict(found)[None] == dict(found)[""] == "3::"
-    assert max(len(value) for _, value in found) <= 270
 
 
 def test_nulls_and_empty_tables(spark):
