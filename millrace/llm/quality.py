@@ -3,6 +3,9 @@
 Prose compresses to a ratio that falls with its length and varies little otherwise. Below that band lie templates and
 loops, and above it encoded data and noise. Chunks of a fixed size are judged as well, because a text that is half
 loop and half noise has the overall ratio of prose.
+
+Where the band lies depends on the language and the corpus, so it is fitted to the input, from the median ratio and the
+median deviation from it. That takes no labels, but it assumes that most texts of a language and length are prose.
 """
 
 from __future__ import annotations
@@ -14,17 +17,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millrace.functions.once import once
-from millrace.llm.corpus import utf8
+from millrace.llm.corpus import or_empty, utf8
 from millrace.llm.windows import covered
+from millrace.storage.scratch import materialize
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
 _LEVEL = 3
+# Chunks are fitted like a length step of their own.
+_CHUNK_STEP = -1
+# The chunks of a text share its weight, so a long text has no more say than a short one. Weights must be whole numbers.
+_TEXT_WEIGHT = 2**20
+# The standard deviation of a normal distribution, in median deviations.
+_NORMAL_SCALE = 1.4826
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = pa.struct(
     [*((name, pa.int64()) for name in (*_COUNTS, "n_bytes", "n_compressed")), ("chunks", pa.list_(pa.int32()))]
@@ -39,7 +49,7 @@ class Band(NamedTuple):
     high: float
 
 
-# Wide enough for prose in scripts of one to three bytes a character. Base64 stays above 0.75 at any length.
+# Outer limits, wide enough for prose in scripts of one to three bytes a character. Base64 always stays above 0.75.
 PROSE_BANDS = (
     Band(0, 0.30, 1.20),
     Band(256, 0.28, 0.92),
@@ -53,24 +63,38 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. The first two are the base rules, and the others make the verdict by compression."""
+    """The limits. The first two are the base rules, and the others make the verdict by compression.
+
+    Fitted bands narrow the fixed `bands`. They reach `deviations_below` and `deviations_above` standard deviations from
+    the median, and at least the share `min_margin` of it. The upper side is wider because names, numbers and addresses
+    make good prose harder to compress.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[Band, ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
+    language_column: str = "lang"
+    steps_per_doubling: int = 4
+    min_fitted_texts: int = 20
+    deviations_below: float = 3.5
+    deviations_above: float = 10.0
+    min_margin: float = 0.05
 
     def side(self, n_compressed: Column, n_bytes: Column) -> Column:
-        """`repetitive` below the band for this length, `incompressible` above it, and null within it."""
+        """`repetitive` below the fixed band for this length, `incompressible` above it, and null within it."""
         side = F.lit(None).cast("string")
         for band in sorted(self.bands):
-            outside = F.when(n_compressed < band.low * n_bytes, "repetitive")
-            outside = outside.when(n_compressed > band.high * n_bytes, "incompressible")
+            outside = _side(n_compressed, n_bytes, F.lit(band.low), F.lit(band.high))
             side = F.when(n_bytes >= band.from_bytes, outside).otherwise(side)
         return side
 
 
+def _side(n_compressed: Column, n_bytes: Column, low: Column, high: Column) -> Column:
+    return F.when(n_compressed < low * n_bytes, "repetitive").when(n_compressed > high * n_bytes, "incompressible")
+
+
 def _n_repeat_words(words: list[bytes]) -> int:
     first_seen: dict[tuple[bytes, ...], int] = {}
     windows = zip(*(words[shift:] for shift in range(_REPEAT_WORDS)))
@@ -105,6 +129,65 @@ def _measures(text: Column | str, chunk_bytes: int) -> Column:
     return F.arrow_udf(measure, from_arrow_type(_MEASURES))(utf8(text))
 
 
+def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `document` with its measures, its `language` and length `step`, and the base rule that it fails, if any."""
+    language = documents[rules.language_column] if rules.language_column in documents.columns else F.lit(None)
+    measured = documents.select(
+        F.struct("*").alias("document"),
+        or_empty(language.cast("string")).alias("language"),
+        once(_measures("text", rules.chunk_bytes)).alias("m"),
+    )
+    too_short = F.col("n_words") < rules.min_words
+    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (
+        measured.select("document", "language", "m.*")
+        .withColumn("step", F.floor(rules.steps_per_doubling * F.log2("n_bytes")))
+        .withColumn("base_reason", F.when(too_short, "too_short").when(repeats, "repeated_words"))
+    )
+
+
+def _ratio_histogram(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `weight` of each `ratio`, in thousandths, so that a step has no more rows for holding more texts."""
+
+    def entry(step: Column, ratio: Column, weight: Column) -> Column:
+        return F.struct(step.alias("step"), F.round(ratio, 3).alias("ratio"), weight.alias("weight"))
+
+    whole = entry(F.col("step"), F.try_divide("n_compressed", "n_bytes"), F.lit(_TEXT_WEIGHT))
+    chunk_weight = F.ceil(F.try_divide(F.lit(_TEXT_WEIGHT), F.size("chunks")))
+    chunks = F.transform("chunks", lambda size: entry(F.lit(_CHUNK_STEP), size / rules.chunk_bytes, chunk_weight))
+    return (
+        _measured(documents, rules)
+        .where(F.isnull("base_reason") & rules.side(F.col("n_compressed"), F.col("n_bytes")).isNull())
+        .select("language", "step", "n_bytes", "n_compressed", "chunks", F.xxhash64("document.text").alias("digest"))
+        .distinct()
+        .select("language", F.inline(F.concat(F.array(whole), chunks)))
+        .groupBy("language", "step", "ratio")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _fitted_bands(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `low` and `high` ratio of each `language` and `step` that has enough different texts."""
+    median = F.percentile("ratio", 0.5, F.col("weight")).over(Window.partitionBy("language", "step"))
+    deviation = _NORMAL_SCALE * F.percentile(F.abs(F.col("ratio") - F.col("median")), 0.5, F.col("weight"))
+    step_bytes = F.pow(2.0, F.col("step") / rules.steps_per_doubling)
+    n_bytes = F.when(F.col("step") == _CHUNK_STEP, rules.chunk_bytes).otherwise(step_bytes)
+    # Near copies can make the deviation vanish, while ratios still vary by chance, and more so for short texts.
+    least_margin = F.greatest(rules.min_margin * F.col("median"), 1 / F.sqrt(n_bytes))
+    below, above = (
+        F.greatest(count * F.col("deviation"), least_margin)
+        for count in (rules.deviations_below, rules.deviations_above)
+    )
+    return (
+        _ratio_histogram(documents, rules)
+        .withColumn("median", median)
+        .groupBy("language", "step", "median")
+        .agg(deviation.alias("deviation"), F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= rules.min_fitted_texts * _TEXT_WEIGHT)
+        .select("language", "step", (F.col("median") - below).alias("low"), (F.col("median") + above).alias("high"))
+    )
+
+
 def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row as the struct `document`, with the measures of its whole `text` and the verdict.
 
@@ -118,22 +201,32 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     | `ratio` | The compressed share of the text's bytes, null if it has none |
     | `n_chunks`, `n_odd_chunks` | The chunks, and those outside their band. A text shorter than a chunk has none |
 
-    A null text is empty, so its counts are 0 and it fails the base rules. A value exactly at a limit passes. Rows are
-    judged one by one without a shuffle, so repeated rows get the same verdict.
+    A null text is empty, so its counts are 0 and it fails the base rules. A value exactly at a limit passes.
+
+    Bands are fitted by language and length to all texts that pass the base rules and the fixed bands, with copies
+    counted once. Texts without a language form one of their own. Where there are too few texts to fit a band, the fixed
+    one decides alone. The input is read twice and no text is shuffled. Repeated rows get the same verdict.
     """
-    measured = documents.select(F.struct("*").alias("document"), once(_measures("text", rules.chunk_bytes)).alias("m"))
-    odd_chunks = F.filter("chunks", lambda size: rules.side(size, F.lit(rules.chunk_bytes)).isNotNull())
-    too_short = F.col("n_words") < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    fitted = materialize(_fitted_bands(documents, rules), "bands")
+    chunk_bands = fitted.where(F.col("step") == _CHUNK_STEP)
+    chunk_bands = chunk_bands.selectExpr("language", "low AS chunk_low", "high AS chunk_high")
+
+    def side(n_compressed: Column, n_bytes: Column, low: str, high: str) -> Column:
+        return F.coalesce(rules.side(n_compressed, n_bytes), _side(n_compressed, n_bytes, F.col(low), F.col(high)))
+
+    chunk_bytes = F.lit(rules.chunk_bytes)
+    odd_chunks = F.filter("chunks", lambda size: side(size, chunk_bytes, "chunk_low", "chunk_high").isNotNull())
     reason = F.coalesce(
-        F.when(too_short, "too_short").when(repeats, "repeated_words"),
-        rules.side(F.col("n_compressed"), F.col("n_bytes")),
+        "base_reason",
+        side(F.col("n_compressed"), F.col("n_bytes"), "low", "high"),
         F.when(F.col("n_odd_chunks") > rules.max_odd_chunk_share * F.col("n_chunks"), "odd_chunks"),
     )
     return (
-        measured.select("document", "m.*")
+        _measured(documents, rules)
+        .join(F.broadcast(fitted), ["language", "step"], "left")
+        .join(F.broadcast(chunk_bands), "language", "left")
         .withColumns({"n_chunks": F.size("chunks"), "n_odd_chunks": F.size(odd_chunks)})
-        .withColumns({"base_failed": too_short | repeats, "reason": reason})
+        .withColumns({"base_failed": F.isnotnull("base_reason"), "reason": reason})
         .withColumns({"kept": F.isnull("reason"), "ratio": F.try_divide("n_compressed", "n_bytes")})
         .select("document", *_COUNTS, "base_failed", "kept", "reason", "ratio", "n_chunks", "n_odd_chunks")
     )

@@ -9,7 +9,7 @@ import zstandard
 from millrace.llm import jobs
 from millrace.llm.quality import Band, QualityRules, assess, drop_low_quality
 from tests.llm.support import documents, odd_documents, prose, reference_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -29,6 +29,20 @@ def form_letters(n_lines: int) -> str:
     return "\n".join(f"congratulations-valued-customer-number {number}" for number in range(n_lines))
 
 
+def symbol_spam(n_words: int, seed: int) -> str:
+    # Made up for the test: prose that is corrupted by a run of symbols after every word.
+    pick = random.Random(seed)
+    return " ".join(word + 3 * pick.choice("#*$%&") for word in prose(n_words, seed).split())
+
+
+def first_bytes(text: str, n_bytes: int) -> str:
+    return text.encode()[:n_bytes].decode(errors="ignore")
+
+
+def usual_texts(n_bytes: int) -> list[str]:
+    return [first_bytes(prose(n_bytes, seed), n_bytes) for seed in range(30)]
+
+
 def test_the_sample_corpus_equals_its_sql_and_keeps_its_good_documents(spark, data_dir):
     verdicts = jobs.quality_verdicts(spark, data_dir)
     assert rows_of(verdicts, *BASE) == reference_rows("quality_measures", data_dir)
@@ -41,6 +55,29 @@ def test_bands_catch_what_the_base_rules_pass(spark):
     assert reasons(spark, texts) == [None, "repetitive", "incompressible", "odd_chunks"]
 
 
+def test_bands_fitted_by_length_catch_spam_that_the_fixed_ones_pass(spark):
+    spam = [first_bytes(symbol_spam(500, 1), n_bytes) for n_bytes in (700, 1900)]
+    assert reasons(spark, spam) == [None, None]
+    assert reasons(spark, [*spam, *usual_texts(700), *usual_texts(1900)]) == ["repetitive"] * 2 + [None] * 60
+
+
+def test_a_text_of_a_rare_length_is_judged_by_the_chunks_of_the_others(spark):
+    texts = [symbol_spam(50_000, 1), prose(50_000, 1), *usual_texts(3000)]
+    assert reasons(spark, texts) == ["odd_chunks"] + [None] * 31
+
+
+def test_each_language_has_its_own_bands(spark):
+    spam = [first_bytes(symbol_spam(500, seed), 1900) for seed in range(30)]
+    texts = {None: [spam[0], *usual_texts(1900)], "symbolic": spam, "rare": spam[:1]}
+    rows = frame(spark, [(lang, text) for lang in texts for text in texts[lang]], "lang string, text string")
+    assert rows_of(assess(rows).where("NOT kept"), "document.lang", "document.text") == [(None, spam[0])]
+
+
+def test_copies_do_not_move_the_bands(spark):
+    copies = [first_bytes(symbol_spam(500, 1), 1900)] * 100
+    assert reasons(spark, [*copies, *usual_texts(1900)]) == ["repetitive"] * 100 + [None] * 30
+
+
 def test_a_few_odd_chunks_are_forgiven_and_those_at_the_end_are_seen(spark):
     assert reasons(spark, [prose(20_000, 1) + noise(80), prose(20_000, 1) + noise(900)]) == [None, "odd_chunks"]
 
