@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup
+from millrace.operators.sizing import spread
 from millrace.storage.scratch import materialize, materialize_counted, scratch_folder
 
+_COMPONENT = "_component"
+
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high_id").alias(name)).agg(F.min("low_id").alias("least_id"))
@@ -39,20 +42,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.selectExpr("high_id AS id", "low_id AS component")
 
 
+def _with_components(pairs: DataFrame, ends: tuple[str, str]) -> DataFrame:
+    """`pairs` with a label of their connected component. Ends with equal hashes merely join two components."""
+    one, other = (F.xxhash64(F.lit(end), end) for end in ends)
+    links = pairs.select(F.least(one, other).alias("low_id"), F.greatest(one, other).alias("high_id"))
+    labels = connected_components(links.where("low_id < high_id")).toDF("_node", _COMPONENT)
+    labelled = lookup(pairs.withColumn("_node", one), labels, ["_node"], spread_by=ends)
+    return materialize(labelled.select(*pairs.columns, F.coalesce(_COMPONENT, "_node").alias(_COMPONENT)), "components")
+
+
 def _walked(pairs: DataFrame, ends: tuple[str, str], order: Sequence[Column | str], n_pairs: int) -> DataFrame:
-    """What the sequential method accepts among the first `n_pairs`, which no later pair can change."""
+    """What the sequential method accepts in the connected components of up to `n_pairs`, which tasks walk in parallel.
+
+    Of the larger components together, the first `n_pairs` are walked, as no later pair can change their outcome.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken: set[tuple] = set()
+        current, taken = None, set()
         for batch in batches:
             accepted = []
-            for pair in batch.select(ends).to_pylist():
+            for component, pair in zip(batch[_COMPONENT].to_pylist(), batch.select(ends).to_pylist()):
+                if component != current:
+                    current, taken = component, set()
                 accepted.append(taken.isdisjoint(pair.items()))
                 if accepted[-1]:
                     taken.update(pair.items())
-            yield batch.filter(pa.array(accepted, pa.bool_()))
+            yield batch.filter(pa.array(accepted, pa.bool_())).drop_columns(_COMPONENT)
+
+    labelled = _with_components(pairs, ends)
+    large = labelled.groupBy(_COMPONENT).agg(F.count("*").alias("_size")).where(F.col("_size") > n_pairs)
+    sized = lookup(labelled, materialize(large, "large_components"), [_COMPONENT], spread_by=ends)
+    due = sized.where("_size IS NULL").unionByName(sized.where("_size IS NOT NULL").orderBy(*order).limit(n_pairs))
+    return spread(due.drop("_size"), _COMPONENT).sortWithinPartitions(_COMPONENT, *order).mapInArrow(walk, pairs.schema)
+
 
-    return pairs.orderBy(*order).limit(n_pairs).mapInArrow(walk, pairs.schema)
+def _still_open(pairs: DataFrame, accepted: DataFrame, ends: tuple[str, str]) -> tuple[DataFrame, int]:
+    """The pairs that share no end with an accepted one, and their number."""
+    for end in ends:
+        taken = accepted.select(end, F.lit(True).alias("_taken"))
+        pairs = lookup(pairs, taken, [end], spread_by=ends).where("_taken IS NULL").select(pairs.columns)
+    return materialize_counted(pairs, "open_pairs")
 
 
 def greedy_matching(
@@ -62,20 +91,20 @@ def greedy_matching(
 
     A pair that comes first at both of its ends is accepted whatever else happens. So each pass accepts all such pairs
     at once and drops the pairs that they block, which gives the sequential result. That alone would take one pass per
-    link of a chain, so a pass also walks through the first `walked_per_pass` open pairs in order.
+    link of a chain, so a pass then walks in order through every connected component of up to `walked_per_pass` open
+    pairs. Larger components lose that many of their first pairs to the walk, and go on to the next pass.
     """
-    spark, columns = pairs.sparkSession, pairs.columns
-    first_pair = F.min_by(F.struct(*columns), F.struct(*priority, *ends)).alias("pair")
+    spark = pairs.sparkSession
+    first_pair = F.min_by(F.struct(*pairs.columns), F.struct(*priority, *ends)).alias("pair")
     pairs, n_open = materialize_counted(pairs, "open_pairs")
     result = scratch_folder(spark, "matching").make_folder()
     while n_open:
         at_one_end, at_other_end = (pairs.groupBy(end).agg(first_pair).select("pair.*") for end in ends)
-        first_at_both = at_one_end.join(at_other_end, list(ends), "left_semi")
-        accepted = _walked(pairs, ends, [*priority, *ends], walked_per_pass).unionByName(first_at_both).distinct()
-        accepted = materialize(accepted, "accepted")
-        accepted.write.mode("append").parquet(result.path)
-        for end in ends:
-            taken = accepted.select(end, F.lit(True).alias("_taken"))
-            pairs = lookup(pairs, taken, [end], spread_by=ends).where("_taken IS NULL").select(columns)
-        pairs, n_open = materialize_counted(pairs, "open_pairs")
+        accepted = materialize(at_one_end.join(at_other_end, list(ends), "left_semi"), "first_at_both")
+        pairs, n_open = _still_open(pairs, accepted, ends)
+        if n_open:
+            walked = materialize(_walked(pairs, ends, [*priority, *ends], walked_per_pass), "walked")
+            pairs, n_open = _still_open(pairs, walked, ends)
+            accepted = accepted.unionByName(walked)
+        accepted.hint("rebalance").write.mode("append").parquet(result.path)
     return spark.read.schema(pairs.schema).parquet(result.path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.chains import follow_chains
 from millrace.operators.clustering import cluster, cluster_whole_keys, key_layout
-from millrace.operators.graphs import connected_components, greedy_matching
+from millrace.operators.graphs import _walked, connected_components, greedy_matching
 from millrace.operators.joins import key_filter, lookup, narrowed_to
 from millrace.operators.ordered import with_next, with_position, with_previous, with_running_max
 from millrace.operators.sizing import fits_broadcast, is_small, use_idle_cores
@@ -147,6 +147,21 @@ def test_greedy_matching_resolves_a_long_chain_in_one_pass(spark):
     assert len(accepted.inputFiles()) == 1
 
 
+def test_all_small_components_are_walked_at_once_by_several_tasks(spark):
+    links = spark.range(2000).where("id % 10 < 8")
+    chains = links.selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS cost")
+    accepted = _walked(chains, ("a", "b"), ["cost"], 8)
+    assert rows_of(accepted, "cost") == rows_of(links.where("id % 2 = 0"))
+    assert largest_share(accepted) < 0.3
+
+
+def test_a_large_component_is_walked_up_to_the_bound(spark):
+    chain = spark.range(12).selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS cost")
+    assert rows_of(_walked(chain, ("a", "b"), ["cost"], 5), "cost") == [(0,), (2,), (4,)]
+    accepted = greedy_matching(chain, ("a", "b"), [F.col("cost")], walked_per_pass=5)
+    assert rows_of(accepted, "cost") == [(cost,) for cost in range(0, 12, 2)]
+
+
 def test_chains_that_end_dangle_merge_and_loop(spark, either_join):
     chance = random.Random(3)
     following = {node: chance.choice([None, 999, node, *chance.sample(range(200), 20)]) for node in range(200)}
