@@ -111,7 +111,7 @@ DETECTORS = STRONG + WEAK
 
 _SCOPE_END = Detector("", r"(\n)(?=[\x20\t\r]*+\n|\[[\w .-]++\][\x20\t\r]*+\n)", Part.NONE)
 _CHUNK_CHARS = 1024
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, match_start: bigint>>"
 
 
 def _text_key() -> Column:
@@ -124,7 +124,7 @@ def _lengths(text: Column, pattern: str, group: int) -> Column:
 
 
 def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """The `start`, `end` and `scope` of every match, by text `key` and the number of its `detector`.
+    """The `start`, `end`, `match_start` and `scope` of every match, by text `key` and the number of its `detector`.
 
     Spark's functions give no match positions. But the stretches from one match's end to the next one's tile the text,
     so a running sum of their lengths gives the ends.
@@ -136,7 +136,8 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
 
     def matches(detector: Detector, lengths: Column) -> Column:
         steps = _lengths(text, rf"\G(?s:.*?)(?:{detector.pattern})", 0)
-        return F.when(F.size(lengths) > 0, F.arrays_zip(steps.alias("step"), lengths.alias("length")))
+        whole = _lengths(text, detector.pattern, 0).alias("whole_length")
+        return F.when(F.size(lengths) > 0, F.arrays_zip(steps.alias("step"), lengths.alias("length"), whole))
 
     of_detectors = [matches(detector, F.col("lengths")[number]) for number, detector in enumerate(detectors)]
     scope_ends = matches(_SCOPE_END, _SCOPE_END.lengths(text))
@@ -149,9 +150,10 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
         .distinct()
         .withColumn("end", F.sum("match.step").over(Window.partitionBy("key", "detector").orderBy("number")))
         .withColumn("start", F.col("end") - F.col("match.length"))
+        .withColumn("match_start", F.col("end") - F.col("match.whole_length"))
         .withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy("key").orderBy("start")))
         .where(~ends_scope)
-        .select("key", "scope", "detector", "start", "end")
+        .select("key", "scope", "detector", "start", "end", "match_start")
     )
 
 
@@ -187,8 +189,8 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     """Each row as the struct `document`, with the `spans` found in its whole `text`.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and covers the value without the name that it
-    is assigned to. Spans are ordered by start and then as the detectors are. Those of different kinds may overlap,
-    but a weak one that only repeats a strong one is left out.
+    is assigned to. The whole match, with that name, begins at `match_start`. Spans are ordered by start and then as the
+    detectors are. Those of different kinds may overlap, but a weak one that only repeats a strong one is left out.
 
     A null or empty text has no spans. Rows with null or repeated ids each get the spans of their own text.
     """
@@ -197,8 +199,8 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     beside_strong = F.max(is_strong).over(Window.partitionBy("key", "start", "end"))
     kinds = F.lit([detector.kind for detector in detectors])
     spans = F.transform(
-        F.sort_array(F.collect_set(F.struct("start", "detector", "end"))),
-        lambda span: F.struct(kinds[span["detector"]], span["start"], span["end"]),
+        F.sort_array(F.collect_set(F.struct("start", "detector", "end", "match_start"))),
+        lambda span: F.struct(kinds[span["detector"]], span["start"], span["end"], span["match_start"]),
     )
     found = (
         confirmed.repartition("key")

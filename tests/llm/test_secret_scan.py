@@ -24,7 +24,7 @@ BASE_RULES = {
 
 def plain_report(doc_id, text) -> tuple:
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, (pattern, group, min_length) in BASE_RULES.items()
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= min_length
@@ -57,6 +57,14 @@ def test_odd_rows_and_jumbled_fragments_equal_a_plain_scan(spark, tmp_path):
     assert rows_of(jobs.secret_spans(spark, str(tmp_path)).drop("spans")) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    text = f"\U0001f600 user=alice API_KEY = '{'ab' * 8}' token={ACCESS_ID}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:13:40,hex:24:40,assign:42:68,access:48:68"
+    expected = (1, 2, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"account:7:12,{base}")
+    assert rows_of(jobs.secret_spans(spark, str(tmp_path))) == [expected]
+
+
 def test_weak_parts_are_reported_only_together(spark):
     cases = {
         "user=alice": [],
