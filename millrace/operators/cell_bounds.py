@@ -45,6 +45,10 @@ class CellBounds:
         is_needed = ((queries @ self.centres.T + self.radii).T >= least_scores).any(axis=1)
         return np.flatnonzero(is_needed[self.cell_of])
 
+    def share_in_reach(self, queries: np.ndarray, k: int) -> float:
+        """The share of the cells that one of `queries` has to search for its `k` nearest, on average."""
+        return float(np.mean((queries @ self.centres.T + self.radii).T >= self.sure_scores(queries, k)))
+
 
 def _closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     parts = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)

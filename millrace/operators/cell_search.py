@@ -7,7 +7,7 @@ each cell. A crowded or popular shard is cut into several tiles, so no member of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import tiles
-from millrace.operators.similarity import best_in_tile, keep_best, neighbours_schema
+from millrace.operators.similarity import Contenders, best_in_tile, keep_best, neighbours_schema
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
@@ -31,9 +31,9 @@ def _rows_by_cell(block: Block) -> dict[int, np.ndarray]:
     return dict(zip(numbers.tolist(), np.split(pc.list_parent_indices(block.cells).to_numpy()[order], starts[1:])))
 
 
-def _sharing_a_cell(queries: Block, members: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sharing_a_cell(queries: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
     probing = _rows_by_cell(queries)
-    return ((probing[cell], rows) for cell, rows in _rows_by_cell(members).items() if cell in probing)
+    return lambda members: ((probing[cell], rows) for cell, rows in _rows_by_cell(members).items() if cell in probing)
 
 
 def _grids(queries: DataFrame, members: DataFrame, block_rows: int) -> tuple[DataFrame, int]:

@@ -1,8 +1,12 @@
 """The exact nearest neighbours of many queries, moving and comparing as little as exactness allows.
 
 Targets that fit one block meet every block of queries. More targets first lose the copies that can never be found,
-and are stored in cells of about one block, each with a centre and a radius. Each different query searches its own
-cell, and then travels only to the cells whose bound can reach its k-th score. All plans give the same rows.
+and are stored once in blocks, which every block of queries reads in turn. So what is shuffled and written grows in
+proportion to the tables, though the arithmetic may grow with their product.
+
+Targets that lie in clusters are also stored in cells of about one block, each with a centre and a radius. Each
+different query searches its own cell, and then travels only to the cells whose bound can reach its k-th score. If those
+are many, it reads the blocks instead. All plans give the same rows.
 """
 
 from __future__ import annotations
@@ -14,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.vectors import unit_rows
 from millrace.operators import tiles
+from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
 from millrace.operators.cell_search import search_shards
 from millrace.operators.joins import lookup
@@ -23,26 +29,48 @@ from millrace.operators.sizing import fits_broadcast
 from millrace.operators.tiles import BLOCK_NUMBERS, Block
 from millrace.storage.scratch import materialize
 
+# A query is copied to at most this many cells besides its own.
+_MAX_VISITS = 8
+_SAMPLE_ROWS = 2048
+
+
+def _lie_in_clusters(targets: DataFrame, n_targets: int, k: int) -> bool:
+    """Whether bounds rule out most cells of a sample. This only chooses the plan."""
+    some = targets.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n_targets // _SAMPLE_ROWS))) == 0)
+    sample = some.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow()
+    if len(sample) < 2:
+        return False
+    vectors = unit_rows(sample["vector"])
+    return CellBounds(vectors[::2]).share_in_reach(vectors[1::2], k) < 0.5
+
 
 class StoredTargets:
     """Targets prepared once for any number of exact searches for their `k` nearest."""
 
     def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS):
-        copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        # With the hash in front, sorting seldom has to compare two vectors.
+        copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
         self.k, self.targets = k, materialize(needed, "targets")
         (n_targets,), dimensions = tiles.measure(self.targets)
         self._block_rows = max(1, block_numbers // dimensions)
-        n_cells = math.ceil(n_targets / self._block_rows)
-        self._index = CellIndex.learn(self.targets, misplaced_share=0.1, n_cells=n_cells) if n_cells > 1 else None
+        self._blocks = self._index = None
+        if (n_cells := math.ceil(n_targets / self._block_rows)) > 1:
+            n_blocks = tiles.blocks_to_store(n_targets, self._block_rows)
+            self._blocks = tiles.store_blocks(tiles.hashed_blocks(self.targets, n_blocks))
+            if _lie_in_clusters(self.targets, n_targets, k):
+                self._index = CellIndex.learn(self.targets, misplaced_share=0.1, n_cells=n_cells)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """The neighbours of stored queries. If those can be broadcast, the targets are not shuffled."""
+        """The neighbours of stored queries. If those fit one block and can be broadcast, no vector is shuffled."""
         queries = queries.select("id", "vector")
-        if fits_broadcast(queries):
+        n_queries = queries.count()
+        if n_queries <= self._block_rows and fits_broadcast(queries):
             return self._where_targets_lie(queries)
+        if self._blocks is None:
+            return nearest_in_block(queries, self.targets, self.k, n_queries, self._block_rows)
         if self._index is None:
-            return nearest_in_block(queries, self.targets, self.k, queries.count(), self._block_rows)
+            return self._block_by_block(queries, n_queries)
         distinct = materialize(queries.groupBy("vector").agg(F.min("id").alias("id")), "distinct_queries")
         neighbours = F.collect_list(F.struct("rank", "target_id", "similarity_score")).alias("neighbours")
         found = self._cell_by_cell(distinct).groupBy(F.col("query_id").alias("id")).agg(neighbours)
@@ -58,24 +86,36 @@ class StoredTargets:
             asked = Block.of(shared.value) if len(shared.value) else None
             for batch in batches:
                 if asked and len(batch):
-                    yield from work(asked, Block.of(pa.table(batch)))
+                    yield from work(asked, [Block.of(pa.table(batch))])
 
         found = self.targets.select("*", no_cells).mapInArrow(search, neighbours_schema(queries, self.targets))
         return keep_best(found, self.k)
 
+    def _block_by_block(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        schema, work = neighbours_schema(queries, self.targets), exact_in_tile(self.k)
+        found = tiles.per_stored_tile(queries, n_queries, self._block_rows, self._blocks, work, schema)
+        return keep_best(found, self.k)
+
     def _cell_by_cell(self, queries: DataFrame) -> DataFrame:
         members = self._index.members.withColumnRenamed("cell", "shard")
 
         def search(visitors: DataFrame) -> DataFrame:
-            visits = materialize(visitors, "visitors").select("id", "vector", F.explode("cells").alias("shard"))
+            visits = visitors.select("id", "vector", F.explode("cells").alias("shard"))
             return search_shards(visits, members, exact_in_tile(self.k), self._block_rows)
 
-        at_home = self._index.with_probes(queries, 1)
+        at_home = materialize(self._index.with_probes(queries, 1), "visitors")
         found = materialize(keep_best(search(at_home), self.k), "found_at_home")
         to_beat = found.where(F.col("rank") == self.k).selectExpr("query_id AS id", "similarity_score AS least_score")
         scored = at_home.withColumnRenamed("cells", "home").join(to_beat, "id", "left")
+        cells = F.array_except("cells", "home")
         further = self._index.with_cells_in_reach(scored)
-        return keep_best(found.union(search(further.withColumn("cells", F.array_except("cells", "home")))), self.k)
+        further = materialize(further.withColumn("cells", F.when(F.size(cells) <= _MAX_VISITS, cells)), "visitors")
+        found = keep_best(found.union(search(further)), self.k)
+        far_reaching = further.where("cells IS NULL")
+        if not (n_far_reaching := far_reaching.count()):
+            return found
+        settled = found.join(far_reaching.selectExpr("id AS query_id"), "query_id", "left_anti")
+        return settled.unionByName(self._block_by_block(far_reaching, n_far_reaching))
 
 
 def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:

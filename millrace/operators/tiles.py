@@ -3,13 +3,17 @@
 Rows are hashed by id into blocks of bounded size. Each pair of blocks, a tile, goes to one task, which
 compares them by matrix products and returns only what it found. Hashing by id keeps tiles even however
 many vectors are copies of each other. Ids are integers or text, and vectors are finite and of one length.
+
+Shuffling a copy of each block to each of its tiles pays only while a block has few of them. Otherwise one side is
+stored as a row per block, and a task holds one block of the other side while it reads a stripe of the stored ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +24,19 @@ from pyspark.sql import functions as F
 
 from millrace.functions.vectors import unit_rows
 from millrace.session import parallelism
+from millrace.storage.scratch import materialize
 
-# A block has at most about this many numbers, or 128 MB as doubles. Larger blocks mean less shuffling.
-BLOCK_NUMBERS = 2**24
+# A block has at most about this many numbers, or 32 MB as doubles.
+BLOCK_NUMBERS = 2**22
 NO_CELLS = "CAST(array() AS array<int>)"
 
 _MAX_TASKS = 100_000
 # A smaller block would not repay shipping and unpacking the block that it is compared with.
 _MIN_BLOCK_ROWS = 2500
+# Every stripe answers every query, so their number must not grow with the tables.
+_STRIPES = 4
+# `monotonically_increasing_id` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 class Block(NamedTuple):
@@ -43,10 +52,12 @@ class Block(NamedTuple):
         return cls(rows["id"].to_numpy(), unit_rows(rows["vector"]), rows["cells"].combine_chunks())
 
     def take(self, rows: np.ndarray) -> Block:
-        return Block(self.ids[rows], self.vectors[rows], self.cells.take(rows))
+        """The block of some different, ascending `rows`."""
+        return self if len(rows) == len(self.ids) else Block(self.ids[rows], self.vectors[rows], self.cells.take(rows))
 
 
-TileWork = Callable[[Block, Block], Iterator[pa.RecordBatch]]
+# Compares one block with each of some others in turn.
+TileWork = Callable[[Block, Iterable[Block]], Iterator[pa.RecordBatch]]
 
 
 def measure(*tables: DataFrame) -> tuple[list[int], int]:
@@ -58,7 +69,7 @@ def measure(*tables: DataFrame) -> tuple[list[int], int]:
 
 
 def _per_tile(tiled: DataFrame, n_tasks: int, work: TileWork, schema: str) -> DataFrame:
-    """Call `work(left, right)` with the blocks of each tile, which are one object if its `side` is `both`.
+    """Call `work(left, [right])` with the blocks of each tile, which are one object if its `side` is `both`.
 
     Tiles are dealt to tasks by number: their bytes say little about their work, and hashing would pile some up.
     """
@@ -69,9 +80,9 @@ def _per_tile(tiled: DataFrame, n_tasks: int, work: TileWork, schema: str) -> Da
         blocks = {side: Block.of(tile.filter(pc.equal(tile["side"], side))) for side in sides}
         del tile
         if "both" in blocks:
-            yield from work(blocks["both"], blocks["both"])
+            yield from work(blocks["both"], [blocks["both"]])
         elif len(blocks) == 2:
-            yield from work(blocks["query"], blocks["target"])
+            yield from work(blocks["query"], [blocks["target"]])
 
     return tiled.repartitionById(max(1, min(n_tasks, _MAX_TASKS)), "tile").groupBy("tile").applyInArrow(run, schema)
 
@@ -103,6 +114,76 @@ def grid_shape(n_queries: int, n_targets: int, block_rows: int, n_tasks: int) ->
     return max(1, math.ceil(n_queries / block_rows), wanted_blocks), target_blocks
 
 
+def hashed_blocks(rows: DataFrame, n_blocks: int, cells: str = NO_CELLS) -> DataFrame:
+    """`id`, `vector` and the expression `cells`, in `n_blocks` even partitions."""
+    rows = rows.selectExpr("id", "vector", f"{cells} AS cells")
+    return rows.repartitionById(n_blocks, F.pmod(F.hash("id"), F.lit(n_blocks)))
+
+
+def blocks_to_store(n_rows: int, block_rows: int) -> int:
+    """The fewest blocks that fit in memory and give all stripes the same work."""
+    return _STRIPES * max(1, math.ceil(n_rows / block_rows / _STRIPES))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """One row for each partition that is not empty: its number `block`, and its `rows` in Arrow's format."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            table, sink = pa.Table.from_batches(filled).drop_columns("block"), pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+                writer.write_table(table)
+            yield pa.record_batch({"block": filled[0]["block"][:1], "rows": [sink.getvalue().to_pybytes()]})
+
+    return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, "block int, rows binary")
+
+
+def _unpacked(rows: pa.BinaryScalar) -> Block:
+    return Block.of(pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all())
+
+
+def store_blocks(rows: DataFrame) -> DataFrame:
+    """Store each partition of `id`, `vector` and `cells` as one block, in a file of its own."""
+    return materialize(_packed(rows).withColumn("stripe", F.col("block") % _STRIPES), "blocks", compression="none")
+
+
+def _per_stripe(held: DataFrame, n_held: int, stored: DataFrame, work: TileWork, schema: str) -> DataFrame:
+    """Call `work` with each `held` block and each stripe of `stored`. If both are one table, two blocks meet once."""
+    is_triangle = held is stored
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.columns))
+        if first := next(pairs, None):
+            left = _unpacked(first[0])
+            yield from work(left, (_unpacked(rows) if rows.is_valid else left for _, rows in chain([first], pairs)))
+
+    held = held.selectExpr("block AS held_block", "rows AS held_rows").repartitionById(n_held, "held_block")
+    meets = F.col("held_block") <= F.col("block") if is_triangle else F.lit(True)
+    stripes = (stored.where(F.col("stripe") == stripe).coalesce(1) for stripe in range(_STRIPES))
+    pairs = reduce(DataFrame.union, (stripe.join(held.hint("shuffle_replicate_nl"), meets) for stripe in stripes))
+    # A task has one held block, which it hands to Python only once.
+    held_rows = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.col("held_rows"))
+    other_rows = F.when(F.col("held_block") != F.col("block"), F.col("rows")) if is_triangle else F.col("rows")
+    return pairs.select(held_rows.alias("held"), other_rows.alias("other")).mapInArrow(run, schema)
+
+
+def per_stored_tile(
+    queries: DataFrame,
+    n_queries: int,
+    block_rows: int,
+    stored: DataFrame,
+    work: TileWork,
+    schema: str,
+    cells: str = NO_CELLS,
+) -> DataFrame:
+    """Let each query meet each of the `stored` blocks once. No row is copied in a shuffle."""
+    to_fill_cluster = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / _STRIPES)
+    needed = max(1, math.ceil(n_queries / block_rows))
+    n_blocks = max(needed, min(to_fill_cluster * math.ceil(needed / to_fill_cluster), n_queries // _MIN_BLOCK_ROWS))
+    return _per_stripe(_packed(hashed_blocks(queries, n_blocks, cells)), n_blocks, stored, work, schema)
+
+
 def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, schema: str) -> DataFrame:
     """Tile a table against itself so that every pair of rows meets exactly once."""
     (n_rows,), dimensions = measure(vectors)

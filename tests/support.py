@@ -126,3 +126,16 @@ def assert_matches_sql(result: pa.Table, duck, name: str, open_columns: Sequence
         actual, expected = actual.drop_columns(summed), expected.drop_columns(summed)
     actual_rows, expected_rows = Counter(_tuples(actual)), Counter(_tuples(expected))
     assert list(actual_rows - expected_rows)[:3] == list(expected_rows - actual_rows)[:3] == []
+
+
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes the jobs of `action` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

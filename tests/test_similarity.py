@@ -15,7 +15,7 @@ from millrace.operators.exact_search import StoredTargets, nearest
 from millrace.operators.graphs import connected_components
 from millrace.operators.similarity import similar_pairs, similarity_links
 from millrace.storage.scratch import materialize
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_bytes
 
 DIMENSIONS = 8
 ONE_TILE, MANY_TILES = 2**24, 70 * DIMENSIONS
@@ -179,3 +179,31 @@ def test_queries_travel_only_to_the_cells_in_their_reach(spark, settings, monkey
     found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
     assert n_visits[0] == 300 and sum(n_visits) < 0.2 * 300 * 40
+
+
+def spread_vectors(spark, seed: int, n_rows: int):
+    """Stored vectors of 64 numbers among which no bound rules anything out."""
+    matrix = np.random.default_rng(seed).normal(size=(n_rows, 64)).astype(np.float32)
+    return materialize(table(spark, dict(enumerate(matrix))), "vectors")
+
+
+def shuffle_growth(spark, job) -> float:
+    """How many times more `job(queries, targets, block_numbers)` shuffles when both tables are four times larger."""
+
+    def shuffled(n_rows: int) -> int:
+        sides = spread_vectors(spark, 1, n_rows), spread_vectors(spark, 2, n_rows)
+        return shuffled_bytes(spark, lambda: job(*sides, 200 * 64).collect())
+
+    return shuffled(3200) / shuffled(800)
+
+
+def test_the_shuffle_of_stored_targets_grows_no_faster_than_the_tables(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffle_growth(spark, lambda queries, targets, size: StoredTargets(targets, 3, size).nearest(queries)) < 4.4
+
+
+def test_queries_far_from_every_cluster_are_answered_exactly(spark):
+    targets = clustered_vectors(2, 70 * 20)
+    queries = odd_vectors(1, 90) | {10_000 + key: vector for key, vector in clustered_vectors(1, 60).items()}
+    found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
+    assert rows_of(found) == brute_force_nearest(queries, targets, 3)
