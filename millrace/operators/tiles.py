@@ -189,12 +189,8 @@ def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, sc
     (n_rows,), dimensions = measure(vectors)
     wanted_blocks = min(math.isqrt(8 * parallelism(vectors.sparkSession)), n_rows // (3 * _MIN_BLOCK_ROWS))
     blocks = max(1, math.ceil(n_rows * dimensions / block_numbers), wanted_blocks)
-    copies = vectors.withColumn("own", F.pmod(F.hash("id"), F.lit(blocks)))
-    tiled = copies.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).selectExpr(
-        "int(greatest(own, other) * (greatest(own, other) + 1L) div 2 + least(own, other)) AS tile",
-        "CASE WHEN own < other THEN 'query' WHEN own > other THEN 'target' ELSE 'both' END AS side",
-        "id",
-        "vector",
-        f"{NO_CELLS} AS cells",
-    )
-    return _per_tile(tiled, blocks * (blocks + 1) // 2, work, schema)
+    if blocks == 1:
+        tiled = vectors.selectExpr("0 AS tile", "'both' AS side", "id", "vector", f"{NO_CELLS} AS cells")
+        return _per_tile(tiled, 1, work, schema)
+    stored = store_blocks(hashed_blocks(vectors, blocks))
+    return _per_stripe(stored, blocks, stored, work, schema)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.functions.vectors import cosine, is_usable
+from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
 from millrace.operators.cell_search import nearest_in_cells, search_shards
@@ -207,3 +209,15 @@ def test_queries_far_from_every_cluster_are_answered_exactly(spark):
     queries = odd_vectors(1, 90) | {10_000 + key: vector for key, vector in clustered_vectors(1, 60).items()}
     found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
+
+
+def test_a_task_of_a_self_join_holds_two_small_blocks_at_a_time(spark):
+    def sizes(left, blocks):
+        for right in blocks:
+            n_pairs = math.comb(len(left.ids), 2) if left is right else len(left.ids) * len(right.ids)
+            yield pa.record_batch({"pairs": [n_pairs], "held": [left.vectors.nbytes + right.vectors.nbytes]})
+
+    vectors = spark.range(4000).selectExpr("id", "array_repeat(float(id), 2048) AS vector")
+    met = tiles.per_triangle_tile(vectors, tiles.BLOCK_NUMBERS, sizes, "pairs bigint, held bigint")
+    n_pairs, n_bytes = met.selectExpr("sum(pairs)", "max(held)").first()
+    assert n_pairs == math.comb(4000, 2) and n_bytes < 70 * 2**20
