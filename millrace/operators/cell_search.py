@@ -1,7 +1,8 @@
 """Cosine search that compares only the rows which share a cell, such as a k-means cell.
 
-Cells are dealt into shards of about one block, and a row travels once to each of its shards, not once to
-each cell. A crowded or popular shard is cut into several tiles, so no member of a cell is ever left out.
+Members that exceed one block are stored once, in blocks sorted by cell. A task holds a block of queries and reads those
+in turn, so no query is copied to the cells that it probes. A crowded cell spans several blocks, and a crowded or
+popular shard is cut into several tiles, so no member is ever left out.
 """
 
 from __future__ import annotations
@@ -16,13 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import tiles
-from millrace.operators.similarity import Contenders, best_in_tile, keep_best, neighbours_schema
+from millrace.operators.similarity import Contenders, best_in_tile, keep_best, neighbours_schema, screened_in_full
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
-# The sizes of the shards are collected, and their grids broadcast.
-MAX_SHARDS = 100_000
-
 
 def _rows_by_cell(block: Block) -> dict[int, np.ndarray]:
     cells = block.cells.flatten().to_numpy()
@@ -32,8 +30,16 @@ def _rows_by_cell(block: Block) -> dict[int, np.ndarray]:
 
 
 def _sharing_a_cell(queries: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
-    probing = _rows_by_cell(queries)
-    return lambda members: ((probing[cell], rows) for cell, rows in _rows_by_cell(members).items() if cell in probing)
+    probing, vectors = _rows_by_cell(queries), queries.vectors.astype(np.float32)
+
+    def contenders(members: Block) -> Contenders:
+        for cell, places in _rows_by_cell(members).items():
+            if (rows := probing.get(cell)) is not None:
+                columns = np.unique(places)
+                targets = members.vectors[columns].astype(np.float32)
+                yield from screened_in_full(rows, vectors[rows], columns, targets, k, to_beat)
+
+    return contenders
 
 
 def _grids(queries: DataFrame, members: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
@@ -62,12 +68,14 @@ def search_shards(
 
 def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
     """Like `nearest`, for stored tables that also have `cells`, an array of integers."""
-    sizes = members.selectExpr("count(*)", "coalesce(sum(size(cells)), 0)", "coalesce(max(size(vector)), 1)")
-    n_members, n_places, dimensions = sizes.first()
-    block_rows = max(1, block_numbers // dimensions)
-    n_shards = 1 if n_members <= block_rows else min(math.ceil(n_places / block_rows), MAX_SHARDS)
-    shards = F.array_distinct(F.transform("cells", lambda cell: F.pmod(cell, F.lit(n_shards))))
-    own_cells = F.filter("cells", lambda cell: F.pmod(cell, F.lit(n_shards)) == F.col("shard"))
-    sides = (side.withColumn("shard", F.explode(shards)).withColumn("cells", own_cells) for side in (queries, members))
-    found = search_shards(*sides, best_in_tile(k, _sharing_a_cell), block_rows, cells="cells")
-    return found if n_members <= block_rows else keep_best(found, k).distinct()
+    n_members, dimensions = members.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    n_queries, n_probes = queries.selectExpr("count(*)", "coalesce(max(array_size(cells)), 0)").first()
+    # A query's cells take room as its numbers do.
+    block_rows, query_rows = (max(1, block_numbers // width) for width in (dimensions, dimensions + n_probes))
+    work, schema = best_in_tile(k, _sharing_a_cell), neighbours_schema(queries, members)
+    if n_members <= query_rows:
+        sides = (side.withColumn("shard", F.lit(0)) for side in (queries, members))
+        return search_shards(*sides, work, query_rows, cells="cells")
+    n_blocks = tiles.blocks_to_store(n_members, block_rows)
+    blocks = tiles.store_blocks(members.select("id", "vector", "cells").repartitionByRange(n_blocks, "cells", "id"))
+    return keep_best(tiles.per_stored_tile(queries, n_queries, query_rows, blocks, work, schema, cells="cells"), k)

@@ -35,6 +35,8 @@ _MAX_BLOCK_ROWS = 2.0**32
 _PATCH_ROWS, _PATCH_COLUMNS = 256, 512
 # The screen passes or drops runs of this many targets, for this many queries together.
 _RUN = 16
+# The targets of a run lie this far apart in their patch, which makes the best of each run cheap to find.
+_RUNS_PER_PATCH = _PATCH_COLUMNS // _RUN
 
 
 def neighbours_schema(queries: DataFrame, targets: DataFrame) -> str:
@@ -47,44 +49,54 @@ def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
-def _screen_margin(block: Block) -> float:
+def _screen_margin(vectors: np.ndarray) -> float:
     """How far single precision and rounding can move two scores against each other."""
-    return (block.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps) + 1 / _SCALE
+    return (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps) + 1 / _SCALE
 
 
 def _kth_greatest(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
 
 
-def _run_peaks(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The best score in each run of `targets`, with a column per query."""
-    peaks = np.empty((len(targets) // _RUN, len(queries)), np.float32)
-    patch, queries = np.empty((_PATCH_COLUMNS, len(queries)), np.float32), np.ascontiguousarray(queries.T)
-    for some, their_peaks in zip(_pieces(targets, _PATCH_COLUMNS), _pieces(peaks, _PATCH_COLUMNS // _RUN)):
-        np.matmul(some, queries, out=patch[: len(some)]).reshape(len(their_peaks), _RUN, -1).max(1, out=their_peaks)
-    return peaks
+def screened_in_full(
+    query_rows: np.ndarray, queries: np.ndarray, columns: np.ndarray, targets: np.ndarray, k: int, to_beat: np.ndarray
+) -> Contenders:
+    """The contenders among all pairs of some rows, whose `queries` and `targets` are given in single precision."""
+    margin = _screen_margin(targets)
+    for rows, vectors in zip(_pieces(query_rows, _PATCH_ROWS), _pieces(queries, _PATCH_ROWS)):
+        scores = vectors @ targets.T
+        for some in _pieces(np.flatnonzero(scores.max(axis=1, initial=-np.inf) >= to_beat[rows] - margin), 2 * _RUN):
+            least = np.maximum(to_beat[rows[some]], _kth_greatest(scores[some], k)) - margin
+            yield rows[some], columns[(scores[some] >= least[:, None]).any(axis=0)]
+
+
+def _run_peaks(queries: np.ndarray, patches: np.ndarray) -> np.ndarray:
+    """The best score in each run of the targets in `patches`, with a column per query."""
+    peaks = np.empty((len(patches), _RUNS_PER_PATCH * len(queries)), np.float32)
+    scores, columns = np.empty((_PATCH_COLUMNS, len(queries)), np.float32), np.ascontiguousarray(queries.T)
+    for targets, their_peaks in zip(patches, peaks):
+        np.matmul(targets, columns, out=scores).reshape(_RUN, -1).max(axis=0, out=their_peaks)
+    return peaks.reshape(-1, len(queries))
 
 
 def _screened(left: Block, query_rows: np.ndarray, right: Block, k: int, to_beat: np.ndarray) -> Contenders:
     """The contenders of some queries. A run is out if it is clearly below `to_beat` or below `k` other runs."""
-    bounds, margin = CellBounds(right.vectors.astype(np.float32)), _screen_margin(right)
+    bounds, margin = CellBounds(right.vectors.astype(np.float32)), _screen_margin(right.vectors)
     for rows in _pieces(query_rows[np.argsort(bounds.homes(left.vectors[query_rows]))], _PATCH_ROWS):
         queries = left.vectors[rows].astype(np.float32)
         least = np.maximum(to_beat[rows], bounds.sure_scores(queries, k))
         in_reach = bounds.within_reach(queries, least - margin)
         targets = bounds.vectors if len(in_reach) == len(right.ids) else bounds.vectors[in_reach]
-        n_in_runs = len(targets) // _RUN * _RUN
-        if n_in_runs < len(targets):
-            yield rows[(queries @ targets[n_in_runs:].T).max(axis=1) >= least - margin], in_reach[n_in_runs:]
-        if not n_in_runs:
-            continue
-        peaks = _run_peaks(queries, targets[:n_in_runs])
-        summits = np.column_stack([part.max(axis=0) for part in np.array_split(peaks, min(len(peaks), 8 * k))])
-        least = np.maximum(least, _kth_greatest(summits, k)) - margin
-        for some in _pieces(np.flatnonzero(summits.max(axis=1) >= least), _RUN):
-            runs = np.unique(np.flatnonzero(peaks.take(some, axis=1) >= least[some]) // len(some))
-            places = (runs[:, None] * _RUN + np.arange(_RUN)).ravel()
-            yield rows[some], in_reach[places[(queries[some] @ targets[places].T >= least[some, None]).any(axis=0)]]
+        if n_in_runs := len(targets) // _PATCH_COLUMNS * _PATCH_COLUMNS:
+            peaks = _run_peaks(queries, targets[:n_in_runs].reshape(-1, _PATCH_COLUMNS, targets.shape[1]))
+            summits = np.column_stack([part.max(axis=0) for part in np.array_split(peaks, min(len(peaks), 8 * k))])
+            least = np.maximum(least, _kth_greatest(summits, k)) - margin
+            for some in _pieces(np.flatnonzero(summits.max(axis=1) >= least), _RUN):
+                runs = np.unique(np.flatnonzero(peaks.take(some, axis=1) >= least[some]) // len(some))
+                starts = runs // _RUNS_PER_PATCH * _PATCH_COLUMNS + runs % _RUNS_PER_PATCH
+                places = (starts[:, None] + _RUNS_PER_PATCH * np.arange(_RUN)).ravel()
+                yield from screened_in_full(rows[some], queries[some], in_reach[places], targets[places], k, to_beat)
+        yield from screened_in_full(rows, queries, in_reach[n_in_runs:], targets[n_in_runs:], k, to_beat)
 
 
 def _exact_screen(left: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
@@ -201,7 +213,7 @@ def nearest_in_block(queries: DataFrame, targets: DataFrame, k: int, n_queries:
 
 def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The left rows, right rows and scores of the pairs that reach `threshold`, a patch at a time."""
-    cutoff, screen_cutoff = math.ceil(round(threshold * _SCALE, 3)), threshold - _screen_margin(right)
+    cutoff, screen_cutoff = math.ceil(round(threshold * _SCALE, 3)), threshold - _screen_margin(right.vectors)
     all_queries, bounds = left.vectors.astype(np.float32), CellBounds(right.vectors.astype(np.float32))
     by_home = np.argsort(bounds.homes(all_queries))
     turn = np.argsort(by_home)

@@ -221,3 +221,10 @@ def test_a_task_of_a_self_join_holds_two_small_blocks_at_a_time(spark):
     met = tiles.per_triangle_tile(vectors, tiles.BLOCK_NUMBERS, sizes, "pairs bigint, held bigint")
     n_pairs, n_bytes = met.selectExpr("sum(pairs)", "max(held)").first()
     assert n_pairs == math.comb(4000, 2) and n_bytes < 70 * 2**20
+
+
+def test_a_query_is_not_copied_to_the_cells_that_it_probes(spark):
+    queries = spread_vectors(spark, 1, 1600).selectExpr("*", "sequence(0, 15) AS cells")
+    members = spread_vectors(spark, 2, 1600).selectExpr("*", "array(int(id % 16)) AS cells")
+    vector_bytes = 2 * 1600 * 64 * 4
+    assert shuffled_bytes(spark, lambda: nearest_in_cells(queries, members, 3, 200 * 64).collect()) < 3 * vector_bytes
