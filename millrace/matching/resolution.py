@@ -64,10 +64,15 @@ def extend_shortlist(
 
 def with_documents(pairs: DataFrame, records: DataFrame, entities: DataFrame) -> DataFrame:
     """Add the structs `record` and `entity` to stored, distinct pairs of ids, dropping pairs that lack either."""
-    spread_by = pairs.columns
+    spread_by, structs = pairs.columns, {}
     for side, documents in (("record", records), ("entity", entities)):
-        described = documents.select("id", F.struct(*documents.drop("id").columns)).toDF(f"{side}_id", side)
+        # The structs are made after the joins, so that fields which nobody reads, such as vectors, are not shuffled.
+        structs[side] = {name: f"_{side}_{place}" for place, name in enumerate(documents.drop("id").columns)}
+        described = documents.select("id", *structs[side]).toDF(f"{side}_id", *structs[side].values())
         pairs = lookup(pairs, described, [f"{side}_id"], spread_by, "inner")
+    for side, fields in structs.items():
+        struct = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+        pairs = pairs.withColumn(side, struct).drop(*fields.values())
     return pairs
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from millrace.functions.vectors import cosine, is_usable
+from millrace.matching.resolution import verify
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
@@ -228,3 +229,10 @@ def test_a_query_is_not_copied_to_the_cells_that_it_probes(spark):
     members = spread_vectors(spark, 2, 1600).selectExpr("*", "array(int(id % 16)) AS cells")
     vector_bytes = 2 * 1600 * 64 * 4
     assert shuffled_bytes(spark, lambda: nearest_in_cells(queries, members, 3, 200 * 64).collect()) < 3 * vector_bytes
+
+
+def test_vectors_are_not_shuffled_to_a_verifier_that_ignores_them(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = spread_vectors(spark, 1, 4000).selectExpr("*", "struct('same' AS name) AS attributes")
+    candidates = documents.selectExpr("id AS record_id", "id AS entity_id", "1D AS similarity_score")
+    assert shuffled_bytes(spark, lambda: verify(candidates, documents, documents).collect()) < 2 * 4000 * 64 * 4
