@@ -2,7 +2,8 @@
 
 Within a tile, copies of a vector are compared once, and cells of targets that a bound rules out are skipped. The other
 pairs are screened in single precision, which is several times faster. All that come within the screen's greatest
-possible error of winning are scored again in double precision, so nothing is missed.
+possible error of winning are scored again in double precision, so nothing is missed. Sparse queries have a
+cheaper screen, which adds up an upper bound over their few slots.
 
 For evenly spread vectors in many dimensions an exact answer still costs one multiplication per pair and dimension.
 Where that is too much, `approximate_nearest` narrows the search.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
+from millrace.operators.sparse_bounds import SparseQueries, levels_by_slot
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
@@ -99,13 +101,36 @@ def _screened(left: Block, query_rows: np.ndarray, right: Block, k: int, to_beat
         yield from screened_in_full(rows, queries, in_reach[n_in_runs:], targets[n_in_runs:], k, to_beat)
 
 
+def _screened_by_sums(queries: SparseQueries, right: Block, k: int, to_beat: np.ndarray) -> Contenders:
+    """The contenders of sparse queries. One with no score to beat yet first meets its most promising targets."""
+    levels, margin = levels_by_slot(right.vectors), _screen_margin(right.vectors)
+    targets, n_parts = right.vectors.astype(np.float32), min(len(right.ids), 2 * k)
+    part_rows = len(right.ids) // n_parts
+    for rows in _pieces(queries.rows, _RUN):
+        sums = queries.sums(rows, levels)
+        if np.isinf(to_beat[rows]).any():
+            promising = sums[:, : n_parts * part_rows].reshape(len(rows), n_parts, -1).argmax(axis=2)
+            yield rows, np.unique(promising + part_rows * np.arange(n_parts))
+        columns = np.flatnonzero((sums >= queries.sums_needed(rows, to_beat[rows] - margin)[:, None]).any(axis=0))
+        vectors = queries.vectors[rows].astype(np.float32)
+        yield from screened_in_full(rows, vectors, columns, targets[columns], k, to_beat)
+
+
 def _exact_screen(left: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
-    has_direction = left.vectors.any(axis=1)
+    has_direction, sparse = left.vectors.any(axis=1), SparseQueries(left.vectors)
+    dense_rows = np.flatnonzero(has_direction & ~sparse.is_sparse)
 
     def contenders(right: Block) -> Contenders:
         # A zero vector ties with every target, so the lowest ids win.
         yield np.flatnonzero(~has_direction), np.arange(min(k, len(right.ids)))
-        yield from _screened(left, np.flatnonzero(has_direction), right, k, to_beat)
+        if len(sparse.rows):
+            yield from _screened_by_sums(sparse, right, k, to_beat)
+        # Finding the bounds of cells costs as much as a patch of queries.
+        if len(dense_rows) > _PATCH_ROWS:
+            yield from _screened(left, dense_rows, right, k, to_beat)
+        elif len(dense_rows):
+            queries, targets = left.vectors[dense_rows].astype(np.float32), right.vectors.astype(np.float32)
+            yield from screened_in_full(dense_rows, queries, np.arange(len(targets)), targets, k, to_beat)
 
     return contenders
 

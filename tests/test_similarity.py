@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.functions.vectors import cosine, is_usable
+from millrace.functions.vectors import cosine, is_usable, to_list_array
 from millrace.matching.resolution import verify
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
@@ -16,7 +16,7 @@ from millrace.operators.cell_index import CellIndex
 from millrace.operators.cell_search import nearest_in_cells, search_shards
 from millrace.operators.exact_search import StoredTargets, nearest
 from millrace.operators.graphs import connected_components
-from millrace.operators.similarity import similar_pairs, similarity_links
+from millrace.operators.similarity import exact_in_tile, similar_pairs, similarity_links
 from millrace.storage.scratch import materialize
 from tests.support import frame, rows_of, shuffled_bytes
 
@@ -236,3 +236,36 @@ def test_vectors_are_not_shuffled_to_a_verifier_that_ignores_them(spark, setting
     documents = spread_vectors(spark, 1, 4000).selectExpr("*", "struct('same' AS name) AS attributes")
     candidates = documents.selectExpr("id AS record_id", "id AS entity_id", "1D AS similarity_score")
     assert shuffled_bytes(spark, lambda: verify(candidates, documents, documents).collect()) < 2 * 4000 * 64 * 4
+
+
+def block_of(matrix: np.ndarray, ids: np.ndarray) -> tiles.Block:
+    cells = to_list_array(np.zeros((len(ids), 0), np.int32))
+    return tiles.Block.of(pa.table({"id": ids, "vector": to_list_array(matrix[ids]), "cells": cells}))
+
+
+def assert_exact_over_blocks(queries: np.ndarray, targets: np.ndarray, k: int) -> None:
+    left, whole = (block_of(side, np.arange(len(side))) for side in (queries, targets))
+    parts = np.split(np.random.default_rng(0).permutation(len(targets)), [2, 1100, 1500])
+    found = pa.Table.from_batches(exact_in_tile(k)(left, (block_of(targets, ids) for ids in parts)))
+    scores = (left.vectors @ whole.vectors.T).round(6)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    assert found["target_id"].to_pylist() == best.ravel().tolist()
+    assert found["similarity_score"].to_pylist() == np.take_along_axis(scores, best, axis=1).ravel().tolist()
+
+
+def test_token_counts_are_searched_exactly_without_the_dense_screen(monkeypatch):
+    monkeypatch.delattr("millrace.operators.similarity._screened")
+    chance = np.random.default_rng(13)
+    assert_exact_over_blocks(*(chance.poisson(0.02, (n, 256)).astype(np.float32) for n in (600, 4000)), 3)
+
+
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_vectors_of_any_density_and_sign_are_searched_exactly(k):
+    chance = np.random.default_rng(14)
+
+    def mixed(n_rows: int) -> np.ndarray:
+        is_filled = chance.random((n_rows, 256)) < chance.choice([0.002, 0.01, 0.03, 0.1, 1], (n_rows, 1))
+        return (is_filled * chance.choice([1] * 12 + [2, 3, -1, 0.7, 1e-30], is_filled.shape)).astype(np.float32)
+
+    queries = mixed(1500)
+    assert_exact_over_blocks(queries, np.vstack([mixed(3000), queries[:300]]), k)
