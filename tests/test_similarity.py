@@ -269,3 +269,10 @@ def test_vectors_of_any_density_and_sign_are_searched_exactly(k):
 
     queries = mixed(1500)
     assert_exact_over_blocks(queries, np.vstack([mixed(3000), queries[:300]]), k)
+
+
+def test_spread_out_queries_are_not_copied_to_every_block_of_targets(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    queries, targets = spread_vectors(spark, 1, 1600), spread_vectors(spark, 2, 4800)
+    vector_bytes = (1600 + 4800) * 64 * 4
+    assert shuffled_bytes(spark, lambda: nearest(queries, targets, 3, 400 * 64).collect()) < 3 * vector_bytes
