@@ -210,10 +210,14 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
         .agg(spans.cast(_SPANS).alias("spans"))
     )
     found = materialize(found, "spans")
+    # The struct is made after the join, so that a text which nobody reads is not shuffled.
+    fields = {f"_{place}": name for place, name in enumerate(documents.columns)}
+    document = F.struct(*(F.col(field).alias(name) for field, name in fields.items()))
     return (
-        documents.select(F.struct("*").alias("document"), _text_key())
+        documents.select("*", _text_key())
+        .toDF(*fields, "key")
         .join(found.hint("broadcast" if fits_broadcast(found) else "merge"), "key", "left")
-        .select("document", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+        .select(document.alias("document"), F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.llm import jobs
 from millrace.llm.secret_scan import Detector, Part, find_secrets, redact_secrets
 from tests.llm.support import by_value, documents, odd_documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_bytes
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 LONG_KEY = "MadeUp/Key+4Tests" + "xY" * 11 + "z"
@@ -130,3 +130,11 @@ def test_a_very_long_text_full_of_secrets_is_redacted(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(redact_secrets(documents(spark, []))) == []
+
+
+def test_texts_are_not_shuffled_for_a_report_that_leaves_them_out(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"{prose(4000, number)} {ACCESS_ID}" for number in range(15)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    n_bytes = shuffled_bytes(spark, lambda: jobs.secret_spans(spark, str(tmp_path)).collect())
+    assert n_bytes < sum(map(len, texts)) / 10
