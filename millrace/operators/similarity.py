@@ -3,7 +3,7 @@
 Within a tile, copies of a vector are compared once, and cells of targets that a bound rules out are skipped. The other
 pairs are screened in single precision, which is several times faster. All that come within the screen's greatest
 possible error of winning are scored again in double precision, so nothing is missed. Sparse queries have a
-cheaper screen, which adds up an upper bound over their few slots.
+cheaper screen, which adds up an upper bound over their few slots, and are scored in those slots alone.
 
 For evenly spread vectors in many dimensions an exact answer still costs one multiplication per pair and dimension.
 Where that is too much, `approximate_nearest` narrows the search.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,17 @@ from millrace.operators.sparse_bounds import SparseQueries, levels_by_slot
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
 from millrace.session import parallelism
 
-# Query rows together with the target rows to score them against.
-Contenders = Iterator[tuple[np.ndarray, np.ndarray]]
+
+class ScoredPairs(NamedTuple):
+    """All contenders that some queries have in a block of targets, pair by pair."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+
+
+# Query rows together with the target rows to score them against, or pairs that have their scores already.
+Contenders = Iterator[tuple[np.ndarray, np.ndarray] | ScoredPairs]
 # Given the queries, k and each query's k-th score, which rises as contenders are scored, this sifts blocks of targets.
 Screen = Callable[[Block, int, np.ndarray], Callable[[Block], Contenders]]
 
@@ -39,6 +49,8 @@ _PATCH_ROWS, _PATCH_COLUMNS = 256, 512
 _RUN = 16
 # The targets of a run lie this far apart in their patch, which makes the best of each run cheap to find.
 _RUNS_PER_PATCH = _PATCH_COLUMNS // _RUN
+# Pairs that pass the sparse screen are gathered until there are this many to score.
+_PAIRS_WORTH_SCORING = 2**13
 
 
 def neighbours_schema(queries: DataFrame, targets: DataFrame) -> str:
@@ -101,19 +113,42 @@ def _screened(left: Block, query_rows: np.ndarray, right: Block, k: int, to_beat
         yield from screened_in_full(rows, queries, in_reach[n_in_runs:], targets[n_in_runs:], k, to_beat)
 
 
+def _rare_places(mask: np.ndarray) -> np.ndarray:
+    """`np.flatnonzero`, but quicker for a mask that is nearly all false."""
+    packed = np.packbits(mask)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return filled[bits >> 3] * 8 + (bits & 7)
+
+
+def _sure_scores(queries: SparseQueries, rows: np.ndarray, sums: np.ndarray, right: Block, k: int) -> np.ndarray:
+    """For some sparse queries a score that `k` targets reach, taken from targets with great `sums`."""
+    n_parts = min(len(right.ids), 4 * k)
+    part_rows = len(right.ids) // n_parts
+    promising = sums[:, : n_parts * part_rows].reshape(len(rows), n_parts, -1).argmax(axis=2)
+    scores = queries.scores(rows.repeat(n_parts), (promising + part_rows * np.arange(n_parts)).ravel(), right.vectors)
+    return _kth_greatest(scores.reshape(-1, n_parts), k)
+
+
 def _screened_by_sums(queries: SparseQueries, right: Block, k: int, to_beat: np.ndarray) -> Contenders:
     """The contenders of sparse queries. One with no score to beat yet first meets its most promising targets."""
     levels, margin = levels_by_slot(right.vectors), _screen_margin(right.vectors)
-    targets, n_parts = right.vectors.astype(np.float32), min(len(right.ids), 2 * k)
-    part_rows = len(right.ids) // n_parts
-    for rows in _pieces(queries.rows, _RUN):
+    needed = queries.sums_needed(queries.rows, to_beat[queries.rows] - margin)
+    passed, n_passed = [], 0
+    for start in range(0, len(queries.rows), _RUN):
+        rows, least_sums = queries.rows[start : start + _RUN], needed[start : start + _RUN]
         sums = queries.sums(rows, levels)
-        if np.isinf(to_beat[rows]).any():
-            promising = sums[:, : n_parts * part_rows].reshape(len(rows), n_parts, -1).argmax(axis=2)
-            yield rows, np.unique(promising + part_rows * np.arange(n_parts))
-        columns = np.flatnonzero((sums >= queries.sums_needed(rows, to_beat[rows] - margin)[:, None]).any(axis=0))
-        vectors = queries.vectors[rows].astype(np.float32)
-        yield from screened_in_full(rows, vectors, columns, targets[columns], k, to_beat)
+        if not least_sums.all():
+            least = np.maximum(to_beat[rows], _sure_scores(queries, rows, sums, right, k))
+            least_sums = queries.sums_needed(rows, least - margin)
+        passed.append(_rare_places(sums >= least_sums[:, None]) + start * len(right.ids))
+        n_passed += len(passed[-1])
+        if n_passed >= _PAIRS_WORTH_SCORING or start + _RUN >= len(queries.rows):
+            places, columns = np.divmod(np.concatenate(passed), len(right.ids))
+            rows, passed, n_passed = queries.rows[places], [], 0
+            scores = queries.scores(rows, columns, right.vectors)
+            may_win = scores >= to_beat[rows] - margin
+            yield ScoredPairs(rows[may_win], columns[may_win], scores[may_win])
 
 
 def _exact_screen(left: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
@@ -172,10 +207,23 @@ def _consider(best: np.ndarray, rows: np.ndarray, columns: np.ndarray, scores: n
     best[rows[improving]] = np.partition(merits, len(columns), axis=1)[:, len(columns) :]
 
 
+def _enter(best: np.ndarray, pairs: ScoredPairs) -> None:
+    """Fill `best` for the queries of `pairs`, which have no other contenders in the block."""
+    merits = np.rint(pairs.scores * _SCALE) * _MAX_BLOCK_ROWS - pairs.columns
+    order = np.lexsort((-merits, pairs.rows))
+    places = _places(pairs.rows[order])
+    is_kept = places < best.shape[1]
+    best[pairs.rows[order[is_kept]], places[is_kept]] = merits[order[is_kept]]
+
+
 def _best_contenders(left: Block, right: Block, contenders: Contenders, k: int, to_beat: np.ndarray) -> pa.Table:
     """The query's `row`, `score` and `target_id` of each query's `k` best contenders. This raises `to_beat`."""
     best = np.full((len(left.ids), k), -np.inf)
-    for query_rows, target_rows in contenders:
+    for some in contenders:
+        if isinstance(some, ScoredPairs):
+            _enter(best, some)
+            continue
+        query_rows, target_rows = some
         for columns in _pieces(target_rows, _PATCH_COLUMNS):
             targets = right.vectors[columns].T
             for rows in _pieces(query_rows, _PATCH_ROWS):

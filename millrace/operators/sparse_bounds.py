@@ -12,6 +12,7 @@ LEVELS = 44
 
 # Adding the levels of one slot costs about as much as multiplying in this many dimensions.
 _DIMENSIONS_PER_TERM = 8
+_PAIRS_AT_ONCE = 4096
 
 
 def levels_by_slot(targets: np.ndarray) -> np.ndarray:
@@ -40,6 +41,10 @@ class SparseQueries:
         self._slots = np.full((n_queries, max_terms), dimensions, np.int32)
         is_term = np.arange(max_terms) < (self._n_terms * self.is_sparse)[:, None]
         self._slots[is_term] = np.repeat(slots, times * self.is_sparse[rows])
+        # A slot that is added several times has its value in the first of its terms.
+        self._values = np.zeros(self._slots.shape)
+        is_first = is_term & (np.diff(self._slots, axis=1, prepend=-1) != 0)
+        self._values[is_first] = queries[rows, slots][self.is_sparse[rows]]
         by_length = np.argsort(self._n_terms, kind="stable")
         self.rows = by_length[self.is_sparse[by_length]]
 
@@ -51,6 +56,15 @@ class SparseQueries:
             sums += levels.take(slots, axis=0)
         return sums
 
+    def scores(self, rows: np.ndarray, columns: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The true score of each query in `rows` against its own one of the targets in `columns`."""
+        scores, n_terms = np.empty(len(rows)), self._n_terms[rows].max(initial=0)
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            places = columns[some, None] * targets.shape[1] + self._slots[rows[some], :n_terms]
+            scores[some] = np.einsum("ij,ij->i", self._values[rows[some], :n_terms], targets.take(places, mode="clip"))
+        return scores
+
     def sums_needed(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The sum without which a query cannot reach its one of the `scores`."""
         return np.ceil(scores / self._least[rows] * LEVELS).clip(0, 255).astype(np.uint8)

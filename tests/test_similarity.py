@@ -259,6 +259,15 @@ def test_token_counts_are_searched_exactly_without_the_dense_screen(monkeypatch)
     assert_exact_over_blocks(*(chance.poisson(0.02, (n, 256)).astype(np.float32) for n in (600, 4000)), 3)
 
 
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_token_counts_are_never_multiplied_in_their_empty_slots(monkeypatch, k):
+    for dense_step in ("screened_in_full", "_consider"):
+        monkeypatch.delattr(f"millrace.operators.similarity.{dense_step}")
+    chance = np.random.default_rng(15)
+    counts = (chance.multinomial(chance.integers(1, 11, n), [1 / 256] * 256) for n in (600, 4000))
+    assert_exact_over_blocks(*(side.astype(np.float32) for side in counts), k)
+
+
 @pytest.mark.parametrize("k", [1, 3, 10])
 def test_vectors_of_any_density_and_sign_are_searched_exactly(k):
     chance = np.random.default_rng(14)
