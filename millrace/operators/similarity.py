@@ -336,26 +336,44 @@ def _originals(block: Block) -> np.ndarray:
     return np.where(block.vectors.any(axis=1), _first_rows(block), np.arange(len(block.ids)))
 
 
+def _groups_within(block: Block, threshold: float) -> np.ndarray:
+    """For each row the first row that pairs within `block` connect it to."""
+    roots = _originals(block)
+    places = np.unique(roots)
+    originals = block.take(places)
+    for rows, columns, _ in _hits(originals, originals, threshold):
+        roots = _unite(roots, places[rows], places[columns])
+    return roots
+
+
+def _links_across(left: Block, right: Block, threshold: float) -> np.ndarray:
+    """The low and high ids of links that join the groups of two blocks. Each group takes part through one row."""
+    ids, n_left = np.concatenate([left.ids, right.ids]), len(left.ids)
+    roots = np.arange(len(ids))
+    for rows, columns, _ in _hits(left, right, threshold):
+        roots = _unite(roots, rows, n_left + columns)
+    is_needed = np.bincount(roots)[roots] > 1
+    for block, start in ((left, 0), (right, n_left)):
+        if len(rows := np.flatnonzero(is_needed[start : start + len(block.ids)])):
+            firsts = rows[_groups_within(block.take(rows), threshold)]
+            roots, is_needed[start + rows] = _unite(roots, start + rows, start + firsts), firsts == rows
+    return np.sort([ids[roots[is_needed]], ids[is_needed]], axis=0)
+
+
 def similarity_links(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """Links (`low_id`, `high_id`) that connect the same groups as `similar_pairs`, at most one per row and tile.
+    """Links (`low_id`, `high_id`) that connect the same groups as `similar_pairs`.
 
-    Copies of a vector are linked to the first of them, and only that one is compared with other vectors.
+    Copies of a vector are linked to the first of them, and only that one is compared with other vectors. A row is
+    linked once within its block, and a group of near copies adds one link per pair of blocks, however large it is.
     """
 
     def links(held: Block, blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-        originals = _originals(held)
-        left = held.take(np.unique(originals))
+        left = held.take(np.unique(_originals(held)))
         for block in blocks:
-            ids = np.union1d(held.ids, block.ids)
-            roots = np.arange(len(ids))
             if block is held:
-                places = np.searchsorted(ids, held.ids)
-                roots[places] = places[originals]
-            right = left if block is held else block.take(np.unique(_originals(block)))
-            left_at, right_at = np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids)
-            for rows, columns, _ in _hits(left, right, threshold):
-                roots = _unite(roots, left_at[rows], right_at[columns])
-            linked = ids[roots] != ids
-            yield pa.record_batch({"low_id": ids[roots][linked], "high_id": ids[linked]})
+                low_ids, high_ids = held.ids[_groups_within(held, threshold)], held.ids
+            else:
+                low_ids, high_ids = _links_across(left, block.take(np.unique(_originals(block))), threshold)
+            yield pa.record_batch({"low_id": low_ids, "high_id": high_ids}).filter(pa.array(low_ids != high_ids))
 
     return tiles.per_triangle_tile(vectors, block_numbers, links, "low_id bigint, high_id bigint")

@@ -285,3 +285,20 @@ def test_spread_out_queries_are_not_copied_to_every_block_of_targets(spark, sett
     queries, targets = spread_vectors(spark, 1, 1600), spread_vectors(spark, 2, 4800)
     vector_bytes = (1600 + 4800) * 64 * 4
     assert shuffled_bytes(spark, lambda: nearest(queries, targets, 3, 400 * 64).collect()) < 3 * vector_bytes
+
+
+def near_copies(n_rows: int) -> dict[int, np.ndarray]:
+    return dict(enumerate(np.random.default_rng(16).normal(1, 0.01, (n_rows, DIMENSIONS)).astype(np.float32)))
+
+
+def test_near_copies_are_not_linked_anew_for_every_block(spark):
+    links = materialize(similarity_links(table(spark, near_copies(800)), 0.9, 200 * DIMENSIONS), "links")
+    assert links.count() == 800 - 4 + math.comb(4, 2)
+    assert rows_of(connected_components(links)) == [(key, 0) for key in range(1, 800)]
+
+
+def test_a_chain_that_winds_through_all_blocks_stays_connected(spark):
+    angles = np.random.default_rng(18).permutation(120) * 0.02
+    chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, DIMENSIONS - 2)]).astype(np.float32)
+    links = similarity_links(table(spark, dict(enumerate(chain))), math.cos(0.03), 40 * DIMENSIONS)
+    assert rows_of(connected_components(links)) == [(key, 0) for key in range(1, 120)]
