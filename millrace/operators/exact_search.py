@@ -1,8 +1,8 @@
 """The exact nearest neighbours of many queries, moving and comparing as little as exactness allows.
 
-Targets that fit one block meet every block of queries. More targets first lose the copies that can never be found,
-and are stored once in blocks, which every block of queries reads in turn. So what is shuffled and written grows in
-proportion to the tables, though the arithmetic may grow with their product.
+Targets that fit one block meet every block of queries, as copies only while those are few. More targets first lose the
+copies that can never be found, and are stored once in blocks, which every block of queries reads in turn. So what is
+shuffled and written grows in proportion to the tables, though the arithmetic may grow with their product.
 
 Targets that lie in clusters are also stored in cells of about one block, each with a centre and a radius. Each
 different query searches its own cell, and then travels only to the cells whose bound can reach its k-th score. If those

@@ -277,11 +277,16 @@ def exact_in_tile(k: int) -> TileWork:
 
 
 def nearest_in_block(queries: DataFrame, targets: DataFrame, k: int, n_queries: int, block_rows: int) -> DataFrame:
-    """Each query's `k` nearest among at most `block_rows` targets, which are copied to every block of queries."""
+    """Each query's `k` nearest among at most `block_rows` targets.
+
+    The targets are stored once, unless a copy for every block of queries comes to no more than one block.
+    """
     query_blocks, _ = tiles.grid_shape(n_queries, block_rows, block_rows, parallelism(queries.sparkSession))
+    work, schema = exact_in_tile(k), neighbours_schema(queries, targets)
+    if query_blocks > 1 and query_blocks * targets.count() > block_rows:
+        return tiles.per_query_block(queries, query_blocks, targets, work, schema)
     grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(1)}
-    sides = queries.withColumns(grid), targets.withColumns(grid)
-    return tiles.per_grid_tile(*sides, query_blocks, exact_in_tile(k), neighbours_schema(queries, targets))
+    return tiles.per_grid_tile(queries.withColumns(grid), targets.withColumns(grid), query_blocks, work, schema)
 
 
 def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

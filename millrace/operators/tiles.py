@@ -148,7 +148,9 @@ def store_blocks(rows: DataFrame) -> DataFrame:
     return materialize(_packed(rows).withColumn("stripe", F.col("block") % _STRIPES), "blocks", compression="none")
 
 
-def _per_stripe(held: DataFrame, n_held: int, stored: DataFrame, work: TileWork, schema: str) -> DataFrame:
+def _per_stripe(
+    held: DataFrame, n_held: int, stored: DataFrame, work: TileWork, schema: str, n_stripes: int = _STRIPES
+) -> DataFrame:
     """Call `work` with each `held` block and each stripe of `stored`. If both are one table, two blocks meet once."""
     is_triangle = held is stored
 
@@ -160,7 +162,7 @@ def _per_stripe(held: DataFrame, n_held: int, stored: DataFrame, work: TileWork,
 
     held = held.selectExpr("block AS held_block", "rows AS held_rows").repartitionById(n_held, "held_block")
     meets = F.col("held_block") <= F.col("block") if is_triangle else F.lit(True)
-    stripes = (stored.where(F.col("stripe") == stripe).coalesce(1) for stripe in range(_STRIPES))
+    stripes = (stored.where(F.col("stripe") == stripe).coalesce(1) for stripe in range(n_stripes))
     pairs = reduce(DataFrame.union, (stripe.join(held.hint("shuffle_replicate_nl"), meets) for stripe in stripes))
     # A task has one held block, which it hands to Python only once.
     held_rows = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.col("held_rows"))
@@ -184,6 +186,12 @@ def per_stored_tile(
     return _per_stripe(_packed(hashed_blocks(queries, n_blocks, cells)), n_blocks, stored, work, schema)
 
 
+def per_query_block(queries: DataFrame, n_blocks: int, targets: DataFrame, work: TileWork, schema: str) -> DataFrame:
+    """Store `targets` as a single block, which each of `n_blocks` blocks of queries meets in one task."""
+    stored = store_blocks(hashed_blocks(targets, 1))
+    return _per_stripe(_packed(hashed_blocks(queries, n_blocks)), n_blocks, stored, work, schema, n_stripes=1)
+
+
 def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, schema: str) -> DataFrame:
     """Tile a table against itself so that every pair of rows meets exactly once."""
     (n_rows,), dimensions = measure(vectors)

@@ -302,3 +302,15 @@ def test_a_chain_that_winds_through_all_blocks_stays_connected(spark):
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, DIMENSIONS - 2)]).astype(np.float32)
     links = similarity_links(table(spark, dict(enumerate(chain))), math.cos(0.03), 40 * DIMENSIONS)
     assert rows_of(connected_components(links)) == [(key, 0) for key in range(1, 120)]
+
+
+def test_one_block_of_targets_is_not_copied_to_every_block_of_queries(spark):
+    queries, targets = spread_vectors(spark, 1, 20_000), spread_vectors(spark, 2, 20_000)
+    vector_bytes = 2 * 20_000 * 64 * 4
+    assert shuffled_bytes(spark, lambda: nearest(queries, targets, 3).toArrow()) < 2 * vector_bytes
+
+
+def test_one_stored_block_answers_many_blocks_of_queries_exactly(spark):
+    queries, targets = odd_vectors(1, 300), odd_vectors(2, 60)
+    found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
+    assert rows_of(found) == brute_force_nearest(queries, targets, 3)
