@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from millrace.functions.vectors import cosine, is_usable, to_list_array
-from millrace.matching.resolution import verify
+from millrace.matching.resolution import extend_shortlist, shortlist, verify
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
@@ -314,3 +314,15 @@ def test_one_stored_block_answers_many_blocks_of_queries_exactly(spark):
     queries, targets = odd_vectors(1, 300), odd_vectors(2, 60)
     found = nearest(table(spark, queries), table(spark, targets), 3, MANY_TILES)
     assert rows_of(found) == brute_force_nearest(queries, targets, 3)
+
+
+def test_new_entities_are_not_copied_to_every_block_of_records(spark):
+    records, entities = spread_vectors(spark, 1, 20_000), spread_vectors(spark, 2, 20_000)
+    stored = materialize(shortlist(records, entities.where("id < 100")), "candidates")
+
+    def refreshed():
+        return extend_shortlist(stored, records, entities.where("id >= 100")).drop("previous_rank")
+
+    vector_bytes = 2 * 20_000 * 64 * 4
+    assert shuffled_bytes(spark, lambda: refreshed().toArrow()) < 2.5 * vector_bytes
+    assert rows_of(refreshed()) == rows_of(shortlist(records, entities))
