@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.matching.resolution import searchable, shortlist
+from millrace.operators.exact_search import nearest
 from millrace.operators.graphs import connected_components, greedy_matching
 from millrace.operators.joins import lookup
 from millrace.operators.similarity import similar_pairs, similarity_links
@@ -29,7 +31,7 @@ def duplicate_pairs(entities: DataFrame, threshold: float = DUPLICATE_SCORE) ->
 
 def sure_matches(records: DataFrame, entities: DataFrame, threshold: float = MATCH_SCORE) -> DataFrame:
     """`record_id` and `entity_id`, stored, of the records whose nearest entity reaches `threshold`."""
-    closest = shortlist(records, entities, k=1).where(F.col("similarity_score") >= threshold)
+    closest = shortlist(records, entities, k=1, search=partial(nearest, least_score=threshold))
     return materialize(closest.select("record_id", "entity_id"), "sure_matches")
 
 

@@ -45,13 +45,14 @@ def _lie_in_clusters(targets: DataFrame, n_targets: int, k: int) -> bool:
 
 
 class StoredTargets:
-    """Targets prepared once for any number of exact searches for their `k` nearest."""
+    """Targets prepared once for any number of exact searches for their `k` nearest that reach `least_score`."""
 
-    def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS):
+    def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS, least_score: float = -math.inf):
         # With the hash in front, sorting seldom has to compare two vectors.
         copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
         self.k, self.targets = k, materialize(needed, "targets")
+        self._least_score, self._work = least_score, exact_in_tile(k, least_score)
         (n_targets,), dimensions = tiles.measure(self.targets)
         self._block_rows = max(1, block_numbers // dimensions)
         self._blocks = self._index = None
@@ -68,7 +69,7 @@ class StoredTargets:
         if n_queries <= self._block_rows and fits_broadcast(queries):
             return self._where_targets_lie(queries)
         if self._blocks is None:
-            return nearest_in_block(queries, self.targets, self.k, n_queries, self._block_rows)
+            return nearest_in_block(queries, self.targets, self.k, n_queries, self._block_rows, self._least_score)
         if self._index is None:
             return self._block_by_block(queries, n_queries)
         distinct = materialize(queries.groupBy("vector").agg(F.min("id").alias("id")), "distinct_queries")
@@ -79,7 +80,7 @@ class StoredTargets:
         return answered.selectExpr("id AS query_id", "inline(neighbours)")
 
     def _where_targets_lie(self, queries: DataFrame) -> DataFrame:
-        no_cells, work = F.expr(tiles.NO_CELLS).alias("cells"), exact_in_tile(self.k)
+        no_cells, work = F.expr(tiles.NO_CELLS).alias("cells"), self._work
         shared = queries.sparkSession.sparkContext.broadcast(queries.select("*", no_cells).toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +93,7 @@ class StoredTargets:
         return keep_best(found, self.k)
 
     def _block_by_block(self, queries: DataFrame, n_queries: int) -> DataFrame:
-        schema, work = neighbours_schema(queries, self.targets), exact_in_tile(self.k)
+        schema, work = neighbours_schema(queries, self.targets), self._work
         found = tiles.per_stored_tile(queries, n_queries, self._block_rows, self._blocks, work, schema)
         return keep_best(found, self.k)
 
@@ -101,12 +102,13 @@ class StoredTargets:
 
         def search(visitors: DataFrame) -> DataFrame:
             visits = visitors.select("id", "vector", F.explode("cells").alias("shard"))
-            return search_shards(visits, members, exact_in_tile(self.k), self._block_rows)
+            return search_shards(visits, members, self._work, self._block_rows)
 
         at_home = materialize(self._index.with_probes(queries, 1), "visitors")
         found = materialize(keep_best(search(at_home), self.k), "found_at_home")
         to_beat = found.where(F.col("rank") == self.k).selectExpr("query_id AS id", "similarity_score AS least_score")
         scored = at_home.withColumnRenamed("cells", "home").join(to_beat, "id", "left")
+        scored = scored.withColumn("least_score", F.coalesce("least_score", F.lit(self._least_score)))
         cells = F.array_except("cells", "home")
         further = self._index.with_cells_in_reach(scored)
         further = materialize(further.withColumn("cells", F.when(F.size(cells) <= _MAX_VISITS, cells)), "visitors")
@@ -118,9 +120,14 @@ class StoredTargets:
         return settled.unionByName(self._block_by_block(far_reaching, n_far_reaching))
 
 
-def nearest(queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """Each query's `k` nearest targets by cosine, as rows of `neighbours_schema`. Ties go to the lower id."""
+def nearest(
+    queries: DataFrame, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS, least_score: float = -math.inf
+) -> DataFrame:
+    """Each query's `k` nearest targets by cosine, as rows of `neighbours_schema`. Ties go to the lower id.
+
+    Those below `least_score` are left out where they are scored, so they are never shuffled.
+    """
     (n_queries, n_targets), dimensions = tiles.measure(queries, targets)
     if n_targets * dimensions > block_numbers:
-        return StoredTargets(targets, k, block_numbers).nearest(queries)
-    return nearest_in_block(queries, targets, k, n_queries, max(1, block_numbers // dimensions))
+        return StoredTargets(targets, k, block_numbers, least_score).nearest(queries)
+    return nearest_in_block(queries, targets, k, n_queries, max(1, block_numbers // dimensions), least_score)

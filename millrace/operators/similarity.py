@@ -236,16 +236,20 @@ def _best_contenders(left: Block, right: Block, contenders: Contenders, k: int,
     return pa.table({"row": rows, "score": scores / _SCALE + 0.0, "target_id": pa.array(right.ids).take(columns)})
 
 
-def best_in_tile(k: int, screen: Screen) -> TileWork:
-    """The work of finding each query's `k` best targets that pass `screen`, as rows of `neighbours_schema`."""
+def best_in_tile(k: int, screen: Screen, least_score: float = -math.inf) -> TileWork:
+    """The work of finding each query's `k` best targets that pass `screen`, as rows of `neighbours_schema`.
+
+    Targets below `least_score` give no row.
+    """
 
     def top_k(queries: Block, blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
         originals, original_of = np.unique(_first_rows(queries), return_inverse=True)
-        left, to_beat, leaders = queries.take(originals), np.full(len(originals), -np.inf), None
+        left, to_beat, leaders = queries.take(originals), np.full(len(originals), float(least_score)), None
         contenders = screen(left, k, to_beat)
         for right in blocks:
             right = _first_copies(right, k)
             found = _best_contenders(left, right, contenders(right), k, to_beat)
+            found = found.filter(found["score"].to_numpy() >= least_score)
             found = found if leaders is None else pa.concat_tables([leaders, found])
             found = found.sort_by([("row", "ascending"), ("score", "descending"), ("target_id", "ascending")])
             places = _places(found["row"].to_numpy())
@@ -272,17 +276,19 @@ def keep_best(candidates: DataFrame, k: int, query: str = "query_id", target: st
     return candidates.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
 
 
-def exact_in_tile(k: int) -> TileWork:
-    return best_in_tile(k, _exact_screen)
+def exact_in_tile(k: int, least_score: float = -math.inf) -> TileWork:
+    return best_in_tile(k, _exact_screen, least_score)
 
 
-def nearest_in_block(queries: DataFrame, targets: DataFrame, k: int, n_queries: int, block_rows: int) -> DataFrame:
-    """Each query's `k` nearest among at most `block_rows` targets.
+def nearest_in_block(
+    queries: DataFrame, targets: DataFrame, k: int, n_queries: int, block_rows: int, least_score: float = -math.inf
+) -> DataFrame:
+    """Each query's `k` nearest among at most `block_rows` targets, as far as they reach `least_score`.
 
     The targets are stored once, unless a copy for every block of queries comes to no more than one block.
     """
     query_blocks, _ = tiles.grid_shape(n_queries, block_rows, block_rows, parallelism(queries.sparkSession))
-    work, schema = exact_in_tile(k), neighbours_schema(queries, targets)
+    work, schema = exact_in_tile(k, least_score), neighbours_schema(queries, targets)
     if query_blocks > 1 and query_blocks * targets.count() > block_rows:
         return tiles.per_query_block(queries, query_blocks, targets, work, schema)
     grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(1)}

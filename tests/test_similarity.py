@@ -326,3 +326,15 @@ def test_new_entities_are_not_copied_to_every_block_of_records(spark):
     vector_bytes = 2 * 20_000 * 64 * 4
     assert shuffled_bytes(spark, lambda: refreshed().toArrow()) < 2.5 * vector_bytes
     assert rows_of(refreshed()) == rows_of(shortlist(records, entities))
+
+
+@pytest.mark.parametrize(
+    ("make_targets", "block_numbers"),
+    [(odd_vectors, ONE_TILE), (odd_vectors, MANY_TILES), (clustered_vectors, MANY_TILES)],
+)
+def test_a_least_score_leaves_out_exactly_the_neighbours_below_it(spark, make_targets, block_numbers):
+    queries, targets = odd_vectors(1, 120), make_targets(2, 560)
+    neighbours = brute_force_nearest(queries, targets, 2)
+    least_score = float(sorted(row[-1] for row in neighbours)[-60])
+    found = nearest(table(spark, queries), table(spark, targets), 2, block_numbers, least_score)
+    assert rows_of(found) == [row for row in neighbours if row[-1] >= least_score] != neighbours
