@@ -91,8 +91,9 @@ def greedy_matching(
 
     A pair that comes first at both of its ends is accepted whatever else happens. So each pass accepts all such pairs
     at once and drops the pairs that they block, which gives the sequential result. That alone would take one pass per
-    link of a chain, so a pass then walks in order through every connected component of up to `walked_per_pass` open
-    pairs. Larger components lose that many of their first pairs to the walk, and go on to the next pass.
+    link of a chain. So a pass that leaves most of its pairs open then walks in order through every connected component
+    of up to `walked_per_pass` open pairs. Larger components lose that many of their first pairs to the walk, and go on
+    to the next pass. Passes that halve the open pairs need no components, and together move at most twice the first.
     """
     spark = pairs.sparkSession
     first_pair = F.min_by(F.struct(*pairs.columns), F.struct(*priority, *ends)).alias("pair")
@@ -101,8 +102,9 @@ def greedy_matching(
     while n_open:
         at_one_end, at_other_end = (pairs.groupBy(end).agg(first_pair).select("pair.*") for end in ends)
         accepted = materialize(at_one_end.join(at_other_end, list(ends), "left_semi"), "first_at_both")
+        n_before = n_open
         pairs, n_open = _still_open(pairs, accepted, ends)
-        if n_open:
+        if 2 * n_open > n_before:
             walked = materialize(_walked(pairs, ends, [*priority, *ends], walked_per_pass), "walked")
             pairs, n_open = _still_open(pairs, walked, ends)
             accepted = accepted.unionByName(walked)

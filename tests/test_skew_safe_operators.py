@@ -147,6 +147,13 @@ def test_greedy_matching_resolves_a_long_chain_in_one_pass(spark):
     assert len(accepted.inputFiles()) == 1
 
 
+def test_pairs_that_halve_in_every_pass_are_matched_without_their_components(spark, monkeypatch):
+    monkeypatch.delattr("millrace.operators.graphs.connected_components")
+    links = spark.range(2000).where("id % 10 < 4")
+    chains = links.selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS cost")
+    assert rows_of(greedy_matching(chains, ("a", "b"), [F.col("cost")]), "cost") == rows_of(links.where("id % 2 = 0"))
+
+
 def test_all_small_components_are_walked_at_once_by_several_tasks(spark):
     links = spark.range(2000).where("id % 10 < 8")
     chains = links.selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS cost")
