@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,10 @@ from millrace.session import parallelism
 
 
 def _rows_by_cell(block: Block) -> dict[int, np.ndarray]:
-    cells = block.cells.flatten().to_numpy()
-    order = np.argsort(cells)
-    numbers, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(numbers.tolist(), np.split(pc.list_parent_indices(block.cells).to_numpy()[order], starts[1:])))
+    cells, lengths = block.cells.flatten().to_numpy(), block.cells.value_lengths().fill_null(0).to_numpy()
+    numbers, sizes = np.unique(cells, return_counts=True)
+    rows = np.arange(len(lengths), dtype=np.int32).repeat(lengths)[np.argsort(cells)]
+    return dict(zip(numbers.tolist(), np.split(rows, np.cumsum(sizes)[:-1])))
 
 
 def _sharing_a_cell(queries: Block, k: int, to_beat: np.ndarray) -> Callable[[Block], Contenders]:
@@ -77,5 +76,6 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbe
         sides = (side.withColumn("shard", F.lit(0)) for side in (queries, members))
         return search_shards(*sides, work, query_rows, cells="cells")
     n_blocks = tiles.blocks_to_store(n_members, block_rows)
-    blocks = tiles.store_blocks(members.select("id", "vector", "cells").repartitionByRange(n_blocks, "cells", "id"))
+    by_cell = members.select("id", "vector", "cells").repartitionByRange(n_blocks, "cells", "id")
+    blocks = tiles.store_blocks(by_cell.sortWithinPartitions("cells"))
     return keep_best(tiles.per_stored_tile(queries, n_queries, query_rows, blocks, work, schema, cells="cells"), k)

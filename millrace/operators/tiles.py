@@ -5,7 +5,8 @@ compares them by matrix products and returns only what it found. Hashing by id k
 many vectors are copies of each other. Ids are integers or text, and vectors are finite and of one length.
 
 Shuffling a copy of each block to each of its tiles pays only while a block has few of them. Otherwise one side is
-stored as a row per block, and a task holds one block of the other side while it reads a stripe of the stored ones.
+stored as a row per block, and a task holds one block of the other side while it reads a stripe of the stored ones,
+which it unpacks a part at a time.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ NO_CELLS = "CAST(array() AS array<int>)"
 _MAX_TASKS = 100_000
 # A smaller block would not repay shipping and unpacking the block that it is compared with.
 _MIN_BLOCK_ROWS = 2500
+# A stored block is unpacked in parts of about this many rows.
+_PART_ROWS = 2**14
 # Every stripe answers every query, so their number must not grow with the tables.
 _STRIPES = 4
 # `monotonically_increasing_id` starts each partition at a multiple of this.
@@ -132,15 +135,28 @@ def _packed(rows: DataFrame) -> DataFrame:
         if filled := [batch for batch in batches if len(batch)]:
             table, sink = pa.Table.from_batches(filled).drop_columns("block"), pa.BufferOutputStream()
             options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            part_rows = math.ceil(len(table) / max(1, round(len(table) / _PART_ROWS)))
             with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-                writer.write_table(table)
+                for start in range(0, len(table), part_rows):
+                    writer.write_table(table.slice(start, part_rows).combine_chunks())
             yield pa.record_batch({"block": filled[0]["block"][:1], "rows": [sink.getvalue().to_pybytes()]})
 
     return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, "block int, rows binary")
 
 
+def _opened(rows: pa.BinaryScalar) -> pa.RecordBatchReader:
+    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _unpacked(rows: pa.BinaryScalar) -> Block:
-    return Block.of(pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all())
+    block = Block.of(_opened(rows).read_all())
+    # Arrow keeps freed memory to itself, where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
+    return block
+
+
+def _parts(rows: pa.BinaryScalar) -> Iterator[Block]:
+    return (Block.of(pa.table(part)) for part in _opened(rows))
 
 
 def store_blocks(rows: DataFrame) -> DataFrame:
@@ -158,7 +174,8 @@ def _per_stripe(
         pairs = (pair for batch in batches for pair in zip(*batch.columns))
         if first := next(pairs, None):
             left = _unpacked(first[0])
-            yield from work(left, (_unpacked(rows) if rows.is_valid else left for _, rows in chain([first], pairs)))
+            others = (_parts(rows) if rows.is_valid else [left] for _, rows in chain([first], pairs))
+            yield from work(left, chain.from_iterable(others))
 
     held = held.selectExpr("block AS held_block", "rows AS held_rows").repartitionById(n_held, "held_block")
     meets = F.col("held_block") <= F.col("block") if is_triangle else F.lit(True)

@@ -338,3 +338,16 @@ def test_a_least_score_leaves_out_exactly_the_neighbours_below_it(spark, make_ta
     least_score = float(sorted(row[-1] for row in neighbours)[-60])
     found = nearest(table(spark, queries), table(spark, targets), 2, block_numbers, least_score)
     assert rows_of(found) == [row for row in neighbours if row[-1] >= least_score] != neighbours
+
+
+def test_a_full_stored_block_is_unpacked_a_part_at_a_time(spark):
+    def sizes(_, blocks):
+        for part in blocks:
+            yield pa.record_batch({"id_sum": [int(part.ids.sum())], "held": [part.vectors.nbytes]})
+
+    n_rows = tiles.BLOCK_NUMBERS // 64
+    vectors = spark.range(n_rows).selectExpr("id + 1 AS id", "array_repeat(float(id), 64) AS vector")
+    stored = tiles.store_blocks(tiles.hashed_blocks(vectors, 1))
+    met = tiles.per_stored_tile(vectors.where("id = 1"), 1, n_rows, stored, sizes, "id_sum bigint, held bigint")
+    id_sum, n_bytes = met.selectExpr("sum(id_sum)", "max(held)").first()
+    assert id_sum == math.comb(n_rows + 1, 2) and n_bytes <= 8 * 2**20
