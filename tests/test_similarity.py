@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -351,3 +352,17 @@ def test_a_full_stored_block_is_unpacked_a_part_at_a_time(spark):
     met = tiles.per_stored_tile(vectors.where("id = 1"), 1, n_rows, stored, sizes, "id_sum bigint, held bigint")
     id_sum, n_bytes = met.selectExpr("sum(id_sum)", "max(held)").first()
     assert id_sum == math.comb(n_rows + 1, 2) and n_bytes <= 8 * 2**20
+
+
+def test_a_search_needs_little_more_memory_than_its_leaders_and_answers_in_small_batches():
+    chance, n_queries, k = np.random.default_rng(17), 40_000, 10
+    queries, targets = (chance.normal(size=(n_rows, 64)).astype(np.float32) for n_rows in (n_queries, 2048))
+    left, blocks = block_of(queries, np.arange(n_queries)), np.split(np.arange(len(targets)), 2)
+    tracemalloc.start()
+    try:
+        sizes = [len(batch) for batch in exact_in_tile(k)(left, (block_of(targets, ids) for ids in blocks))]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    leader_bytes = n_queries * k * 16
+    assert sum(sizes) == n_queries * k and max(sizes) < 20_000 and peak_bytes < 3 * leader_bytes
