@@ -20,13 +20,14 @@ MATCH_SCORE = 0.8
 
 
 def duplicate_pairs(entities: DataFrame, threshold: float = DUPLICATE_SCORE) -> DataFrame:
-    """Every pair of embedded entities that reaches `threshold`, and whether their attributes are the same."""
-    pairs = materialize(similar_pairs(searchable(entities), threshold), "duplicates")
-    columns = pairs.columns
-    for end in ("low", "high"):
-        attributes = entities.selectExpr(f"id AS {end}_id", f"attributes AS {end}")
-        pairs = lookup(pairs, attributes, [f"{end}_id"], spread_by=["low_id", "high_id"])
-    return pairs.selectExpr(*columns, "low <=> high AS same_attributes")
+    """Every pair of embedded entities that reaches `threshold`, and whether their attributes are the same.
+
+    Pairs grow with the square of a group of duplicates, so they are never shuffled or stored. Attributes are compared
+    by their SHA-256 digest where a pair is found.
+    """
+    values = [F.col("attributes")[name].cast("binary") for name in entities.schema["attributes"].dataType.names]
+    labelled = searchable(entities).withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*values)), 256)))
+    return similar_pairs(labelled, threshold, label="digest").withColumnRenamed("same_label", "same_attributes")
 
 
 def sure_matches(records: DataFrame, entities: DataFrame, threshold: float = MATCH_SCORE) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.sql_text import quote_name
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
@@ -348,20 +349,29 @@ def _hits(left: Block, right: Block, threshold: float) -> Iterator[tuple[np.ndar
                 yield rows[i], columns[j], scores[i, j] / _SCALE
 
 
-def similar_pairs(vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
+def similar_pairs(
+    vectors: DataFrame, threshold: float, block_numbers: int = BLOCK_NUMBERS, label: str | None = None
+) -> DataFrame:
     """`low_id`, `high_id` and `similarity_score` of every pair that reaches `threshold`.
 
     A group of n copies gives n(n-1)/2 rows. To find the groups themselves, use `similarity_links`.
+    `label` names a column of short values that travel with the vectors. Then `same_label` says whether the two of a
+    pair are equal, which saves joining all those rows.
     """
 
     def pairs(left: Block, blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
         for right in blocks:
             for rows, columns, scores in _hits(left, right, threshold):
                 low_ids, high_ids = np.sort([left.ids[rows], right.ids[columns]], axis=0)
-                yield pa.record_batch({"low_id": low_ids, "high_id": high_ids, "similarity_score": scores})
-
-    schema = "low_id bigint, high_id bigint, similarity_score double"
-    return tiles.per_triangle_tile(vectors, block_numbers, pairs, schema)
+                found = {"low_id": low_ids, "high_id": high_ids, "similarity_score": scores}
+                if label:
+                    found["same_label"] = pc.equal(left.cells.take(rows).flatten(), right.cells.take(columns).flatten())
+                yield pa.record_batch(found)
+
+    schema, cells = "low_id bigint, high_id bigint, similarity_score double", tiles.NO_CELLS
+    if label:
+        schema, cells = f"{schema}, same_label boolean", f"array({quote_name(label)})"
+    return tiles.per_triangle_tile(vectors, block_numbers, pairs, schema, cells)
 
 
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

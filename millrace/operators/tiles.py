@@ -209,13 +209,15 @@ def per_query_block(queries: DataFrame, n_blocks: int, targets: DataFrame, work:
     return _per_stripe(_packed(hashed_blocks(queries, n_blocks)), n_blocks, stored, work, schema, n_stripes=1)
 
 
-def per_triangle_tile(vectors: DataFrame, block_numbers: int, work: TileWork, schema: str) -> DataFrame:
+def per_triangle_tile(
+    vectors: DataFrame, block_numbers: int, work: TileWork, schema: str, cells: str = NO_CELLS
+) -> DataFrame:
     """Tile a table against itself so that every pair of rows meets exactly once."""
     (n_rows,), dimensions = measure(vectors)
     wanted_blocks = min(math.isqrt(8 * parallelism(vectors.sparkSession)), n_rows // (3 * _MIN_BLOCK_ROWS))
     blocks = max(1, math.ceil(n_rows * dimensions / block_numbers), wanted_blocks)
     if blocks == 1:
-        tiled = vectors.selectExpr("0 AS tile", "'both' AS side", "id", "vector", f"{NO_CELLS} AS cells")
+        tiled = vectors.selectExpr("0 AS tile", "'both' AS side", "id", "vector", f"{cells} AS cells")
         return _per_tile(tiled, 1, work, schema)
-    stored = store_blocks(hashed_blocks(vectors, blocks))
+    stored = store_blocks(hashed_blocks(vectors, blocks, cells))
     return _per_stripe(stored, blocks, stored, work, schema)

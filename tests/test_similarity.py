@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from millrace.functions.vectors import cosine, is_usable, to_list_array
+from millrace.matching.master import duplicate_pairs
 from millrace.matching.resolution import extend_shortlist, shortlist, verify
 from millrace.operators import tiles
 from millrace.operators.cell_bounds import CellBounds
@@ -366,3 +367,20 @@ def test_a_search_needs_little_more_memory_than_its_leaders_and_answers_in_small
         tracemalloc.stop()
     leader_bytes = n_queries * k * 16
     assert sum(sizes) == n_queries * k and max(sizes) < 20_000 and peak_bytes < 3 * leader_bytes
+
+
+def test_the_pairs_of_a_large_group_of_duplicates_are_not_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kinds, found = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ("A", None), ("a ", None), (None, None)], []
+    rows = [(key, vector, *kinds[key % len(kinds)]) for key, vector in near_copies(400).items()]
+    entities = frame(spark, rows, "id bigint, vector array<float>, name string, city string")
+    entities = entities.selectExpr("id", "vector", "struct(name, city) AS attributes")
+    n_bytes = shuffled_bytes(spark, lambda: found.extend(rows_of(duplicate_pairs(entities).drop("similarity_score"))))
+    assert found == [(low, high, (high - low) % len(kinds) == 0) for low in range(400) for high in range(low + 1, 400)]
+    assert n_bytes < 400 * 250
+
+
+def test_labels_are_compared_across_blocks(spark):
+    labelled = table(spark, odd_vectors(3, 200)).selectExpr("*", "binary(string(pmod(id, 3))) AS kind")
+    pairs = rows_of(similar_pairs(labelled, 0.85, MANY_TILES, label="kind"))
+    assert pairs and all(is_same == ((high - low) % 3 == 0) for low, high, _, is_same in pairs)
