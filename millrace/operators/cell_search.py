@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,4 +79,4 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int, block_numbe
     n_blocks = tiles.blocks_to_store(n_members, block_rows)
     by_cell = members.select("id", "vector", "cells").repartitionByRange(n_blocks, "cells", "id")
     blocks = tiles.store_blocks(by_cell.sortWithinPartitions("cells"))
-    return keep_best(tiles.per_stored_tile(queries, n_queries, query_rows, blocks, work, schema, cells="cells"), k)
+    return tiles.per_stored_tile(queries, n_queries, query_rows, blocks, work, schema, "cells", partial(keep_best, k=k))

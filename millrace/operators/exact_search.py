@@ -1,8 +1,8 @@
 """The exact nearest neighbours of many queries, moving and comparing as little as exactness allows.
 
 Targets that fit one block meet every block of queries, as copies only while those are few. More targets first lose the
-copies that can never be found, and are stored once in blocks, which every block of queries reads in turn. So what is
-shuffled and written grows in proportion to the tables, though the arithmetic may grow with their product.
+copies that can never be found, and are stored once in blocks, which every block of queries reads in turn. Each side is
+shuffled once, so what is moved grows in proportion to the tables, though the arithmetic may grow with their product.
 
 Targets that lie in clusters are also stored in cells of about one block, each with a centre and a radius. Each
 different query searches its own cell, and then travels only to the cells whose bound can reach its k-th score. If those
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ from millrace.operators.cell_search import search_shards
 from millrace.operators.joins import lookup
 from millrace.operators.similarity import exact_in_tile, keep_best, nearest_in_block, neighbours_schema
 from millrace.operators.sizing import fits_broadcast
-from millrace.operators.tiles import BLOCK_NUMBERS, Block
+from millrace.operators.tiles import BLOCK_NUMBERS, Block, stored_parts
 from millrace.storage.scratch import materialize
 
 # A query is copied to at most this many cells besides its own.
@@ -37,10 +38,10 @@ _SAMPLE_ROWS = 2048
 def _lie_in_clusters(targets: DataFrame, n_targets: int, k: int) -> bool:
     """Whether bounds rule out most cells of a sample. This only chooses the plan."""
     some = targets.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n_targets // _SAMPLE_ROWS))) == 0)
-    sample = some.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow()
+    sample = some.orderBy(F.xxhash64("id")).take(_SAMPLE_ROWS)
     if len(sample) < 2:
         return False
-    vectors = unit_rows(sample["vector"])
+    vectors = unit_rows(pa.array([row.vector for row in sample]))
     return CellBounds(vectors[::2]).share_in_reach(vectors[1::2], k) < 0.5
 
 
@@ -51,16 +52,16 @@ class StoredTargets:
         # With the hash in front, sorting seldom has to compare two vectors.
         copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
-        self.k, self.targets = k, materialize(needed, "targets")
-        self._least_score, self._work = least_score, exact_in_tile(k, least_score)
-        (n_targets,), dimensions = tiles.measure(self.targets)
+        self.k, self._least_score, self._work = k, least_score, exact_in_tile(k, least_score)
+        (n_with_copies,), dimensions = tiles.measure(targets)
         self._block_rows = max(1, block_numbers // dimensions)
-        self._blocks = self._index = None
-        if (n_cells := math.ceil(n_targets / self._block_rows)) > 1:
-            n_blocks = tiles.blocks_to_store(n_targets, self._block_rows)
-            self._blocks = tiles.store_blocks(tiles.hashed_blocks(self.targets, n_blocks))
-            if _lie_in_clusters(self.targets, n_targets, k):
-                self._index = CellIndex.learn(self.targets, misplaced_share=0.1, n_cells=n_cells)
+        self._blocks = tiles.store_unshuffled(needed, n_with_copies, self._block_rows)
+        self.targets, self._index = tiles.stored_rows(self._blocks, needed.schema), None
+        (n_targets,) = self._blocks.selectExpr("zeroifnull(sum(n_rows))").first()
+        self._fit_one_block = n_targets <= self._block_rows
+        if not self._fit_one_block and _lie_in_clusters(self.targets, n_targets, k):
+            n_cells = math.ceil(n_targets / self._block_rows)
+            self._index = CellIndex.learn(self.targets, misplaced_share=0.1, n_cells=n_cells)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The neighbours of stored queries. If those fit one block and can be broadcast, no vector is shuffled."""
@@ -68,7 +69,7 @@ class StoredTargets:
         n_queries = queries.count()
         if n_queries <= self._block_rows and fits_broadcast(queries):
             return self._where_targets_lie(queries)
-        if self._blocks is None:
+        if self._fit_one_block:
             return nearest_in_block(queries, self.targets, self.k, n_queries, self._block_rows, self._least_score)
         if self._index is None:
             return self._block_by_block(queries, n_queries)
@@ -84,18 +85,15 @@ class StoredTargets:
         shared = queries.sparkSession.sparkContext.broadcast(queries.select("*", no_cells).toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = Block.of(shared.value) if len(shared.value) else None
-            for batch in batches:
-                if asked and len(batch):
-                    yield from work(asked, [Block.of(pa.table(batch))])
+            if len(shared.value):
+                yield from work(Block.of(shared.value), stored_parts(batches))
 
-        found = self.targets.select("*", no_cells).mapInArrow(search, neighbours_schema(queries, self.targets))
+        found = self._blocks.select("rows").mapInArrow(search, neighbours_schema(queries, self.targets))
         return keep_best(found, self.k)
 
     def _block_by_block(self, queries: DataFrame, n_queries: int) -> DataFrame:
-        schema, work = neighbours_schema(queries, self.targets), self._work
-        found = tiles.per_stored_tile(queries, n_queries, self._block_rows, self._blocks, work, schema)
-        return keep_best(found, self.k)
+        schema, best = neighbours_schema(queries, self.targets), partial(keep_best, k=self.k)
+        return tiles.per_stored_tile(queries, n_queries, self._block_rows, self._blocks, self._work, schema, merge=best)
 
     def _cell_by_cell(self, queries: DataFrame) -> DataFrame:
         members = self._index.members.withColumnRenamed("cell", "shard")

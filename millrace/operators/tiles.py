@@ -5,16 +5,16 @@ compares them by matrix products and returns only what it found. Hashing by id k
 many vectors are copies of each other. Ids are integers or text, and vectors are finite and of one length.
 
 Shuffling a copy of each block to each of its tiles pays only while a block has few of them. Otherwise one side is
-stored as a row per block, and a task holds one block of the other side while it reads a stripe of the stored ones,
-which it unpacks a part at a time.
+stored as a row per block, and a task holds one block of the other side while it reads the stored ones, or a stripe of
+them, which it unpacks a part at a time.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.vectors import unit_rows
 from millrace.session import parallelism
@@ -128,20 +129,34 @@ def blocks_to_store(n_rows: int, block_rows: int) -> int:
     return _STRIPES * max(1, math.ceil(n_rows / block_rows / _STRIPES))
 
 
-def _packed(rows: DataFrame) -> DataFrame:
-    """One row for each partition that is not empty: its number `block`, and its `rows` in Arrow's format."""
+def _cut(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """All rows of `batches`, in tables of at most `block_rows` that are not empty."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        while sum(map(len, gathered)) >= block_rows:
+            table = pa.Table.from_batches(gathered)
+            yield table.slice(0, block_rows)
+            gathered = table.slice(block_rows).to_batches()
+    if any(map(len, gathered)):
+        yield pa.Table.from_batches(gathered)
+
+
+def _packed(rows: DataFrame, block_rows: int = sys.maxsize) -> DataFrame:
+    """One row per block of a partition: the partition's number `block`, `n_rows`, and `rows` in Arrow's format."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if len(batch)]:
-            table, sink = pa.Table.from_batches(filled).drop_columns("block"), pa.BufferOutputStream()
+        for numbered in _cut(batches, block_rows):
+            table, sink = numbered.drop_columns("block"), pa.BufferOutputStream()
             options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
             part_rows = math.ceil(len(table) / max(1, round(len(table) / _PART_ROWS)))
             with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
                 for start in range(0, len(table), part_rows):
                     writer.write_table(table.slice(start, part_rows).combine_chunks())
-            yield pa.record_batch({"block": filled[0]["block"][:1], "rows": [sink.getvalue().to_pybytes()]})
+            block = numbered["block"][:1].combine_chunks()
+            yield pa.record_batch({"block": block, "n_rows": [len(table)], "rows": [sink.getvalue().to_pybytes()]})
 
-    return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, "block int, rows binary")
+    return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, "block int, n_rows bigint, rows binary")
 
 
 def _opened(rows: pa.BinaryScalar) -> pa.RecordBatchReader:
@@ -159,28 +174,59 @@ def _parts(rows: pa.BinaryScalar) -> Iterator[Block]:
     return (Block.of(pa.table(part)) for part in _opened(rows))
 
 
-def store_blocks(rows: DataFrame) -> DataFrame:
-    """Store each partition of `id`, `vector` and `cells` as one block, in a file of its own."""
-    return materialize(_packed(rows).withColumn("stripe", F.col("block") % _STRIPES), "blocks", compression="none")
+def store_blocks(rows: DataFrame, block_rows: int = sys.maxsize) -> DataFrame:
+    """Store each partition of `id`, `vector` and `cells` as one block, or as several if it exceeds `block_rows`.
+
+    Every block has a file of its own, so that no writer or reader buffers more than one.
+    """
+    stripe = (F.col("block") + F.monotonically_increasing_id() % _IDS_PER_PARTITION) % _STRIPES
+    blocks = _packed(rows, block_rows).withColumn("stripe", stripe)
+    return materialize(blocks, "blocks", compression="none", maxRecordsPerFile=1)
+
+
+def store_unshuffled(rows: DataFrame, most_rows: int, block_rows: int) -> DataFrame:
+    """Store up to `most_rows` of `id` and `vector` in blocks, which are made of the partitions that they have."""
+    gathered = rows.selectExpr("id", "vector", f"{NO_CELLS} AS cells").coalesce(blocks_to_store(most_rows, block_rows))
+    return store_blocks(gathered, block_rows)
+
+
+def stored_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The parts of the stored blocks that a task reads."""
+    return (part for batch in batches for rows in batch["rows"] for part in _parts(rows))
+
+
+def stored_rows(stored: DataFrame, schema: StructType) -> DataFrame:
+    """The rows inside the `stored` blocks, with the columns of `schema`."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (part.select(schema.names) for batch in batches for rows in batch["rows"] for part in _opened(rows))
+
+    return stored.select("rows").mapInArrow(unpack, schema.toNullable())
 
 
 def _per_stripe(
-    held: DataFrame, n_held: int, stored: DataFrame, work: TileWork, schema: str, n_stripes: int = _STRIPES
+    held: DataFrame, stored: DataFrame, work: TileWork, schema: str, n_stripes: int, is_triangle: bool = False
 ) -> DataFrame:
-    """Call `work` with each `held` block and each stripe of `stored`. If both are one table, two blocks meet once."""
-    is_triangle = held is stored
+    """Call `work` with the one block of each partition of `held` and each stripe of `stored`.
+
+    A single stripe has all stored blocks. In a triangle both sides have the same blocks, and any two meet once.
+    """
+
+    def held_then_others(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for own, other in (pair for batch in batches for pair in zip(*batch.columns)):
+            if own.is_valid:
+                yield (left := _unpacked(own))
+            yield from _parts(other) if other.is_valid else [left]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.columns))
-        if first := next(pairs, None):
-            left = _unpacked(first[0])
-            others = (_parts(rows) if rows.is_valid else [left] for _, rows in chain([first], pairs))
-            yield from work(left, chain.from_iterable(others))
+        blocks = held_then_others(batches)
+        if left := next(blocks, None):
+            yield from work(left, blocks)
 
-    held = held.selectExpr("block AS held_block", "rows AS held_rows").repartitionById(n_held, "held_block")
+    held = held.selectExpr("block AS held_block", "rows AS held_rows").hint("shuffle_replicate_nl")
     meets = F.col("held_block") <= F.col("block") if is_triangle else F.lit(True)
-    stripes = (stored.where(F.col("stripe") == stripe).coalesce(1) for stripe in range(n_stripes))
-    pairs = reduce(DataFrame.union, (stripe.join(held.hint("shuffle_replicate_nl"), meets) for stripe in stripes))
+    stripes = [stored.where(F.col("stripe") == stripe) for stripe in range(n_stripes)] if n_stripes > 1 else [stored]
+    pairs = reduce(DataFrame.union, (stripe.coalesce(1).join(held, meets) for stripe in stripes))
     # A task has one held block, which it hands to Python only once.
     held_rows = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.col("held_rows"))
     other_rows = F.when(F.col("held_block") != F.col("block"), F.col("rows")) if is_triangle else F.col("rows")
@@ -195,18 +241,26 @@ def per_stored_tile(
     work: TileWork,
     schema: str,
     cells: str = NO_CELLS,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Let each query meet each of the `stored` blocks once. No row is copied in a shuffle."""
-    to_fill_cluster = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / _STRIPES)
+    """Let each query meet each of the `stored` blocks once. The queries are shuffled once, and none is copied.
+
+    One task answers a query in full. Only queries too few to give every core a block get an answer from each stripe,
+    and `merge` joins those answers.
+    """
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_stripes = 1 if n_queries >= cores * min(block_rows, _MIN_BLOCK_ROWS) else _STRIPES
+    to_fill_cluster = math.ceil(cores / n_stripes)
     needed = max(1, math.ceil(n_queries / block_rows))
     n_blocks = max(needed, min(to_fill_cluster * math.ceil(needed / to_fill_cluster), n_queries // _MIN_BLOCK_ROWS))
-    return _per_stripe(_packed(hashed_blocks(queries, n_blocks, cells)), n_blocks, stored, work, schema)
+    found = _per_stripe(_packed(hashed_blocks(queries, n_blocks, cells)), stored, work, schema, n_stripes)
+    return merge(found) if merge and n_stripes > 1 else found
 
 
 def per_query_block(queries: DataFrame, n_blocks: int, targets: DataFrame, work: TileWork, schema: str) -> DataFrame:
     """Store `targets` as a single block, which each of `n_blocks` blocks of queries meets in one task."""
     stored = store_blocks(hashed_blocks(targets, 1))
-    return _per_stripe(_packed(hashed_blocks(queries, n_blocks)), n_blocks, stored, work, schema, n_stripes=1)
+    return _per_stripe(_packed(hashed_blocks(queries, n_blocks)), stored, work, schema, n_stripes=1)
 
 
 def per_triangle_tile(
@@ -220,4 +274,4 @@ def per_triangle_tile(
         tiled = vectors.selectExpr("0 AS tile", "'both' AS side", "id", "vector", f"{cells} AS cells")
         return _per_tile(tiled, 1, work, schema)
     stored = store_blocks(hashed_blocks(vectors, blocks, cells))
-    return _per_stripe(stored, blocks, stored, work, schema)
+    return _per_stripe(stored.repartitionById(blocks, "block"), stored, work, schema, _STRIPES, is_triangle=True)

@@ -51,14 +51,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
-    """Compute `rows` once and return the stored copy.
+def materialize(rows: DataFrame, label: str, **options: str | int) -> DataFrame:
+    """Compute `rows` once and return the stored copy. `options` go to the Parquet writer.
 
     This cuts the lineage, keeps calls to outside services from being repeated, and gives the planner
     a measured size to choose joins by.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder.path, compression=compression)
+    rows.write.options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

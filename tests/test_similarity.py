@@ -384,3 +384,41 @@ def test_labels_are_compared_across_blocks(spark):
     labelled = table(spark, odd_vectors(3, 200)).selectExpr("*", "binary(string(pmod(id, 3))) AS kind")
     pairs = rows_of(similar_pairs(labelled, 0.85, MANY_TILES, label="kind"))
     assert pairs and all(is_same == ((high - low) % 3 == 0) for low, high, _, is_same in pairs)
+
+
+def test_a_search_over_many_blocks_shuffles_each_vector_once_and_no_answer(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    queries, targets, found = spread_vectors(spark, 1, 3200), spread_vectors(spark, 2, 3200), []
+    n_bytes = shuffled_bytes(spark, lambda: found.extend(rows_of(nearest(queries, targets, 10, 400 * 64))))
+    vector_bytes = 2 * 3200 * 64 * 4
+    assert found == rows_of(nearest(queries, targets, 10))
+    assert n_bytes < 1.2 * vector_bytes
+
+
+def test_a_refresh_shuffles_no_more_per_row_when_the_new_entities_outgrow_one_block(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    block_rows = tiles.BLOCK_NUMBERS // 64
+    records, entities = spread_vectors(spark, 1, 20_000), spread_vectors(spark, 2, block_rows + 200)
+    stored = materialize(shortlist(records, entities.where("id < 100")), "candidates")
+
+    def shuffled(first_new_id: int) -> int:
+        new_entities = entities.where(f"id >= {first_new_id}")
+        return shuffled_bytes(spark, lambda: extend_shortlist(stored, records, new_entities).toArrow())
+
+    assert shuffled(100) < 1.1 * shuffled(300)
+
+
+def test_queries_that_fill_the_cluster_are_answered_exactly_in_one_pass(spark):
+    queries, targets = odd_vectors(1, 600), odd_vectors(2, 300)
+    sides, expected = [table(spark, side) for side in (queries, targets)], brute_force_nearest(queries, targets, 3)
+    assert rows_of(nearest(*sides, 3, MANY_TILES)) == expected
+    in_one_cell = (side.selectExpr("*", "array(0) AS cells") for side in sides)
+    assert rows_of(nearest_in_cells(*in_one_cell, 3, MANY_TILES)) == expected
+
+
+def test_a_large_partition_is_stored_in_bounded_blocks_with_a_file_each(spark):
+    vectors = spark.range(25_000, numPartitions=1).selectExpr("id", "array(float(id), 1F) AS vector")
+    stored = tiles.store_unshuffled(vectors, 25_000, 7000)
+    assert rows_of(stored, "stripe", "n_rows") == [(0, 7000), (1, 7000), (2, 7000), (3, 4000)]
+    assert len(stored.inputFiles()) == 4
+    assert rows_of(tiles.stored_rows(stored, vectors.schema)) == rows_of(vectors)
