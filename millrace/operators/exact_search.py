@@ -46,31 +46,45 @@ def _lie_in_clusters(targets: DataFrame, n_targets: int, k: int) -> bool:
 
 
 class StoredTargets:
-    """Targets prepared once for any number of exact searches for their `k` nearest that reach `least_score`."""
+    """Targets prepared once for any number of exact searches for their `k` nearest that reach `least_score`.
 
-    def __init__(self, targets: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS, least_score: float = -math.inf):
+    Counting usable vectors decodes them all, so a caller that has their `tiles.measure` passes it as `measured`.
+    """
+
+    def __init__(
+        self,
+        targets: DataFrame,
+        k: int,
+        block_numbers: int = BLOCK_NUMBERS,
+        least_score: float = -math.inf,
+        measured: tuple[list[int], int] | None = None,
+    ):
         # With the hash in front, sorting seldom has to compare two vectors.
         copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         needed = targets.select("id", "vector", copy_number.alias("copy")).where(F.col("copy") <= k).drop("copy")
         self.k, self._least_score, self._work = k, least_score, exact_in_tile(k, least_score)
-        (n_with_copies,), dimensions = tiles.measure(targets)
+        (n_with_copies,), dimensions = measured or tiles.measure(targets)
         self._block_rows = max(1, block_numbers // dimensions)
         self._blocks = tiles.store_unshuffled(needed, n_with_copies, self._block_rows)
         self.targets, self._index = tiles.stored_rows(self._blocks, needed.schema), None
-        (n_targets,) = self._blocks.selectExpr("zeroifnull(sum(n_rows))").first()
-        self._fit_one_block = n_targets <= self._block_rows
-        if not self._fit_one_block and _lie_in_clusters(self.targets, n_targets, k):
-            n_cells = math.ceil(n_targets / self._block_rows)
+        (self._n_targets,) = self._blocks.selectExpr("zeroifnull(sum(n_rows))").first()
+        self._fit_one_block = self._n_targets <= self._block_rows
+        if not self._fit_one_block and _lie_in_clusters(self.targets, self._n_targets, k):
+            n_cells = math.ceil(self._n_targets / self._block_rows)
             self._index = CellIndex.learn(self.targets, misplaced_share=0.1, n_cells=n_cells)
 
-    def nearest(self, queries: DataFrame) -> DataFrame:
-        """The neighbours of stored queries. If those fit one block and can be broadcast, no vector is shuffled."""
+    def nearest(self, queries: DataFrame, n_queries: int | None = None) -> DataFrame:
+        """The neighbours of stored queries, which are counted unless `n_queries` is given.
+
+        If they fit one block and can be broadcast, no vector is shuffled.
+        """
         queries = queries.select("id", "vector")
-        n_queries = queries.count()
+        n_queries = queries.count() if n_queries is None else n_queries
         if n_queries <= self._block_rows and fits_broadcast(queries):
             return self._where_targets_lie(queries)
         if self._fit_one_block:
-            return nearest_in_block(queries, self.targets, self.k, n_queries, self._block_rows, self._least_score)
+            sizes = n_queries, self._n_targets, self._block_rows
+            return nearest_in_block(queries, self.targets, self.k, *sizes, self._least_score, stored=self._blocks)
         if self._index is None:
             return self._block_by_block(queries, n_queries)
         distinct = materialize(queries.groupBy("vector").agg(F.min("id").alias("id")), "distinct_queries")
@@ -127,5 +141,6 @@ def nearest(
     """
     (n_queries, n_targets), dimensions = tiles.measure(queries, targets)
     if n_targets * dimensions > block_numbers:
-        return StoredTargets(targets, k, block_numbers, least_score).nearest(queries)
-    return nearest_in_block(queries, targets, k, n_queries, max(1, block_numbers // dimensions), least_score)
+        stored = StoredTargets(targets, k, block_numbers, least_score, measured=([n_targets], dimensions))
+        return stored.nearest(queries, n_queries)
+    return nearest_in_block(queries, targets, k, n_queries, n_targets, max(1, block_numbers // dimensions), least_score)

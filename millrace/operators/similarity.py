@@ -315,16 +315,26 @@ def exact_in_tile(k: int, least_score: float = -math.inf) -> TileWork:
 
 
 def nearest_in_block(
-    queries: DataFrame, targets: DataFrame, k: int, n_queries: int, block_rows: int, least_score: float = -math.inf
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    n_queries: int,
+    n_targets: int,
+    block_rows: int,
+    least_score: float = -math.inf,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest among at most `block_rows` targets, as far as they reach `least_score`.
 
     The targets are stored once, unless a copy for every block of queries comes to no more than one block.
+    A caller that has stored them already passes their blocks as `stored`.
     """
     query_blocks, _ = tiles.grid_shape(n_queries, block_rows, block_rows, parallelism(queries.sparkSession))
     work, schema = exact_in_tile(k, least_score), neighbours_schema(queries, targets)
-    if query_blocks > 1 and query_blocks * targets.count() > block_rows:
-        return tiles.per_query_block(queries, query_blocks, targets, work, schema)
+    if query_blocks > 1 and query_blocks * n_targets > block_rows:
+        if stored is None:
+            stored = tiles.store_blocks(tiles.hashed_blocks(targets, 1))
+        return tiles.per_query_block(queries, query_blocks, stored, work, schema)
     grid = {"first_tile": F.lit(0), "query_blocks": F.lit(query_blocks), "target_blocks": F.lit(1)}
     return tiles.per_grid_tile(queries.withColumns(grid), targets.withColumns(grid), query_blocks, work, schema)
 

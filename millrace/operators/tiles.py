@@ -257,9 +257,8 @@ def per_stored_tile(
     return merge(found) if merge and n_stripes > 1 else found
 
 
-def per_query_block(queries: DataFrame, n_blocks: int, targets: DataFrame, work: TileWork, schema: str) -> DataFrame:
-    """Store `targets` as a single block, which each of `n_blocks` blocks of queries meets in one task."""
-    stored = store_blocks(hashed_blocks(targets, 1))
+def per_query_block(queries: DataFrame, n_blocks: int, stored: DataFrame, work: TileWork, schema: str) -> DataFrame:
+    """Let each of `n_blocks` blocks of queries meet all the `stored` blocks in one task."""
     return _per_stripe(_packed(hashed_blocks(queries, n_blocks)), stored, work, schema, n_stripes=1)
 
 

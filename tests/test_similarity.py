@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -422,3 +423,35 @@ def test_a_large_partition_is_stored_in_bounded_blocks_with_a_file_each(spark):
     assert rows_of(stored, "stripe", "n_rows") == [(0, 7000), (1, 7000), (2, 7000), (3, 4000)]
     assert len(stored.inputFiles()) == 4
     assert rows_of(tiles.stored_rows(stored, vectors.schema)) == rows_of(vectors)
+
+
+@pytest.mark.parametrize("n_targets", [60, 300])
+def test_a_search_reads_each_side_once_to_size_it_and_once_to_compare_it(spark, n_targets):
+    queries, targets, n_read = odd_vectors(1, 200), odd_vectors(2, n_targets), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    sides = (table(spark, side).mapInArrow(counted, "id bigint, vector array<float>") for side in (queries, targets))
+    assert rows_of(nearest(*sides, 3, MANY_TILES)) == brute_force_nearest(queries, targets, 3)
+    assert n_read.value == 2 * (len(queries) + len(targets))
+
+
+def test_stored_targets_that_fit_one_block_are_not_stored_again_for_a_search(spark, monkeypatch):
+    queries, targets = odd_vectors(1, 200), odd_vectors(2, 60)
+    stored = StoredTargets(table(spark, targets), 3, MANY_TILES)
+    monkeypatch.delattr("millrace.operators.tiles.store_blocks")
+    assert rows_of(stored.nearest(table(spark, queries))) == brute_force_nearest(queries, targets, 3)
+
+
+@pytest.mark.parametrize("n_surplus_copies", [0, 9])
+def test_a_shortlist_keeps_repeated_ids_and_leaves_out_unusable_vectors(spark, n_surplus_copies):
+    unusable = [(90, None), (91, []), (92, [1, None]), (93, [1, math.nan])]
+    records = [(key, [1, 0]) for key in (1, 1, 2, 3, 4, 5)]
+    entities = [(7, [2, 0]), (7, [2, 0]), (6, [0, 1]), *((8 + copy, [2, 0]) for copy in range(1 + n_surplus_copies))]
+    sides = (frame(spark, side + unusable, "id bigint, vector array<float>") for side in (records, entities))
+    found = shortlist(*sides, search=partial(nearest, block_numbers=8))
+    expected = [(key, rank, entity, 1.0) for key, _ in records for rank, entity in enumerate([7, 7, 8], 1)]
+    assert rows_of(found) == sorted(expected)
