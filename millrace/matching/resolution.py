@@ -64,13 +64,14 @@ def extend_shortlist(
 
 def with_documents(pairs: DataFrame, records: DataFrame, entities: DataFrame) -> DataFrame:
     """Add the structs `record` and `entity` to stored, distinct pairs of ids, dropping pairs that lack either."""
-    spread_by, structs = pairs.columns, {}
-    for side, documents in (("record", records), ("entity", entities)):
+    stored, structs = pairs, {}
+    # Records are joined last, so that one task has all pairs of a record and can reduce them before the next shuffle.
+    for side, documents in (("entity", entities), ("record", records)):
         # The structs are made after the joins, so that fields which nobody reads, such as vectors, are not shuffled.
         structs[side] = {name: f"_{side}_{place}" for place, name in enumerate(documents.drop("id").columns)}
         described = documents.select("id", *structs[side]).toDF(f"{side}_id", *structs[side].values())
-        pairs = lookup(pairs, described, [f"{side}_id"], spread_by, "inner")
-    for side, fields in structs.items():
+        pairs = lookup(pairs, described, [f"{side}_id"], stored.columns, "inner", keys_from=stored)
+    for side, fields in reversed(structs.items()):
         struct = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
         pairs = pairs.withColumn(side, struct).drop(*fields.values())
     return pairs
@@ -87,7 +88,8 @@ def verify(
 
 def with_texts(matches: DataFrame, records: DataFrame, entities: DataFrame, keep: str) -> DataFrame:
     """Add the texts `from` and `to` to stored matches. All rows of side `keep`, `matches` or `records`, stay."""
-    named = lookup(matches, entities.selectExpr("id AS entity_id", "combined AS `to`"), ["entity_id"], ["record_id"])
+    texts = entities.selectExpr("id AS entity_id", "combined AS `to`")
+    named = lookup(matches, texts, ["entity_id"], ["record_id"], keys_from=matches)
     senders = records.drop("attributes", "vector").withColumnsRenamed({"id": "record_id", "combined": "from"})
     return named.join(senders, "record_id", {"matches": "left", "records": "right"}[keep])
 

@@ -15,6 +15,21 @@ _SALT = "_salt"
 _BYTES_WORTH_NARROWING = 2**20
 
 
+def _is_frequent(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> Column:
+    """Whether a key is among the few that have enough of `rows` to hold up one of `n_tasks` tasks.
+
+    Any other key has at most half a task's share of the rows, or too few to give one to each task.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") >= n_tasks)
+    frequent = counts.orderBy(F.desc("_n_rows")).take(2 * n_tasks)
+    is_frequent = F.lit(True)
+    for key in keys:
+        values = [row[key] for row in frequent]
+        is_listed = F.col(key).isin([value for value in values if value is not None])
+        is_frequent &= F.when(F.col(key).isNull(), None in values).otherwise(is_listed)
+    return is_frequent
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -22,21 +37,33 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     fits: bool | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to the one row that `table` has for their key, however many share a key.
 
     A table that `fits_broadcast` is broadcast; a caller that has asked already passes the answer as `fits`.
     Otherwise the rows of a key are salted by their `spread_by` columns, and a table row is copied only to the
-    salts that ask for it, so rare keys are not multiplied. That reads the key columns of `rows` a second
+    salts that ask for it, so at most once for each of its rows. That reads the key columns of `rows` a second
     time: store them first if they are costly to compute.
+
+    `keys_from` is a stored table with the same keys as `rows`, in which they are counted beforehand. Then only the
+    frequent ones are salted, and all other table rows are shuffled once and not copied.
     """
     if fits is None:
         fits = fits_broadcast(table)
     if fits:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parallelism(rows.sparkSession)))
+    n_salts = parallelism(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(*spread_by), n_salts)
     # The hints keep the planner, which goes by compressed sizes, from broadcasting the table after all.
-    copies = salted.select(*on, _SALT).distinct().join(table.hint("merge"), list(on))
+    if keys_from is None:
+        salted = rows.withColumn(_SALT, salt)
+        copies = salted.select(*on, _SALT).distinct().join(table.hint("merge"), list(on))
+    else:
+        is_frequent = _is_frequent(keys_from, on, n_salts)
+        salted = rows.withColumn(_SALT, F.when(is_frequent, salt).otherwise(0))
+        last_salt = F.when(is_frequent, n_salts - 1).otherwise(0)
+        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 

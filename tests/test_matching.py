@@ -15,14 +15,14 @@ from millrace.matching.documents import read_csv_documents, to_documents, write_
 from millrace.matching.embedders import TrigramEmbedder, hash_tokens, model_embedder
 from millrace.matching.hosted import HostedModels
 from millrace.matching.pair_model import PairModel, cross_validate
-from millrace.matching.resolution import MatchLog, resolve, resolve_files, with_documents
+from millrace.matching.resolution import MatchLog, resolve, resolve_files, with_documents, with_texts
 from millrace.matching.verdict_log import VerdictLog
 from millrace.matching.verifiers import check_replies, comparison_prompt, model_verifier, reply_with
 from millrace.operators.cell_index import approximate_nearest
 from millrace.sources.transport import Answer, RetryPolicy, Transport
 from millrace.storage.tables import Table
 from millrace.streaming.sinks import finish
-from tests.support import forget_last_commit, frame, rows_of
+from tests.support import forget_last_commit, frame, rows_of, shuffled_bytes
 
 ROWS = "id bigint, name string, city string"
 ENTITIES = [(30, "Blue Mill", "Oak"), (10, "Blue Mill", "Oak"), (20, "Oak Blue", "Mill"), (40, "Red Barn", "Elm")]
@@ -279,3 +279,24 @@ def test_entities_outvote_records_and_unmatched_records_become_provisional_busin
         ("R-7", "Barn", None, 0, 2),
         ("R-9", None, None, 0, 1),
     ]
+
+
+def test_documents_are_not_copied_for_each_of_their_pairs(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, n_rows, length = random.Random(1), 300, 4000
+    side = documents(spark, [(key, "".join(chance.choices(ascii_lowercase, k=length)), None) for key in range(n_rows)])
+    pairs = spark.range(3 * n_rows).selectExpr("id div 3 AS record_id", f"id % {n_rows} AS entity_id")
+    matches = spark.range(n_rows).selectExpr("id AS record_id", "id AS entity_id")
+    side, attributes, text_bytes = side.drop("attributes"), side.drop("combined"), n_rows * length
+    assert shuffled_bytes(spark, lambda: with_documents(pairs, attributes, attributes).collect()) < 5.5 * text_bytes
+    assert shuffled_bytes(spark, lambda: with_texts(matches, side, side, "records").collect()) < 3.5 * text_bytes
+
+
+def test_pairs_with_null_unknown_and_repeated_ids_get_their_documents_as_in_a_join(spark, either_join):
+    records = documents(spark, [(1, "Inn", None), (1, "Bar", ""), (2, None, None), (None, "Hut", "Elm")])
+    entities = documents(spark, [(10, "Mill", "Oak"), (10, "Barn", None), (None, "Shed", "Elm")])
+    pairs = frame(spark, [(1, 10), (2, None), (2, 99), (None, 10)], "record_id bigint, entity_id bigint")
+    names = rows_of(with_documents(pairs, records, entities), "record.attributes.name", "entity.attributes.name")
+    assert names == [("Bar", "Barn"), ("Bar", "Mill"), ("Inn", "Barn"), ("Inn", "Mill")]
+    texts = with_texts(pairs, records, entities, keep="records").where("`to` IS NULL")
+    assert rows_of(texts, "record_id", "from") == [(None, "Hut | Elm"), (2, " | "), (2, " | ")]

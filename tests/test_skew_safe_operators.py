@@ -67,6 +67,24 @@ def test_lookup_equals_a_join(spark, skewed, either_join, how):
     assert rows_of(lookup(skewed, names, ["key"], ["place"], how)) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 7)"])
+def test_a_counted_dominant_key_is_spread_over_tasks_even_if_it_is_null(spark, skewed, settings, key):
+    settings({**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed.withColumn("key", F.expr(key))
+    names = spark.range(300).selectExpr("int(id) AS key", "string(id) AS name")
+    assert largest_share(lookup(rows, names, ["key"], ["place"], keys_from=rows)) < 0.35
+
+
+@pytest.mark.parametrize(("how", "on"), [("left", ["key"]), ("inner", ["key", "kind"])])
+def test_lookup_with_counted_keys_equals_a_join_on_null_repeated_and_no_keys(spark, skewed, how, on):
+    rows = skewed.selectExpr("key", "place", "string(pmod(value, 2)) AS kind")
+    names = spark.range(10, 400).selectExpr("nullif(id div 3, 9) AS key", "string(id % 2) AS kind", "id AS name")
+    names = names.select(*on, "name")
+    for some in (rows, rows.limit(0)):
+        joined = lookup(some, names, on, ["place"], how, fits=False, keys_from=some)
+        assert rows_of(joined) == rows_of(some.join(names, on, how))
+
+
 def test_only_a_measured_small_side_counts_as_small(spark, skewed, settings):
     assert is_small(skewed)
     assert not is_small(spark.range(10**9))
