master_fill_from_matches: screen pairs along a few principal axes

Symptom: The search for sure matches is the costliest stage, and its work grows with records times entities.
Evidence: Most of its Python time went on multiplying all 64 numbers of every pair, though hardly any pair comes near the threshold of 0.8.
Fix: Where a small trial shows that it pays, pairs are first screened by an upper bound from the leading principal axes. Those that pass are scored in full as before, so no match is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1029 -> 738 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.34 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 20994 -> 14218 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 26.27 -> 25.84 GB, longest task 734 -> 307 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1027 -> 798 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.34 GB, longest task 53 -> 38 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,7 +3,8 @@
 Within a tile, copies of a vector are compared once, and cells of targets that a bound rules out are skipped. The other
 pairs are screened in single precision, which is several times faster. All that come within the screen's greatest
 possible error of winning are scored again in double precision, so nothing is missed. Sparse queries have a
-cheaper screen, which adds up an upper bound over their few slots, and are scored in those slots alone.
+cheaper screen, which adds up an upper bound over their few slots, and are scored in those slots alone. Dense queries
+with a high score to beat are screened along a few principal axes.
 
 For evenly spread vectors in many dimensions an exact answer still costs one multiplication per pair and dimension.
 Where that is too much, `approximate_nearest` narrows the search.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sql_text import quote_name
 from millrace.functions.vectors import SCORE_DECIMALS
 from millrace.operators import tiles
+from millrace.operators.axis_bounds import cheapest_axes, shortened
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.sparse_bounds import SparseQueries, levels_by_slot
 from millrace.operators.tiles import BLOCK_NUMBERS, Block, TileWork
@@ -104,20 +106,33 @@ def _run_places(runs: np.ndarray) -> np.ndarray:
     return starts[:, None] + _RUNS_PER_PATCH * np.arange(_RUN)
 
 
+def _few_runs_in_reach(queries: np.ndarray, targets: np.ndarray, least: np.ndarray) -> np.ndarray | None:
+    """Whether each run reaches a query's `least` score, or none if too many do to score them one by one."""
+    may_win = _run_peaks(queries, targets.reshape(-1, _PATCH_COLUMNS, targets.shape[1])) >= least
+    return may_win if np.count_nonzero(may_win) <= may_win.size // _RUNS_PER_PATCH else None
+
+
 def _screened(left: Block, query_rows: np.ndarray, right: Block, k: int, to_beat: np.ndarray) -> Contenders:
     """The contenders of some queries. A run is out if it is clearly below `to_beat` or below `k` other runs."""
     bounds, margin = CellBounds(right.vectors.astype(np.float32)), _screen_margin(right.vectors)
+    axes = cheapest_axes(left.vectors, query_rows, to_beat, bounds.vectors)
+    short_targets = None if axes is None else shortened(bounds.vectors, axes)
     homes = [bounds.homes(left.vectors[rows].astype(np.float32)) for rows in _pieces(query_rows, _PATCH_ROWS)]
     for rows in _pieces(query_rows[np.argsort(np.concatenate(homes))], _PATCH_ROWS):
         queries = left.vectors[rows].astype(np.float32)
-        least = np.maximum(to_beat[rows], bounds.sure_scores(queries, k))
-        in_reach = bounds.within_reach(queries, least - margin)
-        targets = bounds.vectors if len(in_reach) == len(right.ids) else bounds.vectors[in_reach]
+        least = np.maximum(to_beat[rows], bounds.sure_scores(queries, k)) - margin
+        in_reach = bounds.within_reach(queries, least)
+        reached = slice(None) if len(in_reach) == len(right.ids) else in_reach
+        targets, may_win = bounds.vectors[reached], None
         if n_in_runs := len(targets) // _PATCH_COLUMNS * _PATCH_COLUMNS:
-            peaks = _run_peaks(queries, targets[:n_in_runs].reshape(-1, _PATCH_COLUMNS, targets.shape[1]))
-            summits = np.column_stack([part.max(axis=0) for part in np.array_split(peaks, min(len(peaks), 8 * k))])
-            least = np.maximum(least, _kth_greatest(summits, k)) - margin
-            runs, asking = np.divmod(_rare_places(peaks >= least), len(rows))
+            if axes is not None and 2 * len(in_reach) > len(right.ids):
+                may_win = _few_runs_in_reach(shortened(queries, axes), short_targets[reached][:n_in_runs], least)
+            if may_win is None:
+                peaks = _run_peaks(queries, targets[:n_in_runs].reshape(-1, _PATCH_COLUMNS, targets.shape[1]))
+                summits = np.column_stack([part.max(axis=0) for part in np.array_split(peaks, min(len(peaks), 8 * k))])
+                least = np.maximum(least, _kth_greatest(summits, k).astype(float) - margin)
+                may_win = peaks >= least
+            runs, asking = np.divmod(_rare_places(may_win), len(rows))
             is_crowded = np.bincount(asking, minlength=len(rows)) > _MAX_SINGLE_RUNS
             passed = []
             for some in _pieces(np.flatnonzero(~is_crowded[asking]), _PATCH_ROWS):
@@ -128,7 +143,7 @@ def _screened(left: Block, query_rows: np.ndarray, right: Block, k: int, to_beat
             if passed:
                 yield ScoredPairs(*map(np.concatenate, zip(*passed)))
             for some in _pieces(np.flatnonzero(is_crowded), _RUN):
-                places = _run_places(np.flatnonzero((peaks.take(some, axis=1) >= least[some]).any(axis=1))).ravel()
+                places = _run_places(np.flatnonzero(may_win.take(some, axis=1).any(axis=1))).ravel()
                 yield from screened_in_full(rows[some], queries[some], in_reach[places], targets[places], k, to_beat)
         yield from screened_in_full(rows, queries, in_reach[n_in_runs:], targets[n_in_runs:], k, to_beat)
 

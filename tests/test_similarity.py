@@ -13,7 +13,7 @@ import pytest
 from millrace.functions.vectors import cosine, is_usable, to_list_array
 from millrace.matching.master import duplicate_pairs
 from millrace.matching.resolution import extend_shortlist, shortlist, verify
-from millrace.operators import tiles
+from millrace.operators import similarity, tiles
 from millrace.operators.cell_bounds import CellBounds
 from millrace.operators.cell_index import CellIndex
 from millrace.operators.cell_search import nearest_in_cells, search_shards
@@ -455,3 +455,48 @@ def test_a_shortlist_keeps_repeated_ids_and_leaves_out_unusable_vectors(spark, n
     found = shortlist(*sides, search=partial(nearest, block_numbers=8))
     expected = [(key, rank, entity, 1.0) for key, _ in records for rank, entity in enumerate([7, 7, 8], 1)]
     assert rows_of(found) == sorted(expected)
+
+
+def noisy_matches() -> tuple[np.ndarray, np.ndarray]:
+    """Evenly spread targets, and queries that each score about 0.8 against one of them."""
+    chance = np.random.default_rng(19)
+    targets = chance.normal(size=(6000, 64)).astype(np.float32)
+    return targets[::3] + chance.normal(0, 0.75, (2000, 64)).astype(np.float32), targets
+
+
+def assert_exact_from(least_score: float, queries: np.ndarray, targets: np.ndarray, k: int) -> None:
+    """The targets come in two blocks, and every id of theirs is there twice."""
+    left, whole = (block_of(side, np.arange(len(side))) for side in (queries, targets))
+    parts = [whole._replace(ids=whole.ids // 2).take(whole.ids[start::2]) for start in (1, 0)]
+    found = pa.Table.from_batches(exact_in_tile(k, least_score)(left, parts))
+    expected = [
+        (query, rank, column // 2, scores[column])
+        for query, scores in enumerate((left.vectors @ whole.vectors.T).round(6))
+        for rank, column in enumerate(np.argsort(-scores, kind="stable")[:k], 1)
+        if scores[column] >= least_score
+    ]
+    assert list(zip(*found.to_pydict().values())) == expected
+
+
+def test_a_high_least_score_saves_a_third_of_the_multiplications(monkeypatch):
+    (queries, targets), run_peaks, multiplications = noisy_matches(), similarity._run_peaks, []
+
+    def counted(some, patches):
+        multiplications.append(len(some) * patches.size)
+        return run_peaks(some, patches)
+
+    monkeypatch.setattr(similarity, "_run_peaks", counted)
+    assert_exact_from(0.8, queries, targets[:4096], 1)
+    assert 0 < sum(multiplications) < 2 / 3 * len(queries) * targets[:4096].size
+
+
+@pytest.mark.parametrize(("k", "least_score"), [(1, 0.8), (3, 0.8), (3, 1.0), (3, -math.inf)])
+@pytest.mark.parametrize("decay", [1, 0.9, 0.2])
+def test_bounds_along_axes_lose_nothing_among_copies_zero_vectors_and_repeated_ids(k, least_score, decay):
+    (queries, targets), chance = noisy_matches(), np.random.default_rng(20)
+    for side in (queries, targets):
+        side[::5] = chance.normal(1, 0.003, side[::5].shape)
+        side[1::50] = 0
+    targets[2::6], queries[2::7] = targets[3::6], 4 * targets[2 : len(queries) : 7]
+    weights = np.float32(decay ** np.arange(64))
+    assert_exact_from(least_score, queries * weights, targets * weights, k)
